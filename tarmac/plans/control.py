@@ -39,16 +39,29 @@ def read_mark(control: DataFrame, family: str) -> datetime:
 
 def bootstrap_control(lake, existing: DataFrame | None = None) -> DataFrame:
     """Create the control table if missing, seeding each family at the epoch
-    and folding in ``existing`` rows. Running it again changes nothing."""
+    and folding in ``existing`` rows (greatest mark per name). Running it
+    again changes nothing: the table is rewritten only when a row differs."""
     spark = lake.spark
     create_namespace(spark, lake.control_database)
+    rows = existing
     if table_exists(spark, lake.control_table):
         current = spark.table(lake.control_table)
-        missing = seeded_control(spark, None).join(current, "source_name", "left_anti")
-        if missing.isEmpty():
+        rows = current if existing is None else current.unionByName(existing.select(*S.CONTROL.fieldNames()))
+        wanted = seeded_control(spark, rows)
+        if wanted.exceptAll(current).isEmpty() and current.exceptAll(wanted).isEmpty():
             return current
-        return replace_table(spark, lake.control_table, current.unionByName(missing), S.CONTROL, lake.path("control"))
-    return replace_table(spark, lake.control_table, seeded_control(spark, existing), S.CONTROL, lake.path("control"))
+        return replace_table(spark, lake.control_table, wanted, S.CONTROL, lake.path("control"))
+    return replace_table(spark, lake.control_table, seeded_control(spark, rows), S.CONTROL, lake.path("control"))
+
+
+def start_empty_control(lake) -> None:
+    """Point the control table at a new empty version inside ``lake``."""
+    from tarmac.sources.catalog import point_table, write_version
+
+    spark = lake.spark
+    create_namespace(spark, lake.control_database)
+    path = write_version(spark.createDataFrame([], S.CONTROL), lake.path("control"))
+    point_table(spark, lake.control_table, S.CONTROL, path)
 
 
 def advance_mark(lake, family: str, newest: datetime | None) -> DataFrame:

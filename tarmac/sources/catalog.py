@@ -16,6 +16,13 @@ from tarmac.schemas import ddl
 from tarmac.session import version_name
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def create_namespace(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
