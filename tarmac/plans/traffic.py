@@ -18,7 +18,11 @@ from tarmac.functions.time import utc_date
 from tarmac.operators.dedup import distinct_flights
 from tarmac.sources.tables import read_raw
 
-DURATION = F.col("lastSeen") - F.col("firstSeen")
+
+
+def duration():
+    """Seconds between first and last position of a raw flight row."""
+    return F.col("lastSeen") - F.col("firstSeen")
 
 
 def _flights(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -40,7 +44,7 @@ def route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("flights"),
         F.countDistinct("icao24").alias("aircraft"),
-        F.avg(DURATION).alias("avg_duration"),
+        F.avg(duration()).alias("avg_duration"),
     )
 
 
@@ -55,7 +59,7 @@ def aircraft_daily_legs(spark: SparkSession, source_dir: str) -> DataFrame:
         "icao24", utc_date(F.col("firstSeen")).alias("date")
     ).agg(
         F.count(F.lit(1)).alias("legs"),
-        F.sum(F.greatest(DURATION, F.lit(0))).cast("bigint").alias("airborne_seconds"),
+        F.sum(F.greatest(duration(), F.lit(0))).cast("bigint").alias("airborne_seconds"),
         F.countDistinct("location").alias("airports"),
     )
 
@@ -198,7 +202,7 @@ LONGEST_PLAUSIBLE_FLIGHT = 72000
 
 def flight_duration_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct flights with a negative or implausibly long duration."""
-    flights = _both_directions(spark, source_dir).withColumn("duration", DURATION)
+    flights = _both_directions(spark, source_dir).withColumn("duration", duration())
     reason = F.when(F.col("duration") < 0, "negative").when(F.col("duration") > LONGEST_PLAUSIBLE_FLIGHT, "too_long")
     return flights.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "direction", "location", "icao24", F.col("firstSeen").alias("first_seen"), "callsign",
