@@ -83,7 +83,7 @@ def flight_status(payloads: DataFrame) -> DataFrame:
     records = j["records"]
     # A corrupt-record text also appears when valid JSON has a field of an
     # unexpected type; only then is validity checked separately.
-    valid = j.isNotNull() & (j[CORRUPT].isNull() | _json_is_valid(F.col("body")))
+    valid = F.when(j.isNotNull() & j[CORRUPT].isNull(), F.lit(True)).otherwise(_json_is_valid(F.col("body")))
     status = (
         F.when(F.col("body").isNull(), F.lit("empty"))
         .when(~valid, F.lit("malformed"))
