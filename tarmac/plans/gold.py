@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from tarmac import schemas as S
 from tarmac.functions.numeric import duration_seconds, epoch_duration_seconds, round_distance, slant_distance
-from tarmac.operators.upsert import upsert
+from tarmac.operators.dedup import newest_row
+from tarmac.operators.upsert import assert_unique_keys, upsert
 from tarmac.plans.silver import clean_flights_rows
-from tarmac.sources.catalog import create_namespace, create_table_if_missing, replace_table
+from tarmac.sources.catalog import create_namespace, create_table_if_missing, point_table, replace_table, write_version
 
 
 def stage_flights(df: DataFrame, direction: str) -> DataFrame:
@@ -166,15 +167,30 @@ def create_gold_tables(lake) -> None:
         create_table_if_missing(lake.spark, lake.gold_table(name), spec.schema, lake.gold_root(name))
 
 
+def gold_source(feed: str, silver_batch: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """A silver batch as a merge source for gold table ``feed``: one row per
+    gold key. Only daily weather needs a further dedup, because its gold key
+    is the UTC date of the silver timestamp."""
+    if feed == "weather_daily":
+        with_day = silver_batch.withColumn("_day", F.to_date("date"))
+        silver_batch = newest_row(with_day, ["location", "_day"]).drop("_day")
+    return conform_for(feed, silver_batch, keep_raw)
+
+
 def load_gold(
     lake,
     feed: str,
     silver_batch: DataFrame,
     now: datetime | None = None,
     strict: bool = False,
+    source_unique: bool = False,
 ) -> DataFrame:
     """Upsert one cleaned batch into gold table ``feed`` and return the new
-    table. The batch must hold one row per gold key (a silver batch does).
+    table.
+
+    A merge source with repeated keys is rejected, unless the caller states
+    that it was deduplicated on the gold key (``source_unique``). Into an
+    empty table every row is inserted, stamped ``now``, without a join.
 
     ``strict`` restores the literal change test: a value counts as changed
     only when old and new are both non-NULL and differ, comparing the new
@@ -182,22 +198,42 @@ def load_gold(
     spec = GOLD_SPECS[feed]
     name = lake.gold_table(feed)
     create_gold_tables(lake)
-    source = conform_for(feed, silver_batch, keep_raw=strict)
-    raw = {c: f"_raw_{c}" for c in spec.update_cols} if strict else None
-    merged = upsert(
-        lake.spark.table(name), source, spec.keys, spec.update_cols, spec.insert_only, now=now, raw_compare=raw,
-    )
+    source = gold_source(feed, silver_batch, keep_raw=strict)
+    target = lake.spark.table(name)
+    if target.isEmpty():
+        if not source_unique:
+            assert_unique_keys(source, spec.keys)
+        stamp = F.current_timestamp() if now is None else F.lit(now)
+        merged = source.withColumn(spec.schema.fieldNames()[-1], stamp)
+    else:
+        raw = {c: f"_raw_{c}" for c in spec.update_cols} if strict else None
+        merged = upsert(
+            target, source, spec.keys, spec.update_cols, spec.insert_only, now=now, raw_compare=raw,
+            check_unique=not source_unique,
+        )
     return replace_table(lake.spark, name, merged, spec.schema, lake.gold_root(feed))
 
 
-def start_empty(lake) -> None:
-    """Point the four gold tables at new empty versions inside ``lake``.
+def rebuild_gold(lake, feed: str, silver: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Replace gold table ``feed`` with one load of a whole cleaned table:
+    every key inserted and stamped ``now`` (what an upsert into an empty
+    table gives), written as a single new version."""
+    spec = GOLD_SPECS[feed]
+    create_namespace(lake.spark, lake.database)
+    stamp = F.current_timestamp() if now is None else F.lit(now)
+    rows = gold_source(feed, silver).withColumn(spec.schema.fieldNames()[-1], stamp)
+    return replace_table(lake.spark, lake.gold_table(feed), rows, spec.schema, lake.gold_root(feed))
+
+
+def start_empty(lake, feeds=None) -> None:
+    """Point gold tables (all four, or ``feeds``) at new empty versions
+    inside ``lake``.
 
     For a run that must start from empty gold (a rebuild, a test). Other
     lakes' files are not touched; only the catalog entries move."""
-    from tarmac.sources.catalog import point_table, write_version
-
     create_namespace(lake.spark, lake.database)
     for name, spec in GOLD_SPECS.items():
+        if feeds is not None and name not in feeds:
+            continue
         path = write_version(lake.spark.createDataFrame([], spec.schema), lake.gold_root(name))
         point_table(lake.spark, lake.gold_table(name), spec.schema, path)

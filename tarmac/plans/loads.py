@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.control import read_mark
-from tarmac.plans.gold import load_gold, stage_raw_flights, start_empty
+from tarmac.plans.gold import load_gold, rebuild_gold, stage_raw_flights, start_empty
 from tarmac.plans.lake import Lake
 from tarmac.plans.reports import publish_reports
 from tarmac.plans.silver import CLEANERS
@@ -36,18 +36,18 @@ FAMILY_OF = {"weather_hourly": "weather", "weather_daily": "weather", "departure
 def build_gold_once(
     spark: SparkSession, source_dir: str, feeds=tuple(RAW_TABLE), now: datetime | None = None, lake: Lake | None = None
 ) -> Lake:
-    """Fill empty gold tables of a fresh lake from whole raw tables."""
+    """Fill the gold tables of ``feeds`` in a fresh lake from whole raw
+    tables, one load each (one write per table)."""
     lake = lake or Lake.fresh(spark, "gold")
-    start_empty(lake)
     for feed in feeds:
         cleaner, _ = CLEANERS[feed]
-        load_gold(lake, feed, cleaner(read_raw(spark, source_dir, RAW_TABLE[feed])), now=now)
+        rebuild_gold(lake, feed, cleaner(read_raw(spark, source_dir, RAW_TABLE[feed])), now=now)
     return lake
 
 
 def _report(spark: SparkSession, source_dir: str, view: str, feeds) -> DataFrame:
     lake = build_gold_once(spark, source_dir, feeds)
-    publish_reports(spark, lake.database)
+    publish_reports(spark, lake.database, [view])
     return spark.table(f"{lake.database}.{view}")
 
 
@@ -111,12 +111,15 @@ def gold_in_two_loads(
     the family's mark at ``now1``, the rest at ``now2``. Each batch is
     cleaned as silver on its own. Returns the table after both loads."""
     lake = Lake.fresh(spark, "gold2")
-    start_empty(lake)
+    start_empty(lake, [feed])
     raw = read_raw(spark, source_dir, RAW_TABLE[feed])
     mark = read_mark(read_raw(spark, source_dir, "metadata_table"), FAMILY_OF[feed])
     cleaner, _ = CLEANERS[feed]
-    load_gold(lake, feed, cleaner(raw.where(F.col("_ingested_at") <= F.lit(mark))), now=now1, strict=strict)
-    return load_gold(lake, feed, cleaner(raw.where(F.col("_ingested_at") > F.lit(mark))), now=now2, strict=strict)
+    # Each batch is deduplicated on the gold key by its cleaner.
+    first = cleaner(raw.where(F.col("_ingested_at") <= F.lit(mark)))
+    second = cleaner(raw.where(F.col("_ingested_at") > F.lit(mark)))
+    load_gold(lake, feed, first, now=now1, strict=strict, source_unique=True)
+    return load_gold(lake, feed, second, now=now2, strict=strict, source_unique=True)
 
 
 def gold_weather_hourly_two_loads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -175,7 +175,7 @@ def refresh_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> di
         batches = silver_refresh(lake, family, raw)
         for feed, batch in batches.items():
             # A batch may hold rows of an earlier crashed run: one per key.
-            load_gold(lake, feed, newest_row(batch, SILVER_KEYS[feed]), now=now)
+            load_gold(lake, feed, newest_row(batch, SILVER_KEYS[feed]), now=now, source_unique=True)
     return publish_reports(spark, lake.database)
 
 
