@@ -38,21 +38,29 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise RepeatedKeys(f"merge source repeats key {dup[0].asDict()}")
 
 
-def _null_safe_match(t: DataFrame, s: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [t[k].eqNullSafe(s[k]) for k in keys])
+def _t(c: str) -> Column:
+    return F.col(f"t.`{c}`")
 
 
-def changed_columns(t: DataFrame, s: DataFrame, cols: Sequence[str], raw: dict[str, str] | None = None) -> Column:
+def _s(c: str) -> Column:
+    return F.col(f"s.`{c}`")
+
+
+def _null_safe_match(keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [_t(k).eqNullSafe(_s(k)) for k in keys])
+
+
+def changed_columns(cols: Sequence[str], raw: dict[str, str] | None = None) -> Column:
     """True when any tracked column differs between target and source.
 
     Default: a NULL-safe comparison of the values as stored. With ``raw``
     (column -> source column holding the value before casting), the literal
     test: both values non-NULL and different."""
     if raw is None:
-        parts = [~t[c].eqNullSafe(s[c]) for c in cols]
+        parts = [~_t(c).eqNullSafe(_s(c)) for c in cols]
     else:
         parts = [
-            F.coalesce(t[c].isNotNull() & s[raw[c]].isNotNull() & (t[c] != s[raw[c]]), F.lit(False))
+            F.coalesce(_t(c).isNotNull() & _s(raw[c]).isNotNull() & (_t(c) != _s(raw[c])), F.lit(False))
             for c in cols
         ]
     return reduce(lambda a, b: a | b, parts)
@@ -79,25 +87,25 @@ def upsert(
     stamp = F.current_timestamp() if now is None else (now if isinstance(now, Column) else F.lit(now))
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = source.withColumn("_in_source", F.lit(True)).alias("s")
-    joined = t.join(s, _null_safe_match(t, s, keys), "full_outer")
-    in_t = t["_in_target"].isNotNull()
-    in_s = s["_in_source"].isNotNull()
-    changed = changed_columns(t, s, update_cols, raw_compare)
+    joined = t.join(s, _null_safe_match(keys), "full_outer")
+    in_t = _t("_in_target").isNotNull()
+    in_s = _s("_in_source").isNotNull()
+    changed = changed_columns(update_cols, raw_compare)
     out = []
     for name in target.columns:
         if name in keys or name in update_cols:
-            col = F.when(in_s, s[name]).otherwise(t[name])
+            col = F.when(in_s, _s(name)).otherwise(_t(name))
         elif name in insert_only_cols:
-            col = F.when(in_t, t[name]).otherwise(s[name])
+            col = F.when(in_t, _t(name)).otherwise(_s(name))
         elif name == stamp_col:
             col = (
                 F.when(~in_t, stamp)
-                .when(~in_s, t[name])
+                .when(~in_s, _t(name))
                 .when(changed, stamp)
-                .otherwise(t[name])
+                .otherwise(_t(name))
             )
         else:
-            col = t[name]
+            col = _t(name)
         out.append(col.cast(target.schema[name].dataType).alias(name))
     return joined.select(*out)
 
