@@ -14,21 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.sources.catalog import path_exists
+from tarmac.sources.catalog import is_directory, path_exists
 
 
 def raw_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
     """A raw table ``<source_dir>/<name>.parquet`` read as a file stream.
 
-    The file source watches a folder, so the folder is watched with a name
-    filter; new files named ``<name>.parquet`` in it are new input."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-        .select(*schema.fieldNames())
-    )
+    When the table is a folder, every file landing in it is new input. When
+    it is a single file, its parent folder is watched with a name filter."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if is_directory(spark, path):
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    return stream.select(*schema.fieldNames())
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
