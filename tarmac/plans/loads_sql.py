@@ -263,3 +263,126 @@ FROM joined
 
 GOLD_WEATHER_HOURLY_TWO_LOADS_SQL = _two_loads_weather_hourly(strict=False)
 GOLD_WEATHER_HOURLY_TWO_LOADS_STRICT_SQL = _two_loads_weather_hourly(strict=True)
+
+
+def _mark_tz(family: str) -> str:
+    return (
+        "(SELECT coalesce(max(last_processed_date), TIMESTAMPTZ '1970-01-01 00:00:00+00') "
+        f"FROM metadata_table WHERE source_name = '{family}')"
+    )
+
+
+_STAMP1 = "TIMESTAMP '2026-01-01 00:00:00'"
+_STAMP2 = "TIMESTAMP '2026-01-02 00:00:00'"
+
+
+def _two_loads(batch_sql, keys: list[str], measures: list[str], insert_only: list[str], order: list[str]) -> str:
+    """Two loads of batches b1 and b2 (one row per key each) into empty gold."""
+    on = " AND ".join(f"b1.{k} IS NOT DISTINCT FROM b2.{k}" for k in keys)
+    changed = " OR ".join(f"b1.{m} IS DISTINCT FROM b2.{m}" for m in measures)
+    cols = []
+    for c in order:
+        if c in keys or c in measures:
+            cols.append(f"CASE WHEN b2.present THEN b2.{c} ELSE b1.{c} END AS {c}")
+        elif c in insert_only:
+            cols.append(f"CASE WHEN b1.present THEN b1.{c} ELSE b2.{c} END AS {c}")
+    return f"""
+WITH {batch_sql('b1', '<=')},
+{batch_sql('b2', '>')}
+SELECT {", ".join(cols)},
+       CASE WHEN b1.present IS NULL THEN {_STAMP2}
+            WHEN b2.present IS NULL THEN {_STAMP1}
+            WHEN {changed} THEN {_STAMP2} ELSE {_STAMP1} END AS LastModifiedDate
+FROM b1 FULL OUTER JOIN b2 ON {on}
+"""
+
+
+def _daily_batch(name: str, op: str) -> str:
+    return f"""
+{name}_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY location, CAST(timezone('UTC', date) AS DATE)
+                               ORDER BY _ingested_at DESC, date DESC) AS rn
+  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY _ingested_at DESC) AS r0
+                       FROM bronze_weather_daily WHERE _ingested_at {op} {_mark_tz('weather')}) WHERE r0 = 1)
+),
+{name} AS (
+  SELECT true AS present, location AS Location, CAST(timezone('UTC', date) AS DATE) AS Date,
+         coalesce(try_cast(temperature_2m_max AS DECIMAL(10,2)), 0) AS MaxTemperatureCelcius,
+         coalesce(try_cast(temperature_2m_min AS DECIMAL(10,2)), 0) AS MinTemperatureCelcius,
+         coalesce(try_cast(rain_sum AS DECIMAL(10,2)), 0) AS RainSum,
+         coalesce(try_cast(showers_sum AS DECIMAL(10,2)), 0) AS ShowersSum,
+         coalesce(try_cast(snowfall_sum AS DECIMAL(10,2)), 0) AS SnowfallSum,
+         coalesce(try_cast(wind_speed_10m_max AS DECIMAL(10,2)), 0) AS MaxWindSpeed
+  FROM {name}_ranked WHERE rn = 1
+)"""
+
+
+_DAILY_MEASURES = ["MaxTemperatureCelcius", "MinTemperatureCelcius", "RainSum", "ShowersSum", "SnowfallSum", "MaxWindSpeed"]
+GOLD_WEATHER_DAILY_TWO_LOADS_SQL = _two_loads(
+    _daily_batch, ["Location", "Date"], _DAILY_MEASURES, [], ["Location", "Date", *_DAILY_MEASURES]
+)
+
+_FLIGHT_ORDER = (
+    "_ingested_at DESC, firstSeen DESC NULLS LAST, lastSeen DESC NULLS LAST, icao24 DESC NULLS LAST, "
+    "estDepartureAirport DESC NULLS LAST, estArrivalAirport DESC NULLS LAST, "
+    "estDepartureAirportHorizDistance DESC NULLS LAST, estDepartureAirportVertDistance DESC NULLS LAST, "
+    "estArrivalAirportHorizDistance DESC NULLS LAST, estArrivalAirportVertDistance DESC NULLS LAST, "
+    "departureAirportCandidatesCount DESC NULLS LAST, arrivalAirportCandidatesCount DESC NULLS LAST, "
+    "date_fs DESC NULLS LAST, date_ls DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST"
+)
+
+
+def _flight_batch(table: str, word: str):
+    def batch(name: str, op: str) -> str:
+        return f"""
+{name}_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY callsign, location ORDER BY {_FLIGHT_ORDER}) AS rn
+  FROM {table} WHERE _ingested_at {op} {_mark_tz('flights')}
+),
+{name} AS (
+  SELECT true AS present, callsign AS Callsign, location AS Location,
+         coalesce(estDepartureAirport, 'unknown') AS DepartureAirport,
+         coalesce(estArrivalAirport, 'unknown') AS DestinationAirport,
+         try_strptime(date_fs, '%Y-%m-%d %H:%M:%S') AS {word}Start,
+         try_strptime(date_ls, '%Y-%m-%d %H:%M:%S') AS {word}End,
+         CAST(epoch(try_strptime(date_ls, '%Y-%m-%d %H:%M:%S')) - epoch(try_strptime(date_fs, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS {word}Time,
+         CAST(round(sqrt(power(coalesce(estArrivalAirportHorizDistance, 0), 2) + power(coalesce(estArrivalAirportVertDistance, 0), 2)), 2) AS DECIMAL(10,2)) AS EstimatedDistance
+  FROM {name}_ranked WHERE rn = 1
+)"""
+
+    return batch
+
+
+def _flights_two_loads(table: str, word: str) -> str:
+    measures = ["DestinationAirport", f"{word}Start", f"{word}End", f"{word}Time", "EstimatedDistance"]
+    order = ["Callsign", "Location", "DepartureAirport", "DestinationAirport", f"{word}Start", f"{word}End",
+             f"{word}Time", "EstimatedDistance"]
+    return _two_loads(_flight_batch(table, word), ["Callsign", "Location"], measures, ["DepartureAirport"], order)
+
+
+GOLD_DEPARTURES_TWO_LOADS_SQL = _flights_two_loads("bronze_departures", "Departure")
+GOLD_ARRIVALS_TWO_LOADS_SQL = _flights_two_loads("bronze_arrivals", "Arrival")
+
+GOLD_ARRIVALS_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, try_strptime(date_fs, '%Y-%m-%d %H:%M:%S') AS start_ts,
+         row_number() OVER (
+           PARTITION BY callsign, location, try_strptime(date_fs, '%Y-%m-%d %H:%M:%S')
+           ORDER BY _ingested_at DESC, lastSeen DESC NULLS LAST, icao24 DESC NULLS LAST, firstSeen DESC NULLS LAST,
+                    estDepartureAirport DESC NULLS LAST, estArrivalAirport DESC NULLS LAST,
+                    estDepartureAirportHorizDistance DESC NULLS LAST, estDepartureAirportVertDistance DESC NULLS LAST,
+                    estArrivalAirportHorizDistance DESC NULLS LAST, estArrivalAirportVertDistance DESC NULLS LAST,
+                    departureAirportCandidatesCount DESC NULLS LAST, arrivalAirportCandidatesCount DESC NULLS LAST,
+                    date_fs DESC NULLS LAST, date_ls DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST,
+                    day DESC NULLS LAST) AS rn
+  FROM bronze_arrivals
+)
+SELECT callsign AS Callsign, location AS Location, start_ts AS ArrivalStart,
+       coalesce(estDepartureAirport, 'unknown') AS DepartureAirport,
+       coalesce(estArrivalAirport, 'unknown') AS DestinationAirport,
+       try_strptime(date_ls, '%Y-%m-%d %H:%M:%S') AS ArrivalEnd,
+       CAST(lastSeen - firstSeen AS INTEGER) AS ArrivalTime,
+       CAST(round(sqrt(power(coalesce(estArrivalAirportHorizDistance, 0), 2) + power(coalesce(estArrivalAirportVertDistance, 0), 2)), 2) AS DECIMAL(10,2)) AS EstimatedDistance,
+       {_STAMP1} AS LastModifiedDate
+FROM r WHERE rn = 1
+"""
