@@ -41,11 +41,18 @@ def newest_row(df: DataFrame, keys: Sequence[str], then: Sequence[str] = (), who
 FLIGHT_IDENTITY = ["location", "icao24", "firstSeen"]
 
 
-def distinct_flights(raw_flights: DataFrame) -> DataFrame:
+def distinct_flights(raw_flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per flight of a raw flight table.
 
     A flight is ``(location, icao24, firstSeen)`` with NULL ``icao24`` equal
     to NULL: repeated rows and later refetches of the same flight collapse.
     The kept row is the newest fetch, then the greatest ``lastSeen``, then
-    the greatest whole row."""
+    the greatest row over the kept columns.
+
+    With ``columns``, only those (plus the identity, ``lastSeen`` and
+    ``_ingested_at``) are kept before the dedup, so the scan reads only what
+    the caller needs; rows tied on every kept column are interchangeable."""
+    if columns is not None:
+        keep = list(dict.fromkeys([*FLIGHT_IDENTITY, "lastSeen", "_ingested_at", *columns]))
+        raw_flights = raw_flights.select(*keep)
     return newest_row(raw_flights, FLIGHT_IDENTITY, then=["lastSeen"])

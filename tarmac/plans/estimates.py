@@ -28,7 +28,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact count and approximate median, 90th and 99th percentile duration
     of distinct arrivals per airport (rank error about 0.01% of n)."""
-    flights = distinct_flights(read_raw(spark, source_dir, "bronze_arrivals"))
+    flights = distinct_flights(read_raw(spark, source_dir, "bronze_arrivals"), columns=())
     agg = flights.groupBy("location").agg(
         F.count(F.lit(1)).alias("n"),
         approx_quantiles(F.col("lastSeen") - F.col("firstSeen"), QUANTILES).alias("_q"),

@@ -17,7 +17,9 @@ def _known(c: str):
 def airport_network_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of airports over distinct departures between
     two different estimated airports, weighted by flight count."""
-    flights = distinct_flights(read_raw(spark, source_dir, "bronze_departures"))
+    flights = distinct_flights(
+        read_raw(spark, source_dir, "bronze_departures"), columns=["estDepartureAirport", "estArrivalAirport"]
+    )
     edges = flights.where(
         _known("estDepartureAirport") & _known("estArrivalAirport")
         & (F.col("estDepartureAirport") != F.col("estArrivalAirport"))

@@ -19,14 +19,15 @@ from tarmac.operators.dedup import distinct_flights
 from tarmac.sources.tables import read_raw
 
 
-
 def duration():
     """Seconds between first and last position of a raw flight row."""
     return F.col("lastSeen") - F.col("firstSeen")
 
 
-def _flights(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return distinct_flights(read_raw(spark, source_dir, table))
+def _flights(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
+    """Distinct flights of ``table`` carrying only ``columns`` besides the
+    identity and times, so the scan reads only those."""
+    return distinct_flights(read_raw(spark, source_dir, table), columns)
 
 
 def _known(c: str):
@@ -36,7 +37,7 @@ def _known(c: str):
 def route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per estimated (origin, destination): distinct departures, distinct
     aircraft and mean duration in seconds."""
-    flights = _flights(spark, source_dir, "bronze_departures").where(
+    flights = _flights(spark, source_dir, "bronze_departures", "estDepartureAirport", "estArrivalAirport").where(
         _known("estDepartureAirport") & _known("estArrivalAirport")
     )
     return flights.groupBy(
@@ -49,7 +50,9 @@ def route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _aircraft_departures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flights(spark, source_dir, "bronze_departures").where(F.col("icao24").isNotNull())
+    return _flights(spark, source_dir, "bronze_departures", "estDepartureAirport", "estArrivalAirport").where(
+        F.col("icao24").isNotNull()
+    )
 
 
 def aircraft_daily_legs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,8 +91,8 @@ def aircraft_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _per_location_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    dep = _flights(spark, source_dir, "bronze_departures").groupBy("location").agg(F.count(F.lit(1)).alias("departures"))
-    arr = _flights(spark, source_dir, "bronze_arrivals").groupBy("location").agg(F.count(F.lit(1)).alias("arrivals"))
+    dep = _flights(spark, source_dir, "bronze_departures", "location").groupBy("location").agg(F.count(F.lit(1)).alias("departures"))
+    arr = _flights(spark, source_dir, "bronze_arrivals", "location").groupBy("location").agg(F.count(F.lit(1)).alias("arrivals"))
     return dep.join(arr, "location", "full_outer").select(
         "location",
         F.coalesce("departures", F.lit(0)).alias("departures"),
@@ -110,10 +113,10 @@ def airport_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def departures_arrivals_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport and day: distinct departures (by first-seen date) against
     distinct arrivals (by last-seen date) and the net change on the ground."""
-    dep = _flights(spark, source_dir, "bronze_departures").groupBy(
+    dep = _flights(spark, source_dir, "bronze_departures", "location").groupBy(
         "location", utc_date(F.col("firstSeen")).alias("date")
     ).agg(F.count(F.lit(1)).alias("departures"))
-    arr = _flights(spark, source_dir, "bronze_arrivals").groupBy(
+    arr = _flights(spark, source_dir, "bronze_arrivals", "location").groupBy(
         "location", utc_date(F.col("lastSeen")).alias("date")
     ).agg(F.count(F.lit(1)).alias("arrivals"))
     j = dep.join(arr, ["location", "date"], "full_outer")
@@ -125,7 +128,7 @@ def departures_arrivals_balance(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flights(spark, source_dir, "bronze_arrivals")
+    return _flights(spark, source_dir, "bronze_arrivals", "location")
 
 
 def hourly_traffic_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,16 +182,16 @@ def midnight_crossing_flights(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def _both_directions(spark: SparkSession, source_dir: str) -> DataFrame:
-    dep = _flights(spark, source_dir, "bronze_departures").withColumn("direction", F.lit("departure"))
-    arr = _flights(spark, source_dir, "bronze_arrivals").withColumn("direction", F.lit("arrival"))
+def _both_directions(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    dep = _flights(spark, source_dir, "bronze_departures", *columns).withColumn("direction", F.lit("departure"))
+    arr = _flights(spark, source_dir, "bronze_arrivals", *columns).withColumn("direction", F.lit("arrival"))
     return dep.unionByName(arr)
 
 
 def unknown_airport_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport and direction, the share of distinct flights whose
     other-end airport is unknown (NULL or empty)."""
-    flights = _both_directions(spark, source_dir)
+    flights = _both_directions(spark, source_dir, "estDepartureAirport", "estArrivalAirport")
     other = F.when(F.col("direction") == "departure", F.col("estArrivalAirport")).otherwise(F.col("estDepartureAirport"))
     unknown = other.isNull() | (other == "")
     return flights.groupBy("direction", "location").agg(
@@ -202,7 +205,7 @@ LONGEST_PLAUSIBLE_FLIGHT = 72000
 
 def flight_duration_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct flights with a negative or implausibly long duration."""
-    flights = _both_directions(spark, source_dir).withColumn("duration", duration())
+    flights = _both_directions(spark, source_dir, "callsign").withColumn("duration", duration())
     reason = F.when(F.col("duration") < 0, "negative").when(F.col("duration") > LONGEST_PLAUSIBLE_FLIGHT, "too_long")
     return flights.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "direction", "location", "icao24", F.col("firstSeen").alias("first_seen"), "callsign",

@@ -20,21 +20,28 @@ from tarmac.operators.joins import inner_interval_join, left_interval_join
 from tarmac.sources.tables import read_raw
 
 
-def weather_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Newest raw hourly row per (location, date), with ``interval_end``."""
+def weather_hours(spark: SparkSession, source_dir: str, *measures: str) -> DataFrame:
+    """Newest raw hourly row per (location, date), with ``interval_end``;
+    with ``measures`` only those are read. Rows tied on the newest fetch are
+    copies, so the pick does not depend on the columns kept."""
     raw = read_raw(spark, source_dir, "bronze_weather_hourly")
+    if measures:
+        raw = raw.select("location", "date", "_ingested_at", *measures)
     return newest_row(raw, ["location", "date"]).withColumn("interval_end", F.col("date") + one_hour())
 
 
-def weather_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Newest raw daily row per (location, UTC date of ``date``)."""
-    raw = read_raw(spark, source_dir, "bronze_weather_daily").withColumn("day_date", F.to_date("date"))
-    return newest_row(raw, ["location", "day_date"])
+def weather_days(spark: SparkSession, source_dir: str, *measures: str) -> DataFrame:
+    """Newest raw daily row per (location, UTC date of ``date``); with
+    ``measures`` only those are read."""
+    raw = read_raw(spark, source_dir, "bronze_weather_daily")
+    if measures:
+        raw = raw.select("location", "date", "_ingested_at", *measures)
+    return newest_row(raw.withColumn("day_date", F.to_date("date")), ["location", "day_date"])
 
 
 def arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct arrivals with their landing time ``t``."""
-    return distinct_flights(read_raw(spark, source_dir, "bronze_arrivals")).withColumn(
+    return distinct_flights(read_raw(spark, source_dir, "bronze_arrivals"), columns=["callsign"]).withColumn(
         "t", F.timestamp_seconds("lastSeen")
     )
 
@@ -54,7 +61,7 @@ def _is_value(c: Column) -> Column:
 def weather_interval_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every weather hour with each distinct arrival landing inside it; an
     hour without arrivals appears once with NULL arrival columns."""
-    hours = weather_hours(spark, source_dir).select("location", "date", "interval_end", "temperature_2m", "rain")
+    hours = weather_hours(spark, source_dir, "temperature_2m", "rain")
     arr = arrivals(spark, source_dir).select("location", "icao24", "callsign", "firstSeen", "lastSeen", "t")
     joined = left_interval_join(hours, arr, ["location"], "date", "interval_end", "t", interval_id=["location", "date"])
     return joined.select(
@@ -83,7 +90,7 @@ BAND_MEASURES = {"rain": "rain", "visibility": "visibility", "wind": "wind_speed
 def traffic_by_weather_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrival volume and mean duration by rain, visibility and wind band of
     the arrival hour."""
-    hours = weather_hours(spark, source_dir)
+    hours = weather_hours(spark, source_dir, *BAND_MEASURES.values())
     joined = arrivals_in_hours(spark, source_dir, hours)
     per_hour = joined.groupBy("location", "date").agg(
         F.count(F.lit(1)).alias("n_arr"), F.sum(F.col("lastSeen") - F.col("firstSeen")).alias("sum_dur")
@@ -115,7 +122,7 @@ def _daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 def snow_day_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean daily distinct arrivals per airport on days with and without
     snowfall in the daily feed."""
-    days = weather_days(spark, source_dir).where(_is_value(F.col("snowfall_sum")))
+    days = weather_days(spark, source_dir, "snowfall_sum").where(_is_value(F.col("snowfall_sum")))
     days = days.select("location", "day_date", (F.col("snowfall_sum") > 0).alias("snow"))
     j = days.join(_daily_arrivals(spark, source_dir), ["location", "day_date"], "left")
     return j.groupBy("location", "snow").agg(
@@ -126,7 +133,7 @@ def snow_day_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 def daylight_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport and day with known sunrise and sunset: distinct arrivals,
     and those landing between sunrise and sunset."""
-    days = weather_days(spark, source_dir).where(_is_value(F.col("sunrise")) & _is_value(F.col("sunset")))
+    days = weather_days(spark, source_dir, "sunrise", "sunset").where(_is_value(F.col("sunrise")) & _is_value(F.col("sunset")))
     arr = arrivals(spark, source_dir).select("location", utc_date(F.col("lastSeen")).alias("day_date"), "lastSeen")
     j = days.select("location", "day_date", "sunrise", "sunset").join(arr, ["location", "day_date"], "left")
     in_daylight = (F.col("lastSeen") >= F.col("sunrise")) & (F.col("lastSeen") < F.col("sunset"))
@@ -138,7 +145,7 @@ def daylight_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 def temperature_duration_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport, Pearson correlation between an hour's temperature and the
     mean duration of arrivals landing in that hour (NULL when undefined)."""
-    hours = weather_hours(spark, source_dir).where(_is_value(F.col("temperature_2m")))
+    hours = weather_hours(spark, source_dir, "temperature_2m").where(_is_value(F.col("temperature_2m")))
     per_hour = arrivals(spark, source_dir).groupBy(
         "location", F.date_trunc("hour", "t").alias("date")
     ).agg(F.avg(F.col("lastSeen") - F.col("firstSeen")).alias("mean_dur"))
@@ -161,14 +168,14 @@ def _finite(c: str) -> Column:
 def hourly_to_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly weather rolled up to full UTC days (all 24 hours present),
     beside the daily feed's own figures for that date."""
-    hours = weather_hours(spark, source_dir)
+    hours = weather_hours(spark, source_dir, "temperature_2m", "rain")
     rolled = hours.groupBy("location", F.to_date("date").alias("day_date")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(_finite("temperature_2m")).alias("hourly_max"),
         F.min(_finite("temperature_2m")).alias("hourly_min"),
         F.sum(_finite("rain")).alias("hourly_rain"),
     ).where("_n = 24")
-    daily = weather_days(spark, source_dir).select(
+    daily = weather_days(spark, source_dir, "temperature_2m_max", "temperature_2m_min", "rain_sum").select(
         "location", "day_date",
         F.col("temperature_2m_max").alias("daily_max"),
         F.col("temperature_2m_min").alias("daily_min"),
