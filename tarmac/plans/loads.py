@@ -8,6 +8,7 @@ keys seen again are updated and re-stamped only when a value changed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,19 @@ def build_gold_once(
     spark: SparkSession, source_dir: str, feeds=tuple(RAW_TABLE), now: datetime | None = None, lake: Lake | None = None
 ) -> Lake:
     """Fill the gold tables of ``feeds`` in a fresh lake from whole raw
-    tables, one load each (one write per table)."""
+    tables, one load each (one write per table).
+
+    The tables are independent, so their jobs are submitted together from
+    a few threads and share the cluster instead of running one by one."""
     lake = lake or Lake.fresh(spark, "gold")
-    for feed in feeds:
+
+    def load(feed: str) -> None:
         cleaner, _ = CLEANERS[feed]
         rebuild_gold(lake, feed, cleaner(read_raw(spark, source_dir, RAW_TABLE[feed])), now=now)
+
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        for done in [pool.submit(load, feed) for feed in feeds]:
+            done.result()
     return lake
 
 
