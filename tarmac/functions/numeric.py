@@ -20,6 +20,12 @@ def fill_double_zero(c: Column) -> Column:
     return F.coalesce(F.nanvl(c, F.lit(None).cast("double")), F.lit(0.0))
 
 
+def double_in_decimal_range_or_zero(c: Column, type_name: str = GOLD_DECIMAL) -> Column:
+    """A double kept as a double, but 0 where it is NULL, NaN, infinite or
+    outside the range of the gold decimal type."""
+    return F.when(c.try_cast(type_name).isNull(), F.lit(0.0)).otherwise(c)
+
+
 def duration_seconds(first: Column, last: Column) -> Column:
     """``last - first`` in whole seconds as INT, for two timestamps.
     Negative durations are kept."""

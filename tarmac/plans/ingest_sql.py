@@ -204,7 +204,7 @@ def _dec(c: str) -> str:
 
 
 def _dbl(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN 0 ELSE coalesce({c}, 0) END AS {c}"
+    return f"CASE WHEN try_cast({c} AS DECIMAL(10,2)) IS NULL THEN 0 ELSE {c} END AS {c}"
 
 
 SILVER_WEATHER_HOURLY_SQL = f"""

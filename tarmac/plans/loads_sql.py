@@ -17,12 +17,12 @@ gold_weather_hourly AS (
          timezone('UTC', date) AS IntervalStart,
          timezone('UTC', date) + INTERVAL 1 HOUR AS IntervalEnd,
          coalesce(try_cast(temperature_2m AS DECIMAL(10,2)), 0) AS TemperatureCelcius,
-         coalesce(try_cast(CASE WHEN isnan(relative_humidity_2m) THEN 0 ELSE coalesce(relative_humidity_2m, 0) END AS DECIMAL(10,2)), 0) AS RelativeHumidity,
+         coalesce(try_cast(CASE WHEN try_cast(relative_humidity_2m AS DECIMAL(10,2)) IS NULL THEN 0 ELSE relative_humidity_2m END AS DECIMAL(10,2)), 0) AS RelativeHumidity,
          coalesce(try_cast(rain AS DECIMAL(10,2)), 0) AS Rain,
          coalesce(try_cast(showers AS DECIMAL(10,2)), 0) AS Showers,
          coalesce(try_cast(snowfall AS DECIMAL(10,2)), 0) AS Snowfall,
-         CAST(trunc(CASE WHEN isnan(cloud_cover) THEN 0 ELSE coalesce(cloud_cover, 0) END) AS INTEGER) AS CloudCover,
-         CAST(trunc(CASE WHEN isnan(visibility) THEN 0 ELSE coalesce(visibility, 0) END) AS INTEGER) AS Visibility,
+         CAST(trunc(CASE WHEN try_cast(cloud_cover AS DECIMAL(10,2)) IS NULL THEN 0 ELSE cloud_cover END) AS INTEGER) AS CloudCover,
+         CAST(trunc(CASE WHEN try_cast(visibility AS DECIMAL(10,2)) IS NULL THEN 0 ELSE visibility END) AS INTEGER) AS Visibility,
          coalesce(try_cast(wind_speed_10m AS DECIMAL(10,2)), 0) AS WindSpeed,
          coalesce(try_cast(wind_direction_10m AS DECIMAL(10,2)), 0) AS WindDirection
   FROM hourly_ranked WHERE rn = 1
@@ -223,12 +223,12 @@ def _two_loads_weather_hourly(strict: bool) -> str:
   SELECT location AS Location, timezone('UTC', date) AS IntervalStart,
          timezone('UTC', date) + INTERVAL 1 HOUR AS IntervalEnd,
          coalesce(try_cast(temperature_2m AS DECIMAL(10,2)), 0) AS TemperatureCelcius,
-         CAST(CASE WHEN isnan(relative_humidity_2m) THEN 0 ELSE coalesce(relative_humidity_2m, 0) END AS DECIMAL(10,2)) AS RelativeHumidity,
+         CAST(CASE WHEN try_cast(relative_humidity_2m AS DECIMAL(10,2)) IS NULL THEN 0 ELSE relative_humidity_2m END AS DECIMAL(10,2)) AS RelativeHumidity,
          coalesce(try_cast(rain AS DECIMAL(10,2)), 0) AS Rain,
          coalesce(try_cast(showers AS DECIMAL(10,2)), 0) AS Showers,
          coalesce(try_cast(snowfall AS DECIMAL(10,2)), 0) AS Snowfall,
-         CAST(trunc(CASE WHEN isnan(cloud_cover) THEN 0 ELSE coalesce(cloud_cover, 0) END) AS INTEGER) AS CloudCover,
-         CAST(trunc(CASE WHEN isnan(visibility) THEN 0 ELSE coalesce(visibility, 0) END) AS INTEGER) AS Visibility,
+         CAST(trunc(CASE WHEN try_cast(cloud_cover AS DECIMAL(10,2)) IS NULL THEN 0 ELSE cloud_cover END) AS INTEGER) AS CloudCover,
+         CAST(trunc(CASE WHEN try_cast(visibility AS DECIMAL(10,2)) IS NULL THEN 0 ELSE visibility END) AS INTEGER) AS Visibility,
          coalesce(try_cast(wind_speed_10m AS DECIMAL(10,2)), 0) AS WindSpeed,
          coalesce(try_cast(wind_direction_10m AS DECIMAL(10,2)), 0) AS WindDirection,
          {raws}

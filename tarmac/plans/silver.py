@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import schemas as S
+from tarmac.functions.numeric import double_in_decimal_range_or_zero
 from tarmac.functions.time import interval_end
 from tarmac.operators.cleaning import cast_decimals, fill_unknown, fill_zero, parse_timestamps
 from tarmac.operators.dedup import newest_row
@@ -45,13 +46,15 @@ def since_mark(raw: DataFrame, mark: datetime) -> DataFrame:
 
 
 def clean_weather_hourly(raw: DataFrame) -> DataFrame:
-    """Newest row per site and hour; six measures to DECIMAL(10,2); all nine
-    zero-filled; ``date`` becomes ``interval_start`` and a one-hour
+    """Newest row per site and hour; six measures to DECIMAL(10,2); in all
+    nine, NULL, NaN and values outside DECIMAL(10,2) become 0 (the other
+    three stay DOUBLE); ``date`` becomes ``interval_start`` and a one-hour
     ``interval_end`` is added."""
     return (
         newest_row(raw, WEATHER_KEY)
         .transform(cast_decimals, HOURLY_DECIMALS)
-        .transform(fill_zero, HOURLY_DECIMALS + HOURLY_DOUBLES)
+        .transform(fill_zero, HOURLY_DECIMALS)
+        .withColumns({c: double_in_decimal_range_or_zero(F.col(c)) for c in HOURLY_DOUBLES})
         .withColumnRenamed("date", "interval_start")
         .withColumn("interval_end", interval_end(F.col("interval_start")))
         .select(*S.SILVER_WEATHER_HOURLY.fieldNames())

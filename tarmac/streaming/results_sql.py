@@ -37,9 +37,9 @@ WITH r AS (
 )
 SELECT location, timezone('UTC', date) AS interval_start, timezone('UTC', date) + INTERVAL 1 HOUR AS interval_end,
        coalesce(try_cast(temperature_2m AS DECIMAL(10,2)), 0) AS temperature_2m,
-       CASE WHEN isnan(relative_humidity_2m) THEN 0 ELSE coalesce(relative_humidity_2m, 0) END AS relative_humidity_2m,
+       CASE WHEN try_cast(relative_humidity_2m AS DECIMAL(10,2)) IS NULL THEN 0 ELSE relative_humidity_2m END AS relative_humidity_2m,
        coalesce(try_cast(rain AS DECIMAL(10,2)), 0) AS rain,
-       CASE WHEN isnan(cloud_cover) THEN 0 ELSE coalesce(cloud_cover, 0) END AS cloud_cover,
+       CASE WHEN try_cast(cloud_cover AS DECIMAL(10,2)) IS NULL THEN 0 ELSE cloud_cover END AS cloud_cover,
        coalesce(try_cast(wind_speed_10m AS DECIMAL(10,2)), 0) AS wind_speed_10m,
        timezone('UTC', _ingested_at) AS _ingested_at
 FROM r WHERE rn = 1

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas as S
-from tarmac.functions.numeric import decimal_or_zero, fill_double_zero
+from tarmac.functions.numeric import decimal_or_zero, double_in_decimal_range_or_zero
 from tarmac.functions.time import FLIGHT_TIME_FORMAT, one_hour
 from tarmac.plans.lake import Lake
 from tarmac.streaming.tables import BatchVersions, raw_stream, replace_keys, run_available
@@ -80,9 +80,9 @@ def _clean_weather(rows: DataFrame) -> DataFrame:
         F.col("date").alias("interval_start"),
         (F.col("date") + one_hour()).alias("interval_end"),
         decimal_or_zero(F.col("temperature_2m")).alias("temperature_2m"),
-        fill_double_zero(F.col("relative_humidity_2m")).alias("relative_humidity_2m"),
+        double_in_decimal_range_or_zero(F.col("relative_humidity_2m")).alias("relative_humidity_2m"),
         decimal_or_zero(F.col("rain")).alias("rain"),
-        fill_double_zero(F.col("cloud_cover")).alias("cloud_cover"),
+        double_in_decimal_range_or_zero(F.col("cloud_cover")).alias("cloud_cover"),
         decimal_or_zero(F.col("wind_speed_10m")).alias("wind_speed_10m"),
         "_ingested_at",
     )
