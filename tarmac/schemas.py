@@ -204,13 +204,10 @@ def gold_flights(direction: str) -> T.StructType:
 GOLD_DEPARTURES = gold_flights("departure")
 GOLD_ARRIVALS = gold_flights("arrival")
 
-# JSON bodies of landed payloads. Numbers are read as strings first where the
-# payload may carry "NaN" text or a non-integer, so that validation can tell
-# them apart from JSON null.
-WEATHER_BODY_FIELDS = ["latitude", "longitude", "utc_offset_seconds", "start", "end", "step"]
-
-
 def weather_body(variables: list[str]) -> T.StructType:
+    """JSON body of a weather payload. Numbers are read as text first, so
+    that validation can tell "NaN" text and non-integers apart from JSON
+    null."""
     return struct(
         ("start", STR),
         ("end", STR),

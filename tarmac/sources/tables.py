@@ -8,8 +8,6 @@ habit of putting partition columns last never leaks into a job.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,11 +58,6 @@ def read_airports(spark: SparkSession, path: str) -> DataFrame:
     return read_path(spark, path, S.AIRPORTS)
 
 
-def config_rows(records: list[dict]) -> str:
-    """Serialise config rows as the JSON array layout read above."""
-    return json.dumps(records, ensure_ascii=False, indent=1)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a dimension only when it is proven small.
 

@@ -31,11 +31,6 @@ def raw_stream(spark: SparkSession, source_dir: str, name: str, schema: T.Struct
     return stream.select(*schema.fieldNames())
 
 
-def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """Every Parquet file landing in folder ``path``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
-
-
 class BatchVersions:
     """A table written once per micro-batch, each batch in its own version."""
 

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import mean_half_up, mean_half_up_decimal
 from tarmac.operators.dedup import distinct_flights, newest_row
