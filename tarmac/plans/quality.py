@@ -59,17 +59,20 @@ def bronze_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_report(df: DataFrame, feed: str, keys: list[str]) -> DataFrame:
     """Rows, distinct rows (NULL equal to NULL, NaN to NaN), distinct dedup
-    keys and keys occurring more than once."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
+    keys and keys occurring more than once.
+
+    One shuffle of the table: grouping by the whole row gives the distinct
+    rows with their multiplicities (repeats collapse before the shuffle);
+    the key figures then come from those distinct rows, a far smaller set."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = copies.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    return per_key.agg(
         F.lit(feed).alias("feed"),
-        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
         F.count(F.lit(1)).alias("n_keys"),
         F.count(F.when(F.col("_n") > 1, 1)).alias("n_repeated_keys"),
     )
-    n_distinct = df.distinct().agg(F.lit(feed).alias("feed"), F.count(F.lit(1)).alias("n_distinct_rows"))
-    return per_key.join(n_distinct, "feed").select(
-        "feed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_distinct_rows", "n_keys", "n_repeated_keys"
-    )
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +82,8 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rules_table(rows: DataFrame, rules: dict[str, Column], group: list[str]) -> DataFrame:
-    """Counts of rows and failures per rule, grouped by ``group``."""
+    """Counts of rows and failures per rule, grouped by ``group``, in one
+    pass over ``rows``."""
     flagged = rows.withColumns({f"_fail_{r}": ~F.coalesce(ok, F.lit(False)) for r, ok in rules.items()})
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count(F.when(F.col(f"_fail_{r}"), 1)).alias(f"_failed_{r}") for r in rules
@@ -89,6 +93,20 @@ def _rules_table(rows: DataFrame, rules: dict[str, Column], group: list[str]) ->
     return wide.selectExpr(*group, f"stack({len(rules)}, {parts}) AS (rule, n_rows, n_failed)")
 
 
+def _counts_from_quarantine(quarantined: DataFrame, totals: DataFrame, rules: list[str], group: list[str]) -> DataFrame:
+    """Rule counts from the quarantined rows (which carry the rules they
+    break) and per-group row totals, so the rules are evaluated only once,
+    by the quarantine write. Every (group, rule) appears, 0 when no row
+    broke the rule."""
+    failed = quarantined.select(*group, F.explode("failed_rules").alias("rule")).groupBy(*group, "rule").agg(
+        F.count(F.lit(1)).alias("n_failed")
+    )
+    grid = totals.withColumn("rule", F.explode(F.array(*[F.lit(r) for r in rules])))
+    return grid.join(failed, [*group, "rule"], "left").select(
+        *group, "rule", "n_rows", F.coalesce("n_failed", F.lit(0)).alias("n_failed")
+    )
+
+
 def failing_rows(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Rows breaking at least one rule, with the list of rules broken."""
     broken = F.filter(
@@ -120,21 +138,30 @@ def flight_rules() -> dict[str, Column]:
 
 
 def validate_raw_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule violations per direction and rule over both raw flight tables;
-    failing rows go to quarantine with the rules they break."""
+    """Rule violations per direction and rule over both raw flight tables.
+
+    One pass evaluates the rules and writes failing rows, with the rules
+    they break, to quarantine; the counts come from the quarantine and from
+    row counts that read no columns."""
     names = read_raw(spark, source_dir, "airports").select(F.col("name").alias("location")).distinct()
     names = names.withColumn("_known_site", F.lit(True))
-    dep = read_raw(spark, source_dir, "bronze_departures").withColumn("direction", F.lit("departure"))
-    arr = read_raw(spark, source_dir, "bronze_arrivals").withColumn("direction", F.lit("arrival"))
-    rows = dep.unionByName(arr).join(names, "location", "left").withColumn(
+    tables = {"departure": "bronze_departures", "arrival": "bronze_arrivals"}
+    raw = [read_raw(spark, source_dir, t).withColumn("direction", F.lit(d)) for d, t in tables.items()]
+    rows = raw[0].unionByName(raw[1]).join(names, "location", "left").withColumn(
         "_known_site", F.coalesce("_known_site", F.lit(False))
     )
     rules = flight_rules()
     lake = Lake.fresh(spark, "validate-flights")
-    failing_rows(rows, rules).drop("_known_site").write.mode("append").partitionBy("direction").parquet(
-        lake.quarantine("flight_rows")
+    path = lake.quarantine("flight_rows")
+    failing = failing_rows(rows, rules).drop("_known_site")
+    failing.write.mode("append").partitionBy("direction").parquet(path)
+    quarantined = spark.read.schema(failing.schema).parquet(path)
+    totals = reduce(
+        DataFrame.unionByName,
+        [read_raw(spark, source_dir, t).select(F.lit(d).alias("direction")).groupBy("direction").agg(
+            F.count(F.lit(1)).alias("n_rows")) for d, t in tables.items()],
     )
-    return _rules_table(rows, rules, ["direction"])
+    return _counts_from_quarantine(quarantined, totals, list(rules), ["direction"])
 
 
 def weather_rules() -> dict[str, Column]:
@@ -162,10 +189,15 @@ def weather_rules() -> dict[str, Column]:
 
 
 def validate_raw_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule violations per rule over raw hourly weather; failing rows go to
-    quarantine with the rules they break."""
+    """Rule violations per rule over raw hourly weather. One pass writes
+    failing rows with the rules they break to quarantine; the counts come
+    from the quarantine and a row count."""
     rows = read_raw(spark, source_dir, "bronze_weather_hourly")
     rules = weather_rules()
     lake = Lake.fresh(spark, "validate-weather")
-    failing_rows(rows, rules).write.mode("append").parquet(lake.quarantine("weather_rows"))
-    return _rules_table(rows.withColumn("_all", F.lit(1)), rules, ["_all"]).drop("_all")
+    path = lake.quarantine("weather_rows")
+    failing = failing_rows(rows, rules)
+    failing.write.mode("append").parquet(path)
+    totals = rows.select(F.lit(1).alias("_all")).groupBy("_all").agg(F.count(F.lit(1)).alias("n_rows"))
+    quarantined = spark.read.schema(failing.schema).parquet(path).withColumn("_all", F.lit(1))
+    return _counts_from_quarantine(quarantined, totals, list(rules), ["_all"]).drop("_all")
