@@ -22,7 +22,8 @@ from tarmac.plans.gold import GOLD_SPECS, conform_for
 from tarmac.plans.lake import Lake
 from tarmac.plans.loads import FIRST_LOAD_AT, RAW_TABLE, build_gold_once
 from tarmac.plans.silver import CLEANERS
-from tarmac.sources.catalog import create_namespace, create_table_if_missing, point_table, replace_table, write_version
+from tarmac.schemas import ddl
+from tarmac.sources.catalog import create_namespace, replace_table, write_version
 from tarmac.sources.sinks import append_partitioned
 from tarmac.sources.tables import read_raw
 
@@ -58,24 +59,69 @@ def arrivals_history_batch(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_arrivals_history(lake: Lake, raw: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Upsert raw arrivals into the gold history table (never deleting)."""
+HISTORY_PARTITIONS = ["year", "month"]
+
+
+def _history_location(lake: Lake) -> str:
+    return lake.path("gold", "arrivals_history", "data")
+
+
+def create_history_table(lake: Lake) -> None:
+    """Declare the gold history table, partitioned by year and month of
+    ``ArrivalStart``, if it is missing."""
     spark = lake.spark
     name = lake.gold_table("arrivals_history")
     create_namespace(spark, lake.database)
-    create_table_if_missing(spark, name, GOLD_ARRIVALS_HISTORY, lake.gold_root("arrivals_history"))
+    if spark.catalog.tableExists(name):
+        return
+    cols = ddl(GOLD_ARRIVALS_HISTORY) + ", `year` INT, `month` INT"
+    spark.sql(
+        f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month) "
+        f"LOCATION '{_history_location(lake)}'"
+    )
+
+
+def load_arrivals_history(lake: Lake, raw: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Upsert raw arrivals into the gold history table (never deleting).
+
+    The table holds one row per flight, so it grows with the raw feed. A key
+    includes the start time, so each key lives in one (year, month)
+    partition: only the partitions the batch touches are read, merged,
+    staged, and then swapped in with a dynamic partition overwrite. The
+    staged copy stays until the swap has committed."""
+    spark = lake.spark
+    name = lake.gold_table("arrivals_history")
+    create_history_table(lake)
+    batch = arrivals_history_batch(raw)
+    batch = batch.withColumns({"year": F.year("ArrivalStart"), "month": F.month("ArrivalStart")})
+    touched = batch.select(*HISTORY_PARTITIONS).distinct()
+    current = spark.table(name)
+    # A small set of partition values: the join prunes the table's scan to them.
+    in_touched = current.join(F.broadcast(touched), [current[c].eqNullSafe(touched[c]) for c in HISTORY_PARTITIONS], "left_semi")
     updates = ["DepartureAirport", "DestinationAirport", "ArrivalEnd", "ArrivalTime", "EstimatedDistance"]
-    merged = upsert(spark.table(name), arrivals_history_batch(raw), HISTORY_KEY, updates, now=now)
-    return replace_table(spark, name, merged, GOLD_ARRIVALS_HISTORY, lake.gold_root("arrivals_history"))
+    merged = upsert(
+        in_touched, batch, HISTORY_KEY, updates, insert_only_cols=HISTORY_PARTITIONS, now=now,
+    )
+    staged = write_version(merged, lake.path("gold", "arrivals_history", "staging"))
+    (
+        spark.read.parquet(staged)
+        .select(*GOLD_ARRIVALS_HISTORY.fieldNames(), *HISTORY_PARTITIONS)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*HISTORY_PARTITIONS).parquet(_history_location(lake))
+    )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name).select(*GOLD_ARRIVALS_HISTORY.fieldNames())
 
 
 def gold_arrivals_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold arrivals with one row per flight, from one load of all raw
     arrivals into an empty history table."""
     lake = Lake.fresh(spark, "history")
+    name = lake.gold_table("arrivals_history")
     create_namespace(spark, lake.database)
-    empty = write_version(spark.createDataFrame([], GOLD_ARRIVALS_HISTORY), lake.gold_root("arrivals_history"))
-    point_table(spark, lake.gold_table("arrivals_history"), GOLD_ARRIVALS_HISTORY, empty)
+    # A fresh lake starts from an empty table of its own.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     return load_arrivals_history(lake, read_raw(spark, source_dir, "bronze_arrivals"), now=FIRST_LOAD_AT)
 
 

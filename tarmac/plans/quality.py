@@ -81,9 +81,9 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _rules_table(rows: DataFrame, rules: dict[str, Column], group: list[str]) -> DataFrame:
+def rule_counts(rows: DataFrame, rules: dict[str, Column], group: list[str]) -> DataFrame:
     """Counts of rows and failures per rule, grouped by ``group``, in one
-    pass over ``rows``."""
+    pass over ``rows`` (for checks that quarantine nothing)."""
     flagged = rows.withColumns({f"_fail_{r}": ~F.coalesce(ok, F.lit(False)) for r, ok in rules.items()})
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count(F.when(F.col(f"_fail_{r}"), 1)).alias(f"_failed_{r}") for r in rules

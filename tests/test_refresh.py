@@ -1,6 +1,6 @@
 """Incremental refresh, control table and backfill behaviour."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -84,3 +84,34 @@ def test_backfill_touches_only_rows_of_the_window(spark, odd):
             assert row == before[k]
     # Rebuilding from the same raw rows changes no value, so no stamp moves.
     assert all(after[k]["LastModifiedDate"] == before[k]["LastModifiedDate"] for k in after)
+
+
+def _history_rows(spark, rows):
+    from tarmac import schemas as S
+
+    return spark.createDataFrame(rows, S.BRONZE_FLIGHTS)
+
+
+def test_history_load_rewrites_only_touched_partitions(spark):
+    import glob
+
+    # Two flights of one made-up callsign in September and October.
+    def row(first, last, ing, dest):
+        fs = datetime.fromtimestamp(first, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        ls = datetime.fromtimestamp(last, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        d = datetime.fromtimestamp(first, timezone.utc)
+        return ("abc123", "CS1", first, last, "QAAA", dest, 1, 1, 3, 4, 1, 1, fs, ls, d.year, d.month, d.day, "Site", ing)
+
+    sep, oct_ = 1756771200, 1759363200  # 2025-09-02 and 2025-10-02, 00:00 UTC
+    lake = Lake.fresh(spark, "history-test")
+    spark.sql(f"DROP TABLE IF EXISTS {lake.gold_table('arrivals_history')}")
+    first = _history_rows(spark, [row(sep, sep + 3600, T0, "QBBB"), row(oct_, oct_ + 3600, T0, "QBBB")])
+    backfill.load_arrivals_history(lake, first, now=T0)
+    root = lake.path("gold", "arrivals_history", "data").replace("file:", "")
+    sep_files = sorted(glob.glob(f"{root}/year=2025/month=9/*.parquet"))
+    later = datetime(2025, 2, 1)
+    second = _history_rows(spark, [row(oct_, oct_ + 3600, later, "QCCC")])
+    table = backfill.load_arrivals_history(lake, second, now=later)
+    assert sorted(glob.glob(f"{root}/year=2025/month=9/*.parquet")) == sep_files
+    got = sorted((r["ArrivalStart"].month, r["DestinationAirport"], r["LastModifiedDate"]) for r in table.collect())
+    assert got == [(9, "QBBB", T0), (10, "QCCC", later)]
