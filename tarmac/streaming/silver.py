@@ -16,7 +16,7 @@ from tarmac import schemas as S
 from tarmac.functions.numeric import decimal_or_zero, double_in_decimal_range_or_zero
 from tarmac.functions.time import FLIGHT_TIME_FORMAT, one_hour
 from tarmac.plans.lake import Lake
-from tarmac.streaming.tables import BatchVersions, raw_stream, replace_keys, run_available
+from tarmac.streaming.tables import BatchVersions, raw_stream, replace_keys, run_available, use_disk_state
 
 FLIGHT_KEY = ["direction", "callsign", "location"]
 FLIGHT_OUT = S.struct(
@@ -53,6 +53,7 @@ def stream_flights_to_silver(spark: SparkSession, source_dir: str, lake: Lake |
     """Both raw flight tables read as streams into a cleaned latest-row
     table per (direction, callsign, location). Returns the table."""
     lake = lake or Lake.fresh(spark, "stream-flights")
+    use_disk_state(spark)
     dep = raw_stream(spark, source_dir, "bronze_departures", S.BRONZE_FLIGHTS).withColumn("direction", F.lit("departure"))
     arr = raw_stream(spark, source_dir, "bronze_arrivals", S.BRONZE_FLIGHTS).withColumn("direction", F.lit("arrival"))
     rows = dep.unionByName(arr)
@@ -92,6 +93,7 @@ def stream_weather_to_silver(spark: SparkSession, source_dir: str, lake: Lake |
     """Raw hourly weather read as a stream into a cleaned table holding the
     newest fetch per (location, hour). Returns the table."""
     lake = lake or Lake.fresh(spark, "stream-weather")
+    use_disk_state(spark)
     rows = raw_stream(spark, source_dir, "bronze_weather_hourly", S.BRONZE_WEATHER_HOURLY)
     best = _best_row(rows, WEATHER_KEY, ["_ingested_at"])
     table = BatchVersions(spark, lake.path("silver", "stream_weather_hourly"), WEATHER_OUT)

@@ -84,6 +84,20 @@ def replace_keys(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataFr
     return kept.unionByName(updates.select(*base.columns))
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk plus checkpoint) instead
+    of executor memory, unless the cluster chose a provider. Some state here
+    grows with every flight ever seen. A restarted query keeps the provider
+    recorded in its checkpoint."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_STATE) == _DEFAULT_STATE:
+        spark.conf.set(key, ROCKSDB_STATE)
+
+
 def run_available(writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop. Progress is
     kept in ``checkpoint``; running again resumes after the last batch."""

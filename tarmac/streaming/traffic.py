@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarmac import schemas as S
 from tarmac.plans.lake import Lake
-from tarmac.streaming.tables import BatchVersions, raw_stream, replace_keys, run_available
+from tarmac.streaming.tables import BatchVersions, raw_stream, replace_keys, run_available, use_disk_state
 
 COUNTS = S.struct(("location", S.STR), ("window_start", S.TS), ("window_end", S.TS), ("arrivals", S.LONG))
 _MOVES = "location string, old_hour timestamp, new_hour timestamp"
@@ -26,6 +26,7 @@ def stream_hourly_arrival_counts(spark: SparkSession, source_dir: str, lake: Lak
     Per-flight state (the best fetch) lives in the checkpointed state store;
     each micro-batch turns moved flights into +1/-1 deltas on the counts."""
     lake = lake or Lake.fresh(spark, "stream-counts")
+    use_disk_state(spark)
 
     # Defined here so that tasks receive it by value and need only pandas.
     def follow_flight(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -85,6 +86,7 @@ def stream_late_row_alerts(spark: SparkSession, source_dir: str, lake: Lake | No
     days past the event day (first-seen date), from a stream: late rows,
     first and last late landing. Counts live in the state store."""
     lake = lake or Lake.fresh(spark, "stream-alerts")
+    use_disk_state(spark)
     rows = raw_stream(spark, source_dir, "bronze_departures", S.BRONZE_FLIGHTS)
     day = F.to_date(F.timestamp_seconds("firstSeen"))
     due = F.to_timestamp(F.date_add(day, 2))
