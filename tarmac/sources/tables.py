@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import schemas as S
+from tarmac.session import prepare
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "locations": S.LOCATIONS,
@@ -27,7 +28,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet dataset against a declared schema, in declared order."""
+    """Read a Parquet dataset against a declared schema, in declared order.
+
+    Every job reads through here, so this is also where the session is
+    pinned to the settings the jobs rely on (UTC above all: every date in
+    the feeds is a UTC date)."""
+    prepare(spark)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

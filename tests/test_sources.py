@@ -29,3 +29,15 @@ def test_raw_reads_keep_declared_order(spark, odd):
     df = read_raw(spark, odd, "bronze_arrivals")
     assert df.columns[0] == "icao24" and df.columns[-1] == "_ingested_at"
     assert dict(df.dtypes)["_ingested_at"] == "timestamp"
+
+
+def test_jobs_pin_utc_whatever_the_session_zone(spark, odd):
+    from tarmac.plans import traffic, traffic_sql
+    from tests.conftest import assert_same_rows, duck_rows
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = traffic.midnight_crossing_flights(spark, odd).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(rows, duck_rows(odd, traffic_sql.MIDNIGHT_CROSSING_FLIGHTS_SQL))
