@@ -78,3 +78,16 @@ def advance_mark(lake, family: str, newest: datetime | None) -> DataFrame:
     )
     merged = update_matched(current, new, ["source_name"], ["last_processed_date"])
     return replace_table(spark, lake.control_table, merged, S.CONTROL, lake.path("control"))
+
+
+def set_mark(lake, name: str, newest: datetime | None) -> DataFrame:
+    """Move mark ``name`` to ``newest``, adding the row if the table has
+    none; never backwards, and not at all for an empty batch. Used for the
+    marks of later steps (such as gold loads), which setup does not seed."""
+    spark = lake.spark
+    current = spark.table(lake.control_table)
+    if newest is None:
+        return current
+    new = spark.createDataFrame([(name, newest)], S.CONTROL)
+    merged = current.unionByName(new).groupBy("source_name").agg(F.max("last_processed_date").alias("last_processed_date"))
+    return replace_table(spark, lake.control_table, merged, S.CONTROL, lake.path("control"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.operators.dedup import newest_row
-from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, start_empty_control
+from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_mark, start_empty_control
 from tarmac.plans.gold import create_gold_tables, load_gold, start_empty
 from tarmac.plans.ingest import BRONZE_SCHEMA, ingest_feed
 from tarmac.plans.lake import Lake
@@ -172,13 +172,37 @@ def refresh_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> di
     )
     for family, feeds in FAMILIES.items():
         raw = {f: read_path(spark, lake.bronze(f), BRONZE_SCHEMA[f]) for f in feeds}
-        batches = silver_refresh(lake, family, raw)
-        for feed, batch in batches.items():
-            # A batch may hold rows of an earlier crashed run: one per key.
-            load_gold(lake, feed, newest_row(batch, SILVER_KEYS[feed]), now=now, source_unique=True)
+        silver_refresh(lake, family, raw)
+        gold_refresh(lake, family, now=now)
     return publish_reports(spark, lake.database)
 
 
+def gold_mark_name(family: str) -> str:
+    return f"gold_{family}"
+
+
+def gold_refresh(lake: Lake, family: str, now: datetime | None = None) -> None:
+    """Upsert into gold every silver row landed after the family's gold mark,
+    then move that mark. Gold has its own mark so that a crash between the
+    silver and gold steps loses nothing: the next run loads what the last
+    one did not. Silver may hold a batch twice after a crash; one row per
+    key (the newest) is merged, and a replayed merge changes nothing."""
+    spark = lake.spark
+    mark = read_mark(spark.table(lake.control_table), gold_mark_name(family))
+    newest = None
+    for feed in FAMILIES[family]:
+        schema = CLEANERS[feed][1]
+        if not path_exists(spark, lake.silver(feed)):
+            continue
+        batch = since_mark(read_path(spark, lake.silver(feed), schema), mark)
+        top = batch.agg(F.max("_ingested_at")).first()[0]
+        if top is None:
+            continue
+        load_gold(lake, feed, newest_row(batch, SILVER_KEYS[feed]), now=now, source_unique=True)
+        newest = top if newest is None else max(newest, top)
+    set_mark(lake, gold_mark_name(family), newest)
+
+
 def refresh_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """All layers from landed payloads to both reports in one restartable
     job; returns the hourly report. Running it twice on the same lake

@@ -115,3 +115,70 @@ def test_history_load_rewrites_only_touched_partitions(spark):
     assert sorted(glob.glob(f"{root}/year=2025/month=9/*.parquet")) == sep_files
     got = sorted((r["ArrivalStart"].month, r["DestinationAirport"], r["LastModifiedDate"]) for r in table.collect())
     assert got == [(9, "QBBB", T0), (10, "QCCC", later)]
+
+
+def _gold_state(spark, lake):
+    return {t: spark.table(lake.gold_table(t)).collect() for t in ("weather_hourly", "weather_daily", "departures", "arrivals")}
+
+
+def _fresh(spark, label):
+    lake = Lake.fresh(spark, label)
+    start_empty(lake)
+    start_empty_control(lake)
+    return lake
+
+
+def test_crash_between_silver_and_gold_loses_nothing(spark, odd):
+    now = datetime(2026, 5, 1)
+    clean = _fresh(spark, "crash-ref")
+    refresh.refresh_lake(clean, odd, now=now)
+    want = _gold_state(spark, clean)
+
+    from tarmac.plans.ingest import BRONZE_SCHEMA
+    from tarmac.plans.silver import FAMILIES
+    from tarmac.sources.tables import read_path
+
+    # A run that moved raw rows to silver and advanced the silver marks, then
+    # stopped before loading gold.
+    partial = _fresh(spark, "crash-b")
+    bootstrap_control(partial, read_raw(spark, odd, "metadata_table"))
+    from tarmac.plans.gold import create_gold_tables
+
+    create_gold_tables(partial)
+    for feed, table in refresh.RAW_OF.items():
+        from tarmac.sources.sinks import append_partitioned
+
+        append_partitioned(read_raw(spark, odd, table), partial.bronze(feed), BRONZE_SCHEMA[feed])
+    spark.createDataFrame([(True,)], "done boolean").write.parquet(partial.path("control", "raw_seeded"))
+    refresh.ingest_new_payloads(
+        partial, read_raw(spark, odd, "landed_payloads"), read_raw(spark, odd, "locations"), read_raw(spark, odd, "airports")
+    )
+    for family, feeds in FAMILIES.items():
+        raw = {f: read_path(spark, partial.bronze(f), BRONZE_SCHEMA[f]) for f in feeds}
+        refresh.silver_refresh(partial, family, raw)  # silver written and marks moved; gold never ran
+    refresh.refresh_lake(partial, odd, now=now)  # the rerun
+    for t in want:
+        assert_same_rows(spark.table(partial.gold_table(t)).collect(), want[t])
+
+
+def test_crash_before_the_silver_mark_moves_changes_no_gold(spark, odd):
+    now = datetime(2026, 5, 1)
+    clean = _fresh(spark, "crash-ref2")
+    refresh.refresh_lake(clean, odd, now=now)
+    want = _gold_state(spark, clean)
+
+    lake = _fresh(spark, "crash-c")
+    refresh.refresh_lake(lake, odd, now=now)
+    # Re-append the silver batch of weather as a crash before the mark
+    # would: the silver rows are written twice.
+    from tarmac.plans.silver import run_silver_family
+    from tarmac.plans.ingest import BRONZE_SCHEMA
+    from tarmac.sources.tables import read_path
+
+    marks_before = _control_rows(spark.table(lake.control_table))
+    raw = {f: read_path(spark, lake.bronze(f), BRONZE_SCHEMA[f]) for f in ("weather_hourly", "weather_daily")}
+    run_silver_family(lake, "weather", raw, datetime(1970, 1, 1))
+    assert _control_rows(spark.table(lake.control_table)) == marks_before
+    refresh.refresh_lake(lake, odd, now=datetime(2026, 5, 9))
+    for t in want:
+        assert_same_rows(spark.table(lake.gold_table(t)).collect(), want[t])
