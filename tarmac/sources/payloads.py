@@ -44,14 +44,9 @@ def _json_is_valid(body: Column) -> Column:
     return F.get_json_object(body, "$").isNotNull()
 
 
-def weather_status(feed: str, payloads: DataFrame) -> DataFrame:
-    """Parse weather bodies of ``feed`` and add ``status`` and ``n_rows``.
-
-    Adds a struct column ``w`` with integer ``start``, ``end``, ``step`` and
-    one ``ARRAY<STRING>`` per variable (text keeps ``"NaN"`` apart from JSON
-    ``null``)."""
+def _weather_columns(j: Column, feed: str) -> tuple[Column, Column, Column]:
+    """Status, row count and typed series struct of a parsed weather body."""
     variables = WEATHER_FEEDS[feed]
-    j = F.col("_j")
     start, end, step = (j[c].try_cast("bigint") for c in ("start", "end", "step"))
     integral = reduce(lambda a, b: a & b, [F.coalesce(j[c].rlike(_INTEGER_TEXT), F.lit(False)) for c in ("start", "end", "step")])
     present = reduce(lambda a, b: a & b, [j[v].isNotNull() for v in variables])
@@ -65,21 +60,13 @@ def weather_status(feed: str, payloads: DataFrame) -> DataFrame:
         .when(~lengths_ok, F.lit("malformed"))
         .otherwise(F.lit("ok"))
     )
-    parsed = payloads.withColumn("_j", _parse(F.col("body"), S.weather_body(variables)))
-    return (
-        parsed.withColumn("status", status)
-        .withColumn("n_rows", F.when(F.col("status") == "ok", (end - start) / step).otherwise(0).cast("bigint"))
-        .withColumn(
-            "w",
-            F.struct(start.alias("start"), end.alias("end"), step.alias("step"), *[j[v].alias(v) for v in variables]),
-        )
-        .drop("_j")
-    )
+    n_rows = F.when(status == "ok", (end - start) / step).otherwise(0).cast("bigint")
+    series = F.struct(start.alias("start"), end.alias("end"), step.alias("step"), *[j[v].alias(v) for v in variables])
+    return status, n_rows, series
 
 
-def flight_status(payloads: DataFrame) -> DataFrame:
-    """Parse flight bodies and add ``status``, ``n_rows`` and ``records``."""
-    j = F.col("_j")
+def _flight_columns(j: Column) -> tuple[Column, Column, Column]:
+    """Status, row count and records of a parsed flight body."""
     records = j["records"]
     # A corrupt-record text also appears when valid JSON has a field of an
     # unexpected type; only then is validity checked separately.
@@ -90,30 +77,48 @@ def flight_status(payloads: DataFrame) -> DataFrame:
         .when(records.isNull() | (F.size(records) == 0), F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
+    n_rows = F.when(status == "ok", F.size(records)).otherwise(0).cast("bigint")
+    return status, n_rows, records
+
+
+def weather_status(feed: str, payloads: DataFrame) -> DataFrame:
+    """Parse weather bodies of ``feed`` and add ``status``, ``n_rows`` and a
+    struct column ``w`` with integer ``start``, ``end``, ``step`` and one
+    ``ARRAY<STRING>`` per variable (text keeps ``"NaN"`` apart from JSON
+    ``null``)."""
+    parsed = payloads.withColumn("_j", _parse(F.col("body"), S.weather_body(WEATHER_FEEDS[feed])))
+    status, n_rows, series = _weather_columns(F.col("_j"), feed)
+    return parsed.withColumns({"status": status, "n_rows": n_rows, "w": series}).drop("_j")
+
+
+def flight_status(payloads: DataFrame) -> DataFrame:
+    """Parse flight bodies and add ``status``, ``n_rows`` and ``records``."""
     parsed = payloads.withColumn("_j", _parse(F.col("body"), S.FLIGHTS_BODY))
-    return (
-        parsed.withColumn("status", status)
-        .withColumn("n_rows", F.when(F.col("status") == "ok", F.size(records)).otherwise(0).cast("bigint"))
-        .withColumn("records", records)
-        .drop("_j")
-    )
+    status, n_rows, records = _flight_columns(F.col("_j"))
+    return parsed.withColumns({"status": status, "n_rows": n_rows, "records": records}).drop("_j")
 
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Status and row count of every landed payload, whatever its feed.
 
-    Each body is parsed once, by the parser of its own feed. Returns
-    ``payload_id, feed, site_key, _ingested_at, status, n_rows``. Rows of
-    unknown feeds are ``malformed``."""
-    cols = ["payload_id", "feed", "site_key", "_ingested_at", "status", "n_rows"]
-    parts = [weather_status(f, payloads.where(F.col("feed") == f)).select(*cols) for f in WEATHER_FEEDS]
-    parts.append(flight_status(payloads.where(F.col("feed").isin(*FLIGHT_FEEDS))).select(*cols))
-    known = list(WEATHER_FEEDS) + list(FLIGHT_FEEDS)
-    other = payloads.where(~F.coalesce(F.col("feed").isin(*known), F.lit(False))).select(
-        "payload_id", "feed", "site_key", "_ingested_at",
-        F.when(F.col("body").isNull(), "empty").otherwise("malformed").alias("status"), F.lit(0).cast("bigint").alias("n_rows"),
+    One pass over the payloads: each body is parsed only by the parser of
+    its own feed (the other parsers sit in branches that row never takes).
+    Returns ``payload_id, feed, site_key, _ingested_at, status, n_rows``.
+    Rows of unknown feeds are ``malformed`` (``empty`` without a body)."""
+    feed = F.col("feed")
+    parsed = payloads.select(
+        "payload_id", "feed", "site_key", "_ingested_at", "body",
+        *[F.when(feed == f, _parse(F.col("body"), S.weather_body(v))).alias(f"_{f}") for f, v in WEATHER_FEEDS.items()],
+        F.when(feed.isin(*FLIGHT_FEEDS), _parse(F.col("body"), S.FLIGHTS_BODY)).alias("_flights"),
     )
-    return reduce(DataFrame.unionByName, parts + [other])
+    status = F.when(F.col("body").isNull(), F.lit("empty")).otherwise(F.lit("malformed"))
+    n_rows = F.lit(0).cast("bigint")
+    branches = [(feed == f, _weather_columns(F.col(f"_{f}"), f)) for f in WEATHER_FEEDS]
+    branches.append((feed.isin(*FLIGHT_FEEDS), _flight_columns(F.col("_flights"))))
+    for cond, (s_col, n_col, _) in reversed(branches):
+        status = F.when(F.coalesce(cond, F.lit(False)), s_col).otherwise(status)
+        n_rows = F.when(F.coalesce(cond, F.lit(False)), n_col).otherwise(n_rows)
+    return parsed.select("payload_id", "feed", "site_key", "_ingested_at", status.alias("status"), n_rows.alias("n_rows"))
 
 
 def unpack_weather(ok_payloads: DataFrame, feed: str) -> DataFrame:
