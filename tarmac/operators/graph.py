@@ -1,17 +1,47 @@
 """Iterative graph algorithms on DataFrames of edges.
 
-Each iteration is a join of the current state with the edges and an
-aggregation by node. The new state reads the old one twice (to propagate
-and to measure the change), so state is checkpointed to the shared
-checkpoint folder every iteration: plans stay flat, and a lost executor
-recomputes one iteration, not the whole history.
+Each round is a join of the current state with the edges and an
+aggregation by node. A round's state is written as a table in a fresh
+folder under the shared checkpoint folder and read back for the next round:
+plans stay flat, a lost executor costs one round, and the per-round figures
+(the change, the mass of nodes without out-edges) are gathered by an
+``Observation`` during that write, so a round is one Spark job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import shared_dir
+
+
+class _Rounds:
+    """Round-by-round state tables of one run of an iterative job."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = f"{shared_dir(spark)}/tarmac-{label}-{uuid.uuid4().hex[:12]}"
+        self.n = 0
+
+    def keep(self, df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
+        """Write ``df`` as the next round's table, gathering ``metrics``
+        (name -> aggregate column) in the same job; return the table read
+        back and the metric values."""
+        self.n += 1
+        path = f"{self.root}/round-{self.n}"
+        if metrics:
+            obs = Observation(f"round{self.n}-{uuid.uuid4().hex[:6]}")
+            df.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
+            values = obs.get
+        else:
+            df.write.parquet(path)
+            values = {}
+        return self.spark.read.schema(df.schema).parquet(path), values
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500
 ) -> DataFrame:
@@ -19,22 +49,23 @@ def pagerank(
 
     rank(v) = (1-d)/N + d * (sum over u of rank(u) w(u,v)/out(u)
     + sum over nodes without out-edges of rank/N). Iterates until the L1
-    change is below ``tol``; one Spark job per iteration computes the new
-    ranks, their change and the mass held by nodes without out-edges.
-    Returns ``(node, rank)``; ranks sum to 1."""
+    change is below ``tol``. Returns ``(node, rank)``; ranks sum to 1."""
+    spark = edges.sparkSession
+    rounds = _Rounds(spark, "pagerank")
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("sink")), "node", "left").select(
         "node", F.coalesce("sink", F.lit(True)).alias("sink")
-    ).checkpoint()
-    n = nodes.count()
+    )
+    nodes, counts = rounds.keep(nodes, n=F.count(F.lit(1)), sinks=F.count(F.when(F.col("sink"), 1)))
+    n = counts["n"]
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    share = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling = nodes.where("sink").count() / n
+    share, _ = rounds.keep(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling = counts["sinks"] / n
     base = (1.0 - damping) / n
-    for i in range(max_iter):
+    for _ in range(max_iter):
         flow = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
@@ -42,12 +73,12 @@ def pagerank(
             "node", "sink", "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
-        new = new.checkpoint()
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
+        kept, stats = rounds.keep(
+            new,
+            delta=F.sum(F.abs(F.col("rank") - F.col("old"))),
+            dangling=F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)),
+        )
+        ranks = kept.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
@@ -60,15 +91,17 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
 
     Min-label propagation: each round every node takes the least label among
     itself and its neighbours; rounds stop when no label changes."""
+    spark = edges.sparkSession
+    rounds = _Rounds(spark, "components")
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    both = both.where(F.col("u") != F.col("v")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for i in range(max_iter):
+    both, _ = rounds.keep(both.where(F.col("u") != F.col("v")).distinct())
+    labels, _ = rounds.keep(nodes.select("node", F.col("node").alias("label")).distinct())
+    for _ in range(max_iter):
         offers = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        new = best.join(labels.withColumnRenamed("label", "old"), "node").select("node", "label", "old")
+        kept, stats = rounds.keep(new, changed=F.count(F.when(F.col("label") != F.col("old"), 1)))
+        labels = kept.drop("old")
+        if stats["changed"] == 0:
             break
     return labels
