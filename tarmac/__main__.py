@@ -32,6 +32,7 @@ JOBS = {
     "gold_departures": loads.gold_departures_two_loads,
     "gold_arrivals": loads.gold_arrivals_two_loads,
     "gold_arrivals_history": backfill.gold_arrivals_history,
+    "gold_departures_history": backfill.gold_departures_history,
     "backfill_event_window": backfill.backfill_event_window,
     "watermark_status": refresh.watermark_status,
     "payload_triage": ingest.payload_triage,

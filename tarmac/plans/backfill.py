@@ -30,17 +30,29 @@ from tarmac.sources.tables import read_raw
 # Stamp of the default backfill: after both default loads, for reruns.
 BACKFILL_AT = datetime(2026, 1, 3)
 
-GOLD_ARRIVALS_HISTORY = S.struct(
-    ("Callsign", S.STR), ("Location", S.STR), ("ArrivalStart", S.TS), ("DepartureAirport", S.STR),
-    ("DestinationAirport", S.STR), ("ArrivalEnd", S.TS), ("ArrivalTime", S.INT), ("EstimatedDistance", S.DEC),
-    ("LastModifiedDate", S.TS),
-)
-HISTORY_KEY = ["Callsign", "Location", "ArrivalStart"]
+def history_schema(direction: str):
+    """Gold flight history: one row per (callsign, airport, start time)."""
+    word = "Departure" if direction == "departure" else "Arrival"
+    return S.struct(
+        ("Callsign", S.STR), ("Location", S.STR), (f"{word}Start", S.TS), ("DepartureAirport", S.STR),
+        ("DestinationAirport", S.STR), (f"{word}End", S.TS), (f"{word}Time", S.INT), ("EstimatedDistance", S.DEC),
+        ("LastModifiedDate", S.TS),
+    )
 
 
-def arrivals_history_batch(raw: DataFrame) -> DataFrame:
-    """One row per (callsign, airport, parsed start time) of raw arrivals:
+GOLD_ARRIVALS_HISTORY = history_schema("arrival")
+GOLD_DEPARTURES_HISTORY = history_schema("departure")
+HISTORY_PARTITIONS = ["year", "month"]
+
+
+def _word(direction: str) -> str:
+    return "Departure" if direction == "departure" else "Arrival"
+
+
+def history_batch(raw: DataFrame, direction: str) -> DataFrame:
+    """One row per (callsign, airport, parsed start time) of raw flights:
     the newest fetch, then the greatest ``lastSeen``, then the whole row."""
+    word = _word(direction)
     rows = raw.withColumn("_start", F.try_to_timestamp("date_fs", F.lit(FLIGHT_TIME_FORMAT)))
     order = [F.col("_ingested_at").desc_nulls_last(), F.col("lastSeen").desc_nulls_last()] + whole_row_desc(
         raw, skip=["_ingested_at", "lastSeen"]
@@ -49,40 +61,47 @@ def arrivals_history_batch(raw: DataFrame) -> DataFrame:
     return best.select(
         F.col("callsign").alias("Callsign"),
         F.col("location").alias("Location"),
-        F.col("_start").alias("ArrivalStart"),
+        F.col("_start").alias(f"{word}Start"),
         F.coalesce("estDepartureAirport", F.lit("unknown")).alias("DepartureAirport"),
         F.coalesce("estArrivalAirport", F.lit("unknown")).alias("DestinationAirport"),
-        F.try_to_timestamp("date_ls", F.lit(FLIGHT_TIME_FORMAT)).alias("ArrivalEnd"),
-        epoch_duration_seconds(F.col("firstSeen"), F.col("lastSeen")).alias("ArrivalTime"),
+        F.try_to_timestamp("date_ls", F.lit(FLIGHT_TIME_FORMAT)).alias(f"{word}End"),
+        epoch_duration_seconds(F.col("firstSeen"), F.col("lastSeen")).alias(f"{word}Time"),
         round_distance(slant_distance(F.col("estArrivalAirportHorizDistance"), F.col("estArrivalAirportVertDistance")))
         .alias("EstimatedDistance"),
     )
 
 
-HISTORY_PARTITIONS = ["year", "month"]
+def arrivals_history_batch(raw: DataFrame) -> DataFrame:
+    """:func:`history_batch` of raw arrivals."""
+    return history_batch(raw, "arrival")
+
 
+def _history_table(direction: str) -> str:
+    return "departures_history" if direction == "departure" else "arrivals_history"
 
-def _history_location(lake: Lake) -> str:
-    return lake.path("gold", "arrivals_history", "data")
 
+def _history_location(lake: Lake, direction: str) -> str:
+    return lake.path("gold", _history_table(direction), "data")
 
-def create_history_table(lake: Lake) -> None:
-    """Declare the gold history table, partitioned by year and month of
-    ``ArrivalStart``, if it is missing."""
+
+def create_history_table(lake: Lake, direction: str = "arrival") -> None:
+    """Declare a gold history table, partitioned by year and month of the
+    start time, if it is missing."""
     spark = lake.spark
-    name = lake.gold_table("arrivals_history")
+    name = lake.gold_table(_history_table(direction))
     create_namespace(spark, lake.database)
     if spark.catalog.tableExists(name):
         return
-    cols = ddl(GOLD_ARRIVALS_HISTORY) + ", `year` INT, `month` INT"
+    cols = ddl(history_schema(direction)) + ", `year` INT, `month` INT"
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month) "
-        f"LOCATION '{_history_location(lake)}'"
+        f"LOCATION '{_history_location(lake, direction)}'"
     )
 
 
-def load_arrivals_history(lake: Lake, raw: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Upsert raw arrivals into the gold history table (never deleting).
+def load_history(lake: Lake, raw: DataFrame, direction: str, now: datetime | None = None) -> DataFrame:
+    """Upsert raw flights of one direction into its gold history table
+    (never deleting).
 
     The table holds one row per flight, so it grows with the raw feed. A key
     includes the start time, so each key lives in one (year, month)
@@ -90,39 +109,58 @@ def load_arrivals_history(lake: Lake, raw: DataFrame, now: datetime | None = Non
     staged, and then swapped in with a dynamic partition overwrite. The
     staged copy stays until the swap has committed."""
     spark = lake.spark
-    name = lake.gold_table("arrivals_history")
-    create_history_table(lake)
-    batch = arrivals_history_batch(raw)
-    batch = batch.withColumns({"year": F.year("ArrivalStart"), "month": F.month("ArrivalStart")})
+    word = _word(direction)
+    schema = history_schema(direction)
+    table = _history_table(direction)
+    name = lake.gold_table(table)
+    create_history_table(lake, direction)
+    batch = history_batch(raw, direction)
+    batch = batch.withColumns({"year": F.year(f"{word}Start"), "month": F.month(f"{word}Start")})
     touched = batch.select(*HISTORY_PARTITIONS).distinct()
     current = spark.table(name)
     # A small set of partition values: the join prunes the table's scan to them.
-    in_touched = current.join(F.broadcast(touched), [current[c].eqNullSafe(touched[c]) for c in HISTORY_PARTITIONS], "left_semi")
-    updates = ["DepartureAirport", "DestinationAirport", "ArrivalEnd", "ArrivalTime", "EstimatedDistance"]
-    merged = upsert(
-        in_touched, batch, HISTORY_KEY, updates, insert_only_cols=HISTORY_PARTITIONS, now=now,
+    in_touched = current.join(
+        F.broadcast(touched), [current[c].eqNullSafe(touched[c]) for c in HISTORY_PARTITIONS], "left_semi"
     )
-    staged = write_version(merged, lake.path("gold", "arrivals_history", "staging"))
+    keys = ["Callsign", "Location", f"{word}Start"]
+    updates = ["DepartureAirport", "DestinationAirport", f"{word}End", f"{word}Time", "EstimatedDistance"]
+    merged = upsert(in_touched, batch, keys, updates, insert_only_cols=HISTORY_PARTITIONS, now=now)
+    staged = write_version(merged, lake.path("gold", table, "staging"))
     (
         spark.read.parquet(staged)
-        .select(*GOLD_ARRIVALS_HISTORY.fieldNames(), *HISTORY_PARTITIONS)
+        .select(*schema.fieldNames(), *HISTORY_PARTITIONS)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*HISTORY_PARTITIONS).parquet(_history_location(lake))
+        .partitionBy(*HISTORY_PARTITIONS).parquet(_history_location(lake, direction))
     )
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name).select(*GOLD_ARRIVALS_HISTORY.fieldNames())
+    return spark.table(name).select(*schema.fieldNames())
 
 
-def gold_arrivals_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold arrivals with one row per flight, from one load of all raw
-    arrivals into an empty history table."""
+def load_arrivals_history(lake: Lake, raw: DataFrame, now: datetime | None = None) -> DataFrame:
+    """:func:`load_history` for arrivals."""
+    return load_history(lake, raw, "arrival", now)
+
+
+def _history_from_source(spark: SparkSession, source_dir: str, direction: str) -> DataFrame:
     lake = Lake.fresh(spark, "history")
-    name = lake.gold_table("arrivals_history")
     create_namespace(spark, lake.database)
     # A fresh lake starts from an empty table of its own.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return load_arrivals_history(lake, read_raw(spark, source_dir, "bronze_arrivals"), now=FIRST_LOAD_AT)
+    spark.sql(f"DROP TABLE IF EXISTS {lake.gold_table(_history_table(direction))}")
+    table = "bronze_departures" if direction == "departure" else "bronze_arrivals"
+    return load_history(lake, read_raw(spark, source_dir, table), direction, now=FIRST_LOAD_AT)
+
+
+def gold_arrivals_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold arrivals with one row per flight, from one load of all raw
+    arrivals into an empty history table."""
+    return _history_from_source(spark, source_dir, "arrival")
+
+
+def gold_departures_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold departures with one row per flight (callsign, airport and start
+    time), from one load of all raw departures into an empty history table."""
+    return _history_from_source(spark, source_dir, "departure")
 
 
 def _event_date(feed: str):

@@ -363,7 +363,8 @@ def _flights_two_loads(table: str, word: str) -> str:
 GOLD_DEPARTURES_TWO_LOADS_SQL = _flights_two_loads("bronze_departures", "Departure")
 GOLD_ARRIVALS_TWO_LOADS_SQL = _flights_two_loads("bronze_arrivals", "Arrival")
 
-GOLD_ARRIVALS_HISTORY_SQL = f"""
+def _history_sql(table: str, word: str) -> str:
+    return f"""
 WITH r AS (
   SELECT *, try_strptime(date_fs, '%Y-%m-%d %H:%M:%S') AS start_ts,
          row_number() OVER (
@@ -375,14 +376,18 @@ WITH r AS (
                     departureAirportCandidatesCount DESC NULLS LAST, arrivalAirportCandidatesCount DESC NULLS LAST,
                     date_fs DESC NULLS LAST, date_ls DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST,
                     day DESC NULLS LAST) AS rn
-  FROM bronze_arrivals
+  FROM {table}
 )
-SELECT callsign AS Callsign, location AS Location, start_ts AS ArrivalStart,
+SELECT callsign AS Callsign, location AS Location, start_ts AS {word}Start,
        coalesce(estDepartureAirport, 'unknown') AS DepartureAirport,
        coalesce(estArrivalAirport, 'unknown') AS DestinationAirport,
-       try_strptime(date_ls, '%Y-%m-%d %H:%M:%S') AS ArrivalEnd,
-       CAST(lastSeen - firstSeen AS INTEGER) AS ArrivalTime,
+       try_strptime(date_ls, '%Y-%m-%d %H:%M:%S') AS {word}End,
+       CAST(lastSeen - firstSeen AS INTEGER) AS {word}Time,
        CAST(round(sqrt(power(coalesce(estArrivalAirportHorizDistance, 0), 2) + power(coalesce(estArrivalAirportVertDistance, 0), 2)), 2) AS DECIMAL(10,2)) AS EstimatedDistance,
        {_STAMP1} AS LastModifiedDate
 FROM r WHERE rn = 1
 """
+
+
+GOLD_ARRIVALS_HISTORY_SQL = _history_sql("bronze_arrivals", "Arrival")
+GOLD_DEPARTURES_HISTORY_SQL = _history_sql("bronze_departures", "Departure")
