@@ -43,6 +43,7 @@ JOBS = {
     "late_flight_rows": traffic.late_flight_rows,
     "weather_interval_join": weather.weather_interval_join,
     "traffic_by_weather_band": weather.traffic_by_weather_band,
+    "airport_weather_delay_effect": weather.airport_weather_delay_effect,
     "weather_coverage_gaps": weather.weather_coverage_gaps,
     "bronze_null_profile": quality.bronze_null_profile,
     "duplicate_key_report": quality.duplicate_key_report,

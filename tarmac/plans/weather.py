@@ -243,3 +243,28 @@ def latest_hourly_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
     )
     return agg.select("location", "date", *[F.col(f"_v.{c}").alias(c) for c in m], "_ingested_at", "n_runs", "n_rows")
+
+
+def airport_weather_delay_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport, weather measure and band of the landing hour: distinct
+    arrivals, their mean duration and a 95% confidence interval of that mean
+    (normal approximation, sample standard deviation; NULL below two
+    flights), to see which airports' flight times move with rain, visibility
+    or wind."""
+    hours = weather_hours(spark, source_dir, *BAND_MEASURES.values())
+    joined = arrivals_in_hours(spark, source_dir, hours)
+    banded = joined.select(
+        "location",
+        (F.col("lastSeen") - F.col("firstSeen")).cast("double").alias("duration"),
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("measure"), _band(m, F.col(c)).alias("band")) for m, c in BAND_MEASURES.items()
+        ])).alias("mb"),
+    )
+    stats = banded.groupBy("location", F.col("mb.measure").alias("measure"), F.col("mb.band").alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean_duration"), F.stddev_samp("duration").alias("_sd")
+    )
+    half = F.when(F.col("n") >= 2, F.lit(1.96) * F.col("_sd") / F.sqrt(F.col("n")))
+    return stats.select(
+        "location", "measure", "band", "n", "mean_duration",
+        (F.col("mean_duration") - half).alias("ci_low"), (F.col("mean_duration") + half).alias("ci_high"),
+    )

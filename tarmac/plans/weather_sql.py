@@ -158,3 +158,28 @@ SELECT location, timezone('UTC', date) AS date,
        count(DISTINCT _ingested_at) AS n_runs, count(*) AS n_rows
 FROM bronze_weather_hourly GROUP BY location, date
 """
+
+AIRPORT_WEATHER_DELAY_EFFECT_SQL = f"""
+WITH {_HOURS}, {_ARRIVALS},
+j AS (
+  SELECT h.location, h.rain, h.visibility, h.wind_speed_10m, CAST(a.lastSeen - a.firstSeen AS DOUBLE) AS duration
+  FROM hours h JOIN arr a ON h.location = a.location AND a.t >= h.date AND a.t < h.interval_end
+),
+banded AS (
+  SELECT location, duration, 'rain' AS measure,
+    CASE WHEN NOT {_ok('rain')} THEN 'unknown' WHEN rain = 0 THEN 'dry' WHEN rain > 0 AND rain < 2.5 THEN 'light'
+         WHEN rain >= 2.5 AND rain < 7.6 THEN 'moderate' WHEN rain >= 7.6 THEN 'heavy' ELSE 'unknown' END AS band FROM j
+  UNION ALL
+  SELECT location, duration, 'visibility',
+    CASE WHEN NOT {_ok('visibility')} THEN 'unknown' WHEN visibility < 1000 THEN 'fog' WHEN visibility < 5000 THEN 'mist'
+         WHEN visibility < 10000 THEN 'haze' ELSE 'clear' END FROM j
+  UNION ALL
+  SELECT location, duration, 'wind',
+    CASE WHEN NOT {_ok('wind_speed_10m')} THEN 'unknown' WHEN wind_speed_10m < 20 THEN 'calm'
+         WHEN wind_speed_10m < 40 THEN 'breezy' WHEN wind_speed_10m < 60 THEN 'strong' ELSE 'gale' END FROM j
+)
+SELECT location, measure, band, count(*) AS n, avg(duration) AS mean_duration,
+       avg(duration) - CASE WHEN count(*) >= 2 THEN 1.96 * stddev_samp(duration) / sqrt(count(*)) END AS ci_low,
+       avg(duration) + CASE WHEN count(*) >= 2 THEN 1.96 * stddev_samp(duration) / sqrt(count(*)) END AS ci_high
+FROM banded GROUP BY 1, 2, 3
+"""

@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows, duck_rows
 CASES = [
     (weather.weather_interval_join, weather_sql.WEATHER_INTERVAL_JOIN_SQL),
     (weather.traffic_by_weather_band, weather_sql.TRAFFIC_BY_WEATHER_BAND_SQL),
+    (weather.airport_weather_delay_effect, weather_sql.AIRPORT_WEATHER_DELAY_EFFECT_SQL),
     (weather.snow_day_traffic, weather_sql.SNOW_DAY_TRAFFIC_SQL),
     (weather.daylight_arrivals, weather_sql.DAYLIGHT_ARRIVALS_SQL),
     (weather.temperature_duration_correlation, weather_sql.TEMPERATURE_DURATION_CORRELATION_SQL),
