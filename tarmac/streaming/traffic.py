@@ -2,20 +2,109 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarmac import schemas as S
 from tarmac.plans.lake import Lake
+from tarmac.sources.catalog import path_exists
 from tarmac.streaming.tables import BatchVersions, raw_stream, replace_keys, run_available, use_disk_state
 
 COUNTS = S.struct(("location", S.STR), ("window_start", S.TS), ("window_end", S.TS), ("arrivals", S.LONG))
-_MOVES = "location string, old_hour timestamp, new_hour timestamp"
-_STATE = "ingested timestamp, last_seen long"
+# One row per flight: its best fetch so far, the landing hour of that fetch,
+# and what it was before the micro-batch that last changed it.
+FLIGHTS = S.struct(
+    ("location", S.STR), ("icao24", S.STR), ("firstSeen", S.LONG),
+    ("ing", S.TS), ("last_seen", S.LONG), ("hour", S.TS),
+    ("prev_ing", S.TS), ("prev_last_seen", S.LONG), ("prev_hour", S.TS),
+    ("batch", S.LONG), ("fs_day", S.DATE),
+)
+IDENTITY = ["location", "icao24", "firstSeen"]
+
+
+def _best_in_batch(rows: DataFrame) -> DataFrame:
+    """Per flight in one micro-batch: the newest fetch, then the greatest
+    ``lastSeen`` (a partial aggregation before the shuffle)."""
+    best = F.max(F.struct("_ingested_at", "lastSeen")).alias("b")
+    return rows.groupBy(*IDENTITY).agg(best).select(
+        *IDENTITY,
+        F.col("b._ingested_at").alias("b_ing"),
+        F.col("b.lastSeen").alias("b_last"),
+        F.date_trunc("hour", F.timestamp_seconds("b.lastSeen")).alias("b_hour"),
+        F.to_date(F.timestamp_seconds("firstSeen")).alias("fs_day"),
+    )
+
+
+def _apply_batch(spark: SparkSession, lake: Lake, counts: BatchVersions, batch: DataFrame, batch_id: int) -> None:
+    """Fold one micro-batch of raw arrivals into the per-flight table and the
+    hourly counts.
+
+    Only the first-seen days the batch touches are read and rewritten. A
+    flight row changed by batch ``b`` keeps its values from before ``b``,
+    so if ``b`` is replayed after a crash (before or after the flight table
+    was rewritten) the same deltas come out and the counts of version ``b``
+    are rebuilt from the version before it: nothing counts twice."""
+    flights_path = lake.path("gold", "stream_arrival_flights", "data")
+    new = _best_in_batch(batch.where(F.col("lastSeen").isNotNull()))
+    days = new.select("fs_day").distinct()
+    stored = spark.read.schema(FLIGHTS).parquet(flights_path) if path_exists(spark, flights_path) else (
+        spark.createDataFrame([], FLIGHTS)
+    )
+    touched = stored.join(F.broadcast(days), "fs_day", "left_semi")
+    replayed = F.col("batch") == F.lit(batch_id)
+    # The state of each stored flight as it was before this batch.
+    before = touched.select(
+        *IDENTITY, "fs_day",
+        F.when(replayed, F.col("prev_ing")).otherwise(F.col("ing")).alias("o_ing"),
+        F.when(replayed, F.col("prev_last_seen")).otherwise(F.col("last_seen")).alias("o_last"),
+        F.when(replayed, F.col("prev_hour")).otherwise(F.col("hour")).alias("o_hour"),
+        "ing", "last_seen", "hour", "prev_ing", "prev_last_seen", "prev_hour", "batch",
+    )
+    o, n = before.alias("o"), new.alias("n")
+    match = (
+        (F.col("o.location") == F.col("n.location"))
+        & F.col("o.icao24").eqNullSafe(F.col("n.icao24"))
+        & (F.col("o.firstSeen") == F.col("n.firstSeen"))
+    )
+    j = o.join(n, match, "full_outer")
+    # Stored rows last changed by this very batch: it is being replayed.
+    was_b = F.coalesce(F.col("o.batch") == F.lit(batch_id), F.lit(False))
+    existed = F.col("o.o_ing").isNotNull()
+    newer = F.struct(F.col("n.b_ing"), F.col("n.b_last")) > F.struct(F.col("o.o_ing"), F.col("o.o_last"))
+    wins = F.col("n.b_ing").isNotNull() & (~existed | F.coalesce(newer, F.lit(False)))
+    key = {c: F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")) for c in [*IDENTITY, "fs_day"]}
+    key["icao24"] = F.when(F.col("o.location").isNotNull(), F.col("o.icao24")).otherwise(F.col("n.icao24"))
+    rows = j.select(
+        *[v.alias(k) for k, v in key.items()],
+        wins.alias("wins"), existed.alias("existed"),
+        F.col("o.o_hour").alias("o_hour"), F.col("n.b_hour").alias("b_hour"),
+        F.when(wins, F.col("n.b_ing")).when(was_b, F.col("o.o_ing")).otherwise(F.col("o.ing")).alias("ing"),
+        F.when(wins, F.col("n.b_last")).when(was_b, F.col("o.o_last")).otherwise(F.col("o.last_seen")).alias("last_seen"),
+        F.when(wins, F.col("n.b_hour")).when(was_b, F.col("o.o_hour")).otherwise(F.col("o.hour")).alias("hour"),
+        F.when(wins, F.col("o.o_ing")).otherwise(F.col("o.prev_ing")).alias("prev_ing"),
+        F.when(wins, F.col("o.o_last")).otherwise(F.col("o.prev_last_seen")).alias("prev_last_seen"),
+        F.when(wins, F.col("o.o_hour")).otherwise(F.col("o.prev_hour")).alias("prev_hour"),
+        F.when(wins, F.lit(batch_id)).when(was_b, F.lit(None)).otherwise(F.col("o.batch")).cast("bigint").alias("batch"),
+    ).persist()
+    try:
+        plus = rows.where("wins").select("location", F.col("b_hour").alias("window_start"), F.lit(1).alias("d"))
+        minus = rows.where("wins AND existed").select("location", F.col("o_hour").alias("window_start"), F.lit(-1).alias("d"))
+        deltas = plus.unionByName(minus).groupBy("location", "window_start").agg(F.sum("d").alias("d"))
+        merged = counts.base_for(batch_id).join(deltas, ["location", "window_start"], "full_outer").select(
+            "location", "window_start",
+            (F.coalesce("arrivals", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("arrivals"),
+        ).where("arrivals > 0").withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        counts.commit(batch_id, merged)
+        staged = lake.path("gold", "stream_arrival_flights", "staging", f"batch={batch_id}")
+        rows.select(*FLIGHTS.fieldNames()).write.mode("overwrite").parquet(staged)
+        (
+            spark.read.schema(FLIGHTS).parquet(staged)
+            .repartition("fs_day")  # one writer per day: one file per day folder
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("fs_day").parquet(flights_path)
+        )
+    finally:
+        rows.unpersist()
 
 
 def stream_hourly_arrival_counts(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -23,57 +112,19 @@ def stream_hourly_arrival_counts(spark: SparkSession, source_dir: str, lake: Lak
     from a stream of raw arrivals. Late rows update their own hour; a
     refetch that moves a flight's landing hour moves its count.
 
-    Per-flight state (the best fetch) lives in the checkpointed state store;
-    each micro-batch turns moved flights into +1/-1 deltas on the counts."""
+    Each micro-batch is folded into a per-flight table (partitioned by
+    first-seen day, so a batch reads and rewrites only the days it touches)
+    and turned into +1/-1 deltas on the small hourly counts table."""
     lake = lake or Lake.fresh(spark, "stream-counts")
-    use_disk_state(spark)
-
-    # Defined here so that tasks receive it by value and need only pandas.
-    def follow_flight(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep one flight's best row (newest fetch, then greatest lastSeen) and
-        report when its landing hour moves: ``(old_hour, new_hour)``, with
-        ``old_hour`` NULL for a flight seen the first time."""
-        location = key[0]
-        best = state.get if state.exists else None
-        old_best = best
-        for pdf in batches:
-            for ing, last in zip(pdf["_ingested_at"], pdf["lastSeen"]):
-                cand = (pd.Timestamp(ing), int(last))
-                if best is None or (pd.Timestamp(best[0]), int(best[1])) < cand:
-                    best = cand
-        if best is None or best == old_best:
-            return
-        state.update((best[0], int(best[1])))
-
-        def hour(seconds):
-            return pd.Timestamp(int(seconds) // 3600 * 3600, unit="s")
-
-        old_hour = hour(old_best[1]) if old_best is not None else None
-        new_hour = hour(best[1])
-        if old_hour != new_hour:
-            yield pd.DataFrame({"location": [location], "old_hour": [old_hour], "new_hour": [new_hour]})
-
-    rows = raw_stream(spark, source_dir, "bronze_arrivals", S.BRONZE_FLIGHTS).where(F.col("lastSeen").isNotNull())
-    moves = rows.select("location", "icao24", "firstSeen", "lastSeen", "_ingested_at").groupBy(
-        "location", "icao24", "firstSeen"
-    ).applyInPandasWithState(follow_flight, _MOVES, _STATE, "append", GroupStateTimeout.NoTimeout)
-    table = BatchVersions(spark, lake.path("gold", "stream_hourly_arrivals"), COUNTS)
-
-    def apply_moves(batch: DataFrame, batch_id: int) -> None:
-        plus = batch.select("location", F.col("new_hour").alias("window_start"), F.lit(1).alias("d"))
-        minus = batch.where(F.col("old_hour").isNotNull()).select(
-            "location", F.col("old_hour").alias("window_start"), F.lit(-1).alias("d")
-        )
-        deltas = plus.unionByName(minus).groupBy("location", "window_start").agg(F.sum("d").alias("d"))
-        base = table.base_for(batch_id)
-        merged = base.join(deltas, ["location", "window_start"], "full_outer").select(
-            "location", "window_start",
-            (F.coalesce("arrivals", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("arrivals"),
-        ).where("arrivals > 0").withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-        table.commit(batch_id, merged)
-
-    run_available(moves.writeStream.outputMode("append").foreachBatch(apply_moves), lake.checkpoint("hourly_arrivals"))
-    return table.current()
+    counts = BatchVersions(spark, lake.path("gold", "stream_hourly_arrivals"), COUNTS)
+    rows = raw_stream(spark, source_dir, "bronze_arrivals", S.BRONZE_FLIGHTS).select(
+        *IDENTITY, "lastSeen", "_ingested_at"
+    )
+    run_available(
+        rows.writeStream.foreachBatch(lambda b, i: _apply_batch(spark, lake, counts, b, i)),
+        lake.checkpoint("hourly_arrivals"),
+    )
+    return counts.current()
 
 
 ALERTS = S.struct(

@@ -63,3 +63,23 @@ def test_stream_with_restart_equals_whole_input(spark, odd, job, sql):
     assert_same_rows(result.collect(), duck_rows(odd, sql))
     again = job(spark, source, lake=lake)  # nothing new: nothing changes
     assert_same_rows(again.collect(), duck_rows(odd, sql))
+
+
+def test_replayed_micro_batch_counts_nothing_twice(spark, odd):
+    from tarmac.sources.tables import read_raw
+    from tarmac.streaming.tables import BatchVersions
+    from tarmac.streaming.traffic import COUNTS, _apply_batch
+
+    raw = read_raw(spark, odd, "bronze_arrivals")
+    first, second = raw.randomSplit([0.5, 0.5], seed=4)
+    first, second = first.persist(), second.persist()
+    lake = Lake.fresh(spark, "replay-test")
+    counts = BatchVersions(spark, lake.path("gold", "counts"), COUNTS)
+    _apply_batch(spark, lake, counts, first, 0)
+    _apply_batch(spark, lake, counts, second, 1)
+    once = counts.current().collect()
+    # Batch 1 again, as after a crash once its results were written but
+    # before the stream recorded it: the same counts come out.
+    _apply_batch(spark, lake, counts, second, 1)
+    assert_same_rows(counts.current().collect(), once)
+    assert_same_rows(once, duck_rows(odd, results_sql.STREAM_HOURLY_ARRIVAL_COUNTS_SQL))
