@@ -8,6 +8,7 @@ and that both feeds of a family have finished landing before the run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,8 +141,11 @@ def ingest_new_payloads(lake: Lake, payloads: DataFrame, locations: DataFrame, a
         fresh = payloads.join(spark.read.parquet(log_path), "payload_id", "left_anti")
     else:
         fresh = payloads
-    for feed in list(WEATHER_FEEDS) + list(FLIGHT_FEEDS):
-        ingest_feed(lake, fresh, feed, locations, airports)
+    feeds = list(WEATHER_FEEDS) + list(FLIGHT_FEEDS)
+    # Independent feeds writing separate tables: submit their jobs together.
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        for done in [pool.submit(ingest_feed, lake, fresh, feed, locations, airports) for feed in feeds]:
+            done.result()
     fresh.select("payload_id").write.mode("append").parquet(log_path)
 
 
