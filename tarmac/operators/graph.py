@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import shared_dir
+from tarmac.sources.catalog import remove_own_folder
 
 
 class _Rounds:
@@ -26,12 +27,19 @@ class _Rounds:
         self.root = f"{shared_dir(spark)}/tarmac-{label}-{uuid.uuid4().hex[:12]}"
         self.n = 0
 
+    def path(self, n: int) -> str:
+        return f"{self.root}/round-{n}"
+
+    def drop(self, n: int) -> None:
+        """Remove round ``n``'s table once no later round reads it."""
+        remove_own_folder(self.spark, self.path(n))
+
     def keep(self, df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
         """Write ``df`` as the next round's table, gathering ``metrics``
         (name -> aggregate column) in the same job; return the table read
         back and the metric values."""
         self.n += 1
-        path = f"{self.root}/round-{self.n}"
+        path = self.path(self.n)
         if metrics:
             obs = Observation(f"round{self.n}-{uuid.uuid4().hex[:6]}")
             df.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
@@ -65,6 +73,7 @@ def pagerank(
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling = counts["sinks"] / n
     base = (1.0 - damping) / n
+    previous = None
     for _ in range(max_iter):
         flow = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
@@ -79,6 +88,9 @@ def pagerank(
             dangling=F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)),
         )
         ranks = kept.drop("old")
+        if previous is not None:
+            rounds.drop(previous)
+        previous = rounds.n
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
@@ -96,12 +108,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     both, _ = rounds.keep(both.where(F.col("u") != F.col("v")).distinct())
     labels, _ = rounds.keep(nodes.select("node", F.col("node").alias("label")).distinct())
+    previous = None
     for _ in range(max_iter):
         offers = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         new = best.join(labels.withColumnRenamed("label", "old"), "node").select("node", "label", "old")
         kept, stats = rounds.keep(new, changed=F.count(F.when(F.col("label") != F.col("old"), 1)))
         labels = kept.drop("old")
+        if previous is not None:
+            rounds.drop(previous)
+        previous = rounds.n
         if stats["changed"] == 0:
             break
     return labels

@@ -23,6 +23,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run
+    (a superseded version or round). Never call it on a path that came from
+    an argument, a setting or the data."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is an existing folder."""
     jvm = spark.sparkContext._jvm

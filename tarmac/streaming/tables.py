@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.sources.catalog import is_directory, path_exists
+from tarmac.sources.catalog import is_directory, path_exists, remove_own_folder
 
 
 def raw_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
@@ -38,6 +38,7 @@ class BatchVersions:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: list[int] = []
 
     @property
     def _log(self) -> str:
@@ -64,9 +65,17 @@ class BatchVersions:
         return self._read(self._latest_before(batch_id))
 
     def commit(self, batch_id: int, df: DataFrame) -> None:
-        """Write the table as of batch ``batch_id`` (overwriting a replay)."""
+        """Write the table as of batch ``batch_id`` (overwriting a replay).
+
+        Versions this object wrote earlier in the same run are removed once
+        two newer ones exist: a replay only ever needs the version just
+        before it, so storage does not grow with the number of batches."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(batch_id))
         self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._log)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > 2:
+            remove_own_folder(self.spark, self._version_path(self._written.pop(0)))
 
     def current(self) -> DataFrame:
         """The newest committed version."""
