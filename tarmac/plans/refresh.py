@@ -1,9 +1,13 @@
 """Incremental refresh: raw -> silver -> gold, driven by high-water marks.
 
-Order of writes in every step: data first, the mark last. A crash between
-the two re-appends one silver batch on the next run; the dedup before each
-gold merge absorbs it, so gold does not change. The marks assume one writer
-and that both feeds of a family have finished landing before the run.
+Each family has two marks: the newest raw stamp moved to silver
+(``weather``, ``flights``) and the newest silver stamp merged into gold
+(``gold_weather``, ``gold_flights``). Every step writes its data first and
+moves its mark last. A crash before a silver mark moves re-appends one
+silver batch on the next run, which the per-key dedup before each gold
+merge absorbs; a crash before a gold mark moves replays a merge, which
+changes nothing. The marks assume one writer and that both feeds of a
+family have finished landing before the run.
 """
 
 from __future__ import annotations
