@@ -64,3 +64,19 @@ STREAM_PAYLOAD_LANDING_SQL = f"""
 WITH t AS ({PAYLOAD_TRIAGE_SQL})
 SELECT feed, status, count(*) AS n_payloads, CAST(sum(n_rows) AS BIGINT) AS n_rows FROM t GROUP BY 1, 2
 """
+
+STREAM_WEATHER_DAILY_TO_SILVER_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY _ingested_at DESC) AS rn FROM bronze_weather_daily
+)
+SELECT location, timezone('UTC', date) AS date,
+       coalesce(try_cast(temperature_2m_max AS DECIMAL(10,2)), 0) AS temperature_2m_max,
+       coalesce(try_cast(temperature_2m_min AS DECIMAL(10,2)), 0) AS temperature_2m_min,
+       sunrise, sunset,
+       coalesce(try_cast(rain_sum AS DECIMAL(10,2)), 0) AS rain_sum,
+       coalesce(try_cast(showers_sum AS DECIMAL(10,2)), 0) AS showers_sum,
+       coalesce(try_cast(snowfall_sum AS DECIMAL(10,2)), 0) AS snowfall_sum,
+       coalesce(try_cast(wind_speed_10m_max AS DECIMAL(10,2)), 0) AS wind_speed_10m_max,
+       timezone('UTC', _ingested_at) AS _ingested_at
+FROM r WHERE rn = 1
+"""

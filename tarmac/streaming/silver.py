@@ -104,3 +104,33 @@ def stream_weather_to_silver(spark: SparkSession, source_dir: str, lake: Lake |
 
     run_available(best.writeStream.outputMode("update").foreachBatch(upsert_batch), lake.checkpoint("weather_to_silver"))
     return table.current()
+
+
+DAILY_OUT = S.struct(
+    ("location", S.STR), ("date", S.TS), ("temperature_2m_max", S.DEC), ("temperature_2m_min", S.DEC),
+    ("sunrise", S.DBL), ("sunset", S.DBL), ("rain_sum", S.DEC), ("showers_sum", S.DEC), ("snowfall_sum", S.DEC),
+    ("wind_speed_10m_max", S.DEC), ("_ingested_at", S.TS),
+)
+_DAILY_DECIMALS = ["temperature_2m_max", "temperature_2m_min", "rain_sum", "showers_sum", "snowfall_sum", "wind_speed_10m_max"]
+
+
+def stream_weather_daily_to_silver(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Raw daily weather read as a stream into a cleaned table holding the
+    newest fetch per (location, day): six measures as DECIMAL(10,2) with
+    NULL, NaN and out-of-range values as 0, sunrise and sunset unchanged.
+    Returns the table."""
+    lake = lake or Lake.fresh(spark, "stream-weather-daily")
+    use_disk_state(spark)
+    rows = raw_stream(spark, source_dir, "bronze_weather_daily", S.BRONZE_WEATHER_DAILY)
+    best = _best_row(rows, WEATHER_KEY, ["_ingested_at"])
+    table = BatchVersions(spark, lake.path("silver", "stream_weather_daily"), DAILY_OUT)
+
+    def upsert_batch(updates: DataFrame, batch_id: int) -> None:
+        cleaned = updates.select(
+            "location", "date", *[decimal_or_zero(F.col(c)).alias(c) for c in _DAILY_DECIMALS[:2]],
+            "sunrise", "sunset", *[decimal_or_zero(F.col(c)).alias(c) for c in _DAILY_DECIMALS[2:]], "_ingested_at",
+        )
+        table.commit(batch_id, replace_keys(table.base_for(batch_id), cleaned, WEATHER_KEY))
+
+    run_available(best.writeStream.outputMode("update").foreachBatch(upsert_batch), lake.checkpoint("weather_daily_to_silver"))
+    return table.current()

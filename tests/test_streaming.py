@@ -47,6 +47,7 @@ def _release(held):
 JOBS = [
     (silver.stream_flights_to_silver, results_sql.STREAM_FLIGHTS_TO_SILVER_SQL),
     (silver.stream_weather_to_silver, results_sql.STREAM_WEATHER_TO_SILVER_SQL),
+    (silver.stream_weather_daily_to_silver, results_sql.STREAM_WEATHER_DAILY_TO_SILVER_SQL),
     (traffic.stream_hourly_arrival_counts, results_sql.STREAM_HOURLY_ARRIVAL_COUNTS_SQL),
     (traffic.stream_late_row_alerts, results_sql.STREAM_LATE_ROW_ALERTS_SQL),
     (landing.stream_payload_landing, results_sql.STREAM_PAYLOAD_LANDING_SQL),
