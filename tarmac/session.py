@@ -17,13 +17,13 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs rely on."""
+    """Pin the settings the results rely on. Adaptive execution (runtime
+    broadcast choice, skewed-partition splitting, partition coalescing) is
+    on by default in Spark and left to the cluster's configuration."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # INT96 timestamps carry no min/max statistics; micros let a scan skip
     # row groups older than a high-water mark.
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
