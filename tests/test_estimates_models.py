@@ -188,3 +188,14 @@ def test_regime_clusters_cover_every_complete_hour(spark, odd):
     )[0][0]
     assert sum(r["hours"] for r in rows) == complete
     assert 1 <= len(rows) <= models.REGIMES
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from tarmac.operators.graph import connected_components
+
+    chain = [(i, i + 1) for i in range(1000, 1600)]
+    star = [(5000, i) for i in range(3000, 3200)]
+    edges = spark.createDataFrame([*chain, *star, (7, 7), (8, None)], "u long, v long")
+    nodes = spark.createDataFrame([(i,) for pair in [*chain, *star] for i in pair] + [(7,), (8,)], "node long")
+    got = {r.node: r.label for r in connected_components(edges, nodes).collect()}
+    assert got == {**{i: 1000 for i in range(1000, 1601)}, **{i: 3000 for i in [*range(3000, 3200), 5000]}, 7: 7, 8: 8}
