@@ -25,7 +25,7 @@ members.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.texts import SPACES, byte_table, documents, id_and_text, keep_table, mapped, mixed, slices, word_hashes, words_of
 from tarmac.operators.graph import connected_components
+from tarmac.sources.tables import bounded_broadcast
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -47,8 +48,12 @@ SKETCH_BITS = 1024
 SLOTS = 1 << 19
 SLOTS_PER_ROW = 1 << 15
 
-#: Members of a block that are compared with all others in a later round.
-LATER_PIVOTS = 32
+#: Members of a block that are compared with all others in the second round,
+#: and in each round after it.
+LATER_PIVOTS = (32, 256)
+
+#: Ids of texts to compare that may be sent to every task.
+SENT_IDS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -185,7 +190,10 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids that link."""
     side = lambda s: sets.select(F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"size_{s}"))
     close = keep_table(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(_close, "a long, b long"), "close-pairs")
-    needed = close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", F.col("doc_id").alias("of")), "set")
+    needed = keep_table(
+        close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", F.col("doc_id").alias("of")), "set"), "close-ids"
+    )
+    needed = bounded_broadcast(needed, SENT_IDS)
     texts = keep_table(docs.join(needed, F.col("doc_id").eqNullSafe(F.col("of"))).select("set", "text"), "close-texts")
     text = lambda s: texts.select(F.col("set").alias(s), F.col("text").alias(f"text_{s}"))
     return close.join(text("a"), "a").join(text("b"), "b").mapInArrow(_linked, "a long, b long").distinct()
@@ -231,24 +239,26 @@ def with_components(docs: DataFrame) -> DataFrame:
     )
     similar_size = lambda x, y: 100 * F.col(x) >= SIMILAR_PERCENT * F.col(y)
     pairs = members.where(similar_size("pivot_size", "size")).select(F.col("pivot").alias("a"), F.col("set").alias("b"))
-    nodes = sets.select(F.col("set").alias("node"))
-    members, found = members.select("key", "set", "size").distinct(), []
-    while True:
-        found.append(keep_table(verified(pairs, sets, docs), "links"))
-        links = reduce(DataFrame.unionByName, found)
-        labels = keep_table(connected_components(links.toDF("u", "v"), nodes).withColumnRenamed("node", "set"), "labels")
+    members = members.select("key", "set", "size").distinct()
+    labels, links = sets.select("set", F.col("set").alias("label")), None
+    for pivots in chain(LATER_PIVOTS, repeat(LATER_PIVOTS[-1])):
+        found = keep_table(verified(pairs, sets, docs), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = connected_components(links.toDF("u", "v"), sets.select(F.col("set").alias("node")))
+            labels = keep_table(labels.withColumnRenamed("node", "set"), "labels")
         # Members of a block that are in different components still have to meet.
         placed = members.join(labels, "set")
-        mixed_blocks = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-        ranked = keep_table(placed.join(mixed_blocks, "key").withColumn("rank", F.row_number().over(smallest_first)), "open-members")
+        apart = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+        ranked = keep_table(placed.join(apart, "key").withColumn("rank", F.row_number().over(smallest_first)), "open-members")
         if ranked.isEmpty():
             break
-        pivots = ranked.where(F.col("rank") <= LATER_PIVOTS).select(
+        chosen = ranked.where(F.col("rank") <= pivots).select(
             "key", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("label_a"), F.col("rank").alias("rank_a")
         )
-        met = ranked.join(pivots, "key").where("rank > rank_a and label != label_a").where(similar_size("size_a", "size"))
+        met = ranked.join(chosen, "key").where("rank > rank_a and label != label_a").where(similar_size("size_a", "size"))
         pairs = met.select("a", F.col("set").alias("b"))
-        members = ranked.where(F.col("rank") > LATER_PIVOTS).select("key", "set", "size")
+        members = ranked.where(F.col("rank") > pivots).select("key", "set", "size")
     labelled = sets.select("set", "doc_id").join(labels, "set")
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     components = labelled.join(least, "label").select("set", "component_id")

@@ -61,11 +61,15 @@ class SubwordEncoder:
         """All ids of the texts, and for text i the range
         ``bounds[i]:bounds[i + 1]`` of its ids. Null counts as empty."""
         words, word_bounds = words_of(pc.fill_null(texts, "") if texts.null_count else texts)
+        ids, bounds = self.encode_words(words)
+        return ids, bounds[word_bounds]
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words without white space."""
         if not len(words):
-            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         coded = words.dictionary_encode()
         numbers = self._numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         starts = self.ends[numbers]
         counts = self.ends[numbers + 1] - starts
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        return self.pool[run_positions(starts, counts)], ends[word_bounds]
+        return self.pool[run_positions(starts, counts)], np.concatenate([[0], np.cumsum(counts)])
