@@ -4,7 +4,8 @@ The model predicts subword ids. One attention layer looks back over the last
 16 to 31 ids; frequent ids are predicted one by one, the rest by class and
 then by their share of the class. It is trained in numpy on a bounded sample
 of the training documents. Words are also counted over all training documents,
-and a word's probability is the mean of the two models'.
+and a word's probability is a weighted mean of the two models'. The weights are
+fitted to the sample, one for each order of magnitude of a word's count.
 
 Counts stay distributed: the most frequent words are sent to every task, up to
 a fixed number, and the counts of all other words are joined.
@@ -35,6 +36,11 @@ SAMPLE_DOCUMENTS = 3000
 TRAINING_STEPS = 1500
 SENT_WORDS = 400_000
 
+#: The weight of the attention model where none is fitted: for rare words,
+#: whose counts say little, and a text's end.
+EVEN = 0.5
+LN10 = float(np.log(10))
+
 
 @dataclass
 class AttentionModel:
@@ -165,6 +171,44 @@ def held_out(doc_id: Column) -> Column:
 LOWER = byte_table(SPACES)
 
 
+def log_mean(attention: np.ndarray, base: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
+    """log10 of the mean of two probabilities given as log10."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(attention * LN10 + np.log(weight), base * LN10 + np.log1p(-weight)) / LN10
+
+
+class FrequentWords:
+    """Counts of the most frequent words, sorted by hash, and how much the
+    attention model weighs for each power of two of a count."""
+
+    def __init__(self, words: np.ndarray, times: np.ndarray, space: float):
+        order = np.argsort(words)
+        self.words, self.times, self.space = np.append(words[order], 0), np.append(times[order], 0), space
+        self.weights = np.full(64, EVEN)
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's count, 0 if it is not among them."""
+        place = np.searchsorted(self.words[:-1], hashes)
+        return np.where(self.words[place] == hashes, self.times[place], 0)
+
+    def base(self, times: np.ndarray) -> np.ndarray:
+        return np.log10((times + 0.5) / self.space)
+
+    def weight(self, times: np.ndarray) -> np.ndarray:
+        return self.weights[np.log2(np.maximum(times, 1)).astype(np.int64)]
+
+    def fit(self, times: np.ndarray, attention: np.ndarray) -> None:
+        """Expectation maximisation over a sample's words, each left out of
+        its own count."""
+        power = np.log2(times).astype(np.int64)
+        a, b = 10.0**attention, 10.0 ** self.base(times - 1)
+        seen = np.bincount(power, minlength=64)
+        for _ in range(30):
+            part = self.weights[power] * a
+            share = part / (part + (1 - self.weights[power]) * b)
+            self.weights = (np.bincount(power, weights=share, minlength=64) + EVEN) / (seen + 1)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of a task's words, by hash; several rows for a word if a task
     has more distinct words than it should hold."""
@@ -212,33 +256,33 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
             break
         least = 1 << row.power
     frequent = counts.where(F.col("times") >= least).toArrow()
-    order = np.argsort(frequent["word"].to_numpy())
+    space = total + 0.5 * (distinct + 1)
+    counted = FrequentWords(frequent["word"].to_numpy(), frequent["times"].to_numpy(), space)
     sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].combine_chunks()
     encoder = SubwordEncoder(tokenizer)
-    model = train(*encoder.encode(sample), encoder.tokenizer.get_vocab(), steps)
-    sent = spark.sparkContext.broadcast((model, frequent["word"].to_numpy()[order], frequent["times"].to_numpy()[order]))
-    space = total + 0.5 * (distinct + 1)
+    words, bounds = words_of(mapped(sample, LOWER))
+    ids, word_ids = encoder.encode_words(words)
+    model = train(ids, word_ids[bounds], encoder.tokenizer.get_vocab(), steps)
+    times = counted.look_up(word_hashes(words).astype(np.int64))
+    counted.fit(times[times > 0], by_word(model, ids, word_ids, bounds)[0][times > 0])
+    sent = spark.sparkContext.broadcast((model, counted))
     end_base = float(np.log10((ends + 0.5) / space))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        model, known, times = sent.value
+        model, counted = sent.value
         encoder, row = SubwordEncoder(tokenizer), TaskContext.get().partitionId() << 40
         for whole in batches:
             for batch in slices(whole):
                 texts = mapped(batch.column("text"), LOWER)
                 words, bounds = words_of(texts)
                 ids, word_ids = encoder.encode_words(words)
-                text_ids = word_ids[bounds]
-                by_id, by_end = model.log_probabilities(ids, text_ids)
-                sums = np.concatenate([[0], np.cumsum(by_id, dtype=np.float64)])
-                attention = np.diff(sums[word_ids])
+                attention, by_end = by_word(model, ids, word_ids, bounds)
                 hashes = word_hashes(words).astype(np.int64)
-                place = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-                found = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-                base = np.log10((np.where(found, times[place] if len(known) else 0, 1) + 0.5) / space)
-                both = np.logaddexp(base * LN10, attention * LN10) / LN10 - LOG_TWO
+                times = counted.look_up(hashes)
+                found, base = times > 0, counted.base(times)
+                both = log_mean(attention, base, counted.weight(times))
                 per_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(found, values, 0), dtype=np.float64)])[bounds])
                 rare_bounds = np.concatenate([[0], np.cumsum(~found)])[bounds].astype(np.int32)
                 rare = lambda values, kind: pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(values[~found], kind))
@@ -249,7 +293,7 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                     "n_tokens": pa.array(np.diff(bounds) + 1),
                     "n_known": pa.array(per_text(np.ones(len(words))).astype(np.int64) + (ends > 0)),
                     "base_score": pa.array(per_text(base) + end_base),
-                    "score": pa.array(per_text(both) + np.logaddexp(end_base * LN10, by_end * LN10) / LN10 - LOG_TWO),
+                    "score": pa.array(per_text(both) + log_mean(by_end, end_base, EVEN)),
                     "rare": rare(hashes, pa.int64()),
                     "attention": rare(attention, pa.float64()),
                 }
@@ -272,7 +316,10 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     )
 
 
-LN10, LOG_TWO = float(np.log(10)), float(np.log10(2))
+def by_word(model: AttentionModel, ids: np.ndarray, word_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The attention model's log10 probability of each word and text end."""
+    by_id, by_end = model.log_probabilities(ids, word_ids[bounds])
+    return np.diff(np.concatenate([[0], np.cumsum(by_id, dtype=np.float64)])[word_ids]), by_end
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
