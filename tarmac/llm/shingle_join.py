@@ -268,3 +268,22 @@ def with_components(docs: DataFrame) -> DataFrame:
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return with_components(documents(spark, source_dir))
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Drop all near-duplicates but the one with the least ``doc_id``.
+
+    Documents without words and rows without an id that link with nothing
+    stay. Rows that share an id stay or go together, once for each text.
+    """
+    found = with_components(docs).groupBy(F.col("doc_id").alias("of"))
+    found = keep_table(
+        found.agg(F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"), F.count(F.lit(1)).alias("times")), "group-firsts"
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("of"))
+    kept = docs.join(bounded_broadcast(found.where("not first").select("of"), SENT_IDS), same, "left_anti")
+    repeated = found.where("first and times > 1").select("of")
+    if repeated.isEmpty():
+        return kept
+    repeated = bounded_broadcast(repeated, SENT_IDS)
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
