@@ -17,9 +17,9 @@ similarity of at least 0.75. The join is exact and works on parity sketches:
 
 Documents with equal sets are joined as one. In a block with many members,
 all are compared with the smallest; only members that stay in different
-components are compared again, with more of them at a time, until no such
-pair is left. So a group of copies costs as many comparisons as it has
-members.
+components are compared again, until no such pair is left. Those that share
+the most blocks go first: they are what the others were copied from. So a
+group of copies costs a few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ SLOTS = 1 << 19
 SLOTS_PER_ROW = 1 << 15
 
 #: Members of a block that are compared with all others in the second round,
-#: and in each round after it.
-LATER_PIVOTS = (32, 256)
+#: the third, and each round after it.
+LATER_PIVOTS = (2, 64, 2048)
 
 #: Ids of texts to compare that may be sent to every task.
 SENT_IDS = 1_000_000
@@ -237,9 +237,11 @@ def with_components(docs: DataFrame) -> DataFrame:
         .where("set != pivot"),
         "block-members",
     )
-    similar_size = lambda x, y: 100 * F.col(x) >= SIMILAR_PERCENT * F.col(y)
+    similar_size = lambda x, y: 100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)
     pairs = members.where(similar_size("pivot_size", "size")).select(F.col("pivot").alias("a"), F.col("set").alias("b"))
     members = members.select("key", "set", "size").distinct()
+    members = members.join(members.groupBy("set").agg(F.count(F.lit(1)).alias("shared")), "set")
+    most_shared_first = Window.partitionBy("key").orderBy(F.desc("shared"), "size", "set")
     labels, links = sets.select("set", F.col("set").alias("label")), None
     for pivots in chain(LATER_PIVOTS, repeat(LATER_PIVOTS[-1])):
         found = keep_table(verified(pairs, sets, docs), "links")
@@ -250,7 +252,7 @@ def with_components(docs: DataFrame) -> DataFrame:
         # Members of a block that are in different components still have to meet.
         placed = members.join(labels, "set")
         apart = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-        ranked = keep_table(placed.join(apart, "key").withColumn("rank", F.row_number().over(smallest_first)), "open-members")
+        ranked = keep_table(placed.join(apart, "key").withColumn("rank", F.row_number().over(most_shared_first)), "open-members")
         if ranked.isEmpty():
             break
         chosen = ranked.where(F.col("rank") <= pivots).select(
@@ -258,7 +260,7 @@ def with_components(docs: DataFrame) -> DataFrame:
         )
         met = ranked.join(chosen, "key").where("rank > rank_a and label != label_a").where(similar_size("size_a", "size"))
         pairs = met.select("a", F.col("set").alias("b"))
-        members = ranked.where(F.col("rank") > pivots).select("key", "set", "size")
+        members = ranked.where(F.col("rank") > pivots).select("key", "set", "size", "shared")
     labelled = sets.select("set", "doc_id").join(labels, "set")
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     components = labelled.join(least, "label").select("set", "component_id")
