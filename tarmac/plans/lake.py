@@ -31,9 +31,13 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "lake", **kw) -> "Lake":
-        """A lake in a new folder under the shared checkpoint folder."""
+        """A lake in a new folder under the shared checkpoint folder, with
+        catalog namespaces of its own: jobs that run one after the other or
+        at once never touch each other's tables, nor those of a kept lake."""
         prepare(spark)
-        return cls(spark, new_lake(spark, label), **kw)
+        root = new_lake(spark, label)
+        run = root.rsplit("-", 1)[1]
+        return cls(spark, root, **{"database": f"gold_{run}", "control_database": f"silver_{run}"} | kw)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])

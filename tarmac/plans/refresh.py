@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.operators.dedup import newest_row
-from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_mark, start_empty_control
-from tarmac.plans.gold import create_gold_tables, load_gold, start_empty
+from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_mark
+from tarmac.plans.gold import create_gold_tables, load_gold
 from tarmac.plans.ingest import BRONZE_SCHEMA, ingest_feed
 from tarmac.plans.lake import Lake
 from tarmac.plans.reports import publish_reports
@@ -56,14 +56,14 @@ def silver_refresh(lake: Lake, family: str, raw: dict[str, DataFrame]) -> dict[s
     out = {}
     for feed in FAMILIES[family]:
         schema = CLEANERS[feed][1]
-        silver = read_path(spark, lake.silver(feed), schema) if newest is not None else spark.createDataFrame([], schema)
+        written = newest is not None and path_exists(spark, lake.silver(feed))  # a feed may have had nothing new so far
+        silver = read_path(spark, lake.silver(feed), schema) if written else spark.createDataFrame([], schema)
         out[feed] = since_mark(silver, mark)
     return out
 
 
 def _silver_from_source(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     lake = Lake.fresh(spark, f"silver-{feed}")
-    start_empty_control(lake)
     bootstrap_control(lake, read_raw(spark, source_dir, "metadata_table"))
     family = "weather" if feed in WEATHER_FEEDS else "flights"
     raw = {f: read_raw(spark, source_dir, RAW_OF[f]) for f in FAMILIES[family]}
@@ -95,8 +95,6 @@ def bootstrap_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     control table seeded from the existing control rows. Runs setup twice and
     returns the control table."""
     lake = Lake.fresh(spark, "bootstrap")
-    start_empty(lake)
-    start_empty_control(lake)
     existing = read_raw(spark, source_dir, "metadata_table")
     for _ in range(2):
         create_namespace(spark, lake.database)
@@ -166,7 +164,7 @@ def refresh_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> di
     silver reads past the mark, and an upsert replayed changes nothing."""
     spark = lake.spark
     create_gold_tables(lake)
-    bootstrap_control(lake, read_raw(spark, source_dir, "metadata_table"))
+    bootstrap_control(lake)  # a new lake starts before all data: the source's own marks say nothing about it
     seeded = lake.path("control", "raw_seeded")
     if not path_exists(spark, seeded):
         for feed, table in RAW_OF.items():
@@ -216,7 +214,5 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     job; returns the hourly report. Running it twice on the same lake
     gives the same report."""
     lake = Lake.fresh(spark, "refresh")
-    start_empty(lake)
-    start_empty_control(lake)
     views = refresh_lake(lake, source_dir)
     return views["airport_traffic_by_hour"]

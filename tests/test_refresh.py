@@ -1,5 +1,6 @@
 """Incremental refresh, control table and backfill behaviour."""
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ def test_crash_between_silver_and_gold_loses_nothing(spark, odd):
     # A run that moved raw rows to silver and advanced the silver marks, then
     # stopped before loading gold.
     partial = _fresh(spark, "crash-b")
-    bootstrap_control(partial, read_raw(spark, odd, "metadata_table"))
+    bootstrap_control(partial)
     from tarmac.plans.gold import create_gold_tables
 
     create_gold_tables(partial)
@@ -182,3 +183,30 @@ def test_crash_before_the_silver_mark_moves_changes_no_gold(spark, odd):
     refresh.refresh_lake(lake, odd, now=datetime(2026, 5, 9))
     for t in want:
         assert_same_rows(spark.table(lake.gold_table(t)).collect(), want[t])
+
+
+def test_refresh_keeps_all_history(spark, small):
+    report = refresh.refresh_end_to_end(spark, small)
+    raw = spark.read.parquet(f"{small}/bronze_weather_hourly.parquet").select("location", "date").distinct()
+    assert report.count() >= raw.where("location is not null and date is not null").count()
+
+
+def test_jobs_leave_live_tables_alone(spark, small):
+    from tarmac.plans import loads
+
+    live = Lake(spark, Lake.fresh(spark, "live").root)
+    refresh.refresh_lake(live, small)
+    tables = [live.control_table, "gold.arrivals", "gold.airport_traffic_by_hour"]
+    before = [sorted(map(str, spark.table(t).collect())) for t in tables]
+    for job in (refresh.bootstrap_catalog, refresh.silver_arrivals, loads.arrivals_by_hour_report, loads.gold_arrivals_two_loads):
+        job(spark, small).count()
+    assert [sorted(map(str, spark.table(t).collect())) for t in tables] == before
+
+
+def test_silver_takes_a_family_with_one_new_feed(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/bronze_departures.parquet")
+    raw.limit(0).write.parquet(f"{tmp_path}/bronze_departures.parquet")
+    for table in ("bronze_arrivals", "metadata_table"):
+        os.symlink(f"{small}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    assert refresh.silver_departures(spark, str(tmp_path)).count() == 0
+    assert refresh.silver_arrivals(spark, str(tmp_path)).count() == refresh.silver_arrivals(spark, small).count()
