@@ -263,3 +263,22 @@ FROM r WHERE rn = 1
 
 SILVER_DEPARTURES_SQL = _silver_flights("bronze_departures")
 SILVER_ARRIVALS_SQL = _silver_flights("bronze_arrivals")
+
+MISSING_FLIGHT_FETCHES_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT direction, location, CAST(make_timestamp(t * 1000000) AS DATE) AS day FROM (
+    SELECT 'departure' AS direction, location, firstSeen AS t FROM bronze_departures
+    UNION ALL SELECT 'departure', location, firstSeen FROM ({INGEST_DEPARTURES_SQL})
+    UNION ALL SELECT 'arrival', location, lastSeen FROM bronze_arrivals
+    UNION ALL SELECT 'arrival', location, lastSeen FROM ({INGEST_ARRIVALS_SQL})
+  ) WHERE t IS NOT NULL
+),
+days AS (
+  SELECT CAST(unnest(generate_series(
+    CAST((SELECT min(day) FROM seen WHERE direction = 'departure') AS TIMESTAMP),
+    CAST((SELECT max(day) FROM seen WHERE direction = 'arrival') AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+)
+SELECT a.name, a.icao, d.direction, days.day, CAST(epoch(days.day) AS BIGINT) AS begin, CAST(epoch(days.day) AS BIGINT) + 86399 AS end
+FROM airports a, (VALUES ('departure'), ('arrival')) d(direction), days
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.direction = d.direction AND s.location = a.name AND s.day = days.day)
+"""

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from tarmac import schemas as S
 from tarmac.operators.dedup import newest_row
 from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_mark
-from tarmac.plans.gold import create_gold_tables, load_gold
+from tarmac.plans.gold import GOLD_SPECS, create_gold_tables, load_gold, rebuild_gold
 from tarmac.plans.ingest import BRONZE_SCHEMA, ingest_feed
 from tarmac.plans.lake import Lake
+from tarmac.plans.loads import build_gold_once
 from tarmac.plans.reports import publish_reports
 from tarmac.plans.silver import CLEANERS, FAMILIES, run_silver_family, since_mark
-from tarmac.sources.catalog import create_namespace, path_exists
+from tarmac.sources.catalog import create_namespace, latest_version, path_exists, point_table, temp_view_over_path, write_version
 from tarmac.sources.payloads import FLIGHT_FEEDS, WEATHER_FEEDS
 from tarmac.sources.sinks import append_partitioned
 from tarmac.sources.tables import read_path, read_raw
@@ -151,6 +152,37 @@ def ingest_new_payloads(lake: Lake, payloads: DataFrame, locations: DataFrame, a
     fresh.select("payload_id").write.mode("append").parquet(log_path)
 
 
+def reopen_lake(lake: Lake) -> None:
+    """Register the gold and control tables stored under the lake's root at
+    their newest versions. A session without the catalog of the one that wrote
+    them finds them this way."""
+    spark = lake.spark
+    create_namespace(spark, lake.database)
+    create_namespace(spark, lake.control_database)
+    stored = [(lake.gold_table(name), spec.schema, lake.gold_root(name)) for name, spec in GOLD_SPECS.items()]
+    for name, schema, root in [*stored, (lake.control_table, S.CONTROL, lake.path("control"))]:
+        version = latest_version(spark, root)
+        if version:
+            point_table(spark, name, schema, version)
+
+
+def gather_raw(lake: Lake, source_dir: str) -> None:
+    """Fill the lake's raw tables: once from the source's raw tables, and from
+    every landed payload not ingested before."""
+    spark = lake.spark
+    seeded = lake.path("control", "raw_seeded")
+    if not path_exists(spark, seeded):
+        for feed, table in RAW_OF.items():
+            append_partitioned(read_raw(spark, source_dir, table), lake.bronze(feed), BRONZE_SCHEMA[feed])
+        spark.createDataFrame([(True,)], "done boolean").write.parquet(seeded)
+    ingest_new_payloads(
+        lake,
+        read_raw(spark, source_dir, "landed_payloads"),
+        read_raw(spark, source_dir, "locations"),
+        read_raw(spark, source_dir, "airports"),
+    )
+
+
 def refresh_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> dict[str, DataFrame]:
     """One full refresh of a lake from a source folder.
 
@@ -163,19 +195,10 @@ def refresh_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> di
     Every step can be rerun: raw seeding happens once, payloads are logged,
     silver reads past the mark, and an upsert replayed changes nothing."""
     spark = lake.spark
+    reopen_lake(lake)
     create_gold_tables(lake)
     bootstrap_control(lake)  # a new lake starts before all data: the source's own marks say nothing about it
-    seeded = lake.path("control", "raw_seeded")
-    if not path_exists(spark, seeded):
-        for feed, table in RAW_OF.items():
-            append_partitioned(read_raw(spark, source_dir, table), lake.bronze(feed), BRONZE_SCHEMA[feed])
-        spark.createDataFrame([(True,)], "done boolean").write.parquet(seeded)
-    ingest_new_payloads(
-        lake,
-        read_raw(spark, source_dir, "landed_payloads"),
-        read_raw(spark, source_dir, "locations"),
-        read_raw(spark, source_dir, "airports"),
-    )
+    gather_raw(lake, source_dir)
     for family, feeds in FAMILIES.items():
         raw = {f: read_path(spark, lake.bronze(f), BRONZE_SCHEMA[f]) for f in feeds}
         silver_refresh(lake, family, raw)
@@ -216,3 +239,68 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "refresh")
     views = refresh_lake(lake, source_dir)
     return views["airport_traffic_by_hour"]
+
+
+def rebuild_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> dict[str, DataFrame]:
+    """Rebuild silver, gold and both reports from all raw rows and all landed
+    payloads, whatever the marks say. The marks move last; the previous gold
+    stays until the new one is written. Each silver table is also a temporary
+    view, named for the control namespace and its feed."""
+    spark = lake.spark
+    reopen_lake(lake)
+    bootstrap_control(lake)
+    gather_raw(lake, source_dir)
+    newest = {}
+    for family, feeds in FAMILIES.items():
+        for feed in feeds:
+            cleaner, schema = CLEANERS[feed]
+            raw = read_path(spark, lake.bronze(feed), BRONZE_SCHEMA[feed])
+            path = write_version(cleaner(raw), lake.path("silver_rebuilt", feed), ["year", "month"])
+            silver = temp_view_over_path(spark, f"{lake.control_database}_{feed}", path).select(*schema.fieldNames())
+            rebuild_gold(lake, feed, silver, now=now)
+            top = raw.agg(F.max("_ingested_at")).first()[0]
+            newest[family] = max(filter(None, [newest.get(family), top]), default=None)
+    views = publish_reports(spark, lake.database)
+    for family, top in newest.items():
+        advance_mark(lake, family, top)
+        set_mark(lake, gold_mark_name(family), top)
+    return views
+
+
+def rebuild_full_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hourly report over the whole history, after every layer was built
+    anew from all raw rows and all landed payloads."""
+    return rebuild_lake(Lake.fresh(spark, "rebuild"), source_dir)["airport_traffic_by_hour"]
+
+
+#: Tables and reports of a lake, with the time of their newest event.
+NEWEST_EVENT = {
+    "weather_hourly": "IntervalStart", "weather_daily": "Date", "departures": "DepartureEnd", "arrivals": "ArrivalEnd",
+    "airport_traffic_by_hour": "IntervalStart", "airport_traffic_daily": "Date",
+}
+
+
+def inventory(lake: Lake) -> DataFrame:
+    """Reopen a stored lake from its root folder and list its tables and
+    reports: ``name``, ``kind``, ``n_rows`` and the ``newest`` event."""
+    spark = lake.spark
+    reopen_lake(lake)
+    views = publish_reports(spark, lake.database, ["airport_traffic_by_hour", "airport_traffic_daily"])
+
+    def line(name: str, kind: str, table: str, time: str) -> DataFrame:
+        return spark.table(table).agg(F.count(F.lit(1)).alias("n_rows"), F.max(time).cast("timestamp").alias("newest")).select(
+            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "n_rows", "newest"
+        )
+
+    found = line("metadata_table", "table", lake.control_table, "last_processed_date")
+    for name, time in NEWEST_EVENT.items():
+        found = found.unionByName(line(f"gold.{name}", "view" if name in views else "table", lake.gold_table(name), time))
+    return found
+
+
+def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store gold and the control table under one root, then find and list
+    everything again under new catalog names, knowing only that root."""
+    stored = build_gold_once(spark, source_dir)
+    bootstrap_control(stored, read_raw(spark, source_dir, "metadata_table"))
+    return inventory(Lake(spark, stored.root, f"{stored.database}_again", f"{stored.control_database}_again"))

@@ -233,6 +233,37 @@ def callsign_spelling_variants(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def airborne_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC hour, quiet hours included: departed flights airborne at some
+    moment of it, and the most airborne at the same moment.
+
+    A flight is airborne from its first-seen second up to, but not including,
+    its last-seen second. Takeoffs and landings are added up per second first,
+    so a busy hour has at most 3,600 rows to run through."""
+    flights = _flights(spark, source_dir, "bronze_departures").where("lastSeen > firstSeen")
+    hour_of = lambda c: F.floor(c / 3600)
+    in_hours = flights.select(
+        "firstSeen", "lastSeen", F.explode(F.sequence(hour_of(F.col("firstSeen")), hour_of(F.col("lastSeen") - 1))).alias("hour")
+    )
+    changes = in_hours.select("hour", "lastSeen", F.inline(F.array(
+        F.struct(F.greatest("firstSeen", F.col("hour") * 3600).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("lastSeen").alias("at"), F.lit(-1).alias("change")),
+    ))).where("at < (hour + 1) * 3600")
+    per_second = changes.groupBy("hour", "at").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("entered"), F.max("lastSeen").alias("last")
+    )
+    so_far = Window.partitionBy("hour").orderBy("at")
+    busy = per_second.withColumn("now", F.sum("change").over(so_far)).groupBy("hour").agg(
+        F.sum("entered").alias("airborne"), F.max("now").alias("peak"), F.max("last").alias("last")
+    )
+    span = busy.agg(F.min("hour").alias("first"), hour_of(F.max("last")).alias("last")).where("first is not null")
+    hours = span.select(F.explode(F.sequence("first", "last")).alias("hour"))
+    return hours.join(busy, "hour", "left").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("airborne", "peak")],
+    )
+
+
 def late_flight_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per direction and airport: raw rows, rows landed after their normal
     fetch (after 00:00 UTC two days past the event day) and the longest

@@ -188,3 +188,15 @@ c AS (SELECT location, count(*) AS n_rows FROM raw GROUP BY 1)
 SELECT location, n_rows, location IN (SELECT name FROM airports) AS in_airports
 FROM c WHERE location NOT IN (SELECT name FROM locations)
 """
+
+AIRBORNE_BY_HOUR_SQL = f"""
+WITH {distinct_flights_cte('f', 'bronze_departures')},
+air AS (SELECT firstSeen AS a, lastSeen AS b FROM f WHERE lastSeen > firstSeen),
+hours AS (SELECT unnest(range((SELECT min(a) // 3600 FROM air), (SELECT max(b) // 3600 + 1 FROM air))) AS h),
+moments AS (SELECT h, h * 3600 AS t FROM hours UNION SELECT a // 3600, a FROM air),
+together AS (SELECT m.h, m.t, count(*) AS n FROM moments m JOIN air ON a <= m.t AND b > m.t GROUP BY 1, 2),
+peaks AS (SELECT h, max(n) AS peak FROM together GROUP BY 1),
+busy AS (SELECT h, count(*) AS airborne FROM hours JOIN air ON a < (h + 1) * 3600 AND b > h * 3600 GROUP BY 1)
+SELECT make_timestamp(h * 3600000000) AS hour_start, coalesce(airborne, 0) AS airborne, coalesce(peak, 0) AS peak
+FROM hours LEFT JOIN busy USING (h) LEFT JOIN peaks USING (h)
+"""

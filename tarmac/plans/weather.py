@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.functions.time import one_hour, utc_date
-from tarmac.operators.dedup import distinct_flights, newest_row
+from tarmac.operators.dedup import FLIGHT_IDENTITY, distinct_flights, newest_row
 from tarmac.operators.joins import inner_interval_join, left_interval_join
-from tarmac.sources.tables import read_raw
+from tarmac.sources.tables import bounded_broadcast, read_raw
 
 
 def weather_hours(spark: SparkSession, source_dir: str, *measures: str) -> DataFrame:
@@ -245,6 +245,90 @@ def latest_hourly_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return agg.select("location", "date", *[F.col(f"_v.{c}").alias(c) for c in m], "_ingested_at", "n_runs", "n_rows")
 
 
+FILLED_MEASURES = ("temperature_2m", "relative_humidity_2m", "cloud_cover", "visibility", "wind_speed_10m")
+
+
+def hourly_weather_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A gap-free hourly series per site. A missing reading is interpolated
+    in time between the nearest recorded ones; before the first and after the
+    last it takes the nearest. ``n_filled`` counts the readings filled in.
+
+    A window holds one site's distinct hours, however many fetches there are."""
+    newest = weather_hours(spark, source_dir, *FILLED_MEASURES).drop("interval_end", "_ingested_at")
+    span = newest.groupBy("location").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    hours = span.select("location", F.explode(F.sequence("first", "last", one_hour())).alias("date"))
+    series = hours.join(newest, ["location", "date"], "left")
+    before = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("location").orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    readings = {m: F.when(_is_value(F.col(m)), F.struct(F.unix_seconds("date").alias("t"), F.col(m).alias("v"))) for m in FILLED_MEASURES}
+    near = series.select(
+        "location", "date",
+        *[F.when(_is_value(F.col(m)), F.col(m)).alias(m) for m in FILLED_MEASURES],
+        *[F.last(r, ignorenulls=True).over(before).alias(f"{m}_before") for m, r in readings.items()],
+        *[F.first(r, ignorenulls=True).over(after).alias(f"{m}_after") for m, r in readings.items()],
+    )
+
+    def filled(m: str) -> Column:
+        x, y = F.col(f"{m}_before"), F.col(f"{m}_after")
+        between = x.v + (y.v - x.v) * (F.unix_seconds("date") - x.t) / (y.t - x.t)
+        return F.when(F.col(m).isNotNull(), F.col(m)).when(x.isNotNull() & y.isNotNull(), between).otherwise(F.coalesce(x.v, y.v))
+
+    n_filled = sum((F.when(F.col(m).isNull() & filled(m).isNotNull(), 1).otherwise(0) for m in FILLED_MEASURES), F.lit(0))
+    return near.select("location", "date", *[filled(m).alias(m) for m in FILLED_MEASURES], n_filled.cast("int").alias("n_filled"))
+
+
+def weather_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each site-hour's weather with the time it was valid.
+
+    Successive fetches with equal measures are one version; a value that
+    changes and later returns starts a new one. The last has no end."""
+    measures = S.HOURLY_VARIABLES
+    fetches = read_raw(spark, source_dir, "bronze_weather_hourly").select("location", "date", "_ingested_at", *measures)
+    fetches = fetches.dropDuplicates(["location", "date", "_ingested_at"])
+    key = Window.partitionBy("location", "date")
+    in_order = key.orderBy("_ingested_at")
+    same = F.lit(True)
+    for m in measures:
+        same = same & F.col(m).eqNullSafe(F.lag(m).over(in_order))
+    place = F.row_number().over(in_order)
+    starts = fetches.select("*", place.alias("place"), F.count(F.lit(1)).over(key).alias("fetches"), same.alias("same")).where("place = 1 or not same")
+    return starts.select(
+        "location", "date", *measures,
+        F.col("_ingested_at").alias("valid_from"),
+        F.lead("_ingested_at").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(in_order), F.col("fetches") + 1) - F.col("place")).cast("bigint").alias("n_fetches"),
+    )
+
+
+def flight_weather_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct departure with the weather at takeoff and at landing, and
+    the landing forecast already known at takeoff.
+
+    The fetches of a site-hour are one sorted array, so a flight meets them in
+    one equi-join, and a later fetch can't reach its forecast."""
+    measures = {"rain": "rain", "visibility": "visibility", "wind": "wind_speed_10m"}
+    flights = newest_row(read_raw(spark, source_dir, "bronze_departures"), FLIGHT_IDENTITY, then=["lastSeen"])
+    names = read_raw(spark, source_dir, "airports").groupBy(F.col("icao").alias("estArrivalAirport")).agg(F.min("name").alias("destination"))
+    fetch = F.struct("_ingested_at", *[F.col(c).alias(m) for m, c in measures.items()])
+    known = read_raw(spark, source_dir, "bronze_weather_hourly").groupBy("location", "date").agg(F.sort_array(F.collect_set(fetch)).alias("fetches"))
+
+    def hour(prefix: str, site: str) -> DataFrame:
+        return known.select(F.col("location").alias(site), F.col("date").alias(f"{prefix}_hour"), F.col("fetches").alias(prefix))
+
+    hour_of = lambda c: F.date_trunc("hour", F.timestamp_seconds(c))
+    facts = (
+        flights.join(bounded_broadcast(names), "estArrivalAirport", "left")
+        .withColumns({"origin_hour": hour_of("firstSeen"), "landing_hour": hour_of("lastSeen")})
+        .join(hour("origin", "location"), ["location", "origin_hour"], "left")
+        .join(hour("landing", "destination"), ["destination", "landing_hour"], "left")
+        .withColumn("forecast", F.filter("landing", lambda f: f["_ingested_at"] <= F.timestamp_seconds("firstSeen")))
+    )
+    return facts.select(
+        "location", "icao24", F.col("firstSeen").alias("first_seen"), F.col("lastSeen").alias("last_seen"), "callsign", "destination",
+        *[F.try_element_at(side, F.lit(-1))[m].alias(f"{side}_{m}") for side in ("origin", "landing", "forecast") for m in measures],
+    )
+
+
 def airport_weather_delay_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airport, weather measure and band of the landing hour: distinct
     arrivals, their mean duration and a 95% confidence interval of that mean

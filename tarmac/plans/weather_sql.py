@@ -183,3 +183,71 @@ SELECT location, measure, band, count(*) AS n, avg(duration) AS mean_duration,
        avg(duration) + CASE WHEN count(*) >= 2 THEN 1.96 * stddev_samp(duration) / sqrt(count(*)) END AS ci_high
 FROM banded GROUP BY 1, 2, 3
 """
+
+_FILLED = ("temperature_2m", "relative_humidity_2m", "cloud_cover", "visibility", "wind_speed_10m")
+_VALUE = {
+    m: f"CASE WHEN b_{m}.v IS NULL THEN a_{m}.v WHEN a_{m}.v IS NULL OR a_{m}.t = b_{m}.t THEN b_{m}.v "
+    f"ELSE b_{m}.v + (a_{m}.v - b_{m}.v) * epoch(g.date - b_{m}.t) / epoch(a_{m}.t - b_{m}.t) END"
+    for m in _FILLED
+}
+HOURLY_WEATHER_FILLED_SQL = f"""
+WITH {_HOURS},
+grid AS (SELECT location, unnest(generate_series(min(date), max(date), INTERVAL 1 HOUR)) AS date FROM hours GROUP BY location),
+{', '.join(f"r_{m} AS (SELECT location, date AS t, {m} AS v FROM hours WHERE {_ok(m)})" for m in _FILLED)}
+SELECT g.location, g.date, {', '.join(f"{v} AS {m}" for m, v in _VALUE.items())},
+       {' + '.join(f"CAST({v} IS NOT NULL AND b_{m}.t IS DISTINCT FROM g.date AS INT)" for m, v in _VALUE.items())} AS n_filled
+FROM grid g
+{' '.join(f"ASOF LEFT JOIN r_{m} b_{m} ON g.location = b_{m}.location AND g.date >= b_{m}.t "
+          f"ASOF LEFT JOIN r_{m} a_{m} ON g.location = a_{m}.location AND g.date <= a_{m}.t" for m in _FILLED)}
+"""
+
+_FETCHES = f"""
+fetches AS (
+  SELECT location, timezone('UTC', date) AS date, timezone('UTC', _ingested_at) AS fetched, {_MEASURES}
+  FROM (SELECT *, row_number() OVER (PARTITION BY location, date, _ingested_at) AS rn FROM bronze_weather_hourly) WHERE rn = 1
+)"""
+
+WEATHER_VERSION_HISTORY_SQL = f"""
+WITH {_FETCHES},
+marked AS (
+  SELECT *, CAST(lag(row({_MEASURES})) OVER (PARTITION BY location, date ORDER BY fetched) IS DISTINCT FROM row({_MEASURES}) AS INT) AS new
+  FROM fetches
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY location, date ORDER BY fetched) AS version FROM marked),
+versions AS (
+  SELECT location, date, version, {', '.join(f"first({m.strip()}) AS {m.strip()}" for m in _MEASURES.split(','))},
+         min(fetched) AS valid_from, count(*) AS n_fetches
+  FROM numbered GROUP BY location, date, version
+)
+SELECT location, date, {_MEASURES}, valid_from,
+       lead(valid_from) OVER (PARTITION BY location, date ORDER BY valid_from) AS valid_to, n_fetches
+FROM versions
+"""
+
+_SIDES = ("origin", "landing", "forecast")
+FLIGHT_WEATHER_FACTS_SQL = f"""
+WITH {_HOURS}, {_FETCHES},
+picked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY location, icao24, firstSeen
+    ORDER BY _ingested_at DESC, lastSeen DESC, callsign DESC NULLS LAST, estDepartureAirport DESC NULLS LAST, estArrivalAirport DESC NULLS LAST
+  ) AS rn FROM bronze_departures
+),
+f AS (
+  SELECT row_number() OVER () AS id, location, icao24, firstSeen, lastSeen, callsign,
+         (SELECT min(name) FROM airports WHERE icao = estArrivalAirport) AS destination,
+         date_trunc('hour', make_timestamp(firstSeen * 1000000)) AS origin_hour,
+         date_trunc('hour', make_timestamp(lastSeen * 1000000)) AS landing_hour
+  FROM picked WHERE rn = 1
+),
+known AS (
+  SELECT id, w.*, row_number() OVER (PARTITION BY id ORDER BY fetched DESC) AS rn
+  FROM f JOIN fetches w ON w.location = destination AND w.date = landing_hour AND w.fetched <= make_timestamp(firstSeen * 1000000)
+)
+SELECT f.location, icao24, firstSeen AS first_seen, lastSeen AS last_seen, callsign, destination,
+       {', '.join(f"{side}.{c} AS {side}_{n}" for side in _SIDES for n, c in (('rain', 'rain'), ('visibility', 'visibility'), ('wind', 'wind_speed_10m')))}
+FROM f
+LEFT JOIN hours origin ON origin.location = f.location AND origin.date = origin_hour
+LEFT JOIN hours landing ON landing.location = destination AND landing.date = landing_hour
+LEFT JOIN known forecast ON forecast.id = f.id AND forecast.rn = 1
+"""

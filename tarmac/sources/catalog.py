@@ -63,6 +63,18 @@ def write_version(df: DataFrame, table_root: str, partition_by: list[str] | None
     return path
 
 
+def latest_version(spark: SparkSession, table_root: str) -> str | None:
+    """The newest completely written version folder under ``table_root``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hpath(table_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(root)] if fs.exists(root) else []
+    for name in sorted(names, reverse=True):
+        if name.startswith("v") and fs.exists(hpath(f"{table_root}/{name}/_SUCCESS")):
+            return f"{table_root}/{name}"
+    return None
+
+
 def create_table_if_missing(
     spark: SparkSession, name: str, schema: T.StructType, table_root: str
 ) -> bool:

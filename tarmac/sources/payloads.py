@@ -36,12 +36,16 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 
 def _parse(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(body, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def _json_is_valid(body: Column) -> Column:
-    """True when ``body`` is well-formed JSON of any shape."""
-    return F.get_json_object(body, "$").isNotNull()
+    """True when ``body`` is exactly one well-formed JSON value of any shape.
+
+    The parser stops after the first value, so the body is read as the first
+    of two array elements: whatever follows its value breaks the pair."""
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == "end"), F.lit(False))
 
 
 def _weather_columns(j: Column, feed: str) -> tuple[Column, Column, Column]:
@@ -53,7 +57,7 @@ def _weather_columns(j: Column, feed: str) -> tuple[Column, Column, Column]:
     lengths_ok = reduce(lambda a, b: a & b, [(F.size(j[v]).cast("bigint") * step) == (end - start) for v in variables])
     status = (
         F.when(F.col("body").isNull(), F.lit("empty"))
-        .when(j.isNull() | j[CORRUPT].isNotNull(), F.lit("malformed"))
+        .when(j.isNull() | j[CORRUPT].isNotNull() | ~_json_is_valid(F.col("body")), F.lit("malformed"))
         .when(~integral, F.lit("malformed"))
         .when((step <= 0) | (end <= start), F.lit("malformed"))
         .when(~present, F.lit("malformed"))
@@ -68,12 +72,9 @@ def _weather_columns(j: Column, feed: str) -> tuple[Column, Column, Column]:
 def _flight_columns(j: Column) -> tuple[Column, Column, Column]:
     """Status, row count and records of a parsed flight body."""
     records = j["records"]
-    # A corrupt-record text also appears when valid JSON has a field of an
-    # unexpected type; only then is validity checked separately.
-    valid = F.when(j.isNotNull() & j[CORRUPT].isNull(), F.lit(True)).otherwise(_json_is_valid(F.col("body")))
     status = (
         F.when(F.col("body").isNull(), F.lit("empty"))
-        .when(~valid, F.lit("malformed"))
+        .when(~_json_is_valid(F.col("body")), F.lit("malformed"))
         .when(records.isNull() | (F.size(records) == 0), F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
@@ -103,7 +104,7 @@ def classify(payloads: DataFrame) -> DataFrame:
 
     One pass over the payloads: each body is parsed only by the parser of
     its own feed (the other parsers sit in branches that row never takes).
-    Returns ``payload_id, feed, site_key, _ingested_at, status, n_rows``.
+    Returns ``payload_id, feed, site_key, _ingested_at, body, status, n_rows``.
     Rows of unknown feeds are ``malformed`` (``empty`` without a body)."""
     feed = F.col("feed")
     parsed = payloads.select(
@@ -118,7 +119,7 @@ def classify(payloads: DataFrame) -> DataFrame:
     for cond, (s_col, n_col, _) in reversed(branches):
         status = F.when(F.coalesce(cond, F.lit(False)), s_col).otherwise(status)
         n_rows = F.when(F.coalesce(cond, F.lit(False)), n_col).otherwise(n_rows)
-    return parsed.select("payload_id", "feed", "site_key", "_ingested_at", status.alias("status"), n_rows.alias("n_rows"))
+    return parsed.select("payload_id", "feed", "site_key", "_ingested_at", "body", status.alias("status"), n_rows.alias("n_rows"))
 
 
 def unpack_weather(ok_payloads: DataFrame, feed: str) -> DataFrame:

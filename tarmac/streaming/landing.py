@@ -24,7 +24,7 @@ def land_batch(lake: Lake, batch: DataFrame, batch_id: int, locations: DataFrame
     raw tables and quarantine the rest, all under this batch's id."""
     batch = batch.persist()
     try:
-        classify(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        classify(batch).drop("body").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             lake.path("landing", "status", f"batch_id={batch_id}")
         )
         for feed in list(WEATHER_FEEDS) + list(FLIGHT_FEEDS):

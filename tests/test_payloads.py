@@ -53,6 +53,14 @@ def test_triage_statuses_and_row_counts(spark):
     ]
 
 
+def test_text_after_or_around_the_value_is_malformed(spark):
+    # Made-up bodies, deliberately corrupted: each is a good one with a flaw.
+    flights = json.dumps({"records": [{"icao24": "abc123", "firstSeen": START, "lastSeen": START + 60}]})
+    flaws = [lambda b: b + " trailing", lambda b: b + "}", lambda b: b + "]", lambda b: b + "]}", lambda b: b + "," + b, lambda b: b.replace('"', "'")]
+    rows = [(feed, "A", flaw(body)) for feed, body in (("arrivals", flights), ("weather_hourly", _hourly())) for flaw in flaws]
+    assert {r["status"] for r in classify(_payloads(spark, rows)).collect()} == {"malformed"}
+
+
 def test_weather_unpacks_positions_nulls_and_nan(spark):
     # Made-up series of three hours.
     body = _hourly(temperature_2m=[1.25, None, "NaN"])

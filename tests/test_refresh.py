@@ -210,3 +210,29 @@ def test_silver_takes_a_family_with_one_new_feed(spark, small, tmp_path):
         os.symlink(f"{small}/{table}.parquet", f"{tmp_path}/{table}.parquet")
     assert refresh.silver_departures(spark, str(tmp_path)).count() == 0
     assert refresh.silver_arrivals(spark, str(tmp_path)).count() == refresh.silver_arrivals(spark, small).count()
+
+
+def test_a_lake_reopens_from_its_root_and_refreshes_without_change(spark, small):
+    lake = Lake.fresh(spark, "stored")
+    refresh.refresh_lake(lake, small, now=T0)
+    gold, silver = _gold_state(spark, lake), spark.read.parquet(lake.silver("arrivals")).count()
+    # Other names: this catalog knows nothing of the tables yet.
+    again = Lake(spark, lake.root, f"{lake.database}_again", f"{lake.control_database}_again")
+    refresh.refresh_lake(again, small, now=datetime(2025, 6, 1))
+    assert spark.read.parquet(lake.silver("arrivals")).count() == silver
+    for table, rows in _gold_state(spark, again).items():
+        assert_same_rows(rows, gold[table])  # stamps included
+
+
+def test_rebuild_gives_the_report_of_a_first_refresh(spark, odd):
+    lake = Lake.fresh(spark, "rebuild-test")
+    first = refresh.rebuild_lake(lake, odd, now=T0)["airport_traffic_by_hour"].collect()
+    assert_same_rows(first, refresh.refresh_end_to_end(spark, odd).collect())
+    assert_same_rows(refresh.rebuild_lake(lake, odd, now=T0)["airport_traffic_by_hour"].collect(), first)
+
+
+def test_inventory_lists_tables_and_reports(spark, small):
+    found = {r["name"]: r for r in refresh.lake_inventory(spark, small).collect()}
+    assert len(found) == 7 and found["gold.airport_traffic_daily"]["kind"] == "view"
+    assert found["gold.airport_traffic_by_hour"]["n_rows"] == found["gold.weather_hourly"]["n_rows"] > 0
+    assert found["metadata_table"]["newest"] is not None

@@ -20,6 +20,7 @@ CASES = [
     (traffic.flight_duration_anomalies, traffic_sql.FLIGHT_DURATION_ANOMALIES_SQL),
     (traffic.callsign_spelling_variants, traffic_sql.CALLSIGN_SPELLING_VARIANTS_SQL),
     (traffic.late_flight_rows, traffic_sql.LATE_FLIGHT_ROWS_SQL),
+    (traffic.airborne_by_hour, traffic_sql.AIRBORNE_BY_HOUR_SQL),
     (traffic.flights_without_weather_site, traffic_sql.FLIGHTS_WITHOUT_WEATHER_SITE_SQL),
 ]
 

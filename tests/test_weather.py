@@ -16,6 +16,9 @@ CASES = [
     (weather.forecast_revision_drift, weather_sql.FORECAST_REVISION_DRIFT_SQL),
     (weather.weather_coverage_gaps, weather_sql.WEATHER_COVERAGE_GAPS_SQL),
     (weather.latest_hourly_forecast, weather_sql.LATEST_HOURLY_FORECAST_SQL),
+    (weather.hourly_weather_filled, weather_sql.HOURLY_WEATHER_FILLED_SQL),
+    (weather.weather_version_history, weather_sql.WEATHER_VERSION_HISTORY_SQL),
+    (weather.flight_weather_facts, weather_sql.FLIGHT_WEATHER_FACTS_SQL),
 ]
 
 
