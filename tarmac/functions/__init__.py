@@ -1,41 +1 @@
 """Column expressions shared by the jobs. All are built-in Spark functions."""
-
-from tarmac.functions.numeric import (
-    decimal_or_zero,
-    duration_seconds,
-    epoch_duration_seconds,
-    fill_double_zero,
-    mean_half_up,
-    mean_half_up_decimal,
-    round_distance,
-    slant_distance,
-)
-from tarmac.functions.time import (
-    ceil_to_hour,
-    date_parts,
-    epoch_to_string,
-    interval_end,
-    previous_day_window,
-    time_axis,
-    truncate_to_hour,
-    utc_date,
-)
-
-__all__ = [
-    "ceil_to_hour",
-    "date_parts",
-    "decimal_or_zero",
-    "duration_seconds",
-    "epoch_duration_seconds",
-    "epoch_to_string",
-    "fill_double_zero",
-    "interval_end",
-    "mean_half_up",
-    "mean_half_up_decimal",
-    "previous_day_window",
-    "round_distance",
-    "slant_distance",
-    "time_axis",
-    "truncate_to_hour",
-    "utc_date",
-]

@@ -13,17 +13,6 @@ def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")
 
 
-def _hour_minus_tick() -> Column:
-    """One hour less one microsecond: adding it and flooring rounds up."""
-    return F.expr("INTERVAL '0 00:59:59.999999' DAY TO SECOND")
-
-
-def time_axis(start: Column, step: Column, position: Column) -> Column:
-    """Timestamp of position ``i`` of a series starting at ``start`` epoch
-    seconds with ``step`` seconds between values."""
-    return F.timestamp_seconds(start + position * step)
-
-
 def epoch_to_string(seconds: Column) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.from_unixtime(seconds, FLIGHT_TIME_FORMAT)
@@ -39,16 +28,6 @@ def interval_end(start: Column) -> Column:
     return start + one_hour()
 
 
-def truncate_to_hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
-
-
-def ceil_to_hour(ts: Column) -> Column:
-    """The first whole hour at or after ``ts``: the only whole hour inside
-    ``[ts, ts + 1 hour)``."""
-    return F.date_trunc("hour", ts + _hour_minus_tick())
-
-
 def utc_date(seconds: Column) -> Column:
     """Calendar date of epoch seconds."""
     return F.to_date(F.timestamp_seconds(seconds))

@@ -6,12 +6,10 @@ after the shuffle, so their memory does not grow with the rows of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative error, and
 # exact (list mode) for small counts.
@@ -30,58 +28,12 @@ def approx_quantiles(c: Column | str, qs: Sequence[float], accuracy: int = 10000
     return F.percentile_approx(c, list(qs), accuracy)
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent-item summary of ``keys`` with at most ``k`` counters.
-
-    Each partition counts its rows and reduces them to ``k`` counters
-    (Misra-Gries); the partition summaries are summed per key after one
-    shuffle of at most ``k`` rows per partition, and reduced again. Every
-    estimate undercounts by at most ``N / (k + 1)`` for ``N`` input rows.
-
-    Returns ``(summary, total)``: the summary has the key columns and
-    ``est_count``; ``total`` is one row holding ``N``."""
-    keys = list(keys)
-    key_fields = [df.schema[c] for c in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField("est_count", T.LongType(), False), T.StructField("_rows", T.LongType(), False)]
-    )
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so that tasks need only pandas.
-        def reduce_counters(counts: pd.Series) -> pd.Series:
-            # Misra-Gries: subtract the (k+1)-th largest count from all and
-            # keep the positive ones, leaving at most k counters.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            part = pdf.groupby(keys, dropna=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-            counts = reduce_counters(counts.astype("int64"))
-        if counts is not None and len(counts):
-            out = counts.rename("est_count").reset_index()
-            out["_rows"] = 0
-            yield out[[*keys, "est_count", "_rows"]]
-        # One marker row per partition carries the partition's row count.
-        marker = pd.DataFrame({**{c: [None] for c in keys}, "est_count": [0], "_rows": [rows]})
-        yield marker[[*keys, "est_count", "_rows"]]
-
-    partial = df.select(*keys).mapInPandas(summarise, schema)
-    total = partial.agg(F.sum("_rows").cast("bigint").alias("n"))
-    summed = partial.where(F.col("_rows") == 0).groupBy(*keys).agg(F.sum("est_count").cast("bigint").alias("est_count"))
-    # The merged summary holds at most k counters per partition; its
-    # (k+1)-th largest count is one number.
-    cut_rows = summed.orderBy(F.col("est_count").desc()).limit(k + 1).collect()
-    cut = cut_rows[-1]["est_count"] if len(cut_rows) > k else 0
-    reduced = summed.withColumn("est_count", F.col("est_count") - F.lit(cut)).where("est_count > 0")
-    return reduced, total
+def frequent_items(df: DataFrame, column: str, most: int, tracked: int = 10_000) -> DataFrame:
+    """The ``most`` most frequent values of a text column in one pass: ``item``,
+    its estimated ``count``, and ``n``, the rows counted. The error shrinks
+    with the number of values the sketch has ``tracked``."""
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.inline("top"))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -71,11 +71,6 @@ def history_batch(raw: DataFrame, direction: str) -> DataFrame:
     )
 
 
-def arrivals_history_batch(raw: DataFrame) -> DataFrame:
-    """:func:`history_batch` of raw arrivals."""
-    return history_batch(raw, "arrival")
-
-
 def _history_table(direction: str) -> str:
     return "departures_history" if direction == "departure" else "arrivals_history"
 
@@ -116,12 +111,11 @@ def load_history(lake: Lake, raw: DataFrame, direction: str, now: datetime | Non
     create_history_table(lake, direction)
     batch = history_batch(raw, direction)
     batch = batch.withColumns({"year": F.year(f"{word}Start"), "month": F.month(f"{word}Start")})
-    touched = batch.select(*HISTORY_PARTITIONS).distinct()
-    current = spark.table(name)
-    # A small set of partition values: the join prunes the table's scan to them.
-    in_touched = current.join(
-        F.broadcast(touched), [current[c].eqNullSafe(touched[c]) for c in HISTORY_PARTITIONS], "left_semi"
-    )
+    # One row for each month of the batch: as literals they prune the scan.
+    touched = F.lit(False)
+    for month in batch.select(*HISTORY_PARTITIONS).distinct().collect():
+        touched = touched | (F.col("year").eqNullSafe(F.lit(month.year)) & F.col("month").eqNullSafe(F.lit(month.month)))
+    in_touched = spark.table(name).where(touched)
     keys = ["Callsign", "Location", f"{word}Start"]
     updates = ["DepartureAirport", "DestinationAirport", f"{word}End", f"{word}Time", "EstimatedDistance"]
     merged = upsert(in_touched, batch, keys, updates, insert_only_cols=HISTORY_PARTITIONS, now=now)

@@ -81,18 +81,6 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def rule_counts(rows: DataFrame, rules: dict[str, Column], group: list[str]) -> DataFrame:
-    """Counts of rows and failures per rule, grouped by ``group``, in one
-    pass over ``rows`` (for checks that quarantine nothing)."""
-    flagged = rows.withColumns({f"_fail_{r}": ~F.coalesce(ok, F.lit(False)) for r, ok in rules.items()})
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count(F.when(F.col(f"_fail_{r}"), 1)).alias(f"_failed_{r}") for r in rules
-    ]
-    wide = flagged.groupBy(*group).agg(*aggs)
-    parts = ", ".join(f"'{r}', `_rows`, `_failed_{r}`" for r in rules)
-    return wide.selectExpr(*group, f"stack({len(rules)}, {parts}) AS (rule, n_rows, n_failed)")
-
-
 def _counts_from_quarantine(quarantined: DataFrame, totals: DataFrame, rules: list[str], group: list[str]) -> DataFrame:
     """Rule counts from the quarantined rows (which carry the rules they
     break) and per-group row totals, so the rules are evaluated only once,
@@ -140,9 +128,9 @@ def flight_rules() -> dict[str, Column]:
 def validate_raw_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule violations per direction and rule over both raw flight tables.
 
-    One pass evaluates the rules and writes failing rows, with the rules
-    they break, to quarantine; the counts come from the quarantine and from
-    row counts that read no columns."""
+    Failing rows go to quarantine with the rules they break, the others
+    unchanged to a table of valid rows. The counts come from the quarantine
+    and from row counts that read no columns."""
     names = read_raw(spark, source_dir, "airports").select(F.col("name").alias("location")).distinct()
     names = names.withColumn("_known_site", F.lit(True))
     tables = {"departure": "bronze_departures", "arrival": "bronze_arrivals"}
@@ -155,6 +143,7 @@ def validate_raw_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     path = lake.quarantine("flight_rows")
     failing = failing_rows(rows, rules).drop("_known_site")
     failing.write.mode("append").partitionBy("direction").parquet(path)
+    passing_rows(rows, rules).drop("_known_site").write.mode("append").partitionBy("direction").parquet(lake.path("valid", "flight_rows"))
     quarantined = spark.read.schema(failing.schema).parquet(path)
     totals = reduce(
         DataFrame.unionByName,

@@ -102,12 +102,11 @@ def _per_location_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airport_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct departures and arrivals per airport and its share of all
-    traffic. The grand total is one number, computed first."""
-    counts = _per_location_counts(spark, source_dir)
-    total = counts.agg(F.sum("flights")).first()[0] or 0
-    return counts.withColumn(
-        "share", (F.col("flights") / F.lit(total)) if total else F.lit(None).cast("double")
-    ).select("location", "departures", "arrivals", "flights", "share")
+    traffic. The grand total is summed over the counts, one row an airport."""
+    share = F.col("flights") / F.sum("flights").over(Window.partitionBy())
+    return _per_location_counts(spark, source_dir).withColumn("share", share).select(
+        "location", "departures", "arrivals", "flights", "share"
+    )
 
 
 def departures_arrivals_balance(spark: SparkSession, source_dir: str) -> DataFrame:

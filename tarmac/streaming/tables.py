@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 from tarmac.sources.catalog import is_directory, path_exists, remove_own_folder
 
 
-def raw_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A raw table ``<source_dir>/<name>.parquet`` read as a file stream.
+def raw_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A raw table ``<source_dir>/<name>.parquet`` read as a file stream. A
+    micro-batch takes all files that have landed since the last one.
 
     When the table is a folder, every file landing in it is new input. When
     it is a single file, its parent folder is watched with a name filter."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
     if is_directory(spark, path):
         stream = reader.parquet(path)
     else:

@@ -139,25 +139,19 @@ def test_exact_means(spark):
     assert got[63] == (None, None)
 
 
-def test_heavy_hitters_bound_with_one_key_holding_a_third(spark):
+def test_frequent_items_with_one_key_holding_a_third(spark):
     from collections import Counter
 
-    from tarmac.operators.sketches import heavy_hitters
+    from tarmac.operators.sketches import frequent_items
 
     rnd = random.Random(11)
     # Made-up routes: one holds a third of the rows, a few are frequent, many are rare.
     keys = ["HUB"] * 3000 + [f"F{i}" for i in range(20) for _ in range(150)] + [f"R{rnd.randint(0, 2999)}" for _ in range(3000)]
     rnd.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "route string").repartition(12)
-    k = 50
-    summary, total = heavy_hitters(df, ["route"], k)
-    n = total.first()["n"]
-    assert n == len(keys)
-    est = {r["route"]: r["est_count"] for r in summary.collect()}
+    found = frequent_items(df, "route", 50).collect()
+    est = {r["item"]: r["count"] for r in found}
     true = Counter(keys)
-    assert len(est) <= k
-    for route, c in est.items():
-        assert 0 <= true[route] - c <= n / (k + 1)
-    for route, c in true.items():
-        if c > n / (k + 1):
-            assert route in est
+    assert len(est) == 50 and {r["n"] for r in found} == {len(keys)}
+    assert all(abs(true[route] - c) <= len(keys) / 400 for route, c in est.items())
+    assert all(route in est for route, c in true.items() if c >= len(keys) / 100)
