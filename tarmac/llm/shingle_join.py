@@ -3,22 +3,23 @@
 Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75. The join is exact and works on parity sketches:
 
-1. Every shingle flips one position of a very wide bit vector. Where two
-   vectors differ, a shingle belongs to one set only, so their Hamming distance
-   never exceeds the size of the symmetric difference, and that size is bounded
-   for linked documents.
-2. Sets are grouped in bands of size. A band cuts the vectors into more blocks
-   than the bound, so linked documents agree in some block that is not empty.
-   Of each set, only as many blocks as the bound plus one are joined, blocks
-   of common shingles last. A block is held as the XOR of its shingles'
-   hashes.
-3. Pairs that meet in a block are compared by a short parity sketch, and what
-   is left by the shingles of their texts.
-
-Documents with equal sets are joined as one. In a block with many members,
-all are compared with the smallest; only members that stay in different
+1. Every shingle flips one position of a vector as wide as its hash. Linked
+   sets have a bounded symmetric difference, so of the positions that one set
+   has flipped, only some can be unflipped in the other. One more than that
+   are taken from each set, those of rare shingles first: linked sets agree in
+   one of them.
+2. Sets meet only by size band. The closer two sizes are, the fewer positions
+   may differ, so each position serves only the bands that it can still
+   decide. Copies of one text that were changed too much to link have enough
+   positions of their own, and do not meet by what they have in common.
+3. Pairs that meet are compared by a short parity sketch, whose Hamming
+   distance never exceeds the symmetric difference, and what is left by the
+   shingles of their texts.
+
+Documents with equal sets are joined as one. Of the sets that meet in one
+position, all are compared with a few first; only those that stay in different
 components are compared again, until no such pair is left. Those that share
-the most blocks go first: they are what the others were copied from. So a
+the most positions go first: they are what the others were copied from. So a
 group of copies costs a few comparisons for each member.
 """
 
@@ -39,18 +40,17 @@ from tarmac.sources.tables import bounded_broadcast
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 
-#: Sets below this size have one block for each shingle; each band above is
-#: four times as wide as the one before.
-FIRST_BAND = 128
+#: Size bands for each doubling of a set's size.
+BANDS = 8
 SKETCH_BITS = 1024
 
 #: Slots in which shingles are counted to find the common ones.
 SLOTS = 1 << 19
 SLOTS_PER_ROW = 1 << 15
 
-#: Members of a block that are compared with all others in the second round,
-#: the third, and each round after it.
-LATER_PIVOTS = (2, 64, 2048)
+#: Members of a block that are compared with all others in the first round, the
+#: second, and each round after it.
+PIVOTS = (2, 64, 2048)
 
 #: Ids of texts to compare that may be sent to every task.
 SENT_IDS = 1_000_000
@@ -77,11 +77,6 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def most_different(size: int, other: int, percent: int = SIMILAR_PERCENT) -> int:
-    """The largest symmetric difference of linked sets of these sizes."""
-    return (100 - percent) * (size + other) // (100 + percent)
-
-
 def set_id(shingles: np.ndarray) -> int:
     """One number for a whole set, as a signed 64-bit integer."""
     both = np.array([np.bitwise_xor.reduce(shingles), shingles.sum(dtype=np.uint64), len(shingles)], np.uint64)
@@ -94,33 +89,18 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def block_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The blocks by which a set meets others, as keys: of its own band, and
-    of the band below if a linked set can lie there."""
+def meeting_points(shingles: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions by which a set meets others, as keys, and for each the
+    size of the largest set that may have to be met there.
+
+    Sets of sizes n and m link if they share (n + m) * 75 / 175 shingles. If
+    the first shared one is a set's i-th, no more than n - i + 1 are shared."""
     size = len(shingles)
-    band = 0
-    while size >= FIRST_BAND << (2 * band):
-        band += 1
-    largest = 100 * size // SIMILAR_PERCENT
-    bands = [(band, most_different(size, largest))]
-    below = (FIRST_BAND << (2 * (band - 1))) - 1 if band else 0
-    if 100 * below >= SIMILAR_PERCENT * size:
-        bands.append((band - 1, most_different(size, below)))
-    frequent = common[(shingles % np.uint64(SLOTS)).astype(np.int64)]
-    keys = []
-    for b, bound in bands:
-        if b:
-            block = shingles >> np.uint64(64 - (FIRST_BAND.bit_length() - 1 + 2 * b))
-            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-            content = np.bitwise_xor.reduceat(mixed(shingles), first) + block[first]
-            last = np.logical_and.reduceat(frequent, first)
-        else:
-            content, last = mixed(shingles), frequent
-        if len(content) <= bound:
-            raise ValueError("too many shingles share a block; no random hash does this")
-        key = mixed(content + np.uint64(b)) >> np.uint64(1) | last.astype(np.uint64) << np.uint64(63)
-        keys.append(np.partition(key, bound)[: bound + 1])
-    return np.concatenate(keys)
+    most = size - -(-SIMILAR_PERCENT * size // 100) + 1
+    keys = mixed(shingles) >> np.uint64(4) | level[(shingles % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(60)
+    keys = np.sort(np.partition(keys, most - 1)[:most])
+    left = size - np.arange(most)
+    return keys, np.minimum(100 * size // SIMILAR_PERCENT, (100 + SIMILAR_PERCENT) * left // SIMILAR_PERCENT - size)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,13 +131,14 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slots", "counts"])
 
 
-def common_slots(counts: DataFrame) -> np.ndarray:
-    """Which slots hold a shingle of far more documents than a slot's mean.
-    It decides the order of blocks only, never a result."""
+def slot_levels(counts: DataFrame) -> np.ndarray:
+    """How common the shingles of each slot are, from 0 to 15, by powers of two
+    above a slot's mean. It decides the order of positions only, never a
+    result."""
     total = np.zeros(SLOTS, np.int64)
     for row in counts.repartition("slots").mapInArrow(_summed, "slots int, counts binary").toLocalIterator():
         total[row.slots * SLOTS_PER_ROW : (row.slots + 1) * SLOTS_PER_ROW] = np.frombuffer(row.counts, np.int64)
-    return total > 2 * total.mean() + 20
+    return np.clip(np.log2(np.maximum(total, 1) / (total.mean() + 10)), 0, 15).astype(np.uint8)
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,54 +194,62 @@ def with_components(docs: DataFrame) -> DataFrame:
     )
     rows = digests.where("slots is null").drop("slots", "counts")
     sets = rows.where("set is not null").groupBy("set").agg(*[F.min(c).alias(c) for c in ("doc_id", "n_shingles", "sketch")])
-    common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_slots(digests.where("slots is not null").select("slots", "counts"))))
+    levels = docs.sparkSession.sparkContext.broadcast(slot_levels(digests.where("slots is not null").select("slots", "counts")))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, seen = np.unpackbits(common.value).astype(bool), set()
+    def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for whole in batches:
             for batch in slices(whole):
-                keys, ids, sizes = [np.zeros(0, np.uint64)], [], []
+                keys, reach, ids, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
                 for shingles in shingle_sets(batch.column("text")):
                     if len(shingles) and (own := set_id(shingles)) not in seen:
                         seen.add(own)
-                        keys.append(block_keys(shingles, frequent))
+                        key, largest = meeting_points(shingles, levels.value)
+                        keys.append(key)
+                        reach.append(largest)
                         ids.append(own)
                         sizes.append(len(shingles))
                 times = [len(k) for k in keys[1:]]
-                columns = [np.concatenate(keys).astype(np.int64), np.repeat(np.array(ids, np.int64), times), np.repeat(np.array(sizes, np.int32), times)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set", "size"])
-
-    smallest_first = Window.partitionBy("key").orderBy("size", "set")
-    members = keep_table(
-        docs.mapInArrow(blocks, "key long, set long, size int")
-        .withColumns({"pivot": F.first("set").over(smallest_first), "pivot_size": F.first("size").over(smallest_first)})
-        .where("set != pivot"),
-        "block-members",
+                columns = [
+                    np.concatenate(keys).view(np.int64), np.repeat(np.array(ids, np.int64), times),
+                    np.repeat(np.array(sizes, np.int32), times), np.concatenate(reach).astype(np.int32),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set", "size", "reach"])
+
+    same_key = Window.partitionBy("key")
+    met = docs.mapInArrow(points, "key long, set long, size int, reach int").withColumns(
+        {"first": F.min("set").over(same_key), "last": F.max("set").over(same_key)}
     )
-    similar_size = lambda x, y: 100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)
-    pairs = members.where(similar_size("pivot_size", "size")).select(F.col("pivot").alias("a"), F.col("set").alias("b"))
-    members = members.select("key", "set", "size").distinct()
+    band = lambda size: F.floor(F.log2(size) * BANDS).cast("int")
+    bands = F.sequence(band(F.ceil(F.col("size") * SIMILAR_PERCENT / 100)), band(F.col("reach")))
+    members = met.where("first != last").select("key", "set", "size", "reach").distinct()
+    members = members.withColumn("band", F.explode(bands)).withColumn("side", F.signum(F.col("band") - band(F.col("size"))).cast("int"))
+    members = members.select(
+        F.xxhash64("key", F.least("band", band(F.col("size"))), F.greatest("band", band(F.col("size")))).alias("key"), "set", "size", "reach", "side"
+    )
+    members = keep_table(members, "block-members")
     members = members.join(members.groupBy("set").agg(F.count(F.lit(1)).alias("shared")), "set")
     most_shared_first = Window.partitionBy("key").orderBy(F.desc("shared"), "size", "set")
     labels, links = sets.select("set", F.col("set").alias("label")), None
-    for pivots in chain(LATER_PIVOTS, repeat(LATER_PIVOTS[-1])):
-        found = keep_table(verified(pairs, sets, docs), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = connected_components(links.toDF("u", "v"), sets.select(F.col("set").alias("node")))
-            labels = keep_table(labels.withColumnRenamed("node", "set"), "labels")
-        # Members of a block that are in different components still have to meet.
+    for pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
+        # Members of a block that are in different components still have to
+        # meet: those of one band with each other, else one band with the other.
         placed = members.join(labels, "set")
-        apart = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+        apart = placed.groupBy("key").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("label", "side")])
+        apart = apart.where("min_label != max_label and min_side = -max_side").select("key")
         ranked = keep_table(placed.join(apart, "key").withColumn("rank", F.row_number().over(most_shared_first)), "open-members")
         if ranked.isEmpty():
             break
-        chosen = ranked.where(F.col("rank") <= pivots).select(
-            "key", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("label_a"), F.col("rank").alias("rank_a")
+        chosen = ranked.where(F.col("rank") <= pivots).select("key", *[F.col(c).alias(f"{c}_a") for c in ("set", "size", "reach", "side", "label", "rank")])
+        pairs = ranked.join(chosen, "key").where(
+            "rank > rank_a and label != label_a and side = -side_a and size <= reach_a and size_a <= reach"
         )
-        met = ranked.join(chosen, "key").where("rank > rank_a and label != label_a").where(similar_size("size_a", "size"))
-        pairs = met.select("a", F.col("set").alias("b"))
-        members = ranked.where(F.col("rank") > pivots).select("key", "set", "size", "shared")
+        found = keep_table(verified(pairs.select(F.col("set_a").alias("a"), F.col("set").alias("b")), sets, docs), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = connected_components(links.toDF("u", "v"), sets.select(F.col("set").alias("node")))
+            labels = keep_table(labels.withColumnRenamed("node", "set"), "labels")
+        members = ranked.where(F.col("rank") > pivots).select("key", "set", "size", "reach", "side", "shared")
     labelled = sets.select("set", "doc_id").join(labels, "set")
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     components = labelled.join(least, "label").select("set", "component_id")
