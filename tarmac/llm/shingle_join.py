@@ -44,7 +44,7 @@ SIMILAR_PERCENT = 75
 BANDS = 8
 SKETCH_BITS = 1024
 
-#: Slots in which shingles are counted to find the common ones.
+#: Slots in which shingles are counted to put rare ones first.
 SLOTS = 1 << 19
 SLOTS_PER_ROW = 1 << 15
 

@@ -28,7 +28,7 @@ def made_up(seed=7):
     many share."""
     rng = random.Random(seed)
     word = lambda: "".join(rng.choices("abcdefgh", k=4))
-    passage = " ".join(word() for _ in range(60))
+    passage, base = (" ".join(word() for _ in range(n)) for n in (60, 140))
     values = []
     for size in (3, 5, 6, 12, 40, 118, 131, 160, 500, 540, 700):
         text = [word() for _ in range(size)]
@@ -39,6 +39,11 @@ def made_up(seed=7):
                 at = rng.randrange(len(text))
                 text[at : at + 1] = rng.choice([[word()], [], [word(), word()]])
             text = text or ["x"]
+    for _ in range(80):  # copies of one text, many of them changed too much to link
+        text = base.split()
+        for at in rng.sample(range(len(text)), rng.randrange(2, 9)):
+            text[at] = word()
+        values.append(" ".join(text))
     values += [f"{passage} {' '.join(word() for _ in range(rng.randrange(40)))}" for _ in range(70)]
     return values
 
