@@ -1,9 +1,8 @@
 """Packing documents into training sequences with lexical neighbours.
 
 Documents are packed within shards of a bounded number of tokens. Each shard
-has an inverted index over its own subword ids with BM25 weights. The longest
-unused document opens a sequence; the index returns its closest unused
-neighbours, which fill the window in order. A document that does not fit is
+has an inverted index over its own subword ids with BM25 weights. The longest unused document opens a sequence; its closest
+unused neighbours fill the window in order. A document that does not fit is
 cut, and its rest opens the next sequence, so only a shard's last sequence
 can have padding.
 """
@@ -26,47 +25,76 @@ END_ID = 1
 #: Tokens of a shard, unless one document has more.
 SHARD_TOKENS = 4 << 20
 
-#: Distinct ids of a seed that are looked up: those with the highest weight.
-QUERY_TERMS = 12
+#: An id in at least this share of a shard's documents has a full row of
+#: weights, which is faster to add up than a list of documents.
+FULL_ROW = 1 / 8
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
+def distinct_ids(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct ids, by id and document: the id, the document
+    and how often it holds the id."""
+    doc = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    found, times = np.unique((ids.astype(np.uint64) << np.uint64(32)) | doc, return_counts=True)
+    return (found >> np.uint64(32)).astype(np.int64), (found & np.uint64(0xFFFFFFFF)).astype(np.int64), times
+
+
+def rarity(found_in: np.ndarray, size: int) -> np.ndarray:
+    return np.log1p((size - found_in + 0.5) / (found_in + 0.5))
+
+
 class ShardIndex:
     """BM25 over the documents of one shard, given as one array of ids."""
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray):
-        self.size = len(bounds) - 1
-        lengths = np.diff(bounds)
-        doc = np.repeat(np.arange(self.size, dtype=np.uint64), lengths)
-        postings, times = np.unique((ids.astype(np.uint64) << np.uint64(32)) | doc, return_counts=True)
-        term = (postings >> np.uint64(32)).astype(np.int64)
-        self.docs = (postings & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.terms, first = np.unique(term, return_index=True)
-        self.bounds = np.append(first, len(term))
-        found_in = np.diff(self.bounds)
-        rarity = np.log1p((self.size - found_in + 0.5) / (found_in + 0.5))
-        damped = times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[self.docs] / max(1.0, lengths.mean()))
-        self.weights = np.repeat(rarity, found_in) * times * (SATURATION + 1) / damped
-        # Each document's heaviest terms are its query, those of other documents too.
-        shared = np.where(np.repeat(found_in, found_in) > 1, self.weights, 0)
-        steps = (shared * (((1 << 32) - 1) / max(shared.max(), 1e-9))).astype(np.uint64)
-        of_doc = np.argsort((self.docs.astype(np.uint64) << np.uint64(32)) | (np.uint64((1 << 32) - 1) - steps))
-        self.queries = of_doc, np.concatenate([[0], np.cumsum(np.bincount(self.docs, minlength=self.size))])
-        self.term_at = np.repeat(np.arange(len(self.terms)), found_in)
-
-    def neighbours(self, seed: int, unused: np.ndarray, most: int) -> np.ndarray:
-        """Up to ``most`` unused documents that share a query term with the
-        seed, best first; ties by position."""
-        order, starts = self.queries
-        terms = self.term_at[order[starts[seed] : min(starts[seed + 1], starts[seed] + QUERY_TERMS)]]
+        size, lengths = len(bounds) - 1, np.diff(bounds)
+        term, docs, times = distinct_ids(ids, lengths)
+        terms, first = np.unique(term, return_index=True)
+        found_in = np.diff(np.append(first, len(term)))
+        damped = times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[docs] / max(1.0, lengths.mean()))
+        weights = (np.repeat(rarity(found_in, size), found_in) * times * (SATURATION + 1) / damped).astype(np.float32)
+        # Only ids of several documents make neighbours; every document has the end.
+        shared = np.repeat((found_in > 1) & (terms != END_ID), found_in)
+        at = np.repeat(np.arange(len(terms)), found_in)[shared]
+        self.docs, self.weights = docs[shared], weights[shared]
+        self.terms_of = at[np.argsort(self.docs, kind="stable")]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.docs, minlength=size))])
+        full = found_in >= max(2, size * FULL_ROW)
+        self.row_of = np.where(full, np.cumsum(full) - 1, -1)
+        self.rows = np.zeros((int(full.sum()), size), np.float32)
+        in_row = full[at]
+        self.rows[self.row_of[at[in_row]], self.docs[in_row]] = self.weights[in_row]
+        self.docs, self.weights = self.docs[~in_row], self.weights[~in_row]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(at[~in_row], minlength=len(terms)))])
+        self.left = np.arange(size)
+
+    def _drop_used(self, unused: np.ndarray) -> None:
+        """Keep only the unused documents in the index."""
+        kept = unused[self.left]
+        place = np.cumsum(kept) - 1
+        self.left, self.rows = self.left[kept], self.rows[:, kept]
+        stay = kept[self.docs]
+        self.bounds = np.concatenate([[0], np.cumsum(stay)])[self.bounds]
+        self.docs, self.weights = place[self.docs[stay]], self.weights[stay]
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """All documents unused at the start that share an id with the seed,
+        best first; ties by position."""
+        if 2 * np.count_nonzero(unused) < len(self.left):
+            self._drop_used(unused)
+        terms = self.terms_of[self.starts[seed] : self.starts[seed + 1]]
         first = self.bounds[terms]
         at = run_positions(first, self.bounds[terms + 1] - first)
-        docs = self.docs[at]
-        free = unused[docs]
-        found, place = np.unique(docs[free], return_inverse=True)
-        scores = np.bincount(place, weights=self.weights[at][free], minlength=len(found))
-        return found[np.lexsort((found, -scores))[:most]]
+        scores = np.bincount(self.docs[at], weights=self.weights[at], minlength=len(self.left))
+        common = np.zeros(len(self.left), np.float32)
+        for row in self.row_of[terms[self.row_of[terms] >= 0]].tolist():
+            common += self.rows[row]
+        scores = np.where(unused[self.left], scores + common, 0)
+        least = np.partition(scores, -32)[-32] if len(scores) > 32 else 0
+        for part in (scores >= least) & (scores > 0), (scores < least) & (scores > 0):
+            found = np.flatnonzero(part)
+            yield from self.left[found[np.argsort(-scores[found], kind="stable")]].tolist()
 
 
 def pack_shard(ids: np.ndarray, bounds: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -96,7 +124,6 @@ def pack_shard(ids: np.ndarray, bounds: np.ndarray, window: int = WINDOW) -> np.
         while at < lengths[doc]:
             at = place(doc, at)
 
-    typical = max(1.0, float(lengths.mean()))
     anchor = None
     while True:
         if anchor is None:
@@ -104,9 +131,8 @@ def pack_shard(ids: np.ndarray, bounds: np.ndarray, window: int = WINDOW) -> np.
             if anchor is None:
                 break
             place_all(anchor)
-        found = index.neighbours(anchor, unused, 4 + int(3 * (window - offset) / typical)).tolist() if offset else []
-        anchor = None
-        for doc in found:
+        seed, anchor = anchor, None
+        for doc in index.neighbours(seed, unused) if offset else ():
             opened = sequence
             place_all(doc)
             if sequence != opened:  # its rest opened a sequence and now asks for neighbours

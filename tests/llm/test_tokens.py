@@ -102,3 +102,21 @@ def test_neighbours_share_rare_terms():
     pieces = packing.pack_shard(np.concatenate(docs).astype(np.uint32), np.arange(0, 21 * 24 + 1, 21), window=126)
     for sequence in np.unique(pieces[:, 3]):
         assert len(set(pieces[pieces[:, 3] == sequence][:, 0] % 4)) == 1
+
+
+def test_neighbours_are_ranked_by_all_shared_ids():
+    # Made-up documents: the seed shares its 15 rarest ids with one document
+    # each, and 60 more common ones with the last two.
+    seed = np.arange(2, 102)
+    docs = [seed, *(np.append(seed[i], np.full(30, 1000 + i)) for i in range(15)), seed[40:], seed[40:]]
+    ids, bounds = np.concatenate(docs), np.cumsum([0, *map(len, docs)])
+    unused = np.arange(len(docs)) > 0
+    found = list(packing.ShardIndex(ids, bounds).neighbours(0, unused))
+    assert found[:2] == [16, 17] and sorted(found) == list(range(1, 18))
+
+
+def test_window_takes_neighbours_until_it_is_full():
+    # Made-up lengths: short neighbours beside long strangers, which raise the mean.
+    docs = [np.arange(10, 110), *(np.array([10 + i, 11 + i]) for i in range(60)), *(np.full(90, 500 + i) for i in range(40))]
+    pieces = packing.pack_shard(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), window=220)
+    assert set(pieces[pieces[:, 3] == 0][:, 0]) == set(range(61))
