@@ -1,7 +1,9 @@
 """Packing documents into training sequences with lexical neighbours.
 
-Documents are packed within shards of a bounded number of tokens. Each shard
-has an inverted index over its own subword ids with BM25 weights. The longest unused document opens a sequence; its closest
+Documents go to shards of a bounded number of tokens by their content: by the
+subword ids that weigh most in them, so related documents meet wherever they
+lie in the input. Each shard has an inverted index over its own subword ids
+with BM25 weights. The longest unused document opens a sequence; its closest
 unused neighbours fill the window in order. A document that does not fit is
 cut, and its rest opens the next sequence, so only a shard's last sequence
 can have padding.
@@ -14,10 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tarmac.llm.subwords import SubwordEncoder, tokenizer_path
-from tarmac.llm.texts import documents, id_and_text, run_positions, slices
+from tarmac.llm.texts import documents, id_and_text, keep_table, mixed, run_positions, slices
 
 WINDOW = 2048
 END_ID = 1
@@ -141,28 +146,143 @@ def pack_shard(ids: np.ndarray, bounds: np.ndarray, window: int = WINDOW) -> np.
     return np.array(pieces, np.int64).reshape(-1, 5)
 
 
+def _encoded(docs: DataFrame, tokenizer: str, code_type: str) -> DataFrame:
+    """Each document's subword ids as bytes, and their number."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = SubwordEncoder(tokenizer)
+        for whole in batches:
+            for batch in slices(whole):
+                ids, bounds = encoder.encode(batch.column("text"))
+                ids = np.insert(ids, bounds[1:], END_ID).astype(code_type)
+                ends = bounds + np.arange(len(bounds))
+                data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * ids.itemsize), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary()), pa.array(np.diff(ends))], ["doc_id", "codes", "tokens"])
+
+    return docs.mapInArrow(encode, "doc_id long, codes binary, tokens long")
+
+
+def _decoded(codes: pa.Array, code_type: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and lengths of encoded documents, a bounded number at a time."""
+    for part in slices(pa.RecordBatch.from_arrays([codes], ["codes"]), "codes"):
+        lengths = pc.binary_length(part.column("codes")).to_numpy() // np.dtype(code_type).itemsize
+        yield np.frombuffer(b"".join(part.column("codes").to_pylist()), code_type), lengths
+
+
+def _found_in(encoded: DataFrame, code_type: str, vocabulary: int) -> np.ndarray:
+    """How many documents hold each subword id."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for ids, lengths in _decoded(batch.column("codes"), code_type):
+                total += np.bincount(distinct_ids(ids, lengths)[0], minlength=vocabulary)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "docs"])
+
+    table = encoded.select("codes").mapInArrow(count, "id long, docs long").groupBy("id").agg(F.sum("docs").alias("docs")).toArrow()
+    found = np.zeros(vocabulary, np.int64)
+    found[table["id"].to_numpy()] = table["docs"].to_numpy()
+    return found
+
+
+def heaviest_ids(ids: np.ndarray, lengths: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The two ids that weigh most in each document, best first; 0 where a
+    document has no more ids with a weight. Repeats count less and less."""
+    term, doc, times = distinct_ids(ids, lengths)
+    scores = weight[term] * times / (times + SATURATION)
+    kept = scores > 0
+    term, doc, scores = term[kept], doc[kept], scores[kept]
+    order = np.lexsort((term, -scores, doc))
+    counts = np.bincount(doc, minlength=len(lengths))
+    first = np.cumsum(counts) - counts
+    best = np.zeros((len(lengths), 2), np.int64)
+    for nth in (0, 1):
+        has = counts > nth
+        best[has, nth] = term[order[first[has] + nth]]
+    return best
+
+
+def _parts(tokens: np.ndarray, most: int) -> np.ndarray:
+    """Into how many parts each group is split: 1 if it fits."""
+    return np.where(tokens > most, -(-2 * tokens // most), 1)
+
+
+def with_shards(encoded: DataFrame, code_type: str, weight: np.ndarray, shard_tokens: int) -> DataFrame:
+    """Add the number of each document's ``shard``; ``weight`` says how much
+    each id counts.
+
+    Documents with the same heaviest id stay together. If they are too many
+    for a shard, the second id splits them, and if that leaves too many (such
+    as copies of one text), a hash does. Small groups share a shard.
+    """
+
+    def summed(frame: DataFrame, key: str, size: int) -> np.ndarray:
+        table = frame.groupBy(F.col(key).alias("key")).agg(F.sum("tokens").alias("tokens")).toArrow()
+        sums = np.zeros(size, np.int64)
+        sums[table["key"].to_numpy()] = table["tokens"].to_numpy()
+        return sums
+
+    @arrow_udf("struct<first: long, second: long>")
+    def heaviest(codes: pa.Array) -> pa.Array:
+        best = np.concatenate([np.zeros((0, 2), np.int64), *(heaviest_ids(*part, weight) for part in _decoded(codes, code_type))])
+        return pa.StructArray.from_arrays([pa.array(best[:, 0]), pa.array(best[:, 1])], ["first", "second"])
+
+    keyed = encoded.withColumn("heaviest", heaviest("codes"))
+    tokens = summed(keyed, "heaviest.first", len(weight))
+    parts = _parts(tokens, shard_tokens)
+    start = np.cumsum(parts) - parts
+
+    @arrow_udf("long")
+    def group_of(first: pa.Array, second: pa.Array) -> pa.Array:
+        first, second = first.to_numpy(), second.to_numpy()
+        return pa.array(start[first] + (mixed(second.astype(np.uint64)) % parts[first].astype(np.uint64)).astype(np.int64))
+
+    grouped = keyed.withColumn("group", group_of("heaviest.first", "heaviest.second"))
+    if parts.max(initial=1) > 1:
+        tokens = summed(grouped, "group", int(parts.sum()))
+    split = _parts(tokens, shard_tokens)
+    shards, number, room = np.zeros(len(tokens), np.int64), 0, shard_tokens
+    for group in np.flatnonzero(tokens).tolist():
+        if split[group] > 1 or tokens[group] > room:
+            number, room = number + 1, shard_tokens
+        shards[group] = number
+        room -= int(tokens[group])
+        if split[group] > 1:
+            number, room = number + int(split[group]), shard_tokens
+
+    @arrow_udf("long")
+    def shard_of(group: pa.Array, spread: pa.Array) -> pa.Array:
+        group = group.to_numpy()
+        return pa.array(shards[group] + spread.to_numpy() % split[group])
+
+    return grouped.withColumn("shard", shard_of("group", F.xxhash64("doc_id", "codes"))).drop("heaviest", "group")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack documents into sequences of ``window`` ids. One row per piece:
     ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``,
     ``sequence_id``, ``offset`` and ``ids``.
 
-    A shard is a run of one task's rows, so packing moves no data between
-    tasks. A null or empty text is its end id alone. Repeated rows are packed
-    one by one. Other columns are not read.
+    The result does not depend on how the input is split into files. A null
+    or empty text is its end id alone. Repeated rows are packed one by one.
+    Other columns are not read.
     """
+    docs = id_and_text(docs)
+    vocabulary = SubwordEncoder(tokenizer).tokenizer.get_vocab_size()
+    code_type = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    encoded = keep_table(_encoded(docs, tokenizer, code_type), "subword-ids")
+    found_in = _found_in(encoded, code_type, vocabulary)
+    weight = np.where(found_in > 1, rarity(found_in, int(found_in[END_ID])), 0)  # every document has the end
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        encoder, next_id = SubwordEncoder(tokenizer), TaskContext.get().partitionId() << 40
         names: list[int | None] = []
         held: list[np.ndarray] = []
-        sizes: list[np.ndarray] = []
+        current, next_id, total = None, 0, 0
 
-        def shard() -> pa.RecordBatch:
-            nonlocal next_id
-            ids, lengths = np.concatenate(held), np.concatenate(sizes)
-            bounds = np.concatenate([[0], np.cumsum(lengths)])
+        def packed() -> pa.RecordBatch:
+            nonlocal next_id, total
+            ids, bounds = np.concatenate(held), np.concatenate([[0], np.cumsum([len(h) for h in held])])
             doc, start, length, sequence, offset = pack_shard(ids, bounds, window).T
             first = bounds[doc] + start
             texts = [ids[a : a + n].astype("<u4") for a, n in zip(first.tolist(), length.tolist(), strict=True)]
@@ -172,31 +292,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
                 "start": pa.array(start),
                 "length": pa.array(length),
                 "ids_crc32": pa.array([zlib.crc32(t.tobytes()) for t in texts], pa.int64()),
-                "doc_tokens": pa.array(lengths[doc]),
+                "doc_tokens": pa.array(np.diff(bounds)[doc]),
                 "sequence_id": pa.array(sequence + next_id),
                 "offset": pa.array(offset),
                 "ids": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), flat),
             }
             next_id += int(sequence.max()) + 1
-            names.clear(), held.clear(), sizes.clear()
+            names.clear(), held.clear()
+            total = 0
             return pa.RecordBatch.from_pydict(columns)
 
-        total = 0
-        for whole in batches:
-            for batch in slices(whole):
-                ids, bounds = encoder.encode(batch.column("text"))
-                names.extend(batch.column("doc_id").to_pylist())
-                held.append(np.insert(ids, bounds[1:], END_ID))
-                sizes.append(np.diff(bounds) + 1)
+        for batch in batches:
+            for shard, name, codes in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "codes")), strict=True):
+                if names and (shard != current or total >= shard_tokens):
+                    yield packed()
+                if shard != current:
+                    current, next_id = shard, shard << 32
+                names.append(name)
+                held.append(np.frombuffer(codes, code_type))
                 total += len(held[-1])
-                if total >= shard_tokens:
-                    yield shard()
-                    total = 0
         if names:
-            yield shard()
+            yield packed()
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
-    return id_and_text(docs).mapInArrow(pack, schema)
+    dealt = with_shards(encoded, code_type, weight, shard_tokens).select("shard", "doc_id", "codes").repartition("shard")
+    return dealt.sortWithinPartitions("shard", "doc_id", "codes").mapInArrow(pack, schema)
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -120,3 +120,23 @@ def test_window_takes_neighbours_until_it_is_full():
     docs = [np.arange(10, 110), *(np.array([10 + i, 11 + i]) for i in range(60)), *(np.full(90, 500 + i) for i in range(40))]
     pieces = packing.pack_shard(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), window=220)
     assert set(pieces[pieces[:, 3] == 0][:, 0]) == set(range(61))
+
+
+def test_related_documents_meet_wherever_they_lie(spark, texts):
+    # Made-up documents on 20 topics, the topics spread over the whole input.
+    topics = "apple river piano castle rocket garden winter camera bridge doctor engine forest guitar harbor island jacket kitchen ladder market needle".split()
+    values = [f"{topics[i % 20]} " * 20 + "and so it was" for i in range(400)]
+    packed = lambda frame: packing.pack_documents(frame, subwords.tokenizer_path(), window=96, shard_tokens=600).drop("ids").collect()
+    rows = packed(texts(*values).repartition(7))
+    assert sorted(rows) == sorted(packed(texts(*values).coalesce(1)))
+    topics_of = {}
+    for r in rows:
+        topics_of.setdefault(r.sequence_id, set()).add(r.doc_id % 20)
+    assert sum(map(len, topics_of.values())) < 1.6 * len(topics_of)
+
+
+def test_copies_of_one_text_fill_several_shards(spark, texts):
+    encoded = packing._encoded(packing.id_and_text(texts(*["the same made-up text"] * 500)), subwords.tokenizer_path(), "<u2")
+    sharded = packing.with_shards(encoded, "<u2", np.ones(60_000), 600)
+    sizes = [r["sum(tokens)"] for r in sharded.groupBy("shard").sum("tokens").collect()]
+    assert len(sizes) > 4 and max(sizes) <= 600
