@@ -9,6 +9,7 @@ table of such blocks, tells which blocks are the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -23,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("head script style template noscript iframe object svg canvas audio video select textarea datalist".split())
 #: Elements that hold something other than the article.
-ASIDE = frozenset("nav footer aside form menu dialog button".split())
+ASIDE = frozenset("nav footer aside menu dialog button".split())
 MAIN = frozenset("article main".split())
 #: Elements that start and end a block.
 BLOCK = frozenset(
@@ -38,6 +39,7 @@ ASIDE_NAMES = frozenset(
     "cookie cookies consent gdpr notice notices alert popup modal overlay paywall subscribe subscription newsletter signup login "
     "comment comments commentlist disqus respond reply replies related recommended share sharing social widget widgets pagination pager".split()
 )
+REPLY_NAMES = frozenset("comment comments reply replies".split())
 MAIN_NAMES = frozenset("article content main post entry story".split())
 
 TABLE_COLUMNS = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "aside", "main", "page_has_main", "article")
@@ -55,6 +57,8 @@ LABELLED_BLOCKS = (
     (2, 0.0, 2, 0.0, 2, 0.0, 1, 1, 1, 0),
     (150, 0.0, 4, 0.0, 9, 0.2, 1, 0, 0, 0),
     (8, 0.0, 12, 0.0, 55, 0.0, 0, 1, 1, 1),
+    (48, 0.0, 1, 1.0, 48, 0.0, 0, 1, 1, 1),
+    (48, 0.0, 2, 0.0, 1, 0.0, 0, 0, 0, 1),
     (55, 0.0, 8, 0.0, 1, 0.0, 0, 1, 1, 1),
     (1, 0.0, 55, 0.0, 70, 0.0, 0, 1, 1, 1),
     (1, 1.0, 55, 0.0, 70, 0.1, 0, 1, 1, 1),
@@ -124,6 +128,13 @@ def is_article(features: tuple[float, ...], tree: Node | float) -> bool:
     return tree > 0.5
 
 
+#: Words of a text block that is no label or hint of a form.
+PARAGRAPH = 20
+
+#: What holds outside all elements.
+OUTSIDE = ("", False, False, False, ())
+
+
 @dataclass
 class Block:
     text: str
@@ -131,16 +142,28 @@ class Block:
     link_density: float
     aside: bool
     main: bool
+    marks: tuple[int, ...] = ()
 
 
 class BlockParser(HTMLParser):
     """Collects a page's text blocks. Elements left open end with the element
-    around them; an end tag without a start is ignored."""
+    around them; an end tag without a start is ignored.
+
+    A form, or a name such as 'sidebar', marks all that an element holds as
+    something other than the article, unless the element is a wrapper of the
+    page's layout: one around its main element or first article, or one that
+    holds most of the page's text and its title or, in a form, a paragraph.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # name, hidden, aside, main
+        self.open: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []  # name, hidden, aside, main, marks
+        self.marks = 0
+        self.forms: set[int] = set()
+        self.around_main: set[int] = set()
+        self.around_title: set[int] = set()
+        self.found_main = False
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -149,8 +172,8 @@ class BlockParser(HTMLParser):
         text = re.sub(r"\s+", " ", "".join(self.parts)).strip()
         if text:
             words = text.count(" ") + 1
-            _, _, aside, main = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append(Block(text, words, min(1.0, self.linked / words), aside, main))
+            _, _, aside, main, marks = self.open[-1] if self.open else OUTSIDE
+            self.blocks.append(Block(text, words, min(1.0, self.linked / words), aside, main, marks))
         self.parts.clear()
         self.linked, self.in_link = 0, False
 
@@ -165,15 +188,25 @@ class BlockParser(HTMLParser):
             self.in_link = True
         if tag in VOID or tag not in BLOCK and tag not in HIDDEN:
             return
-        _, hidden, aside, main = self.open[-1] if self.open else ("", False, False, False)
+        _, hidden, aside, main, marks = self.open[-1] if self.open else OUTSIDE
         if tag not in ("html", "body"):
             own = {k: v or "" for k, v in attrs}
             names = set(re.split("[^a-z0-9]+", " ".join(own.get(k, "") for k in ("class", "id", "role")).lower()))
-            aside = aside or tag in ASIDE or tag == "header" and not main or tag not in MAIN and bool(names & ASIDE_NAMES)
+            aside = aside or tag in ASIDE or tag == "header" and not main
+            if tag in MAIN and not aside and (tag == "main" or not self.found_main) and not names & REPLY_NAMES:
+                self.found_main = True
+                self.around_main.update(marks)
+            if tag == "h1":
+                self.around_title.update(marks)
+            if tag == "form" or tag not in MAIN and names & ASIDE_NAMES:
+                self.marks += 1
+                marks = (*marks, self.marks)
+                if tag == "form":
+                    self.forms.add(self.marks)
             main = main or tag in MAIN or bool(names & MAIN_NAMES) and not names & ASIDE_NAMES
             hidden = hidden or tag in HIDDEN or "hidden" in own or own.get("aria-hidden") == "true"
             hidden = hidden or "display:none" in own.get("style", "").replace(" ", "").lower()
-        self.open.append((tag, hidden, aside, main))
+        self.open.append((tag, hidden, aside, main, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside SVG, HTML ignores the closing slash
@@ -199,6 +232,16 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        plain, longest = Counter(), Counter()
+        for b in self.blocks:
+            own = 0 if b.aside else b.words * (1 - b.link_density)
+            for mark in (0, *b.marks):
+                plain[mark] += own
+                longest[mark] = max(longest[mark], own)
+        wrappers = self.around_title | {m for m in self.forms if longest[m] >= PARAGRAPH}
+        layout = self.around_main | {m for m in wrappers if 2 * plain[m] > plain[0]}
+        for b in self.blocks:
+            b.aside = b.aside or not layout.issuperset(b.marks)
 
 
 def main_text(html: str, tree: Node | float) -> str:

@@ -22,6 +22,20 @@ def test_page(html, text):
     assert main_text(html, block_tree()) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<div class='content-sidebar-wrap'><main><p>{LONG}</p></main><div class='sidebar'><p>{LONG}</p></div></div>", ONE),
+        (f"<div class='site has-sidebar'><article><p>{LONG}</p></article><div id='comments'><article class='comment'>{LONG}</article></div></div>", ONE),
+        (f"<div class='site has-sidebar'><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><div class='related'>{LONG}</div></div>", f"Title\n{ONE}\n{ONE}"),
+        (f"<form id='page'><nav><a>Home</a></nav><div><p>{LONG}</p><p>{LONG}</p></div><footer>x</footer></form>", f"{ONE}\n{ONE}"),
+        (f"<article><p>Text.</p></article><div class='related'><article><p>{LONG}</p></article></div>", "Text."),
+    ],
+)
+def test_wrappers_of_the_layout_hold_the_article(html, text):
+    assert main_text(html, block_tree()) == text
+
+
 def test_tree_fits_the_table():
     assert all(is_article(row[:-1], block_tree()) == bool(row[-1]) for row in LABELLED_BLOCKS)
 
