@@ -171,11 +171,29 @@ def _secret(value: str, key: bytes) -> str | None:
     return _characters(value, key, "secret")
 
 
+#: How many characters an account number has in each country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Numbers of the length that their country has, then any others."""
+    known = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        known.append(rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+    other = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d{{2}})(?:(?:{'|'.join(known)})(?![A-Za-z0-9])|{other}(?![A-Za-z0-9]))"
+
+
 #: Kind, pattern and pseudonym function, in the order in which they are tried
 #: at one place of a text. A function returns None for an invalid value.
 KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _email),
-    ("account", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _account),
+    ("account", _account_pattern(), _account),
     ("secret", r"(?i:(?<=token = \")|(?<=token=\")|(?<=secret = \")|(?<=secret=\")|(?<=password = \")|(?<=password=\")|(?<=key = \")|(?<=key=\"))[A-Za-z0-9+/_=-]{8,}(?=\")", _secret),
     ("date", r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}(?P<mark>[-/.])\d{2}(?P=mark)\d{4})(?![\d/-]|\.\d)", _date),
     ("identity", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _identity),
@@ -193,16 +211,19 @@ POSSIBLE = r'[0-9@]|="|= "'
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kind of each replaced value."""
     kinds: list[str] = []
-
-    def swap(match: re.Match) -> str:
+    parts: list[str] = []
+    at = done = 0
+    while match := PATTERN.search(text, at):
         kind = next(k for k in FUNCTIONS if match[k] is not None)
         fresh = FUNCTIONS[kind](match[0], key)
         if fresh is None:
-            return match[0]
+            # What only looks like an account number can hold other values.
+            at = match.start() + 4 if kind == "account" else match.end()
+            continue
         kinds.append(kind)
-        return fresh
-
-    return PATTERN.sub(swap, text), kinds
+        parts += text[done : match.start()], fresh
+        at = done = match.end()
+    return "".join([*parts, text[done:]]), kinds
 
 
 def with_pseudonyms(docs: DataFrame, key: str, name: str = "private") -> DataFrame:

@@ -52,6 +52,18 @@ def test_values_side_by_side_are_all_replaced():
     assert kinds == ["card", "card"] and new.endswith("!!")
 
 
+@pytest.mark.parametrize("number", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32"])
+def test_account_number_ends_where_its_country_says(number):
+    new, kinds = pseudonyms.pseudonymise(f"Pay {number} BIC or {number} NOW 12", KEY)
+    assert kinds == ["account", "account"] and number not in new
+    assert re.fullmatch(r"Pay .{%d} BIC or .{%d} NOW 12" % (len(number), len(number)), new)
+
+
+def test_values_after_a_false_account_number_are_found():
+    new, kinds = pseudonyms.pseudonymise("ref AB12 4111 1111 1111 1111", KEY)
+    assert kinds == ["card"] and new.startswith("ref AB12 ")
+
+
 def test_documents(spark, texts, odd_texts):
     rows = pseudonyms.with_pseudonyms(texts(*odd_texts, "ask jo@example.com", extra=True), "k").orderBy("doc_id").collect()
     assert [r.text for r in rows[:-1]] == odd_texts and rows[0].private == []
