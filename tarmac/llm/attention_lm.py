@@ -2,9 +2,10 @@
 
 The model predicts subword ids. One attention layer looks back over the last
 16 to 31 ids; frequent ids are predicted one by one, the rest by class and
-then by their share of the class. It is trained in numpy on a bounded sample
-of the training documents. Words are also counted over all training documents,
-and a word's probability is a weighted mean of the two models'. The weights are
+then by their share of the class. It starts from a sample of the training
+documents; then every task goes on with its own share of all of them, and the
+tasks' weights are averaged. Words and subword ids are counted over all training
+documents. A word's probability is a weighted mean of the two models'. The weights are
 fitted to the sample, one for each order of magnitude of a word's count.
 
 Counts stay distributed: the most frequent words are sent to every task, up to
@@ -41,6 +42,9 @@ SENT_WORDS = 400_000
 EVEN = 0.5
 LN10 = float(np.log(10))
 
+#: Learning rates: at the start on the sample, and on all documents.
+FIRST_RATE, LATER_RATE = 0.01, 0.001
+
 
 @dataclass
 class AttentionModel:
@@ -128,10 +132,37 @@ def windows_of(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return inputs, at
 
 
-def train(ids: np.ndarray, bounds: np.ndarray, vocabulary: dict[str, int], steps: int = TRAINING_STEPS, seed: int = 0) -> AttentionModel:
-    """Fit the model to texts given as one array of ids, with Adam."""
+class Adam:
+    """Steps of a model's weights along its gradients."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.mean = {k: np.zeros_like(w) for k, w in model.weights.items()}
+        self.square = {k: np.zeros_like(w) for k, w in model.weights.items()}
+
+    def step(self, batch: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        _, slopes = self.model.gradients(batch[:, :-1], batch[:, SPAN + 1 :])
+        for k, slope in slopes.items():
+            self.mean[k] += np.float32(0.1) * (slope - self.mean[k])
+            self.square[k] += np.float32(0.01) * (slope * slope - self.square[k])
+            change = (self.mean[k] / np.float32(1 - 0.9**self.steps)) / (np.sqrt(self.square[k] / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
+            self.model.weights[k] -= np.float32(rate) * change
+
+
+def training_windows(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Windows without padding, or all if every one has some."""
+    inputs, at = windows_of(classes, bounds)
+    return inputs[at[:, -1] >= 0] if (at[:, -1] >= 0).any() else inputs
+
+
+def train(
+    ids: np.ndarray, bounds: np.ndarray, vocabulary: dict[str, int], steps: int = TRAINING_STEPS, seed: int = 0, counts: np.ndarray | None = None
+) -> AttentionModel:
+    """Fit a new model to texts given as one array of ids. ``counts`` says how
+    often each id occurs, if that is known from more texts than these."""
     size = max(vocabulary.values()) + 1
-    counts = np.bincount(ids, minlength=size)
+    counts = np.bincount(ids, minlength=size) if counts is None else counts
     class_of = np.full(size + 1, INNER)
     class_of[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = FINAL
     class_of[-1] = END
@@ -148,21 +179,42 @@ def train(ids: np.ndarray, bounds: np.ndarray, vocabulary: dict[str, int], steps
     model = AttentionModel(weights, class_of, share)
     if len(bounds) < 2:
         return model
-    inputs, at = windows_of(class_of[ids], bounds)
-    inputs = inputs[at[:, -1] >= 0] if (at[:, -1] >= 0).any() else inputs
-    mean = {k: np.zeros_like(w) for k, w in weights.items()}
-    square = {k: np.zeros_like(w) for k, w in weights.items()}
+    inputs, adam = training_windows(class_of[ids], bounds), Adam(model)
     for step in range(1, steps + 1):
-        batch = inputs[rng.integers(0, len(inputs), 128)]
-        _, slopes = model.gradients(batch[:, :-1], batch[:, SPAN + 1 :])
-        rate = np.float32(0.01 * (1 - step / (steps + 1)))
-        for k, slope in slopes.items():
-            mean[k] += np.float32(0.1) * (slope - mean[k])
-            square[k] += np.float32(0.01) * (slope * slope - square[k])
-            weights[k] -= rate * (mean[k] / np.float32(1 - 0.9**step)) / (np.sqrt(square[k] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+        adam.step(inputs[rng.integers(0, len(inputs), 128)], FIRST_RATE * (1 - step / (steps + 1)))
     return model
 
 
+def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) -> AttentionModel:
+    """Let every task train the model on all its documents, and average the
+    weights by how many windows each task had."""
+    sent = training.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = sent.value
+        own = AttentionModel({k: w.copy() for k, w in start.weights.items()}, start.class_of, start.share)
+        encoder, adam, rng, seen = SubwordEncoder(tokenizer), Adam(own), np.random.default_rng(0), 0
+        for whole in batches:
+            for batch in slices(whole):
+                ids, bounds = encoder.encode(mapped(batch.column("text"), LOWER))
+                inputs = training_windows(own.class_of[ids], bounds)
+                order = rng.permutation(len(inputs))
+                for at in range(0, len(order), 128):
+                    adam.step(inputs[order[at : at + 128]], LATER_RATE)
+                seen += len(inputs)
+        if seen:
+            flat = np.concatenate([w.ravel() for w in own.weights.values()])
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["windows", "weights"])
+
+    found = training.select("text").mapInArrow(learn, "windows long, weights binary").toArrow().to_pylist()
+    if not found:
+        return model
+    mean = np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["windows"] for r in found]).astype(np.float32)
+    parts = np.split(mean, np.cumsum([w.size for w in model.weights.values()])[:-1])
+    weights = {k: part.reshape(w.shape) for (k, w), part in zip(model.weights.items(), parts, strict=True)}
+    return AttentionModel(weights, model.class_of, model.share)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of the documents, by checksum of their id; never a null id."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 1
@@ -209,6 +261,33 @@ class FrequentWords:
             self.weights = (np.bincount(power, weights=share, minlength=64) + EVEN) / (seen + 1)
 
 
+def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
+    """How often each subword id occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = SubwordEncoder(tokenizer)
+        total = np.zeros(max(encoder.tokenizer.get_vocab().values()) + 1, np.int64)
+        for whole in batches:
+            for batch in slices(whole):
+                total += np.bincount(encoder.encode(mapped(batch.column("text"), LOWER))[0], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "times"])
+
+    table = texts.mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(max(SubwordEncoder(tokenizer).tokenizer.get_vocab().values()) + 1, np.int64)
+    counts[table["id"].to_numpy()] = table["times"].to_numpy()
+    return counts
+
+
+def fitted_model(training: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS) -> AttentionModel:
+    """The attention model of all training documents."""
+    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].combine_chunks()
+    encoder = SubwordEncoder(tokenizer)
+    ids, bounds = encoder.encode(mapped(sample, LOWER))
+    model = train(ids, bounds, encoder.tokenizer.get_vocab(), steps, counts=_subword_counts(training.select("text"), tokenizer))
+    return train_on_all(training, model, tokenizer)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of a task's words, by hash; several rows for a word if a task
     has more distinct words than it should hold."""
@@ -262,7 +341,7 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     encoder = SubwordEncoder(tokenizer)
     words, bounds = words_of(mapped(sample, LOWER))
     ids, word_ids = encoder.encode_words(words)
-    model = train(ids, word_ids[bounds], encoder.tokenizer.get_vocab(), steps)
+    model = fitted_model(training, tokenizer, steps)
     times = counted.look_up(word_hashes(words).astype(np.int64))
     counted.fit(times[times > 0], by_word(model, ids, word_ids, bounds)[0][times > 0])
     sent = spark.sparkContext.broadcast((model, counted))

@@ -68,3 +68,14 @@ def test_scores_equal_brute_force_and_beat_counts(spark, texts, odd_texts):
 
 def test_no_documents(spark, texts):
     assert lm.with_scores(texts(), tokenizer_path(), steps=2).count() == 0
+
+
+def test_model_learns_from_documents_outside_the_sample(spark, texts, monkeypatch):
+    monkeypatch.setattr(lm, "SAMPLE_DOCUMENTS", 1)
+    docs = texts(*["one two three four five " * 10] * 20, *["seven eight nine " * 10] * 20)
+    ids = [lm.SubwordEncoder(tokenizer_path()).tokenizer.encode(w, add_special_tokens=False).ids[0] for w in ("one", "seven")]
+    counts = lm._subword_counts(docs.select("text"), tokenizer_path())
+    assert counts[ids].tolist() == [200, 200]
+    model = lm.fitted_model(docs, tokenizer_path(), steps=5)
+    assert (model.class_of[ids] > lm.FINAL).all() and len(set(model.class_of[ids])) == 2
+    assert not np.array_equal(lm.train_on_all(docs, model, tokenizer_path()).weights["out"], model.weights["out"])
