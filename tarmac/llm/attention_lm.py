@@ -5,8 +5,9 @@ The model predicts subword ids. One attention layer looks back over the last
 then by their share of the class. It starts from a sample of the training
 documents; then every task goes on with its own share of all of them, and the
 tasks' weights are averaged. Words and subword ids are counted over all training
-documents. A word's probability is a weighted mean of the two models'. The weights are
-fitted to the sample, one for each order of magnitude of a word's count.
+documents. A token's probability is a weighted mean of the attention model's and
+that of the word counts. The weight is the same for all tokens, so the
+probabilities after a context still sum to one.
 
 Counts stay distributed: the most frequent words are sent to every task, up to
 a fixed number, and the counts of all other words are joined.
@@ -37,11 +38,9 @@ SAMPLE_DOCUMENTS = 3000
 TRAINING_STEPS = 1500
 SENT_WORDS = 400_000
 
-#: The weight of the attention model where none is fitted: for rare words,
-#: whose counts say little, and a text's end.
-EVEN = 0.5
-LN10 = float(np.log(10))
-
+#: Weights of the attention model to choose from: the one under which the
+#: training documents are most probable, each token left out of its own count.
+MIX = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
 #: Learning rates: at the start on the sample, and on all documents.
 FIRST_RATE, LATER_RATE = 0.01, 0.001
 
@@ -223,20 +222,17 @@ def held_out(doc_id: Column) -> Column:
 LOWER = byte_table(SPACES)
 
 
-def log_mean(attention: np.ndarray, base: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
-    """log10 of the mean of two probabilities given as log10."""
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(attention * LN10 + np.log(weight), base * LN10 + np.log1p(-weight)) / LN10
+def log_mean(attention: np.ndarray, base: np.ndarray | float, weight: float) -> np.ndarray:
+    """log10 of the weighted mean of two probabilities given as log10."""
+    return np.log10(weight * 10.0**attention + (1 - weight) * 10.0**base)
 
 
 class FrequentWords:
-    """Counts of the most frequent words, sorted by hash, and how much the
-    attention model weighs for each power of two of a count."""
+    """Counts of the most frequent words, sorted by hash."""
 
     def __init__(self, words: np.ndarray, times: np.ndarray, space: float):
         order = np.argsort(words)
         self.words, self.times, self.space = np.append(words[order], 0), np.append(times[order], 0), space
-        self.weights = np.full(64, EVEN)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's count, 0 if it is not among them."""
@@ -246,20 +242,6 @@ class FrequentWords:
     def base(self, times: np.ndarray) -> np.ndarray:
         return np.log10((times + 0.5) / self.space)
 
-    def weight(self, times: np.ndarray) -> np.ndarray:
-        return self.weights[np.log2(np.maximum(times, 1)).astype(np.int64)]
-
-    def fit(self, times: np.ndarray, attention: np.ndarray) -> None:
-        """Expectation maximisation over a sample's words, each left out of
-        its own count."""
-        power = np.log2(times).astype(np.int64)
-        a, b = 10.0**attention, 10.0 ** self.base(times - 1)
-        seen = np.bincount(power, minlength=64)
-        for _ in range(30):
-            part = self.weights[power] * a
-            share = part / (part + (1 - self.weights[power]) * b)
-            self.weights = (np.bincount(power, weights=share, minlength=64) + EVEN) / (seen + 1)
-
 
 def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
     """How often each subword id occurs."""
@@ -337,15 +319,8 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     frequent = counts.where(F.col("times") >= least).toArrow()
     space = total + 0.5 * (distinct + 1)
     counted = FrequentWords(frequent["word"].to_numpy(), frequent["times"].to_numpy(), space)
-    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].combine_chunks()
-    encoder = SubwordEncoder(tokenizer)
-    words, bounds = words_of(mapped(sample, LOWER))
-    ids, word_ids = encoder.encode_words(words)
-    model = fitted_model(training, tokenizer, steps)
-    times = counted.look_up(word_hashes(words).astype(np.int64))
-    counted.fit(times[times > 0], by_word(model, ids, word_ids, bounds)[0][times > 0])
-    sent = spark.sparkContext.broadcast((model, counted))
-    end_base = float(np.log10((ends + 0.5) / space))
+    sent = spark.sparkContext.broadcast((fitted_model(training, tokenizer, steps), counted))
+    end_base, other_ends = (float(np.log10((n + 0.5) / space)) for n in (ends, max(ends - 1, 0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -361,10 +336,11 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                 hashes = word_hashes(words).astype(np.int64)
                 times = counted.look_up(hashes)
                 found, base = times > 0, counted.base(times)
-                both = log_mean(attention, base, counted.weight(times))
+                others = counted.base(np.maximum(times - 1, 0))
                 per_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(found, values, 0), dtype=np.float64)])[bounds])
                 rare_bounds = np.concatenate([[0], np.cumsum(~found)])[bounds].astype(np.int32)
                 rare = lambda values, kind: pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(values[~found], kind))
+                by_weight = lambda score: pa.array(np.stack([score(w) for w in MIX], axis=1).tolist(), pa.list_(pa.float64()))
                 n = batch.num_rows
                 columns = {
                     "row": pa.array(np.arange(row, row + n)),
@@ -372,27 +348,38 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                     "n_tokens": pa.array(np.diff(bounds) + 1),
                     "n_known": pa.array(per_text(np.ones(len(words))).astype(np.int64) + (ends > 0)),
                     "base_score": pa.array(per_text(base) + end_base),
-                    "score": pa.array(per_text(both) + log_mean(by_end, end_base, EVEN)),
+                    "scores": by_weight(lambda w: per_text(log_mean(attention, base, w)) + log_mean(by_end, end_base, w)),
+                    "fits": by_weight(lambda w: per_text(log_mean(attention, others, w)) + log_mean(by_end, other_ends, w)),
                     "rare": rare(hashes, pa.int64()),
                     "attention": rare(attention, pa.float64()),
                 }
                 row += n
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, attention array<double>"
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, scores array<double>, fits array<double>, rare array<long>, attention array<double>"
     scored = keep_table(docs.mapInArrow(score, schema), "scores")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "attention")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.attention")
-    rare = rare.join(counts, "word", "left").withColumn("share", (F.coalesce("times", F.lit(0)) + 0.5) / F.lit(space))
+    times = F.coalesce("times", F.lit(0))
+    rare = rare.join(counts, "word", "left").select(
+        "row", "times", F.pow(F.lit(10.0), "attention").alias("attention"),
+        ((times + 0.5) / F.lit(space)).alias("share"), ((F.greatest(times - 1, F.lit(0)) + 0.5) / F.lit(space)).alias("others"),
+    )
+    summed = lambda share: F.array(*(F.sum(F.log10(F.col("attention") * w + F.col(share) * (1 - w))) for w in MIX))
     rest = rare.groupBy("row").agg(
-        F.count("times").alias("more_known"),
-        F.sum(F.log10("share")).alias("more_base"),
-        F.sum(F.log10((F.col("share") + F.pow(F.lit(10.0), F.col("attention"))) / 2)).alias("more_score"),
+        F.count("times").alias("more_known"), F.sum(F.log10("share")).alias("more_base"), summed("share").alias("more_scores"), summed("others").alias("more_fits")
     )
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.join(rest, "row", "left").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", plus("n_known", "more_known"),
-        F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score"),
+    each = lambda a, b: F.when(F.col(b).isNull(), F.col(a)).otherwise(F.zip_with(a, b, lambda x, y: x + y)).alias(a)
+    whole = keep_table(
+        scored.join(rest, "row", "left").select(
+            "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", plus("n_known", "more_known"),
+            plus("base_score", "more_base"), each("scores", "more_scores"), each("fits", "more_fits"),
+        ),
+        "weighed-scores",
     )
+    fits = whole.where(~F.col("held_out")).agg(*(F.sum(F.col("fits")[i]) for i in range(len(MIX)))).first()
+    best = max(range(len(MIX)), key=lambda i: fits[i] or 0.0)
+    return whole.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", F.col("scores")[best].alias("score"))
 
 
 def by_word(model: AttentionModel, ids: np.ndarray, word_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -79,3 +79,9 @@ def test_model_learns_from_documents_outside_the_sample(spark, texts, monkeypatc
     model = lm.fitted_model(docs, tokenizer_path(), steps=5)
     assert (model.class_of[ids] > lm.FINAL).all() and len(set(model.class_of[ids])) == 2
     assert not np.array_equal(lm.train_on_all(docs, model, tokenizer_path()).weights["out"], model.weights["out"])
+
+
+def test_scores_do_not_depend_on_how_many_words_are_sent(spark, texts):
+    docs = texts(*(" ".join(["red", "green", "blue", "grey"][(i + j) % 4] for j in range(10 + i % 9)) for i in range(60))).coalesce(1)
+    few, many = ({r.doc_id: r.score for r in lm.with_scores(docs, tokenizer_path(), steps=50, sent_words=n).collect()} for n in (1, 1000))
+    assert all(math.isclose(few[i], many[i], rel_tol=1e-4) for i in many)
