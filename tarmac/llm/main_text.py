@@ -44,8 +44,11 @@ MAIN_NAMES = frozenset("article content main post entry story".split())
 
 TABLE_COLUMNS = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "aside", "main", "page_has_main", "article")
 #: Labelled blocks, made up after common page layouts. The last column says
-#: whether the block belongs to the article.
+#: whether the block belongs to the article. Blocks of all lengths, with few
+#: links and many, stand in each part of the table, so that length decides only
+#: on pages that do not mark their main content.
 LABELLED_BLOCKS = (
+    # In an element that holds something else.
     (6, 1.0, 0, 0.0, 6, 1.0, 1, 0, 1, 0),
     (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 1, 0),
     (1, 1.0, 1, 1.0, 40, 0.0, 1, 0, 0, 0),
@@ -56,36 +59,64 @@ LABELLED_BLOCKS = (
     (9, 0.1, 70, 0.0, 0, 0.0, 1, 0, 1, 0),
     (2, 0.0, 2, 0.0, 2, 0.0, 1, 1, 1, 0),
     (150, 0.0, 4, 0.0, 9, 0.2, 1, 0, 0, 0),
+    (500, 0.0, 80, 0.0, 80, 0.0, 1, 1, 1, 0),
+    (250, 0.1, 0, 0.0, 0, 0.0, 1, 0, 0, 0),
+    (25, 0.0, 60, 0.0, 60, 0.0, 1, 1, 1, 0),
+    (110, 0.3, 110, 0.0, 5, 1.0, 1, 0, 0, 0),
+    # In the main element of the page.
     (8, 0.0, 12, 0.0, 55, 0.0, 0, 1, 1, 1),
     (48, 0.0, 1, 1.0, 48, 0.0, 0, 1, 1, 1),
-    (48, 0.0, 2, 0.0, 1, 0.0, 0, 0, 0, 1),
+    (48, 0.0, 2, 0.0, 1, 0.0, 0, 1, 1, 1),
     (55, 0.0, 8, 0.0, 1, 0.0, 0, 1, 1, 1),
     (1, 0.0, 55, 0.0, 70, 0.0, 0, 1, 1, 1),
     (1, 1.0, 55, 0.0, 70, 0.1, 0, 1, 1, 1),
     (2, 0.0, 1, 0.0, 1, 0.0, 0, 1, 1, 1),
+    (90, 0.1, 60, 0.0, 0, 0.0, 0, 1, 1, 1),
     (90, 0.2, 70, 0.0, 9, 0.0, 0, 1, 1, 1),
     (12, 1.0, 30, 0.0, 30, 0.0, 0, 1, 1, 1),
+    (30, 1.0, 6, 1.0, 6, 1.0, 0, 1, 1, 1),
+    (4, 1.0, 4, 1.0, 4, 1.0, 0, 1, 1, 1),
+    (100, 0.0, 100, 0.0, 100, 0.0, 0, 1, 1, 1),
+    (130, 0.0, 2, 1.0, 2, 1.0, 0, 1, 1, 1),
+    (190, 0.5, 20, 0.0, 300, 0.0, 0, 1, 1, 1),
+    (260, 0.0, 4, 0.0, 90, 0.3, 0, 1, 1, 1),
     (400, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1, 1),
     (3, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1, 1),
+    # Beside the main element of the page.
     (5, 0.0, 5, 1.0, 12, 0.0, 0, 0, 1, 0),
     (40, 0.0, 5, 1.0, 12, 0.0, 0, 0, 1, 0),
     (90, 0.1, 60, 0.0, 0, 0.0, 0, 0, 1, 0),
+    (48, 0.0, 2, 0.0, 1, 0.0, 0, 0, 1, 0),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 1, 0),
+    (100, 0.0, 100, 0.0, 100, 0.0, 0, 0, 1, 0),
+    (130, 0.0, 2, 1.0, 2, 1.0, 0, 0, 1, 0),
+    (260, 0.0, 4, 0.0, 90, 0.3, 0, 0, 1, 0),
+    (400, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1, 0),
+    (20, 0.0, 60, 0.0, 45, 0.0, 0, 0, 1, 0),
+    # On a page that does not mark its main content.
     (60, 0.0, 8, 0.0, 45, 0.1, 0, 0, 0, 1),
     (25, 0.0, 60, 0.0, 45, 0.0, 0, 0, 0, 1),
     (120, 0.1, 3, 1.0, 2, 0.5, 0, 0, 0, 1),
     (7, 0.0, 2, 1.0, 80, 0.0, 0, 0, 0, 1),
     (4, 0.0, 70, 0.0, 60, 0.0, 0, 0, 0, 1),
+    (1, 0.0, 0, 0.0, 50, 0.0, 0, 0, 0, 1),
+    (2, 0.0, 3, 1.0, 45, 0.1, 0, 0, 0, 1),
     (18, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1),
+    (22, 0.3, 3, 1.0, 4, 1.0, 0, 0, 0, 1),
     (50, 0.0, 60, 0.0, 1, 1.0, 0, 0, 0, 1),
     (90, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0, 1),
+    (90, 0.4, 20, 0.0, 20, 0.0, 0, 0, 0, 1),
+    (160, 0.3, 90, 0.2, 90, 0.2, 0, 0, 0, 1),
     (300, 0.0, 300, 0.0, 6, 0.9, 0, 0, 0, 1),
+    (500, 0.2, 5, 1.0, 0, 0.0, 0, 0, 0, 1),
     (20, 0.9, 2, 1.0, 3, 1.0, 0, 0, 0, 0),
     (3, 1.0, 3, 1.0, 60, 0.0, 0, 0, 0, 0),
     (5, 0.8, 90, 0.0, 4, 1.0, 0, 0, 0, 0),
     (35, 0.7, 60, 0.0, 3, 1.0, 0, 0, 0, 0),
+    (120, 0.9, 60, 0.0, 60, 0.0, 0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 3, 1.0, 0, 0, 0, 0),
     (3, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0, 0),
+    (2, 0.0, 0, 0.0, 3, 1.0, 0, 0, 0, 0),
 )
 
 

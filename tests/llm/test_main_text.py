@@ -36,6 +36,20 @@ def test_wrappers_of_the_layout_hold_the_article(html, text):
     assert main_text(html, block_tree()) == text
 
 
+@pytest.mark.parametrize("link", [False, True])
+def test_paragraphs_of_every_length_are_kept(link):
+    """Made-up articles of two paragraphs, 1 to 500 words each."""
+    for words in range(1, 501):
+        paragraph = " ".join(["word"] * words)
+        inner = f"<a href=x>word</a>{paragraph[4:]}" if link else paragraph
+        kept = f"Title here\n{paragraph}\n{paragraph}"
+        page = f"<nav><a>Home</a></nav><article><h1>Title here</h1><p>{inner}</p><p>{inner}</p></article><div>Beside it</div><footer>x</footer>"
+        assert main_text(page, block_tree()) == kept
+        if words >= 20:  # a page that does not mark its article
+            page = f"<nav><a>Home</a></nav><div><p>{inner}</p><p>{inner}</p></div><ul><li><a>More</a></ul>"
+            assert main_text(page, block_tree()) == f"{paragraph}\n{paragraph}"
+
+
 def test_tree_fits_the_table():
     assert all(is_article(row[:-1], block_tree()) == bool(row[-1]) for row in LABELLED_BLOCKS)
 
