@@ -3,6 +3,7 @@
 import pytest
 
 from tarmac.plans import loads, loads_sql
+from tarmac.plans.reports import publish_reports
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -30,7 +31,8 @@ def test_flagship_matches_sql_small(spark, small):
 
 
 def test_report_is_a_catalog_view(spark, small):
-    loads.airport_traffic_daily_report(spark, small)
-    kinds = {t.name: t.tableType for t in spark.catalog.listTables("gold")}
+    lake = loads.build_gold_once(spark, small, ["weather_daily", "arrivals", "departures"])
+    publish_reports(spark, lake.database, ["airport_traffic_daily"])
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(lake.database)}
     assert kinds["airport_traffic_daily"] == "VIEW"
     assert kinds["weather_daily"] == "EXTERNAL"

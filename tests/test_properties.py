@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.dedup import newest_row
 from tarmac.operators.upsert import upsert
 from tarmac.plans import loads, silver, traffic
+from tarmac.plans.reports import publish_reports
 from tarmac.sources.tables import read_raw
 from tests.conftest import assert_same_rows
 
@@ -18,8 +19,10 @@ def _plan(df) -> str:
 
 
 def test_gold_keys_are_unique_and_reports_have_one_row_per_weather_row(spark, odd):
-    hourly = loads.airport_traffic_by_hour_report(spark, odd)
-    weather = spark.table("gold.weather_hourly")
+    lake = loads.build_gold_once(spark, odd, ["weather_hourly", "arrivals", "departures"])
+    publish_reports(spark, lake.database, ["airport_traffic_by_hour"])
+    hourly = spark.table(f"{lake.database}.airport_traffic_by_hour")
+    weather = spark.table(lake.gold_table("weather_hourly"))
     assert hourly.count() == weather.count()
     assert weather.groupBy("Location", "IntervalStart").count().where("count > 1").count() == 0
     arrivals = loads.gold_arrivals_two_loads(spark, odd)
