@@ -80,3 +80,27 @@ SELECT location, timezone('UTC', date) AS date,
        timezone('UTC', _ingested_at) AS _ingested_at
 FROM r WHERE rn = 1
 """
+
+STREAM_AIRPORT_BOARD_SQL = """
+WITH raw AS (
+  SELECT 'departure' AS direction, location, icao24, firstSeen, lastSeen, _ingested_at FROM bronze_departures
+  UNION ALL SELECT 'arrival', location, icao24, firstSeen, lastSeen, _ingested_at FROM bronze_arrivals
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY direction, location, icao24, firstSeen ORDER BY _ingested_at DESC, lastSeen DESC) AS k FROM raw
+),
+events AS (SELECT direction, location, CASE direction WHEN 'departure' THEN firstSeen ELSE lastSeen END AS event FROM ranked WHERE k = 1),
+board AS (
+  SELECT location, max(event) AS last FROM events GROUP BY location
+),
+counts AS (
+  SELECT location, last, count(*) FILTER (direction = 'departure') AS departures_24h, count(*) FILTER (direction = 'arrival') AS arrivals_24h
+  FROM events JOIN board USING (location) WHERE event > last - 86400 GROUP BY location, last
+),
+weather AS (
+  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY _ingested_at DESC) AS k FROM bronze_weather_hourly
+)
+SELECT c.location, make_timestamp(last * 1000000) AS last_event, departures_24h, arrivals_24h, temperature_2m, rain, visibility, wind_speed_10m
+FROM counts c LEFT JOIN weather w
+  ON w.location = c.location AND w.k = 1 AND timezone('UTC', w.date) = make_timestamp((last // 3600) * 3600 * 1000000)
+"""

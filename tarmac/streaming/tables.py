@@ -10,6 +10,8 @@ applying them twice.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,43 @@ class BatchVersions:
         return self._read(self._latest_before(None))
 
 
+class DayVersions:
+    """A table in day partitions, of which a micro-batch rewrites only those it
+    touches.
+
+    An index with one row per day names the batch that wrote the day's current
+    files. The index is versioned by batch, so a replayed batch starts from the
+    days as they were before it. Files of earlier batches stay for readers of
+    earlier versions, to be expired by the operator."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, day: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.day = day
+        self.index = BatchVersions(spark, f"{self.root}/index", T.StructType().add("day", T.DateType()).add("batch", T.LongType()))
+
+    def _rows(self, index: DataFrame, days: list[date]) -> DataFrame:
+        found = index.where(F.col("day").isin(days)).collect() if days else []
+        paths = [f"{self.root}/batch={r.batch}/_day={r.day}" for r in found]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def before(self, batch_id: int, days: list[date]) -> DataFrame:
+        """The rows of ``days`` as they were before a batch."""
+        return self._rows(self.index.base_for(batch_id), days)
+
+    def current(self, days: list[date]) -> DataFrame:
+        """The rows of ``days`` now."""
+        return self._rows(self.index.current(), days)
+
+    def replace_days(self, batch_id: int, days: list[date], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``days``; each must have some."""
+        rows = rows.select(*self.schema.fieldNames()).withColumn("_day", F.col(self.day))
+        rows.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(f"{self.root}/batch={batch_id}")
+        written = self.spark.createDataFrame([(d, batch_id) for d in days], self.index.schema)
+        self.index.commit(batch_id, replace_keys(self.index.base_for(batch_id), written, ["day"]))
+
+
 def replace_keys(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``base`` with the rows of every key in ``updates`` replaced by the
     update rows (NULL keys match NULL)."""

@@ -3,12 +3,13 @@ restarted midway, against DuckDB statements over the whole tables."""
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tarmac.plans.lake import Lake
-from tarmac.streaming import landing, results_sql, silver, traffic
+from tarmac.streaming import board, landing, results_sql, silver, traffic
 from tests.conftest import RAW_TABLES, assert_same_rows, duck_rows
 
 PARTS = 3
@@ -50,6 +51,7 @@ JOBS = [
     (silver.stream_weather_daily_to_silver, results_sql.STREAM_WEATHER_DAILY_TO_SILVER_SQL),
     (traffic.stream_hourly_arrival_counts, results_sql.STREAM_HOURLY_ARRIVAL_COUNTS_SQL),
     (traffic.stream_late_row_alerts, results_sql.STREAM_LATE_ROW_ALERTS_SQL),
+    (board.stream_airport_board, results_sql.STREAM_AIRPORT_BOARD_SQL),
     (landing.stream_payload_landing, results_sql.STREAM_PAYLOAD_LANDING_SQL),
 ]
 
@@ -84,3 +86,24 @@ def test_replayed_micro_batch_counts_nothing_twice(spark, odd):
     _apply_batch(spark, lake, counts, second, 1)
     assert_same_rows(counts.current().collect(), once)
     assert_same_rows(once, duck_rows(odd, results_sql.STREAM_HOURLY_ARRIVAL_COUNTS_SQL))
+
+
+def _move(table, location, last_seen, landed):
+    """A made-up landing of one aircraft, fetched on a given day."""
+    return (table, location, "abc123", 1_000, last_seen, datetime(2025, 1, landed))
+
+
+def test_board_follows_an_event_that_moves_back(spark):
+    """Made-up flights: the newest landing is revised to two days earlier."""
+    columns = "direction string, location string, icao24 string, firstSeen long, lastSeen long, _ingested_at timestamp"
+    batch = lambda *rows: spark.createDataFrame(list(rows), columns).selectExpr("*", "cast(null as timestamp) as date", *[f"cast(null as double) as {m}" for m in board.MEASURES])
+    other = ("arrival", "A", "def456", 2_000, 100_000, datetime(2025, 1, 1))
+    table = board.AirportBoard(spark, Lake.fresh(spark, "board-test"))
+    read = lambda: [(r.last_event.timestamp(), r.departures_24h, r.arrivals_24h) for r in table.table().collect()]
+    table.apply(batch(_move("arrival", "A", 300_000, 1), other), 0)
+    assert read() == [(300_000, 0, 1)]
+    for _ in range(2):  # the second time as after a stop before the progress was stored
+        table.apply(batch(_move("arrival", "A", 120_000, 3), _move("arrival", "A", 500_000, 2)), 1)
+        assert read() == [(120_000, 0, 2)]
+    table.apply(batch(("departure", "A", None, 110_000, 111_000, datetime(2025, 1, 1))), 2)
+    assert read() == [(120_000, 1, 2)]
