@@ -24,6 +24,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     # INT96 timestamps carry no min/max statistics; micros let a scan skip
     # row groups older than a high-water mark.
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # A JSON object that names a field twice is still valid.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

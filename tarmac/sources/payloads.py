@@ -17,6 +17,7 @@ for weather, one per record for flights.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ from tarmac import schemas as S
 WEATHER_FEEDS = {"weather_hourly": S.HOURLY_VARIABLES, "weather_daily": S.DAILY_VARIABLES}
 FLIGHT_FEEDS = ("departures", "arrivals")
 CORRUPT = "_corrupt"
+#: What a raw row takes over from its payload.
+PAYLOAD_STAMP = ("site_key", "_ingested_at")
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
@@ -122,24 +125,21 @@ def classify(payloads: DataFrame) -> DataFrame:
     return parsed.select("payload_id", "feed", "site_key", "_ingested_at", "body", status.alias("status"), n_rows.alias("n_rows"))
 
 
-def unpack_weather(ok_payloads: DataFrame, feed: str) -> DataFrame:
+def unpack_weather(ok_payloads: DataFrame, feed: str, keep: Sequence[str] = PAYLOAD_STAMP) -> DataFrame:
     """One row per ok payload and series position: ``date`` and each
     variable as DOUBLE (JSON null gives NULL, "NaN" gives NaN), plus the
-    payload's ``site_key`` and ``_ingested_at``."""
+    columns of the payload to ``keep``."""
     variables = WEATHER_FEEDS[feed]
     zipped = F.arrays_zip(*[F.col(f"w.{v}") for v in variables])
-    exploded = ok_payloads.select("site_key", "_ingested_at", "w.start", "w.step", F.posexplode(zipped).alias("pos", "v"))
+    exploded = ok_payloads.select(*keep, "w.start", "w.step", F.posexplode(zipped).alias("pos", "v"))
     return exploded.select(
         F.timestamp_seconds(F.col("start") + F.col("pos") * F.col("step")).alias("date"),
         *[F.col(f"v.{v}").try_cast("double").alias(v) for v in variables],
-        "site_key",
-        "_ingested_at",
+        *keep,
     )
 
 
-def unpack_flights(ok_payloads: DataFrame) -> DataFrame:
+def unpack_flights(ok_payloads: DataFrame, keep: Sequence[str] = PAYLOAD_STAMP) -> DataFrame:
     """One row per record of an ok flight payload: the twelve record fields
-    (missing fields NULL), plus ``site_key`` and ``_ingested_at``."""
-    return ok_payloads.select("site_key", "_ingested_at", F.inline("records")).select(
-        *[name for name, _ in S.FLIGHT_RECORD_FIELDS], "site_key", "_ingested_at"
-    )
+    (missing fields NULL), plus the columns of the payload to ``keep``."""
+    return ok_payloads.select(*keep, F.inline("records")).select(*[name for name, _ in S.FLIGHT_RECORD_FIELDS], *keep)
