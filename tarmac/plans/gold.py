@@ -8,6 +8,7 @@ the result as a new version (the previous version stays until then).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -160,10 +161,12 @@ def conform_for(feed: str, silver: DataFrame, keep_raw: bool = False) -> DataFra
     return conform_flights(silver, "departure" if feed == "departures" else "arrival")
 
 
-def create_gold_tables(lake) -> None:
-    """Create the gold namespace and the four typed, empty tables if missing."""
+def create_gold_tables(lake, feeds: Iterable[str] = tuple(GOLD_SPECS)) -> None:
+    """Create the gold namespace and the typed, empty tables of ``feeds`` if
+    they are missing."""
     create_namespace(lake.spark, lake.database)
-    for name, spec in GOLD_SPECS.items():
+    for name in feeds:
+        spec = GOLD_SPECS[name]
         create_table_if_missing(lake.spark, lake.gold_table(name), spec.schema, lake.gold_root(name))
 
 
@@ -197,7 +200,7 @@ def load_gold(
     value before it is cast to the gold type."""
     spec = GOLD_SPECS[feed]
     name = lake.gold_table(feed)
-    create_gold_tables(lake)
+    create_gold_tables(lake, [feed])
     source = gold_source(feed, silver_batch, keep_raw=strict)
     target = lake.spark.table(name)
     if target.isEmpty():
