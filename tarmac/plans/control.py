@@ -80,14 +80,14 @@ def advance_mark(lake, family: str, newest: datetime | None) -> DataFrame:
     return replace_table(spark, lake.control_table, merged, S.CONTROL, lake.path("control"))
 
 
-def set_mark(lake, name: str, newest: datetime | None) -> DataFrame:
-    """Move mark ``name`` to ``newest``, adding the row if the table has
-    none; never backwards, and not at all for an empty batch. Used for the
-    marks of later steps (such as gold loads), which setup does not seed."""
+def set_marks(lake, marks: dict[str, datetime | None]) -> None:
+    """Move several marks in one write, adding rows that the table lacks; never
+    backwards, and not at all where there is no new value. Used for the marks of
+    single steps, which setup does not seed."""
     spark = lake.spark
-    current = spark.table(lake.control_table)
-    if newest is None:
-        return current
-    new = spark.createDataFrame([(name, newest)], S.CONTROL)
-    merged = current.unionByName(new).groupBy("source_name").agg(F.max("last_processed_date").alias("last_processed_date"))
-    return replace_table(spark, lake.control_table, merged, S.CONTROL, lake.path("control"))
+    rows = [(name, value) for name, value in marks.items() if value is not None]
+    if not rows:
+        return
+    merged = spark.table(lake.control_table).unionByName(spark.createDataFrame(rows, S.CONTROL))
+    merged = merged.groupBy("source_name").agg(F.max("last_processed_date").alias("last_processed_date"))
+    replace_table(spark, lake.control_table, merged, S.CONTROL, lake.path("control"))

@@ -1,40 +1,43 @@
-"""Incremental refresh: raw -> silver -> gold, driven by high-water marks.
-
-Each family has two marks: the newest raw stamp moved to silver
-(``weather``, ``flights``) and the newest silver stamp merged into gold
-(``gold_weather``, ``gold_flights``). Every step writes its data first and
-moves its mark last. A crash before a silver mark moves re-appends one
-silver batch on the next run, which the per-key dedup before each gold
-merge absorbs; a crash before a gold mark moves replays a merge, which
-changes nothing. The marks assume one writer and that both feeds of a
-family have finished landing before the run.
+"""Incremental refresh: raw -> silver -> gold.
+
+Every append belongs to a run, and each feed has a mark per step: the last run
+whose rows it has taken (``silver_<feed>``, ``gold_<feed>``). So rows count as
+new when they were appended, however old the fetch they come from, and a payload
+that is taken in late still reaches gold. Which row of a key is the newest is
+then decided by the rows themselves, over all runs. The control table's family
+marks (``weather``, ``flights``) say how recent the data is.
+
+Every step writes its data first and moves its mark last: a run that stops in
+between repeats the step, which changes nothing. One run is active at a time.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.operators.dedup import newest_row
-from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_mark
+from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_marks
 from tarmac.plans.gold import GOLD_SPECS, create_gold_tables, load_gold, rebuild_gold
 from tarmac.plans.ingest import BRONZE_SCHEMA, ingest_feed
 from tarmac.plans.lake import Lake
 from tarmac.plans.loads import build_gold_once
+from tarmac.plans.releases import publish_tables
 from tarmac.plans.reports import publish_reports
 from tarmac.plans.silver import CLEANERS, FAMILIES, run_silver_family, since_mark
-from tarmac.sources.catalog import create_namespace, latest_version, path_exists, point_table, temp_view_over_path, write_version
+from tarmac.session import EPOCH
+from tarmac.sources.catalog import create_namespace, latest_version, path_exists, point_table, write_version
 from tarmac.sources.payloads import FLIGHT_FEEDS, WEATHER_FEEDS
-from tarmac.sources.sinks import append_partitioned
+from tarmac.sources.sinks import append_run, read_appended
 from tarmac.sources.tables import read_path, read_raw
 
 SILVER_KEYS = {
     "weather_hourly": ["location", "interval_start"],
-    "weather_daily": ["location", "date"],
+    "weather_daily": ["location", "day"],
     "departures": ["callsign", "location"],
     "arrivals": ["callsign", "location"],
 }
@@ -134,7 +137,7 @@ def _payload_log(lake: Lake) -> str:
     return lake.path("control", "ingested_payloads")
 
 
-def ingest_new_payloads(lake: Lake, payloads: DataFrame, locations: DataFrame, airports: DataFrame) -> None:
+def ingest_new_payloads(lake: Lake, payloads: DataFrame, locations: DataFrame, airports: DataFrame, at: datetime | None = None) -> None:
     """Ingest every payload not ingested before, each feed in one write,
     then record the payload ids. A rerun after a crash before the record
     re-appends identical rows, which the silver dedup absorbs."""
@@ -147,7 +150,7 @@ def ingest_new_payloads(lake: Lake, payloads: DataFrame, locations: DataFrame, a
     feeds = list(WEATHER_FEEDS) + list(FLIGHT_FEEDS)
     # Independent feeds writing separate tables: submit their jobs together.
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
-        for done in [pool.submit(ingest_feed, lake, fresh, feed, locations, airports) for feed in feeds]:
+        for done in [pool.submit(ingest_feed, lake, fresh, feed, locations, airports, at) for feed in feeds]:
             done.result()
     fresh.select("payload_id").write.mode("append").parquet(log_path)
 
@@ -166,70 +169,75 @@ def reopen_lake(lake: Lake) -> None:
             point_table(spark, name, schema, version)
 
 
-def gather_raw(lake: Lake, source_dir: str) -> None:
-    """Fill the lake's raw tables: once from the source's raw tables, and from
-    every landed payload not ingested before."""
-    spark = lake.spark
-    seeded = lake.path("control", "raw_seeded")
-    if not path_exists(spark, seeded):
-        for feed, table in RAW_OF.items():
-            append_partitioned(read_raw(spark, source_dir, table), lake.bronze(feed), BRONZE_SCHEMA[feed])
-        spark.createDataFrame([(True,)], "done boolean").write.parquet(seeded)
-    ingest_new_payloads(
-        lake,
-        read_raw(spark, source_dir, "landed_payloads"),
-        read_raw(spark, source_dir, "locations"),
-        read_raw(spark, source_dir, "airports"),
-    )
+def new_raw(lake: Lake, source_dir: str, feed: str, after: datetime = EPOCH) -> DataFrame:
+    """Raw rows of ``feed`` that joined the lake after a run. The source's own
+    raw table is read where it lies and belongs to the first run."""
+    ingested = read_appended(lake.spark, lake.bronze(feed), BRONZE_SCHEMA[feed], after)
+    return ingested if after.timestamp() > 0 else read_raw(lake.spark, source_dir, RAW_OF[feed]).unionByName(ingested)
+
+
+#: The newest row of a key: by fetch, then by the times of the flight.
+NEWEST_BY = {"departures": ["date_fs", "date_ls"], "arrivals": ["date_fs", "date_ls"]}
+
+
+def _newest_silver(lake: Lake, feed: str, batch: DataFrame, start_over: bool = False) -> DataFrame:
+    """Fold a silver batch into the table of each key's newest row, and return
+    the rows of the batch that are in it: an older fetch never replaces a newer
+    one, in whatever order they are taken in. ``start_over`` forgets the rows
+    known so far."""
+    schema, root = CLEANERS[feed][1], lake.path("control", "newest", feed)
+    stored = None if start_over else latest_version(lake.spark, root)
+    known = read_path(lake.spark, stored, schema) if stored else lake.spark.createDataFrame([], schema)
+    rows = known.withColumn("in_batch", F.lit(False)).unionByName(batch.withColumn("in_batch", F.lit(True)))
+    if feed == "weather_daily":
+        rows = rows.withColumn("day", F.to_date("date"))
+    path = write_version(newest_row(rows, SILVER_KEYS[feed], then=NEWEST_BY.get(feed, [])), root)
+    return lake.spark.read.parquet(path).where("in_batch").select(*schema.fieldNames())
+
+
+def silver_step(lake: Lake, source_dir: str, feed: str, at: datetime) -> datetime | None:
+    """Clean the raw rows that are new to silver and append them. Returns the
+    newest fetch among them."""
+    control = lake.spark.table(lake.control_table)
+    raw = new_raw(lake, source_dir, feed, read_mark(control, f"silver_{feed}"))
+    newest = raw.agg(F.max("_ingested_at")).first()[0]
+    if newest is not None:
+        cleaner, schema = CLEANERS[feed]
+        append_run(cleaner(raw), lake.silver(feed), schema, at)
+    return newest
+
+
+def gold_step(lake: Lake, feed: str, now: datetime | None = None) -> None:
+    """Upsert into gold what is new in silver and newer than what gold has."""
+    after = read_mark(lake.spark.table(lake.control_table), f"gold_{feed}")
+    batch = read_appended(lake.spark, lake.silver(feed), CLEANERS[feed][1], after)
+    if not batch.isEmpty():
+        load_gold(lake, feed, _newest_silver(lake, feed, batch), now=now, source_unique=True)
 
 
 def refresh_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> dict[str, DataFrame]:
     """One full refresh of a lake from a source folder.
 
-    1. seed the lake's raw tables from the source's raw tables (first run);
-    2. ingest landed payloads not ingested before;
-    3. per family: silver past the mark, then advance the mark;
-    4. upsert each silver batch into gold;
-    5. publish both reports.
+    1. ingest landed payloads not ingested before;
+    2. per feed: clean what is new and append it to silver;
+    3. per feed: upsert what is new in silver into gold;
+    4. publish both reports, and all tables together as a release.
 
-    Every step can be rerun: raw seeding happens once, payloads are logged,
-    silver reads past the mark, and an upsert replayed changes nothing."""
-    spark = lake.spark
+    Every step can be rerun: payloads are logged, marks move after the data is
+    written, and an upsert replayed changes nothing."""
+    at = datetime.now(timezone.utc)
     reopen_lake(lake)
     create_gold_tables(lake)
     bootstrap_control(lake)  # a new lake starts before all data: the source's own marks say nothing about it
-    gather_raw(lake, source_dir)
+    ingest_new_payloads(lake, *(read_raw(lake.spark, source_dir, t) for t in ("landed_payloads", "locations", "airports")), at)
     for family, feeds in FAMILIES.items():
-        raw = {f: read_path(spark, lake.bronze(f), BRONZE_SCHEMA[f]) for f in feeds}
-        silver_refresh(lake, family, raw)
-        gold_refresh(lake, family, now=now)
-    return publish_reports(spark, lake.database)
-
-
-def gold_mark_name(family: str) -> str:
-    return f"gold_{family}"
-
-
-def gold_refresh(lake: Lake, family: str, now: datetime | None = None) -> None:
-    """Upsert into gold every silver row landed after the family's gold mark,
-    then move that mark. Gold has its own mark so that a crash between the
-    silver and gold steps loses nothing: the next run loads what the last
-    one did not. Silver may hold a batch twice after a crash; one row per
-    key (the newest) is merged, and a replayed merge changes nothing."""
-    spark = lake.spark
-    mark = read_mark(spark.table(lake.control_table), gold_mark_name(family))
-    newest = None
-    for feed in FAMILIES[family]:
-        schema = CLEANERS[feed][1]
-        if not path_exists(spark, lake.silver(feed)):
-            continue
-        batch = since_mark(read_path(spark, lake.silver(feed), schema), mark)
-        top = batch.agg(F.max("_ingested_at")).first()[0]
-        if top is None:
-            continue
-        load_gold(lake, feed, newest_row(batch, SILVER_KEYS[feed]), now=now, source_unique=True)
-        newest = top if newest is None else max(newest, top)
-    set_mark(lake, gold_mark_name(family), newest)
+        newest = [silver_step(lake, source_dir, feed, at) for feed in feeds]
+        set_marks(lake, {f"silver_{feed}": at for feed, top in zip(feeds, newest) if top} | {family: max(filter(None, newest), default=None)})
+        for feed in feeds:
+            gold_step(lake, feed, now)
+        set_marks(lake, {f"gold_{feed}": at for feed, top in zip(feeds, newest) if top})
+    publish_tables(lake, at.date())
+    return publish_reports(lake.spark, lake.database)
 
 
 def refresh_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,28 +251,26 @@ def refresh_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rebuild_lake(lake: Lake, source_dir: str, now: datetime | None = None) -> dict[str, DataFrame]:
     """Rebuild silver, gold and both reports from all raw rows and all landed
-    payloads, whatever the marks say. The marks move last; the previous gold
-    stays until the new one is written. Each silver table is also a temporary
-    view, named for the control namespace and its feed."""
-    spark = lake.spark
+    payloads, whatever the marks say. The new silver is appended as a run of its
+    own, from which later refreshes go on; the marks move last, and the previous
+    gold stays until the new one is written."""
+    at = datetime.now(timezone.utc)
     reopen_lake(lake)
     bootstrap_control(lake)
-    gather_raw(lake, source_dir)
-    newest = {}
+    ingest_new_payloads(lake, *(read_raw(lake.spark, source_dir, t) for t in ("landed_payloads", "locations", "airports")), at)
+    marks = {}
     for family, feeds in FAMILIES.items():
         for feed in feeds:
             cleaner, schema = CLEANERS[feed]
-            raw = read_path(spark, lake.bronze(feed), BRONZE_SCHEMA[feed])
-            path = write_version(cleaner(raw), lake.path("silver_rebuilt", feed), ["year", "month"])
-            silver = temp_view_over_path(spark, f"{lake.control_database}_{feed}", path).select(*schema.fieldNames())
-            rebuild_gold(lake, feed, silver, now=now)
+            raw = new_raw(lake, source_dir, feed)
+            append_run(cleaner(raw), lake.silver(feed), schema, at)
+            silver = read_appended(lake.spark, lake.silver(feed), schema, at - timedelta(microseconds=1))
+            rebuild_gold(lake, feed, _newest_silver(lake, feed, silver, start_over=True), now=now)
             top = raw.agg(F.max("_ingested_at")).first()[0]
-            newest[family] = max(filter(None, [newest.get(family), top]), default=None)
-    views = publish_reports(spark, lake.database)
-    for family, top in newest.items():
-        advance_mark(lake, family, top)
-        set_mark(lake, gold_mark_name(family), top)
-    return views
+            marks |= {f"silver_{feed}": at, f"gold_{feed}": at, family: max(filter(None, [marks.get(family), top]), default=None)}
+    set_marks(lake, marks)
+    publish_tables(lake, at.date())
+    return publish_reports(lake.spark, lake.database)
 
 
 def rebuild_full_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tarmac.plans.reports import publish_reports
 from tarmac.plans.silver import CLEANERS
 from tarmac.schemas import ddl
 from tarmac.session import version_name
-from tarmac.sources.catalog import create_namespace, latest_version
+from tarmac.sources.catalog import create_namespace, latest_version, table_location
 from tarmac.sources.tables import read_raw
 
 #: Groups of a gold table. More groups mean smaller rewrites and more files.
@@ -96,6 +96,16 @@ def publish_release(lake: Lake, run_date: date, tables: dict[str, TableState]) -
     return path
 
 
+def publish_tables(lake: Lake, run_date: date) -> str:
+    """Make the gold tables, as the catalog has them now, the current release:
+    each one as a single group."""
+    tables = {}
+    for name, spec in GOLD_SPECS.items():
+        path = table_location(lake.spark, lake.gold_table(name))
+        tables[name] = TableState({0: path}, {0: lake.spark.read.schema(spec.schema).parquet(path).count()})
+    return publish_release(lake, run_date, tables)
+
+
 def read_release(lake: Lake, release: str | None = None) -> dict[str, TableState]:
     """The gold tables of a release, by default the current one; all empty if
     there is none."""

@@ -50,7 +50,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+    return rows[-1]["data_type"]  # a column may have that name too
 
 
 def write_version(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:

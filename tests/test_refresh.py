@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.plans import backfill, refresh
-from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, start_empty_control
-from tarmac.plans.gold import start_empty
+from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_marks, start_empty_control
+from tarmac.plans.gold import GOLD_SPECS, start_empty
 from tarmac.plans.lake import Lake
+from tarmac.plans.releases import open_release
+from tarmac.plans.silver import CLEANERS
+from tarmac.sources.sinks import append_run, read_appended
 from tarmac.sources.tables import read_raw
 from tests.conftest import assert_same_rows
 
@@ -135,28 +138,15 @@ def test_crash_between_silver_and_gold_loses_nothing(spark, odd):
     refresh.refresh_lake(clean, odd, now=now)
     want = _gold_state(spark, clean)
 
-    from tarmac.plans.ingest import BRONZE_SCHEMA
-    from tarmac.plans.silver import FAMILIES
-    from tarmac.sources.tables import read_path
-
-    # A run that moved raw rows to silver and advanced the silver marks, then
-    # stopped before loading gold.
+    # A run that appended silver and advanced its marks, then stopped before
+    # loading gold.
     partial = _fresh(spark, "crash-b")
     bootstrap_control(partial)
-    from tarmac.plans.gold import create_gold_tables
-
-    create_gold_tables(partial)
-    for feed, table in refresh.RAW_OF.items():
-        from tarmac.sources.sinks import append_partitioned
-
-        append_partitioned(read_raw(spark, odd, table), partial.bronze(feed), BRONZE_SCHEMA[feed])
-    spark.createDataFrame([(True,)], "done boolean").write.parquet(partial.path("control", "raw_seeded"))
-    refresh.ingest_new_payloads(
-        partial, read_raw(spark, odd, "landed_payloads"), read_raw(spark, odd, "locations"), read_raw(spark, odd, "airports")
-    )
-    for family, feeds in FAMILIES.items():
-        raw = {f: read_path(spark, partial.bronze(f), BRONZE_SCHEMA[f]) for f in feeds}
-        refresh.silver_refresh(partial, family, raw)  # silver written and marks moved; gold never ran
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    refresh.ingest_new_payloads(partial, *(read_raw(spark, odd, t) for t in ("landed_payloads", "locations", "airports")), at)
+    for feed in refresh.RAW_OF:
+        refresh.silver_step(partial, odd, feed, at)
+    set_marks(partial, {f"silver_{feed}": at for feed in refresh.RAW_OF})
     refresh.refresh_lake(partial, odd, now=now)  # the rerun
     for t in want:
         assert_same_rows(spark.table(partial.gold_table(t)).collect(), want[t])
@@ -170,21 +160,62 @@ def test_crash_before_the_silver_mark_moves_changes_no_gold(spark, odd):
 
     lake = _fresh(spark, "crash-c")
     refresh.refresh_lake(lake, odd, now=now)
-    # Re-append the silver batch of weather as a crash before the mark
-    # would: the silver rows are written twice.
-    from tarmac.plans.silver import run_silver_family
-    from tarmac.plans.ingest import BRONZE_SCHEMA
-    from tarmac.sources.tables import read_path
-
+    # Append the silver batch of weather once more, as a rerun does after a
+    # stop before the mark moved.
     marks_before = _control_rows(spark.table(lake.control_table))
-    raw = {f: read_path(spark, lake.bronze(f), BRONZE_SCHEMA[f]) for f in ("weather_hourly", "weather_daily")}
-    run_silver_family(lake, "weather", raw, datetime(1970, 1, 1))
+    for feed in ("weather_hourly", "weather_daily"):
+        silver = read_appended(spark, lake.silver(feed), CLEANERS[feed][1])
+        append_run(silver, lake.silver(feed), CLEANERS[feed][1], datetime.now(timezone.utc))
     assert _control_rows(spark.table(lake.control_table)) == marks_before
     refresh.refresh_lake(lake, odd, now=datetime(2026, 5, 9))
     for t in want:
         assert_same_rows(spark.table(lake.gold_table(t)).collect(), want[t])
 
 
+def _source_with(spark, source, folder, payloads):
+    """The source's tables with other landed payloads."""
+    os.makedirs(folder)
+    for name in os.listdir(source):
+        if not name.startswith("landed_payloads"):
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    payloads.write.parquet(os.path.join(folder, "landed_payloads.parquet"))
+    return str(folder)
+
+
+def test_payloads_taken_in_late_reach_gold(spark, odd, tmp_path):
+    payloads = read_raw(spark, odd, "landed_payloads")
+    middle = payloads.agg(F.percentile_approx(F.col("_ingested_at"), 0.5)).first()[0]
+    newer = _source_with(spark, odd, tmp_path / "newer", payloads.where(F.col("_ingested_at") > F.lit(middle)))
+    in_order, late = _fresh(spark, "in-order"), _fresh(spark, "late")
+    refresh.refresh_lake(in_order, odd)
+    refresh.refresh_lake(late, newer)
+    incomplete = _gold_state(spark, late)
+    refresh.refresh_lake(late, odd)  # now the older payloads come in as well
+    changed = 0
+    for feed, spec in GOLD_SPECS.items():
+        columns = [*spec.keys, *spec.update_cols]
+        want, found = (spark.table(each.gold_table(feed)).select(columns).collect() for each in (in_order, late))
+        assert_same_rows(found, want)
+        changed += len(found) > len(incomplete[feed])
+    assert changed
+
+
+def test_readers_of_a_release_see_no_half_refresh(spark, small, tmp_path):
+    payloads = read_raw(spark, small, "landed_payloads")
+    lake = _fresh(spark, "half")
+    refresh.refresh_lake(lake, _source_with(spark, small, tmp_path / "none", payloads.limit(0)))
+    opened = open_release(lake)
+    report = lambda name: sorted(map(str, spark.table(f"{name}.airport_traffic_by_hour").collect()))
+    before = report(opened)
+    at = datetime.now(timezone.utc)
+    refresh.ingest_new_payloads(lake, *(read_raw(spark, small, t) for t in ("landed_payloads", "locations", "airports")), at)
+    refresh.silver_step(lake, small, "weather_hourly", at)
+    refresh.gold_step(lake, "weather_hourly")  # stops here: weather is new, flights are not
+    assert report(open_release(lake)) == report(opened) == before
+    refresh.refresh_lake(lake, small)
+    assert report(open_release(lake)) == report(lake.database) != before
+
+
 def test_refresh_keeps_all_history(spark, small):
     report = refresh.refresh_end_to_end(spark, small)
     raw = spark.read.parquet(f"{small}/bronze_weather_hourly.parquet").select("location", "date").distinct()
