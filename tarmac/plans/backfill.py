@@ -8,9 +8,11 @@ range of event dates after a fix, leaving marks and other rows alone.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas as S
@@ -18,13 +20,14 @@ from tarmac.functions.numeric import epoch_duration_seconds, round_distance, sla
 from tarmac.functions.time import FLIGHT_TIME_FORMAT, utc_date
 from tarmac.operators.dedup import latest_per_key, whole_row_desc
 from tarmac.operators.upsert import upsert
-from tarmac.plans.gold import GOLD_SPECS, conform_for
+from tarmac.plans.gold import GOLD_SPECS, gold_source
 from tarmac.plans.lake import Lake
 from tarmac.plans.loads import FIRST_LOAD_AT, RAW_TABLE, build_gold_once
-from tarmac.plans.silver import CLEANERS
+from tarmac.plans.payload_audit import GOLD_KEY
+from tarmac.plans.silver import CLEANERS, replace_silver_range
 from tarmac.schemas import ddl
 from tarmac.sources.catalog import create_namespace, replace_table, write_version
-from tarmac.sources.sinks import append_partitioned
+from tarmac.sources.sinks import read_appended
 from tarmac.sources.tables import read_raw
 
 # Stamp of the default backfill: after both default loads, for reruns.
@@ -172,32 +175,62 @@ def _gold_event_date(feed: str):
     }[feed]
 
 
-def backfill(lake: Lake, raw: dict[str, DataFrame], start: date, end: date, now: datetime | None = None) -> DataFrame:
-    """Rebuild silver and gold for event dates ``[start, end]``.
+def _matches(left: str, right: str, keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
-    Raw rows of the range are cleaned as silver and appended to silver; gold
-    keys are rewritten only where the stored row's event date lies in the
-    range (or the key is new). Marks are not read or moved. Returns per feed
-    the raw rows read, silver rows written and gold keys in the batch."""
-    spark = lake.spark
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, names: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key is in ``keys`` (or, with ``left_anti``, is not); NULL
+    equals NULL."""
+    return rows.alias("rows").join(keys.alias("keys"), _matches("rows", "keys", names), how)
+
+
+def _raw_of_keys(raw: DataFrame, feed: str, keys: DataFrame) -> DataFrame:
+    """Raw rows of gold keys."""
+    raw_names, names = GOLD_KEY[feed], GOLD_SPECS[feed].keys
+    keyed = raw.withColumn("_day", F.to_date("date")) if feed == "weather_daily" else raw
+    return rows_of_keys(keyed, keys.select(*[F.col(n).alias(r) for n, r in zip(names, raw_names)]), raw_names).select(*raw.columns)
+
+
+def replace_gold_rows(lake: Lake, feed: str, keys: DataFrame, rows: DataFrame, now: datetime | None = None) -> None:
+    """Give gold ``rows`` for ``keys``, insert-only columns included, and remove
+    keys without one. Other rows stay as they are, and so does the stamp of a
+    row that comes out the same."""
+    spec = GOLD_SPECS[feed]
+    current = lake.spark.table(lake.gold_table(feed))
+    others = rows_of_keys(current, keys, spec.keys, "left_anti")
+    still_there = rows_of_keys(rows_of_keys(current, keys, spec.keys), rows, spec.keys)
+    merged = upsert(still_there, rows, spec.keys, [*spec.update_cols, *spec.insert_only], now=now, check_unique=False)
+    replace_table(lake.spark, lake.gold_table(feed), others.unionByName(merged), spec.schema, lake.gold_root(feed))
+
+
+def backfill(lake: Lake, raw: dict[str, DataFrame], start: date, end: date, now: datetime | None = None) -> DataFrame:
+    """Rebuild silver and gold for event dates ``[start, end]`` after a fix of
+    the raw rows.
+
+    Silver gets the range anew, in place of the rows it had there. A gold row is
+    rebuilt, insert-only columns included, if it lies in the range or a row from
+    the range is now the newest of its key; rows outside stay as they are. Marks
+    are not read or moved. Returns per feed the raw rows in the range, the silver
+    rows written and the gold keys rebuilt."""
+    spark, at = lake.spark, datetime.now(timezone.utc)
+    within = lambda day: F.coalesce(day.between(F.lit(start), F.lit(end)), F.lit(False))
     out = []
     for feed, frame in raw.items():
-        in_range = frame.where(_event_date(feed).between(F.lit(start), F.lit(end)))
         cleaner, schema = CLEANERS[feed]
-        silver = cleaner(in_range)
-        append_partitioned(silver, lake.silver(feed), schema)
-        spec = GOLD_SPECS[feed]
-        current = spark.table(lake.gold_table(feed))
-        outside = current.where(~F.coalesce(_gold_event_date(feed).between(F.lit(start), F.lit(end)), F.lit(False)))
-        candidates = conform_for(feed, silver)
-        cond = None
-        for k in spec.keys:
-            c = candidates[k].eqNullSafe(outside[k])
-            cond = c if cond is None else cond & c
-        allowed = candidates.join(outside.select(*spec.keys), cond, "left_anti")
-        merged = upsert(current, allowed, spec.keys, spec.update_cols, spec.insert_only, now=now)
-        replace_table(spark, lake.gold_table(feed), merged, spec.schema, lake.gold_root(feed))
-        out.append((feed, in_range.count(), silver.count(), allowed.count()))
+        names = GOLD_SPECS[feed].keys
+        in_range = frame.where(within(_event_date(feed)))
+        replace_silver_range(lake, feed, cleaner(in_range), start, end, at)
+        stored = spark.table(lake.gold_table(feed)).where(within(_gold_event_date(feed))).select(*names)
+        named = in_range.withColumn("_day", F.to_date("date")) if feed == "weather_daily" else in_range
+        seen = named.select(*[F.col(r).alias(n) for r, n in zip(GOLD_KEY[feed], names)])
+        fresh = gold_source(feed, cleaner(_raw_of_keys(frame, feed, stored.union(seen).distinct())))
+        keys = stored.union(fresh.where(within(_gold_event_date(feed))).select(*names)).distinct().persist()
+        try:
+            replace_gold_rows(lake, feed, keys, rows_of_keys(fresh, keys, names), now)
+            out.append((feed, in_range.count(), read_appended(spark, lake.silver(feed), schema, at - timedelta(microseconds=1)).count(), keys.count()))
+        finally:
+            keys.unpersist()
     return spark.createDataFrame(out, "feed string, raw_rows bigint, silver_rows bigint, gold_keys bigint")
 
 
@@ -212,3 +245,47 @@ def backfill_event_window(spark: SparkSession, source_dir: str, start: date | No
     if start is None:
         return spark.createDataFrame([], "feed string, raw_rows bigint, silver_rows bigint, gold_keys bigint")
     return backfill(lake, raw, start, end, now=BACKFILL_AT)
+
+
+WITHDRAWN = S.struct(("gold_table", S.STR), ("location", S.STR), ("callsign", S.STR), ("event_time", S.TS), ("action", S.STR), ("restored_from", S.TS))
+
+
+def withdraw_landings(lake: Lake, raw: dict[str, DataFrame], day: date, now: datetime | None = None) -> DataFrame:
+    """Take back everything that landed on a day.
+
+    Its raw rows are set aside. A gold row that came from that day becomes what
+    it would be had the day never landed, or goes if nothing else is known of its
+    key; the other rows and the marks stay. Lists the rows that were touched."""
+    listed = []
+    for feed, rows in raw.items():
+        on_day = F.to_date("_ingested_at") == F.lit(day)
+        rows.where(on_day).write.parquet(lake.quarantine(f"withdrawn/{day}/feed={feed}"))
+        rest = rows.where(~on_day)
+        named = rows.withColumn("_day", F.to_date("date")) if feed == "weather_daily" else rows
+        keys = named.groupBy(*[F.col(r).alias(n) for r, n in zip(GOLD_KEY[feed], GOLD_SPECS[feed].keys)]).agg(
+            F.max("_ingested_at").alias("newest"), F.max(F.when(~on_day, F.col("_ingested_at"))).alias("restored_from")
+        ).where(F.to_date("newest") == F.lit(day))
+        path = write_version(keys, lake.path("control", "withdrawn", feed))
+        keys = lake.spark.read.schema(keys.schema).parquet(path)
+        names = GOLD_SPECS[feed].keys
+        replace_gold_rows(lake, feed, keys.select(*names), gold_source(feed, CLEANERS[feed][0](_raw_of_keys(rest, feed, keys))), now)
+        weather = feed.startswith("weather")
+        listed.append(keys.select(
+            F.lit(feed).alias("gold_table"), F.col("Location").alias("location"),
+            (F.lit(None) if weather else F.col("Callsign")).cast("string").alias("callsign"),
+            (F.col(names[1]) if weather else F.lit(None)).cast("timestamp").alias("event_time"),
+            F.when(F.col("restored_from").isNull(), "removed").otherwise("restored").alias("action"), "restored_from",
+        ))
+    return reduce(DataFrame.unionByName, listed)
+
+
+def withdraw_fetch_day(spark: SparkSession, source_dir: str, bad_day: date | None = None) -> DataFrame:
+    """Build gold from the whole raw tables, then withdraw a day of fetches: by
+    default the latest on which every feed landed something."""
+    raw = {feed: read_raw(spark, source_dir, table) for feed, table in RAW_TABLE.items()}
+    if bad_day is None:
+        days = [{r.day for r in rows.select(F.to_date("_ingested_at").alias("day")).distinct().collect()} for rows in raw.values()]
+        bad_day = max(set.intersection(*days) - {None}, default=None)
+    if bad_day is None:
+        return spark.createDataFrame([], WITHDRAWN)
+    return withdraw_landings(build_gold_once(spark, source_dir, now=FIRST_LOAD_AT), raw, bad_day, now=BACKFILL_AT)

@@ -391,3 +391,25 @@ FROM r WHERE rn = 1
 
 GOLD_ARRIVALS_HISTORY_SQL = _history_sql("bronze_arrivals", "Arrival")
 GOLD_DEPARTURES_HISTORY_SQL = _history_sql("bronze_departures", "Departure")
+
+
+def _withdrawn(gold_table: str, raw: str, callsign: str, event_time: str) -> str:
+    return f"""
+SELECT '{gold_table}' AS gold_table, location, {callsign} AS callsign, {event_time} AS event_time,
+       CASE WHEN count(*) FILTER (d <> bad) > 0 THEN 'restored' ELSE 'removed' END AS action,
+       max(timezone('UTC', _ingested_at)) FILTER (d <> bad) AS restored_from
+FROM (SELECT *, CAST(timezone('UTC', _ingested_at) AS DATE) AS d FROM {raw}), bad_day
+GROUP BY ALL HAVING max(d) = any_value(bad)"""
+
+
+_LANDED = " INTERSECT ".join(f"SELECT CAST(timezone('UTC', _ingested_at) AS DATE) AS d FROM {t}" for t in (
+    "bronze_weather_hourly", "bronze_weather_daily", "bronze_departures", "bronze_arrivals"))
+
+#: Gold rows that came from the latest day on which every feed landed rows.
+WITHDRAW_FETCH_DAY_SQL = f"""
+WITH bad_day AS (SELECT max(d) AS bad FROM ({_LANDED}))
+{_withdrawn('weather_hourly', 'bronze_weather_hourly', 'CAST(NULL AS VARCHAR)', "timezone('UTC', date)")}
+UNION ALL {_withdrawn('weather_daily', 'bronze_weather_daily', 'CAST(NULL AS VARCHAR)', "CAST(CAST(timezone('UTC', date) AS DATE) AS TIMESTAMP)")}
+UNION ALL {_withdrawn('departures', 'bronze_departures', 'callsign', 'CAST(NULL AS TIMESTAMP)')}
+UNION ALL {_withdrawn('arrivals', 'bronze_arrivals', 'callsign', 'CAST(NULL AS TIMESTAMP)')}
+"""

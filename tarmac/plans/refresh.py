@@ -28,7 +28,7 @@ from tarmac.plans.lake import Lake
 from tarmac.plans.loads import build_gold_once
 from tarmac.plans.releases import publish_tables
 from tarmac.plans.reports import publish_reports
-from tarmac.plans.silver import CLEANERS, FAMILIES, run_silver_family, since_mark
+from tarmac.plans.silver import CLEANERS, FAMILIES, read_silver, run_silver_family, since_mark
 from tarmac.session import EPOCH
 from tarmac.sources.catalog import create_namespace, latest_version, path_exists, point_table, write_version
 from tarmac.sources.payloads import FLIGHT_FEEDS, WEATHER_FEEDS
@@ -210,7 +210,7 @@ def silver_step(lake: Lake, source_dir: str, feed: str, at: datetime) -> datetim
 def gold_step(lake: Lake, feed: str, now: datetime | None = None) -> None:
     """Upsert into gold what is new in silver and newer than what gold has."""
     after = read_mark(lake.spark.table(lake.control_table), f"gold_{feed}")
-    batch = read_appended(lake.spark, lake.silver(feed), CLEANERS[feed][1], after)
+    batch = read_silver(lake, feed, after)
     if not batch.isEmpty():
         load_gold(lake, feed, _newest_silver(lake, feed, batch), now=now, source_unique=True)
 

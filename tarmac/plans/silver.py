@@ -8,7 +8,7 @@ the family's high-water mark, appends both feeds and then advances the mark.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from tarmac.functions.numeric import double_in_decimal_range_or_zero
 from tarmac.functions.time import interval_end
 from tarmac.operators.cleaning import cast_decimals, fill_unknown, fill_zero, parse_timestamps
 from tarmac.operators.dedup import newest_row
-from tarmac.sources.sinks import append_partitioned
+from tarmac.session import EPOCH
+from tarmac.sources.catalog import path_exists
+from tarmac.sources.sinks import append_partitioned, append_run, appended_before, read_appended
 
 HOURLY_DECIMALS = ["temperature_2m", "rain", "showers", "snowfall", "wind_speed_10m", "wind_direction_10m"]
 HOURLY_DOUBLES = ["relative_humidity_2m", "cloud_cover", "visibility"]
@@ -118,3 +120,27 @@ def run_silver_family(lake, family: str, raw: dict[str, DataFrame], mark: dateti
         append_partitioned(cleaner(batch), lake.silver(feed), schema)
         newest = top if newest is None else max(newest, top)
     return newest
+
+
+SILVER_DAY = {"weather_hourly": "interval_start", "weather_daily": "date", "departures": "date_fs", "arrivals": "date_fs"}
+REPLACED = S.struct(("run", S.TS), ("first_day", S.DATE), ("last_day", S.DATE))
+
+
+def replace_silver_range(lake, feed: str, rows: DataFrame, first_day: date, last_day: date, at: datetime) -> None:
+    """Append ``rows`` as the silver of a range of event days. What earlier runs
+    appended for these days no longer counts: the range is noted, and
+    ``read_silver`` leaves such rows out, so no file is rewritten."""
+    append_run(rows, lake.silver(feed), CLEANERS[feed][1], at)
+    lake.spark.createDataFrame([(at, first_day, last_day)], REPLACED).write.mode("append").parquet(lake.path("control", "silver_replaced", feed))
+
+
+def read_silver(lake, feed: str, after: datetime = EPOCH) -> DataFrame:
+    """The silver rows that runs after a point in time appended and no later run
+    replaced."""
+    noted = lake.path("control", "silver_replaced", feed)
+    ranges = lake.spark.read.schema(REPLACED).parquet(noted).collect() if path_exists(lake.spark, noted) else []
+    day = F.to_date(SILVER_DAY[feed])
+    replaced = F.lit(False)
+    for r in ranges:
+        replaced = replaced | appended_before(r.run) & F.coalesce(day.between(F.lit(r.first_day), F.lit(r.last_day)), F.lit(False))
+    return read_appended(lake.spark, lake.silver(feed), CLEANERS[feed][1], after, ~replaced)

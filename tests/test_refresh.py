@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas as S
 from tarmac.plans import backfill, refresh
 from tarmac.plans.control import advance_mark, bootstrap_control, read_mark, set_marks, start_empty_control
-from tarmac.plans.gold import GOLD_SPECS, start_empty
+from tarmac.plans.gold import GOLD_SPECS, gold_source, start_empty
 from tarmac.plans.lake import Lake
 from tarmac.plans.releases import open_release
 from tarmac.plans.silver import CLEANERS
@@ -267,3 +267,44 @@ def test_inventory_lists_tables_and_reports(spark, small):
     assert len(found) == 7 and found["gold.airport_traffic_daily"]["kind"] == "view"
     assert found["gold.airport_traffic_by_hour"]["n_rows"] == found["gold.weather_hourly"]["n_rows"] > 0
     assert found["metadata_table"]["newest"] is not None
+
+
+def test_backfill_replaces_the_rows_of_its_range(spark, small):
+    """A made-up fix: another wind direction and airport on the first day."""
+    from tarmac.plans.loads import FIRST_LOAD_AT, RAW_TABLE, build_gold_once
+    from tarmac.plans.silver import read_silver
+
+    lake = build_gold_once(spark, small, now=FIRST_LOAD_AT)
+    raw = {feed: read_raw(spark, small, RAW_TABLE[feed]) for feed in ("weather_hourly", "arrivals")}
+    day = raw["weather_hourly"].agg(F.min(F.to_date("date"))).first()[0]
+    before = {feed: spark.table(lake.gold_table(feed)).collect() for feed in raw}
+    fixed = {
+        "weather_hourly": raw["weather_hourly"].withColumn("wind_direction_10m", F.lit(7.0)),
+        "arrivals": raw["arrivals"].withColumn("estDepartureAirport", F.lit("QFIX")),
+    }
+    for _ in range(2):
+        backfill.backfill(lake, fixed, day, day, now=datetime(2026, 6, 1))
+    for feed, start, column, value in (("weather_hourly", "IntervalStart", "WindDirection", 7), ("arrivals", "ArrivalStart", "DepartureAirport", "QFIX")):
+        after = spark.table(lake.gold_table(feed)).collect()
+        outside = lambda rows: [r for r in rows if r[start].date() != day]
+        inside = [r for r in after if r[start].date() == day]
+        assert_same_rows(outside(after), outside(before[feed]))
+        assert len(after) == len(before[feed]) and inside and all(r[column] == value for r in inside)
+        silver = read_silver(lake, feed)
+        assert silver.count() == CLEANERS[feed][0](fixed[feed].where(backfill._event_date(feed) == F.lit(day))).count()
+
+
+def test_withdrawn_day_leaves_gold_as_if_it_had_never_landed(spark, odd):
+    from tarmac.plans import loads_sql
+    from tarmac.plans.loads import FIRST_LOAD_AT, RAW_TABLE, build_gold_once
+    from tests.conftest import duck_rows
+
+    listed = backfill.withdraw_fetch_day(spark, odd)
+    assert_same_rows(listed.collect(), duck_rows(odd, loads_sql.WITHDRAW_FETCH_DAY_SQL))
+    raw = {feed: read_raw(spark, odd, table) for feed, table in RAW_TABLE.items()}
+    day = raw["arrivals"].agg(F.max(F.to_date("_ingested_at"))).first()[0]
+    lake = build_gold_once(spark, odd, now=FIRST_LOAD_AT)
+    backfill.withdraw_landings(lake, raw, day)
+    for feed, rows in raw.items():
+        wanted = gold_source(feed, CLEANERS[feed][0](rows.where(F.to_date("_ingested_at") != F.lit(day))))
+        assert_same_rows(spark.table(lake.gold_table(feed)).select(wanted.columns).collect(), wanted.collect())
