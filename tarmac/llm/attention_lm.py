@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.subwords import SubwordEncoder, tokenizer_path
+from tarmac.llm.subwords import SubwordEncoder, subword_encoder, tokenizer_path
 from tarmac.llm.texts import SPACES, byte_table, documents, id_and_text, keep_table, mapped, slices, word_hashes, words_of
 
 #: Every window holds SPAN ids of context and scores the SPAN ids after them.
@@ -192,7 +192,7 @@ def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) ->
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = sent.value
         own = AttentionModel({k: w.copy() for k, w in start.weights.items()}, start.class_of, start.share)
-        encoder, adam, rng, seen = SubwordEncoder(tokenizer), Adam(own), np.random.default_rng(0), 0
+        encoder, adam, rng, seen = subword_encoder(tokenizer), Adam(own), np.random.default_rng(0), 0
         for whole in batches:
             for batch in slices(whole):
                 ids, bounds = encoder.encode(mapped(batch.column("text"), LOWER))
@@ -247,7 +247,7 @@ def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
     """How often each subword id occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer)
+        encoder = subword_encoder(tokenizer)
         total = np.zeros(max(encoder.tokenizer.get_vocab().values()) + 1, np.int64)
         for whole in batches:
             for batch in slices(whole):
@@ -326,7 +326,7 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
         from pyspark import TaskContext
 
         model, counted = sent.value
-        encoder, row = SubwordEncoder(tokenizer), TaskContext.get().partitionId() << 40
+        encoder, row = subword_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for whole in batches:
             for batch in slices(whole):
                 texts = mapped(batch.column("text"), LOWER)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tarmac.llm.subwords import SubwordEncoder, tokenizer_path
+from tarmac.llm.subwords import SubwordEncoder, subword_encoder, tokenizer_path
 from tarmac.llm.texts import documents, id_and_text, keep_table, mixed, run_positions, slices
 
 WINDOW = 2048
@@ -150,14 +150,11 @@ def _encoded(docs: DataFrame, tokenizer: str, code_type: str) -> DataFrame:
     """Each document's subword ids as bytes, and their number."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer)
-        for whole in batches:
-            for batch in slices(whole):
-                ids, bounds = encoder.encode(batch.column("text"))
-                ids = np.insert(ids, bounds[1:], END_ID).astype(code_type)
-                ends = bounds + np.arange(len(bounds))
-                data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * ids.itemsize), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary()), pa.array(np.diff(ends))], ["doc_id", "codes", "tokens"])
+        for batch, ids, bounds in subword_encoder(tokenizer).parts(batches):
+            ids = np.insert(ids, bounds[1:], END_ID).astype(code_type)
+            ends = bounds + np.arange(len(bounds))
+            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * ids.itemsize), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary()), pa.array(np.diff(ends))], ["doc_id", "codes", "tokens"])
 
     return docs.mapInArrow(encode, "doc_id long, codes binary, tokens long")
 

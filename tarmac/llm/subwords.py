@@ -1,25 +1,57 @@
 """Subword ids of whole texts, encoding each distinct word once.
 
 The tokenizer drops white space and never joins what white space parts, so a
-text's ids are its words' ids one after the other. A worker keeps the ids of
-words it has met; new words go to the ``tokenizers`` library in one call per
-batch.
+text's ids are its words' ids one after the other. Nor does it join ASCII
+letters and punctuation, so ``word`` and ``word,`` share the ids of ``word``. A
+worker keeps the ids of words it has met from task to task; new words go to the
+``tokenizers`` library in one call per batch.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tarmac.llm.texts import run_positions, words_of
+from tarmac.llm.texts import run_positions, slices, words_of
 
 TOKENIZER = "word_bpe_49k.json"
 
-#: Distinct words a worker keeps before it starts afresh (about 250 MB).
-KEPT_WORDS = 1_500_000
+#: Distinct words a worker keeps before it starts afresh (about 200 MB).
+KEPT_WORDS = 1_200_000
+
+#: Bytes of text that are encoded at a time.
+PART_BYTES = 2 << 20
+
+#: 1 for ASCII letters; 2 for ASCII punctuation but the apostrophe, which opens
+#: endings such as 's, and the bar, which special tokens have beside letters.
+LETTER, MARK = 1, 2
+KINDS = np.zeros(256, np.uint8)
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "'|"]] = MARK
+
+
+def parted(texts: pa.Array) -> pa.Array:
+    """The texts with a space between each ASCII letter and the punctuation
+    next to it."""
+    texts = pa.concat_arrays([texts.cast(pa.string())])  # drops a slice's offset
+    _, offsets, data = texts.buffers()
+    if data is None or not len(texts):
+        return texts
+    ends = np.frombuffer(offsets, np.int32)[: len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[: ends[-1]]
+    kinds = KINDS[raw]
+    at = np.flatnonzero((kinds[1:] ^ kinds[:-1]) == LETTER ^ MARK) + 1
+    spaced = np.full(len(raw) + len(at), 32, np.uint8)
+    kept = np.ones(len(spaced), bool)
+    kept[at + np.arange(len(at))] = False
+    spaced[kept] = raw
+    moved = (ends + np.searchsorted(at, ends, side="left")).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
@@ -57,10 +89,17 @@ class SubwordEncoder:
             self.pool = np.concatenate([self.pool, np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))])
         return np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
 
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Cut batches into parts of a few megabytes of ``text``, each with its
+        ids and their bounds."""
+        for whole in batches:
+            for batch in slices(whole, most=PART_BYTES):
+                yield batch, *self.encode(batch.column("text"))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and for text i the range
         ``bounds[i]:bounds[i + 1]`` of its ids. Null counts as empty."""
-        words, word_bounds = words_of(pc.fill_null(texts, "") if texts.null_count else texts)
+        words, word_bounds = words_of(parted(pc.fill_null(texts, "") if texts.null_count else texts))
         ids, bounds = self.encode_words(words)
         return ids, bounds[word_bounds]
 
@@ -69,7 +108,13 @@ class SubwordEncoder:
         if not len(words):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         coded = words.dictionary_encode()
-        numbers = self._numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        numbers = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         starts = self.ends[numbers]
         counts = self.ends[numbers + 1] - starts
         return self.pool[run_positions(starts, counts)], np.concatenate([[0], np.cumsum(counts)])
+
+
+@cache
+def subword_encoder(path: str) -> SubwordEncoder:
+    """The encoder of this process, which later tasks find with its words."""
+    return SubwordEncoder(path)

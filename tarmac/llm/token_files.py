@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.subwords import SubwordEncoder, tokenizer_path
-from tarmac.llm.texts import documents, id_and_text, keep_table, run_positions, slices
+from tarmac.llm.subwords import subword_encoder, tokenizer_path
+from tarmac.llm.texts import documents, id_and_text, keep_table
 from tarmac.session import shared_dir
 
 END_ID = 1
@@ -164,7 +164,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, file_ids: in
         from pyarrow import fs
         from pyspark import TaskContext
 
-        encoder, part, files = SubwordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, files = subword_encoder(tokenizer), TaskContext.get().partitionId(), 0
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         held: list[np.ndarray] = []
@@ -184,19 +184,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, file_ids: in
             )
 
         size = 0
-        for whole in batches:
-            for batch in slices(whole):
-                ids, bounds = encoder.encode(batch.column("text"))
-                held.append(np.insert(ids, bounds[1:], END_ID))
-                spans.append((batch.column("doc_id").to_pylist(), np.diff(bounds) + 1))
-                size += len(held[-1])
-                if size >= file_ids:
-                    yield flush()
-                    size, files = 0, files + 1
+        for batch, ids, bounds in encoder.parts(batches):
+            held.append(np.insert(ids, bounds[1:], END_ID))
+            spans.append((batch.column("doc_id").to_pylist(), np.diff(bounds) + 1))
+            size += len(held[-1])
+            if size >= file_ids:
+                yield flush()
+                size, files = 0, files + 1
         if spans:
             yield flush()
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Ranges are found from a sample of the ids alone; texts stay out of it.
+    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     written = ordered.mapInArrow(write, "doc_id long, file string, first long, n_tokens long")
     return keep_table(written, "token-spans")
 

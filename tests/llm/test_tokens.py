@@ -1,5 +1,7 @@
 import os
+import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,15 @@ def little_crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def encoded(text):
+@cache
+def library():
     from tokenizers import Tokenizer
 
-    coder = Tokenizer.from_file(subwords.tokenizer_path())
-    return [*coder.encode(text or "", add_special_tokens=False).ids, 1]
+    return Tokenizer.from_file(subwords.tokenizer_path())
+
+
+def encoded(text):
+    return [*library().encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def test_words_encoded_apart_equal_whole_texts(odd_texts):
@@ -26,6 +32,16 @@ def test_words_encoded_apart_equal_whole_texts(odd_texts):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == encoded(text)[:-1], text
 
 
+def test_parted_words_give_the_ids_of_whole_texts():
+    """Made-up strings of letters, marks, apostrophes and special tokens."""
+    draw = random.Random(4)
+    pieces = ["a", "don", "t", "s", "Σ", "é", "e\u0301", "=", "=\u0338", "'", "'s", "'ll", "|", "<|endoftext|>", "<|", "|>", ",", ".", "\"", "(", "12", "_", " ", "\n", "word", "’", "ß", "\u00a0", "漢"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(4000)]
+    ids, bounds = subwords.SubwordEncoder(subwords.tokenizer_path()).encode(pa.array(["x", *texts, None])[1:])
+    for i, text in enumerate(texts):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == encoded(text)[:-1], text
+
+
 def test_merge_counts_equal_the_library(odd_texts):
     from sentencepiece import SentencePieceProcessor
 
