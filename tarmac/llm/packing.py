@@ -268,11 +268,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     docs = id_and_text(docs)
     vocabulary = SubwordEncoder(tokenizer).tokenizer.get_vocab_size()
     code_type = "<u2" if vocabulary <= 1 << 16 else "<u4"
-    encoded = keep_table(_encoded(docs, tokenizer, code_type), "subword-ids")
+    encoded = keep_table(_encoded(docs, tokenizer, code_type), "subword-ids", group_bytes=16 << 20)
     found_in = _found_in(encoded, code_type, vocabulary)
     weight = np.where(found_in > 1, rarity(found_in, int(found_in[END_ID])), 0)  # every document has the end
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subword_encoder.cache_clear()  # this worker may have encoded before; the index needs the room
         names: list[int | None] = []
         held: list[np.ndarray] = []
         current, next_id, total = None, 0, 0

@@ -4,7 +4,7 @@ The tokenizer drops white space and never joins what white space parts, so a
 text's ids are its words' ids one after the other. Nor does it join ASCII
 letters and punctuation, so ``word`` and ``word,`` share the ids of ``word``. A
 worker keeps the ids of words it has met from task to task; new words go to the
-``tokenizers`` library in one call per batch.
+``tokenizers`` library in bulk.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ TOKENIZER = "word_bpe_49k.json"
 #: Distinct words a worker keeps before it starts afresh (about 200 MB).
 KEPT_WORDS = 1_200_000
 
+#: Words that go to the library in one call; it answers with much more than ids.
+WORDS_AT_ONCE = 10_000
+
 #: Bytes of text that are encoded at a time.
 PART_BYTES = 2 << 20
 
@@ -81,12 +85,15 @@ class SubwordEncoder:
         known = self.known
         new = [word for word in distinct if word not in known]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            sizes, pools = [], [self.pool]
+            for at in range(0, len(new), WORDS_AT_ONCE):
+                coded = [e.ids for e in self.tokenizer.encode_batch(new[at : at + WORDS_AT_ONCE], add_special_tokens=False)]
+                sizes += map(len, coded)
+                pools.append(np.fromiter(chain.from_iterable(coded), np.uint32))
             for word in new:
                 known[word] = len(known)
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))])
+            self.pool = np.concatenate(pools)
         return np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
 
     def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
