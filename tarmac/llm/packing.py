@@ -27,6 +27,9 @@ from tarmac.llm.texts import documents, id_and_text, keep_table, mixed, run_posi
 WINDOW = 2048
 END_ID = 1
 
+#: Words whose ids a worker keeps: few, as it also writes the ids of whole texts.
+KEPT_WORDS = 400_000
+
 #: Tokens of a shard, unless one document has more.
 SHARD_TOKENS = 4 << 20
 
@@ -150,7 +153,7 @@ def _encoded(docs: DataFrame, tokenizer: str, code_type: str) -> DataFrame:
     """Each document's subword ids as bytes, and their number."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, bounds in subword_encoder(tokenizer).parts(batches):
+        for batch, ids, bounds in subword_encoder(tokenizer, KEPT_WORDS).parts(batches):
             ids = np.insert(ids, bounds[1:], END_ID).astype(code_type)
             ends = bounds + np.arange(len(bounds))
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * ids.itemsize), pa.py_buffer(ids)])

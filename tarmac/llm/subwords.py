@@ -122,6 +122,6 @@ class SubwordEncoder:
 
 
 @cache
-def subword_encoder(path: str) -> SubwordEncoder:
+def subword_encoder(path: str, kept_words: int = KEPT_WORDS) -> SubwordEncoder:
     """The encoder of this process, which later tasks find with its words."""
-    return SubwordEncoder(path)
+    return SubwordEncoder(path, kept_words)
