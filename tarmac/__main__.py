@@ -5,8 +5,8 @@
     python -m tarmac list
 
 ``refresh`` runs one incremental refresh of the lake at ``LAKE_ROOT`` from
-the raw tables in ``SOURCE_DIR`` (seed raw tables once, ingest new
-payloads, silver, gold, views). ``run`` writes the result of one job as
+the raw tables in ``SOURCE_DIR`` (ingest new payloads, silver, gold, views,
+release). ``run`` writes the result of one job as
 Parquet to ``OUTPUT_PATH``. With ``spark-submit``, pass the package with
 ``--py-files`` and call ``tarmac/__main__.py``.
 """
@@ -18,9 +18,24 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tarmac.plans import backfill, estimates, ingest, loads, models, network, quality, refresh, traffic, weather
+from tarmac.plans import (
+    backfill,
+    estimates,
+    ingest,
+    loads,
+    models,
+    movements,
+    network,
+    payload_audit,
+    prediction,
+    quality,
+    refresh,
+    releases,
+    traffic,
+    weather,
+)
 from tarmac.plans.lake import Lake
-from tarmac.streaming import landing
+from tarmac.streaming import board, landing
 from tarmac.streaming import silver as stream_silver
 from tarmac.streaming import traffic as stream_traffic
 
@@ -34,6 +49,16 @@ JOBS = {
     "gold_arrivals_history": backfill.gold_arrivals_history,
     "gold_departures_history": backfill.gold_departures_history,
     "backfill_event_window": backfill.backfill_event_window,
+    "withdraw_fetch_day": backfill.withdraw_fetch_day,
+    "gold_release_log": releases.gold_release_log,
+    "payload_field_profile": payload_audit.payload_field_profile,
+    "payload_delivery_audit": payload_audit.payload_delivery_audit,
+    "flight_ledger": movements.flight_ledger,
+    "movement_weather": movements.movement_weather,
+    "duration_percentile_report": movements.duration_percentile_report,
+    "punctuality_report": movements.punctuality_report,
+    "unknown_airports_inferred": movements.unknown_airports_inferred,
+    "flight_time_prediction": prediction.flight_time_prediction,
     "watermark_status": refresh.watermark_status,
     "payload_triage": ingest.payload_triage,
     "payload_coverage": ingest.payload_coverage,
@@ -56,6 +81,7 @@ JOBS = {
     "duration_weather_regression": models.duration_weather_regression,
     "hourly_arrival_anomalies": models.hourly_arrival_anomalies,
     "arrival_count_forecast": models.arrival_count_forecast,
+    "stream_airport_board": board.stream_airport_board,
     "stream_flights_to_silver": stream_silver.stream_flights_to_silver,
     "stream_weather_daily_to_silver": stream_silver.stream_weather_daily_to_silver,
     "stream_hourly_arrival_counts": stream_traffic.stream_hourly_arrival_counts,
