@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from datetime import date
 
@@ -115,12 +116,17 @@ def _account(value: str, key: bytes) -> str | None:
     return country + _refill(value[2:], account_digits(country, fresh) + fresh, "[0-9A-Z]")
 
 
+#: Country calling codes of one and two digits; all others have three.
+CALLING_CODES = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+
+
 def _phone(value: str, key: bytes) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", value)[0]
-    number = value[len(country) :]
+    """Permute the national number, however it is grouped. One without a country
+    code is North American. The trunk zero in brackets is no part of it."""
+    country, trunk, number = re.fullmatch(rf"(\+(?:{CALLING_CODES}|\d{{3}})|)([ .-]?\(0\)|)(.*)", value).groups()
     if not 7 <= len(re.findall(r"\d", number)) <= 14:
         return None
-    return country + _characters(number, key, "phone " + country)
+    return country + trunk + _characters(number, key, f"phone {country or '+1'}")
 
 
 def _address(value: str, key: bytes) -> str | None:
@@ -164,7 +170,12 @@ def _date(value: str, key: bytes) -> str | None:
     return f"{fresh:%m}{mark}{fresh:%d}{mark}{fresh:%Y}" if swapped else f"{fresh:%d}{mark}{fresh:%m}{mark}{fresh:%Y}"
 
 
-def _secret(value: str, key: bytes) -> str | None:
+def _secret(assigned: str, key: bytes) -> str | None:
+    start, value = re.fullmatch(r"""(["']? ?[=:] ?["']?)(.*)""", assigned).groups()
+    return start + _secret_value(value, key)
+
+
+def _secret_value(value: str, key: bytes) -> str:
     if re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):  # stays hexadecimal
         fresh = Permutation(key, "hex", 16 ** len(value))(int(value, 16))
         return f"{fresh:0{len(value)}{'x' if value.islower() or value.isdigit() else 'X'}}"
@@ -189,12 +200,20 @@ def _account_pattern() -> str:
     return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d{{2}})(?:(?:{'|'.join(known)})(?![A-Za-z0-9])|{other}(?![A-Za-z0-9]))"
 
 
+#: What follows the name of a secret: a sign, then a quoted value, or a bare one
+#: that has letters and digits. A bare value after "key:" may be plain prose.
+SECRET = (
+    r"""(?=["' =:])(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=passwd)|(?<=key))["']? ?"""
+    r"""(?:[=:] ?(?:"[\w+/=.-]{8,}(?=")|'[\w+/=.-]{8,}(?='))"""
+    r"""|(?:=|(?i:(?<=[_-]key)|(?<!key)):) ?(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,})"""
+)
+
 #: Kind, pattern and pseudonym function, in the order in which they are tried
 #: at one place of a text. A function returns None for an invalid value.
 KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _email),
     ("account", _account_pattern(), _account),
-    ("secret", r"(?i:(?<=token = \")|(?<=token=\")|(?<=secret = \")|(?<=secret=\")|(?<=password = \")|(?<=password=\")|(?<=key = \")|(?<=key=\"))[A-Za-z0-9+/_=-]{8,}(?=\")", _secret),
+    ("secret", SECRET, _secret),
     ("date", r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}(?P<mark>[-/.])\d{2}(?P=mark)\d{4})(?![\d/-]|\.\d)", _date),
     ("identity", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _identity),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
@@ -205,7 +224,10 @@ PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in K
 FUNCTIONS = {kind: function for kind, _, function in KINDS}
 
 #: What every value has: a digit, an at sign or a quoted secret.
-POSSIBLE = r'[0-9@]|="|= "'
+POSSIBLE = r"""[0-9@]|[=:] ?["']"""
+
+#: The session setting that holds the key.
+KEY_SETTING = "spark.tarmac.pseudonymKey"
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -226,6 +248,12 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     return "".join([*parts, text[done:]]), kinds
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key that the session sets. Without one, a new key is drawn: equal
+    values then stay linked within this run only, and nobody can reverse them."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def with_pseudonyms(docs: DataFrame, key: str, name: str = "private") -> DataFrame:
     """Replace personal data in ``text`` and add an array column with the kind
     of each replaced value, in text order.
@@ -249,7 +277,8 @@ def with_pseudonyms(docs: DataFrame, key: str, name: str = "private") -> DataFra
     return swapped.withColumns({"text": F.col(f"{name}.text"), name: F.col(f"{name}.kinds")})
 
 
-def private_documents(spark: SparkSession, source_dir: str, key: str = "pseudonyms of this corpus") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms."""
-    docs = with_pseudonyms(documents(spark, source_dir).select("doc_id", "text"), key)
+def private_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms, under
+    ``key`` or else the session's."""
+    docs = with_pseudonyms(documents(spark, source_dir).select("doc_id", "text"), key or session_key(spark))
     return docs.select("doc_id", "text", F.size("private").alias("n_replaced"), F.array_sort(F.array_distinct("private")).alias("kinds"))

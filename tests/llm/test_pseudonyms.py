@@ -64,6 +64,43 @@ def test_values_after_a_false_account_number_are_found():
     assert kinds == ["card"] and new.startswith("ref AB12 ")
 
 
+@pytest.mark.parametrize(
+    "one, other",
+    [
+        ("+442079460958", "+44 20 7946 0958"), ("+44 (0)20 7946 0958", "+44 20-7946-0958"), ("+1 (976) 555-3436", "(976) 555-3436"), ("+1 976 555 3436", "976.555.3436"),
+        ("GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"), ("4111-1111-1111-1111", "4111111111111111"), ("1984-02-29", "29.02.1984"),
+    ],
+)
+def test_spellings_of_one_value_stay_linked(one, other):
+    texts = [pseudonyms.pseudonymise(f"see {value}, please", KEY) for value in (one, other)]
+    assert [len(kinds) for _, kinds in texts] == [1, 1]
+    plain = lambda text: sorted(re.findall(r"\d+", text)) if "-02-" in one else re.sub(r"\+44|\+1(?= )|\(0\)|[^0-9A-Z]", "", text)
+    assert plain(texts[0][0]) == plain(texts[1][0]) and one not in texts[0][0]
+
+
+@pytest.mark.parametrize(
+    "text", ["api_key=Zk81hq7TTe2p", "token = 'q8Zk81hqTe2p'", "password: hunter2hunter2", 'SECRET="correcthorse"', '{"access_token": "Zk81hq7TTe2p"}', "?key=Zk81hq7TTe2p&x=1"]
+)
+def test_secrets_are_found_in_any_quotes(text):
+    new, kinds = pseudonyms.pseudonymise(text, KEY)
+    assert kinds == ["secret"] and len(new) == len(text) and new != text
+    assert re.sub("[A-Za-z0-9]{10,}", "", new) == re.sub("[A-Za-z0-9]{10,}", "", text)
+
+
+@pytest.mark.parametrize("text", ["The key: patience and practice.", "key: Windows2000", "password: something", "the token = nothing", "monkey business"])
+def test_prose_is_no_secret(text):
+    assert pseudonyms.pseudonymise(text, KEY) == (text, [])
+
+
+def test_key_comes_from_the_session_or_is_new(spark):
+    assert pseudonyms.session_key(spark) != pseudonyms.session_key(spark)
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up")
+    try:
+        assert pseudonyms.session_key(spark) == "made up"
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_documents(spark, texts, odd_texts):
     rows = pseudonyms.with_pseudonyms(texts(*odd_texts, "ask jo@example.com", extra=True), "k").orderBy("doc_id").collect()
     assert [r.text for r in rows[:-1]] == odd_texts and rows[0].private == []
