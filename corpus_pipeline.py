@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.benchmark_overlap import with_overlap
 from tarmac.llm.packing import pack_documents
-from tarmac.llm.pseudonyms import with_pseudonyms
+from tarmac.llm.pseudonyms import session_key, with_pseudonyms
 from tarmac.llm.quality import keep_good
 from tarmac.llm.shingle_join import keep_one_of_each_group
 from tarmac.llm.subwords import tokenizer_path
 from tarmac.llm.texts import documents, keep_table
 
-PSEUDONYM_KEY = "pseudonyms of this corpus"
+
+def _free_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    return "_" * (1 + max((len(c) for c in docs.columns), default=0))
 
 
 def _with_text(docs: DataFrame, found: DataFrame, text: Column) -> DataFrame:
@@ -42,13 +45,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
-    found = with_overlap(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"), name="_overlap")
-    return _with_text(docs, found, F.coalesce("_overlap.clean_text", "text"))
+    name = _free_name(docs)
+    found = with_overlap(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"), name=name)
+    return _with_text(docs, found, F.coalesce(f"{name}.clean_text", "text"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace personal data with pseudonyms of the same format."""
-    return _with_text(docs, with_pseudonyms(docs, PSEUDONYM_KEY, name="_private"), F.col("text"))
+    """Replace personal data with pseudonyms of the same format, under the
+    session's key."""
+    return _with_text(docs, with_pseudonyms(docs, session_key(spark), name=_free_name(docs)), F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -66,7 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the documents of ``source_dir``."""
+    """All stages over the documents of ``source_dir``.
+
+    Documents without text go in the first stage. Of rows with equal or nearly
+    equal texts one stays, whatever their ids. Extra columns stay until the
+    texts are packed. An empty table gives no sequences.
+    """
     docs = documents(spark, source_dir)
     for name, stage in STAGES:
         docs = keep_table(stage(spark, docs, source_dir), name.replace("_", "-"))

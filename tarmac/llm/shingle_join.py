@@ -12,9 +12,10 @@ similarity of at least 0.75. The join is exact and works on parity sketches:
    may differ, so each position serves only the bands that it can still
    decide. Copies of one text that were changed too much to link have enough
    positions of their own, and do not meet by what they have in common.
-3. Pairs that meet are compared by a short parity sketch, whose Hamming
-   distance never exceeds the symmetric difference, and what is left by the
-   shingles of their texts.
+3. Pairs that meet are compared by parity sketches, whose Hamming distance
+   never exceeds the symmetric difference. Larger sets have wider sketches, so
+   nearly all pairs that don't link end here; what is left is compared by the
+   shingles of the texts.
 
 Documents with equal sets are joined as one. Of the sets that meet in one
 position, all are compared with a few first; only those that stay in different
@@ -30,6 +31,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +44,12 @@ SIMILAR_PERCENT = 75
 
 #: Size bands for each doubling of a set's size.
 BANDS = 8
-SKETCH_BITS = 1024
+#: The least bits of a sketch; a large set has four to eight for each shingle.
+SKETCH_BITS = 256
 
 #: Slots in which shingles are counted to put rare ones first.
 SLOTS = 1 << 19
-SLOTS_PER_ROW = 1 << 15
+SLOTS_PER_ROW = 1 << 11
 
 #: Members of a block that are compared with all others in the first round, the
 #: second, and each round after it.
@@ -84,11 +87,28 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """Each shingle flips one of ``SKETCH_BITS`` bits."""
-    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    """Each shingle flips one bit. The width is a power of two that grows with
+    the set."""
+    width = max(SKETCH_BITS, 4 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def sketch_distances(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """The Hamming distance of each pair of sketches. The wider one is folded
+    to the width of the other, which gives the sketch that it would have had."""
+    widths = np.stack([pc.binary_length(side).to_numpy() for side in (a, b)], axis=1)
+    distances = np.zeros(len(a), np.int64)
+    for pair in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == pair).all(axis=1))
+        x, y = (np.frombuffer(b"".join(side.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1) for side in (a, b))
+        while x.shape[1] != y.shape[1]:
+            x, y = sorted((x, y), key=lambda side: side.shape[1])
+            y = y[:, : y.shape[1] // 2] ^ y[:, y.shape[1] // 2 :]
+        distances[rows] = np.bitwise_count(x ^ y).sum(axis=1)
+    return distances
+
+
 def meeting_points(shingles: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions by which a set meets others, as keys, and for each the
     size of the largest set that may have to be met there.
@@ -159,18 +179,19 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sketches differ no more than linked sets can."""
-    for batch in batches:
-        if batch.num_rows:
-            x, y = (np.frombuffer(b"".join(batch.column(f"sketch_{s}").to_pylist()), np.uint64).reshape(batch.num_rows, -1) for s in "ab")
+    for whole in batches:
+        for batch in slices(whole, "sketch_a"):
             sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            near = np.bitwise_count(x ^ y).sum(axis=1) <= (100 - SIMILAR_PERCENT) * sizes // (100 + SIMILAR_PERCENT)
+            near = sketch_distances(batch.column("sketch_a"), batch.column("sketch_b")) <= (100 - SIMILAR_PERCENT) * sizes // (100 + SIMILAR_PERCENT)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids that link."""
-    side = lambda s: sets.select(F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"size_{s}"))
-    close = keep_table(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(_close, "a long, b long"), "close-pairs")
+    pairs = keep_table(pairs.distinct(), "met-pairs")
+    met = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
+    side = lambda s: met.select(F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"size_{s}"))
+    close = keep_table(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_close, "a long, b long"), "close-pairs")
     needed = keep_table(
         close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", F.col("doc_id").alias("of")), "set"), "close-ids"
     )
@@ -193,7 +214,10 @@ def with_components(docs: DataFrame) -> DataFrame:
         docs.mapInArrow(_digests, "doc_id long, n_shingles long, set long, sketch binary, slots int, counts binary"), "shingle-digests"
     )
     rows = digests.where("slots is null").drop("slots", "counts")
-    sets = rows.where("set is not null").groupBy("set").agg(*[F.min(c).alias(c) for c in ("doc_id", "n_shingles", "sketch")])
+    sets = keep_table(
+        rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "sketch")]),
+        "distinct-sets",
+    )
     levels = docs.sparkSession.sparkContext.broadcast(slot_levels(digests.where("slots is not null").select("slots", "counts")))
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,9 +247,16 @@ def with_components(docs: DataFrame) -> DataFrame:
     band = lambda size: F.floor(F.log2(size) * BANDS).cast("int")
     bands = F.sequence(band(F.ceil(F.col("size") * SIMILAR_PERCENT / 100)), band(F.col("reach")))
     members = met.where("first != last").select("key", "set", "size", "reach").distinct()
-    members = members.withColumn("band", F.explode(bands)).withColumn("side", F.signum(F.col("band") - band(F.col("size"))).cast("int"))
-    members = members.select(
-        F.xxhash64("key", F.least("band", band(F.col("size"))), F.greatest("band", band(F.col("size")))).alias("key"), "set", "size", "reach", "side"
+    # A block is a position and the two bands that meet there. One without two
+    # sets to compare ends here, where its position's rows already are.
+    own = band(F.col("size"))
+    members = members.withColumn("band", F.explode(bands)).select(
+        "*", F.signum(F.col("band") - own).cast("int").alias("side"), F.least("band", own).alias("low"), F.greatest("band", own).alias("high")
+    )
+    same_block = Window.partitionBy("key", "low", "high")
+    members = members.select("*", *[f(c).over(same_block).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("set", "side")])
+    members = members.where("min_set != max_set and min_side = -max_side").select(
+        F.xxhash64("key", "low", "high").alias("key"), "set", "size", "reach", "side"
     )
     members = keep_table(members, "block-members")
     members = members.join(members.groupBy("set").agg(F.count(F.lit(1)).alias("shared")), "set")

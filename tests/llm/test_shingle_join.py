@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tarmac.llm import shingle_join
 
@@ -65,7 +66,16 @@ def test_empty_null_and_repeated_ids(spark, texts):
 def test_sketches_never_differ_more_than_sets():
     rng = np.random.default_rng(2)
     pool = np.unique(rng.integers(0, 2**63, 3000).astype(np.uint64))
-    for share in (0.99, 0.8, 0.3):
-        x, y = (pool[rng.random(len(pool)) < share] for _ in range(2))
-        differ = np.bitwise_count(np.frombuffer(shingle_join.parity_sketch(x), np.uint8) ^ np.frombuffer(shingle_join.parity_sketch(y), np.uint8)).sum()
-        assert differ <= len(np.setxor1d(x, y))
+    shares = [(0.99, 0.99), (0.8, 0.8), (0.3, 0.3), (0.9, 0.3), (0.01, 0.9), (0.5, 0.6)]
+    sets = [[pool[rng.random(len(pool)) < share] for share in both] for both in shares]
+    a, b = (pa.array([shingle_join.parity_sketch(both[side]) for both in sets]) for side in (0, 1))
+    for distance, (x, y) in zip(shingle_join.sketch_distances(a, b).tolist(), sets, strict=True):
+        differ = len(np.setxor1d(x, y))
+        assert distance <= differ and distance % 2 == differ % 2
+
+
+def test_sketches_tell_large_sets_apart():
+    pool = np.unique(np.random.default_rng(3).integers(0, 2**63, 30000).astype(np.uint64))
+    x, y = pool[:20000], pool[4000:24000]  # similarity 2/3
+    distance = shingle_join.sketch_distances(*(pa.array([shingle_join.parity_sketch(side)]) for side in (x, y)))[0]
+    assert distance > 40000 / 7
