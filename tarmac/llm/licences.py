@@ -2,10 +2,11 @@
 
 Paragraphs become sparse vectors of hashed words and word pairs. A multinomial
 logistic regression, trained on a small table of notices and ordinary
-sentences, gives each family's probability. A family below a threshold fitted
-to held-out rows counts as unknown, and a prediction stands only if the
-paragraph has the words of one of the family's notices. All of it runs as
-Spark expressions and Spark ML transforms.
+sentences, gives each family's probability. A family stands if it passes a
+threshold, fitted to notices in wording that the model was not trained on, and
+if the paragraph has the words of one of the family's notices. Any other
+paragraph that places a work under a licence is a notice of an unknown family.
+All of it runs as Spark expressions and Spark ML transforms.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from tarmac.llm.texts import documents
 
 UNKNOWN = "unknown"
 
-#: Usual notices of each family. The first ones are also the templates that
-#: confirm a prediction; what follows the bar varies them for training.
+#: Usual notices of each family, for training and as the templates that confirm
+#: a prediction.
 NOTICES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0", "under the terms of the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0",
@@ -32,15 +33,51 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "gpl": ("licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation",
             "SPDX-License-Identifier: GPL-3.0-or-later", "licensed under the GPL version 2"),
+    "lgpl": ("licensed under the GNU Lesser General Public License, version 2.1", "SPDX-License-Identifier: LGPL-3.0-or-later", "licensed under the LGPL version 3",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "agpl": ("licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0-only", "licensed under the AGPL version 3",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    "isc": ("Released under the ISC License", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "epl": ("made available under the terms of the Eclipse Public License 2.0", "licensed under the Eclipse Public License, version 1.0", "SPDX-License-Identifier: EPL-2.0"),
     "bsd": ("Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted",
             "SPDX-License-Identifier: BSD-3-Clause"),
     "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
+    "cc0": ("Released under CC0 1.0", "dedicated to the public domain under the Creative Commons CC0 1.0 Universal dedication", "SPDX-License-Identifier: CC0-1.0"),
     "cc-by": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
 
-#: Sentences that are no notice of a family, some of them close to one.
+#: Notices in other words, kept out of training. They set the threshold.
+UNSEEN_NOTICES = {
+    "apache": ("This file is made available under version 2.0 of the Apache License",),
+    "mit": ("Distributed under the terms of the MIT License",),
+    "gpl": ("You may copy it under the GNU General Public License, version 2 or later",),
+    "lgpl": ("You may copy it under the GNU Lesser General Public License, version 3 or later",),
+    "agpl": ("You may copy it under the GNU Affero General Public License, version 3 or later",),
+    "isc": ("Distributed under the terms of the ISC License",),
+    "epl": ("Distributed under the Eclipse Public License 2.0",),
+    "bsd": ("Distributed under the BSD 3-Clause License",),
+    "mpl": ("You may copy it under the Mozilla Public License, version 2.0",),
+    "cc0": ("No rights reserved, published under CC0 1.0",),
+    "cc-by": ("You may share it under the Creative Commons Attribution 4.0 International License",),
+    "cc-by-sa": ("You may share it under the Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "cc-by-nc": ("You may share it under the Creative Commons Attribution-NonCommercial 4.0 International License",),
+    UNKNOWN: ("Distributed under the PostgreSQL License", "licensed under the Academic Free License, version 3.0"),
+}
+
+#: Notices of licences outside the families.
+OTHER_NOTICES = (
+    "Licensed under the Boost Software License, Version 1.0", "Released under the zlib License", "licensed under the Artistic License 2.0",
+    "under the terms of the European Union Public Licence", "SPDX-License-Identifier: Zlib", "Released under the Open Font License",
+    "licensed under the Open Database License", "Licensed under the Python Software Foundation License",
+)
+
+#: What places a work under some licence. An unknown notice has to match one.
+LICENSING = ("licensed under license", "released under license", "distributed under license", "under the terms of license", "under the terms of licence", "SPDX-License-Identifier")
+
+#: Sentences that are no notice, some of them close to one.
 OTHERS = (
     "All rights reserved.", "Copyright the authors.", "This software is proprietary and confidential.", "You need a driving licence to rent a car.",
     "The fishing licence costs ten pounds a year.", "Licensed under the terms of our customer agreement.", "Released under a new name in spring.",
@@ -53,6 +90,10 @@ OTHERS = (
 )
 FRAMES = ("{}", "{}.", "This work is {}.", "Copyright 2021 The Authors. {}.", "{} (see the LICENSE file for details).", "The code in this project is {}; use it freely.", "Unless noted otherwise, all of our texts and pictures are {}.")
 
+#: The classes of the model: each family, unknown notices, ordinary text.
+NO_NOTICE = "no notice"
+CLASSES = [*NOTICES, UNKNOWN, NO_NOTICE]
+
 FEATURES = 1 << 14
 #: Share of a notice's words that a paragraph must have.
 CONFIRMED = 0.7
@@ -71,46 +112,57 @@ def _vectors(rows: DataFrame, text: str = "paragraph") -> DataFrame:
 
 
 def labelled_notices(spark: SparkSession) -> DataFrame:
-    """The training table: ``paragraph``, ``label`` and ``held_out``."""
-    names = list(NOTICES)
-    rows = [(frame.format(notice), names.index(name), i % 3 == 2) for name in names for notice in NOTICES[name] for i, frame in enumerate(FRAMES)]
-    rows += [(text, len(names), i % 3 == 2) for i, text in enumerate(OTHERS) for _ in range(2)]
+    """The training table: ``paragraph``, ``label`` (the family's place in
+    ``CLASSES``) and ``held_out``. No held-out wording occurs in training."""
+    seen = {**NOTICES, UNKNOWN: OTHER_NOTICES}
+    rows = [
+        (frame.format(notice), CLASSES.index(name), held_out)
+        for table, held_out in ((seen, False), (UNSEEN_NOTICES, True)) for name, notices in table.items() for notice in notices for frame in FRAMES
+    ]
+    rows += [(text, CLASSES.index(NO_NOTICE), i % 3 == 2) for i, text in enumerate(OTHERS) for _ in range(4)]
     structs = [F.struct(F.lit(t).alias("paragraph"), F.lit(float(n)).alias("label"), F.lit(h).alias("held_out")) for t, n, h in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def _family_probability() -> Column:
+    """The probability of the likeliest family."""
+    return F.array_max(F.slice(vector_to_array("probability"), 1, len(NOTICES)))
+
+
 def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the probability above which a family is accepted:
-    halfway between the held-out notices and the held-out other sentences, but
-    never below one half."""
+    """The classifier, and the probability from which a family is accepted:
+    halfway between the held-out notices of families and all other held-out
+    paragraphs that the model takes for ordinary text or unknown notices."""
     rows = _vectors(labelled_notices(spark)).cache()
-    fit = LogisticRegression(regParam=0.002, maxIter=60, standardization=False)
-    model = fit.fit(rows.where("not held_out"))
-    known = F.array_max(F.slice(vector_to_array("probability"), 1, len(NOTICES)))
-    ranges = model.transform(rows.where("held_out")).groupBy((F.col("label") == len(NOTICES)).alias("other"))
-    found = {r.other: r for r in ranges.agg(F.percentile(known, 0.05).alias("low"), F.max(known).alias("high")).collect()}
+    model = LogisticRegression(regParam=0.002, maxIter=60, standardization=False).fit(rows.where("not held_out"))
+    ranges = model.transform(rows.where("held_out")).groupBy((F.col("label") >= len(NOTICES)).alias("other"))
+    found = {r.other: r for r in ranges.agg(F.percentile(_family_probability(), 0.05).alias("low"), F.percentile(_family_probability(), 0.95).alias("high")).collect()}
     rows.unpersist()
-    return model, max(0.5, (found[False].low + found[True].high) / 2)
+    return model, (found[False].low + found[True].high) / 2
 
 
 def classified(paragraphs: DataFrame, model: LogisticRegressionModel, threshold: float) -> DataFrame:
-    """Add ``licence`` (a family or ``unknown``) and ``probability``."""
-    names = F.array(*[F.lit(n) for n in [*NOTICES, UNKNOWN]])
-    scored = model.transform(_vectors(paragraphs)).withColumn("probability", F.array_max(vector_to_array("probability")))
-    named = scored.withColumn("licence", F.element_at(names, F.col("prediction").cast("int") + 1))
+    """Add ``licence`` (a family, ``unknown`` for a notice of no known family,
+    or null for other text) and ``probability`` that it is right."""
+    scored = model.transform(_vectors(paragraphs)).withColumn("each", vector_to_array("probability")).withColumn("best", _family_probability())
+    names = F.array(*[F.lit(n) for n in NOTICES])
+    scored = scored.withColumn("family", F.element_at(names, F.array_position("each", F.col("best")).cast("int")))
 
     def has(notice: str) -> Column:
         words = F.array_distinct(_words(F.lit(notice)))
         return F.size(F.array_intersect(words, "words")) >= F.ceil(CONFIRMED * F.size(words))
 
-    confirmed = reduce(Column.__or__, [(F.col("licence") == n) & reduce(Column.__or__, map(has, notices)) for n, notices in NOTICES.items()])
-    sure = (F.col("licence") != UNKNOWN) & (F.col("probability") >= threshold) & confirmed
-    return named.withColumn("licence", F.when(sure, F.col("licence")).otherwise(UNKNOWN)).drop("words", "features", "rawPrediction", "prediction")
+    confirmed = reduce(Column.__or__, [(F.col("family") == n) & reduce(Column.__or__, map(has, notices)) for n, notices in NOTICES.items()])
+    ordinary = F.element_at("each", CLASSES.index(NO_NOTICE) + 1)
+    licence = F.when((F.col("best") >= threshold) & confirmed, F.col("family")).when((ordinary < 0.5) & reduce(Column.__or__, map(has, LICENSING)), UNKNOWN)
+    named = scored.withColumn("licence", licence)
+    sure = F.when(F.col("licence") == UNKNOWN, 1 - ordinary).when(F.col("licence").isNull(), ordinary).otherwise(F.col("best"))
+    return named.withColumn("probability", sure).drop("words", "features", "rawPrediction", "prediction", "each", "best", "family")
 
 
 def with_licences(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``licences`` (families found, sorted),
-    ``n_notices`` (paragraphs that are notices) and ``probability`` (of the
+    """One row per document: ``doc_id``, ``licences`` (families found, sorted;
+    ``unknown`` stands for notices of no known family), ``n_notices`` (paragraphs that are notices) and ``probability`` (of the
     surest notice; null if there is none).
 
     A paragraph is a line. A null or empty text has none. Repeated rows stay
@@ -120,7 +172,7 @@ def with_licences(docs: DataFrame) -> DataFrame:
     lines = F.explode_outer(F.split(F.col("text").cast("string"), "\n")).alias("paragraph")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = classified(rows.select("row", "doc_id", lines).withColumn("paragraph", F.coalesce("paragraph", F.lit(""))), model, threshold)
-    notice = F.col("licence") != UNKNOWN
+    notice = F.col("licence").isNotNull()
     return found.groupBy("row", "doc_id").agg(
         F.sort_array(F.collect_set(F.when(notice, F.col("licence")))).alias("licences"),
         F.count(F.when(notice, 1)).alias("n_notices"),

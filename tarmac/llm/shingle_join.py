@@ -44,7 +44,8 @@ SIMILAR_PERCENT = 75
 
 #: Size bands for each doubling of a set's size.
 BANDS = 8
-#: The least bits of a sketch; a large set has four to eight for each shingle.
+#: The least bits of a sketch; a large set has one to two for each shingle. That
+#: tells nearly all pairs apart, and a sketch travels with every pair that meets.
 SKETCH_BITS = 256
 
 #: Slots in which shingles are counted to put rare ones first.
@@ -89,7 +90,7 @@ def set_id(shingles: np.ndarray) -> int:
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Each shingle flips one bit. The width is a power of two that grows with
     the set."""
-    width = max(SKETCH_BITS, 4 << (len(shingles) - 1).bit_length())
+    width = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
     counts = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -188,10 +189,8 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids that link."""
-    pairs = keep_table(pairs.distinct(), "met-pairs")
-    met = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
-    side = lambda s: met.select(F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"size_{s}"))
-    close = keep_table(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_close, "a long, b long"), "close-pairs")
+    side = lambda s: sets.select(F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"size_{s}"))
+    close = keep_table(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(_close, "a long, b long"), "close-pairs")
     needed = keep_table(
         close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", F.col("doc_id").alias("of")), "set"), "close-ids"
     )

@@ -9,11 +9,28 @@ def trained(spark):
     return licences.train(spark)
 
 
-def test_held_out_accuracy(spark, trained):
-    rows = licences.labelled_notices(spark).where("held_out")
-    names = F.array(*[F.lit(n) for n in [*licences.NOTICES, licences.UNKNOWN]])
-    right = licences.classified(rows, *trained).where(F.col("licence") == F.element_at(names, F.col("label").cast("int") + 1)).count()
-    assert right >= 0.9 * rows.count()
+def test_accuracy_on_unseen_wording(spark, trained):
+    rows = licences.labelled_notices(spark)
+    assert rows.where("held_out").select("paragraph").intersect(rows.where("not held_out").select("paragraph")).isEmpty()
+    names = F.array(*[F.lit(n) for n in [*licences.NOTICES, licences.UNKNOWN, None]])
+    found = licences.classified(rows.where("held_out"), *trained)
+    right = found.where(F.col("licence").eqNullSafe(F.element_at(names, F.col("label").cast("int") + 1))).count()
+    assert right >= 0.9 * found.count()
+
+
+@pytest.mark.parametrize(
+    ("line", "licence"),
+    [
+        ("This library is free software, under the GNU Lesser General Public License, version 2.1.", "lgpl"),
+        ("The server is licensed under the GNU Affero General Public License, version 3.", "agpl"),
+        ("Released under CC0 1.0.", "cc0"), ("Released under the ISC License.", "isc"),
+        ("This program is made available under the terms of the Eclipse Public License 2.0.", "epl"),
+        ("Licensed under the Microsoft Public License.", "unknown"), ("Her driving licence was sent by post.", None),
+    ],
+)
+def test_families(spark, trained, line, licence):
+    rows = spark.createDataFrame([(line,)], "paragraph string")
+    assert licences.classified(rows, *trained).first().licence == licence
 
 
 def test_documents(spark, texts, odd_texts):
