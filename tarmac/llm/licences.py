@@ -11,7 +11,9 @@ All of it runs as Spark expressions and Spark ML transforms.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -42,7 +44,7 @@ NOTICES = {
     "epl": ("made available under the terms of the Eclipse Public License 2.0", "licensed under the Eclipse Public License, version 1.0", "SPDX-License-Identifier: EPL-2.0"),
     "bsd": ("Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted",
             "SPDX-License-Identifier: BSD-3-Clause"),
-    "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
+    "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"),
     "cc0": ("Released under CC0 1.0", "dedicated to the public domain under the Creative Commons CC0 1.0 Universal dedication", "SPDX-License-Identifier: CC0-1.0"),
     "cc-by": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -74,7 +76,7 @@ OTHER_NOTICES = (
     "licensed under the Open Database License", "Licensed under the Python Software Foundation License",
 )
 
-#: What places a work under some licence. An unknown notice has to match one.
+#: What places a work under some licence. An unknown notice has all words of one.
 LICENSING = ("licensed under license", "released under license", "distributed under license", "under the terms of license", "under the terms of licence", "SPDX-License-Identifier")
 
 #: Sentences that are no notice, some of them close to one.
@@ -95,8 +97,10 @@ NO_NOTICE = "no notice"
 CLASSES = [*NOTICES, UNKNOWN, NO_NOTICE]
 
 FEATURES = 1 << 14
-#: Share of a notice's words that a paragraph must have.
+#: Share of a notice's words that a paragraph must have. Version numbers and the
+#: words that notices of all licences use don't count.
 CONFIRMED = 0.7
+SHARED_WORDS = frozenset("licensed released under the terms of version v made available subject to as published spdx identifier".split())
 
 
 def _words(text: Column) -> Column:
@@ -148,13 +152,15 @@ def classified(paragraphs: DataFrame, model: LogisticRegressionModel, threshold:
     names = F.array(*[F.lit(n) for n in NOTICES])
     scored = scored.withColumn("family", F.element_at(names, F.array_position("each", F.col("best")).cast("int")))
 
-    def has(notice: str) -> Column:
-        words = F.array_distinct(_words(F.lit(notice)))
-        return F.size(F.array_intersect(words, "words")) >= F.ceil(CONFIRMED * F.size(words))
+    def has(words: set[str], share: float) -> Column:
+        return F.size(F.array_intersect(F.array(*[F.lit(w) for w in sorted(words)]), "words")) >= F.lit(ceil(share * len(words)))
 
-    confirmed = reduce(Column.__or__, [(F.col("family") == n) & reduce(Column.__or__, map(has, notices)) for n, notices in NOTICES.items()])
+    any_of = lambda conditions: reduce(Column.__or__, conditions)
+    spelled = lambda notice: set(re.findall(r"[^\W_]+", notice.lower()))
+    own = lambda notice: {w for w in spelled(notice) - SHARED_WORDS if not w.isdigit()}
+    confirmed = any_of((F.col("family") == n) & any_of(has(own(t), CONFIRMED) for t in notices) for n, notices in NOTICES.items())
     ordinary = F.element_at("each", CLASSES.index(NO_NOTICE) + 1)
-    licence = F.when((F.col("best") >= threshold) & confirmed, F.col("family")).when((ordinary < 0.5) & reduce(Column.__or__, map(has, LICENSING)), UNKNOWN)
+    licence = F.when((F.col("best") >= threshold) & confirmed, F.col("family")).when((ordinary < 0.5) & any_of(has(spelled(t), 1) for t in LICENSING), UNKNOWN)
     named = scored.withColumn("licence", licence)
     sure = F.when(F.col("licence") == UNKNOWN, 1 - ordinary).when(F.col("licence").isNull(), ordinary).otherwise(F.col("best"))
     return named.withColumn("probability", sure).drop("words", "features", "rawPrediction", "prediction", "each", "best", "family")
@@ -162,8 +168,9 @@ def classified(paragraphs: DataFrame, model: LogisticRegressionModel, threshold:
 
 def with_licences(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``licences`` (families found, sorted;
-    ``unknown`` stands for notices of no known family), ``n_notices`` (paragraphs that are notices) and ``probability`` (of the
-    surest notice; null if there is none).
+    ``unknown`` stands for notices of no known family), ``n_notices`` (paragraphs
+    that are notices) and ``probability`` (of the surest notice; null if there is
+    none).
 
     A paragraph is a line. A null or empty text has none. Repeated rows stay
     repeated. Other columns are not read.
