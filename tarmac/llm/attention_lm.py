@@ -6,8 +6,9 @@ then by their share of the class. It starts from a sample of the training
 documents; then every task goes on with its own share of all of them, and the
 tasks' weights are averaged. Words and subword ids are counted over all training
 documents. A token's probability is a weighted mean of the attention model's and
-that of the word counts. The weight is the same for all tokens, so the
-probabilities after a context still sum to one.
+that of the word counts, with one weight for all tokens. The counts leave one
+share for all words that they lack; each of those gets of it what the attention
+model gives the word. So the probabilities after a context sum to one at most.
 
 Counts stay distributed: the most frequent words are sent to every task, up to
 a fixed number, and the counts of all other words are joined.
@@ -16,10 +17,11 @@ a fixed number, and the counts of all other words are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,12 @@ SENT_WORDS = 400_000
 #: Weights of the attention model to choose from: the one under which the
 #: training documents are most probable, each token left out of its own count.
 MIX = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
+#: How a word's letters follow from its ids, which know neither case nor form: as
+#: they are, with a capital first or with capitals only, each with its share.
+#: ASCII is always as it is. Any other word is spelled byte by byte.
+FORMS = ((pc.utf8_upper, 0.005), (pc.utf8_capitalize, 0.014), (lambda words: words, 0.98))
+BYTEWISE = 0.001
+
 #: Learning rates: at the start on the sample, and on all documents.
 FIRST_RATE, LATER_RATE = 0.01, 0.001
 
@@ -48,11 +56,14 @@ FIRST_RATE, LATER_RATE = 0.01, 0.001
 @dataclass
 class AttentionModel:
     """Weights, the class of each id and the log10 share of each id in its
-    class. The last entry of both stands for a text's end."""
+    class. The last entry of both stands for a text's end. ``final`` marks the
+    ids that may end a word, and ``going_on`` is how often they don't."""
 
     weights: dict[str, np.ndarray]
     class_of: np.ndarray
     share: np.ndarray
+    final: np.ndarray
+    going_on: float = 0.5
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class probabilities after each of the last SPAN inputs of windows
@@ -164,6 +175,7 @@ def train(
     counts = np.bincount(ids, minlength=size) if counts is None else counts
     class_of = np.full(size + 1, INNER)
     class_of[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = FINAL
+    final = class_of == FINAL
     class_of[-1] = END
     frequent = np.argsort(-counts, kind="stable")[: CLASSES - 3]
     class_of[frequent] = np.arange(3, CLASSES)
@@ -175,7 +187,7 @@ def train(
         "embed": normal(CLASSES, WIDTH), "place": normal(2 * SPAN, WIDTH), "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH),
         "value": normal(WIDTH, WIDTH), "out": normal(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32),
     }
-    model = AttentionModel(weights, class_of, share)
+    model = AttentionModel(weights, class_of, share, final)
     if len(bounds) < 2:
         return model
     inputs, adam = training_windows(class_of[ids], bounds), Adam(model)
@@ -191,7 +203,7 @@ def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) ->
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = sent.value
-        own = AttentionModel({k: w.copy() for k, w in start.weights.items()}, start.class_of, start.share)
+        own = replace(start, weights={k: w.copy() for k, w in start.weights.items()})
         encoder, adam, rng, seen = subword_encoder(tokenizer), Adam(own), np.random.default_rng(0), 0
         for whole in batches:
             for batch in slices(whole):
@@ -211,7 +223,7 @@ def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) ->
     mean = np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["windows"] for r in found]).astype(np.float32)
     parts = np.split(mean, np.cumsum([w.size for w in model.weights.values()])[:-1])
     weights = {k: part.reshape(w.shape) for (k, w), part in zip(model.weights.items(), parts, strict=True)}
-    return AttentionModel(weights, model.class_of, model.share)
+    return replace(model, weights=weights)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -222,9 +234,12 @@ def held_out(doc_id: Column) -> Column:
 LOWER = byte_table(SPACES)
 
 
+LOG_2 = np.log10(2)
+
+
 def log_mean(attention: np.ndarray, base: np.ndarray | float, weight: float) -> np.ndarray:
     """log10 of the weighted mean of two probabilities given as log10."""
-    return np.log10(weight * 10.0**attention + (1 - weight) * 10.0**base)
+    return np.logaddexp2(np.log2(weight) + attention / LOG_2, np.log2(1 - weight) + base / LOG_2) * LOG_2
 
 
 class FrequentWords:
@@ -261,12 +276,16 @@ def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
     return counts
 
 
-def fitted_model(training: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS) -> AttentionModel:
-    """The attention model of all training documents."""
+def fitted_model(training: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, n_words: int = 0) -> AttentionModel:
+    """The attention model of all training documents, which have ``n_words``
+    words."""
     sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].combine_chunks()
     encoder = SubwordEncoder(tokenizer)
     ids, bounds = encoder.encode(mapped(sample, LOWER))
-    model = train(ids, bounds, encoder.tokenizer.get_vocab(), steps, counts=_subword_counts(training.select("text"), tokenizer))
+    counts = _subword_counts(training.select("text"), tokenizer)
+    model = train(ids, bounds, encoder.tokenizer.get_vocab(), steps, counts=counts)
+    may_end = int(counts[model.final[:-1]].sum())
+    model.going_on = (max(may_end - n_words, 0) + 0.5) / (may_end + 1)
     return train_on_all(training, model, tokenizer)
 
 
@@ -319,7 +338,7 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     frequent = counts.where(F.col("times") >= least).toArrow()
     space = total + 0.5 * (distinct + 1)
     counted = FrequentWords(frequent["word"].to_numpy(), frequent["times"].to_numpy(), space)
-    sent = spark.sparkContext.broadcast((fitted_model(training, tokenizer, steps), counted))
+    sent = spark.sparkContext.broadcast((fitted_model(training, tokenizer, steps, total - ends), counted))
     end_base, other_ends = (float(np.log10((n + 0.5) / space)) for n in (ends, max(ends - 1, 0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,11 +351,12 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                 texts = mapped(batch.column("text"), LOWER)
                 words, bounds = words_of(texts)
                 ids, word_ids = encoder.encode_words(words)
-                attention, by_end = by_word(model, ids, word_ids, bounds)
+                attention, by_end = by_word(model, words, ids, word_ids, bounds)
                 hashes = word_hashes(words).astype(np.int64)
                 times = counted.look_up(hashes)
                 found, base = times > 0, counted.base(times)
-                others = counted.base(np.maximum(times - 1, 0))
+                others = counted.base(np.maximum(times - 1, 0)) + np.where(times > 1, 0, attention)
+                end, other_end = (share + (0 if n > 0 else by_end) for share, n in ((end_base, ends), (other_ends, ends - 1)))
                 per_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(found, values, 0), dtype=np.float64)])[bounds])
                 rare_bounds = np.concatenate([[0], np.cumsum(~found)])[bounds].astype(np.int32)
                 rare = lambda values, kind: pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(values[~found], kind))
@@ -348,8 +368,8 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                     "n_tokens": pa.array(np.diff(bounds) + 1),
                     "n_known": pa.array(per_text(np.ones(len(words))).astype(np.int64) + (ends > 0)),
                     "base_score": pa.array(per_text(base) + end_base),
-                    "scores": by_weight(lambda w: per_text(log_mean(attention, base, w)) + log_mean(by_end, end_base, w)),
-                    "fits": by_weight(lambda w: per_text(log_mean(attention, others, w)) + log_mean(by_end, other_ends, w)),
+                    "scores": by_weight(lambda w: per_text(log_mean(attention, base, w)) + log_mean(by_end, end, w)),
+                    "fits": by_weight(lambda w: per_text(log_mean(attention, others, w)) + log_mean(by_end, other_end, w)),
                     "rare": rare(hashes, pa.int64()),
                     "attention": rare(attention, pa.float64()),
                 }
@@ -360,11 +380,18 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     scored = keep_table(docs.mapInArrow(score, schema), "scores")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "attention")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.attention")
     times = F.coalesce("times", F.lit(0))
+    spelled = F.pow(F.lit(10.0), "attention")
+    # Relative to the spelling where the counts lack a word: its probability
+    # alone may be too small for a double.
     rare = rare.join(counts, "word", "left").select(
-        "row", "times", F.pow(F.lit(10.0), "attention").alias("attention"),
+        "row", "times", "attention", spelled.alias("spelled"),
         ((times + 0.5) / F.lit(space)).alias("share"), ((F.greatest(times - 1, F.lit(0)) + 0.5) / F.lit(space)).alias("others"),
     )
-    summed = lambda share: F.array(*(F.sum(F.log10(F.col("attention") * w + F.col(share) * (1 - w))) for w in MIX))
+    known = {"share": times > 0, "others": times > 1}
+    weighed = lambda share, w: F.when(known[share], F.log10(F.col("spelled") * w + F.col(share) * (1 - w))).otherwise(
+        F.col("attention") + F.log10(w + F.col(share) * (1 - w))
+    )
+    summed = lambda share: F.array(*(F.sum(weighed(share, w)) for w in MIX))
     rest = rare.groupBy("row").agg(
         F.count("times").alias("more_known"), F.sum(F.log10("share")).alias("more_base"), summed("share").alias("more_scores"), summed("others").alias("more_fits")
     )
@@ -382,10 +409,28 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     return whole.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", F.col("scores")[best].alias("score"))
 
 
-def by_word(model: AttentionModel, ids: np.ndarray, word_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The attention model's log10 probability of each word and text end."""
+def form_shares(words: pa.Array) -> np.ndarray:
+    """The log10 share that each word has among those with the same ids."""
+    shares = np.full(len(words), np.log10(FORMS[-1][1]))
+    other = np.flatnonzero(~pc.string_is_ascii(words).to_numpy(zero_copy_only=False))
+    if len(other):
+        rest = words.take(pa.array(other))
+        plain = pc.utf8_lower(pc.utf8_normalize(rest, "NFC"))
+        found = np.log10(BYTEWISE) - (pc.binary_length(rest).to_numpy() + 1) * np.log10(257)
+        solid = ~pc.match_substring_regex(rest, r"[\x{85}\p{Z}]").to_numpy(zero_copy_only=False)
+        for form, share in FORMS:
+            found[solid & pc.equal(form(plain), rest).to_numpy(zero_copy_only=False)] = np.log10(share)
+        shares[other] = found
+    return shares
+
+
+def by_word(model: AttentionModel, words: pa.Array, ids: np.ndarray, word_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The attention model's log10 probability of each word and text end. A
+    word is its ids, where it goes on after an id that may end it, and its form."""
     by_id, by_end = model.log_probabilities(ids, word_ids[bounds])
-    return np.diff(np.concatenate([[0], np.cumsum(by_id, dtype=np.float64)])[word_ids]), by_end
+    by_id = by_id + np.where(model.final[ids], np.log10(model.going_on), 0)
+    ended = np.log10(1 - model.going_on) - np.log10(model.going_on)
+    return np.diff(np.concatenate([[0], np.cumsum(by_id, dtype=np.float64)])[word_ids]) + ended * (np.diff(word_ids) > 0) + form_shares(words), by_end
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

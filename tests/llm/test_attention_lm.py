@@ -66,6 +66,19 @@ def test_scores_equal_brute_force_and_beat_counts(spark, texts, odd_texts):
     assert sum(r.score for r in kept) > 0.7 * sum(r.base_score for r in kept)
 
 
+def test_probabilities_of_distinct_texts_sum_to_one_at_most(spark):
+    # Made-up texts of one word: short training texts leave much for each.
+    ids = range(20000)
+    held = [i for i in ids if zlib.crc32(str(i).encode()) % 5 == 1]
+    learned = [i for i in ids if i not in set(held)][:200]
+    signs = [chr(c) for c in (*range(33, 65), *range(91, 127))] + ["é", "É", "\u00a0", "Ж"]
+    words = [*signs, *(a + b for a in signs for b in signs[::3])]
+    rows = [(i, "abc"[i % 3]) for i in learned] + list(zip(held, ["", *words], strict=False))
+    scores = lm.with_scores(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_path(), steps=300).where("held_out").collect()
+    assert len(scores) == len(words) + 1
+    assert 0.5 < sum(10**r.score for r in scores) <= 1
+
+
 def test_no_documents(spark, texts):
     assert lm.with_scores(texts(), tokenizer_path(), steps=2).count() == 0
 
