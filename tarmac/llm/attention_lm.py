@@ -65,6 +65,14 @@ class AttentionModel:
     final: np.ndarray
     going_on: float = 0.5
 
+    def flat(self) -> bytes:
+        return np.concatenate([w.ravel() for w in self.weights.values()]).tobytes()
+
+    def with_flat(self, values: np.ndarray) -> AttentionModel:
+        """The same model with the weights of one array."""
+        parts = np.split(values.astype(np.float32), np.cumsum([w.size for w in self.weights.values()])[:-1])
+        return replace(self, weights={k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), parts, strict=True)})
+
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class probabilities after each of the last SPAN inputs of windows
         of 2 * SPAN classes, and what training needs to go back."""
@@ -214,16 +222,12 @@ def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) ->
                     adam.step(inputs[order[at : at + 128]], LATER_RATE)
                 seen += len(inputs)
         if seen:
-            flat = np.concatenate([w.ravel() for w in own.weights.values()])
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["windows", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.flat()], pa.binary())], ["windows", "weights"])
 
     found = training.select("text").mapInArrow(learn, "windows long, weights binary").toArrow().to_pylist()
     if not found:
         return model
-    mean = np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["windows"] for r in found]).astype(np.float32)
-    parts = np.split(mean, np.cumsum([w.size for w in model.weights.values()])[:-1])
-    weights = {k: part.reshape(w.shape) for (k, w), part in zip(model.weights.items(), parts, strict=True)}
-    return replace(model, weights=weights)
+    return model.with_flat(np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["windows"] for r in found]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -279,11 +283,23 @@ def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
 def fitted_model(training: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, n_words: int = 0) -> AttentionModel:
     """The attention model of all training documents, which have ``n_words``
     words."""
-    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].combine_chunks()
-    encoder = SubwordEncoder(tokenizer)
-    ids, bounds = encoder.encode(mapped(sample, LOWER))
     counts = _subword_counts(training.select("text"), tokenizer)
-    model = train(ids, bounds, encoder.tokenizer.get_vocab(), steps, counts=counts)
+    vocabulary = SubwordEncoder(tokenizer).tokenizer.get_vocab()
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = subword_encoder(tokenizer)
+        coded = [encoder.encode(mapped(part.column("text"), LOWER)) for whole in batches for part in slices(whole)]
+        if coded:
+            ids = np.concatenate([own for own, _ in coded])
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(own) for _, own in coded]))])
+            first = train(ids, bounds, encoder.tokenizer.get_vocab(), steps, counts=counts)
+            yield pa.RecordBatch.from_arrays([pa.array([first.flat()], pa.binary())], ["weights"])
+
+    # The sample is learned in a task: its texts never reach the driver.
+    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").coalesce(1)
+    model = train(np.zeros(0, np.int64), np.zeros(1, np.int64), vocabulary, counts=counts)
+    for row in sample.mapInArrow(start, "weights binary").collect():
+        model = model.with_flat(np.frombuffer(row.weights, np.float32))
     may_end = int(counts[model.final[:-1]].sum())
     model.going_on = (max(may_end - n_words, 0) + 0.5) / (may_end + 1)
     return train_on_all(training, model, tokenizer)
