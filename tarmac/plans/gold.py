@@ -8,7 +8,7 @@ the result as a new version (the previous version stays until then).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -48,7 +48,7 @@ def stage_raw_flights(raw: DataFrame, direction: str) -> DataFrame:
     return stage_flights(clean_flights_rows(raw), direction)
 
 
-def conform_flights(silver: DataFrame, direction: str) -> DataFrame:
+def conform_flights(silver: DataFrame, direction: str, keep: Sequence[str] = ()) -> DataFrame:
     """Silver flights under gold names and types (no stamp)."""
     word = "Departure" if direction == "departure" else "Arrival"
     return silver.select(
@@ -62,6 +62,7 @@ def conform_flights(silver: DataFrame, direction: str) -> DataFrame:
         round_distance(
             slant_distance(F.col("estArrivalAirportHorizDistance"), F.col("estArrivalAirportVertDistance"))
         ).alias("EstimatedDistance"),
+        *keep,
     )
 
 
@@ -90,7 +91,7 @@ def _gold_cast(schema: T.StructType, name: str, c: Column) -> Column:
     return c.try_cast(schema[name].dataType).alias(name)
 
 
-def conform_weather_hourly(silver: DataFrame, keep_raw: bool = False) -> DataFrame:
+def conform_weather_hourly(silver: DataFrame, keep_raw: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Silver hourly weather under gold names and types (no stamp). Casting
     a double to INT truncates toward zero. With ``keep_raw`` the silver value
     of each measure is kept as ``_raw_<GoldName>`` for the literal change
@@ -105,16 +106,17 @@ def conform_weather_hourly(silver: DataFrame, keep_raw: bool = False) -> DataFra
     ]
     if keep_raw:
         cols += [F.col(src).alias(f"_raw_{gold}") for gold, src in HOURLY_MEASURES.items()]
-    return silver.select(*cols)
+    return silver.select(*cols, *keep)
 
 
-def conform_weather_daily(silver: DataFrame) -> DataFrame:
+def conform_weather_daily(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver daily weather under gold names; the key is the UTC date."""
     g = S.GOLD_WEATHER_DAILY
     return silver.select(
         F.col("location").alias("Location"),
         F.to_date("date").alias("Date"),
         *[_gold_cast(g, gold, F.col(src)) for gold, src in DAILY_MEASURES.items()],
+        *keep,
     )
 
 
@@ -153,12 +155,13 @@ GOLD_SPECS = {
 }
 
 
-def conform_for(feed: str, silver: DataFrame, keep_raw: bool = False) -> DataFrame:
+def conform_for(feed: str, silver: DataFrame, keep_raw: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver rows under gold names and types, and the columns ``keep``."""
     if feed == "weather_hourly":
-        return conform_weather_hourly(silver, keep_raw)
+        return conform_weather_hourly(silver, keep_raw, keep)
     if feed == "weather_daily":
-        return conform_weather_daily(silver)
-    return conform_flights(silver, "departure" if feed == "departures" else "arrival")
+        return conform_weather_daily(silver, keep)
+    return conform_flights(silver, "departure" if feed == "departures" else "arrival", keep)
 
 
 def create_gold_tables(lake, feeds: Iterable[str] = tuple(GOLD_SPECS)) -> None:
@@ -170,14 +173,14 @@ def create_gold_tables(lake, feeds: Iterable[str] = tuple(GOLD_SPECS)) -> None:
         create_table_if_missing(lake.spark, lake.gold_table(name), spec.schema, lake.gold_root(name))
 
 
-def gold_source(feed: str, silver_batch: DataFrame, keep_raw: bool = False) -> DataFrame:
+def gold_source(feed: str, silver_batch: DataFrame, keep_raw: bool = False, per: Sequence[str] = ()) -> DataFrame:
     """A silver batch as a merge source for gold table ``feed``: one row per
-    gold key. Only daily weather needs a further dedup, because its gold key
+    gold key, or per gold key and values of the columns ``per``. Only daily weather needs a further dedup, because its gold key
     is the UTC date of the silver timestamp."""
     if feed == "weather_daily":
         with_day = silver_batch.withColumn("_day", F.to_date("date"))
-        silver_batch = newest_row(with_day, ["location", "_day"]).drop("_day")
-    return conform_for(feed, silver_batch, keep_raw)
+        silver_batch = newest_row(with_day, [*per, "location", "_day"]).drop("_day")
+    return conform_for(feed, silver_batch, keep_raw, per)
 
 
 def load_gold(

@@ -2,12 +2,14 @@
 
 Each cleaner keeps the newest row per dedup key (the fetch with the greatest
 ``_ingested_at``, then a total order for ties), casts and fills measures, and
-returns the silver schema. ``run_silver_family`` reads only rows newer than
+returns the silver schema. With ``per`` it does so for each value of these
+further columns and returns them too. ``run_silver_family`` reads only rows newer than
 the family's high-water mark, appends both feeds and then advances the mark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -47,30 +49,30 @@ def since_mark(raw: DataFrame, mark: datetime) -> DataFrame:
     return raw.where(F.col("_ingested_at") > F.lit(mark))
 
 
-def clean_weather_hourly(raw: DataFrame) -> DataFrame:
+def clean_weather_hourly(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Newest row per site and hour; six measures to DECIMAL(10,2); in all
     nine, NULL, NaN and values outside DECIMAL(10,2) become 0 (the other
     three stay DOUBLE); ``date`` becomes ``interval_start`` and a one-hour
     ``interval_end`` is added."""
     return (
-        newest_row(raw, WEATHER_KEY)
+        newest_row(raw, [*per, *WEATHER_KEY])
         .transform(cast_decimals, HOURLY_DECIMALS)
         .transform(fill_zero, HOURLY_DECIMALS)
         .withColumns({c: double_in_decimal_range_or_zero(F.col(c)) for c in HOURLY_DOUBLES})
         .withColumnRenamed("date", "interval_start")
         .withColumn("interval_end", interval_end(F.col("interval_start")))
-        .select(*S.SILVER_WEATHER_HOURLY.fieldNames())
+        .select(*S.SILVER_WEATHER_HOURLY.fieldNames(), *per)
     )
 
 
-def clean_weather_daily(raw: DataFrame) -> DataFrame:
+def clean_weather_daily(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Newest row per site and day; six measures to DECIMAL(10,2) and
     zero-filled; sunrise and sunset pass through unfilled."""
     return (
-        newest_row(raw, WEATHER_KEY)
+        newest_row(raw, [*per, *WEATHER_KEY])
         .transform(cast_decimals, DAILY_DECIMALS)
         .transform(fill_zero, DAILY_DECIMALS)
-        .select(*S.SILVER_WEATHER_DAILY.fieldNames())
+        .select(*S.SILVER_WEATHER_DAILY.fieldNames(), *per)
     )
 
 
@@ -84,12 +86,12 @@ def clean_flights_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
+def clean_flights(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Newest row per exact (callsign, location), NULL callsigns of a site
     forming one group: greatest ``_ingested_at``, then ``firstSeen``, then
     ``lastSeen``, then the whole row. Then row-wise cleaning."""
-    latest = newest_row(raw, FLIGHT_KEY, then=["firstSeen", "lastSeen"])
-    return clean_flights_rows(latest).select(*S.SILVER_FLIGHTS.fieldNames())
+    latest = newest_row(raw, [*per, *FLIGHT_KEY], then=["firstSeen", "lastSeen"])
+    return clean_flights_rows(latest).select(*S.SILVER_FLIGHTS.fieldNames(), *per)
 
 
 CLEANERS = {

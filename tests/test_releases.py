@@ -1,5 +1,6 @@
 """Releases of the gold tables: counts, isolation of readers and replays."""
 
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -17,6 +18,10 @@ def _raw(spark, source):
     return {feed: read_raw(spark, source, table) for feed, table in RAW_TABLE.items()}
 
 
+def _folders(path):
+    return [name for name in os.listdir(path.removeprefix("file:")) if name.startswith("v")]
+
+
 def _gold_by_hand(feed, rows, gold):
     """One run over plain rows: upsert and count."""
     from tarmac.plans.gold import gold_source
@@ -85,3 +90,24 @@ def test_a_load_reads_and_writes_only_the_groups_it_touches(spark):
     second = releases.load_groups(lake, spec, first, source([row(7, 2)]), now + timedelta(days=1))
     assert (second.inserted, second.changed, second.unchanged) == (0, 1, 0) and sum(second.rows.values()) == 200
     assert sum(second.folders[g] != first.folders[g] for g in first.folders) == 1 and len(first.folders) == releases.KEY_GROUPS
+
+
+def test_a_replay_writes_each_table_once_and_gives_the_releases_of_single_runs(spark, small):
+    raw = _raw(spark, small)
+    replayed, single = Lake.fresh(spark, "replay"), Lake.fresh(spark, "single-runs")
+    releases.release_history(replayed, raw)
+    days = releases.landing_dates(raw.values())
+    logged = sorted(f"{replayed.path('releases')}/{name}" for name in _folders(replayed.path("releases")))
+    assert len(logged) == len(days) > 1
+    assert all(len(_folders(replayed.gold_root(feed))) == 1 for feed in raw)
+    read = lambda database, name: sorted(map(str, spark.table(f"{database}.{name}").collect()))
+    for day, release in zip(days, logged):
+        releases.run_release(single, day, {feed: rows.where(F.to_date("_ingested_at") == F.lit(day)) for feed, rows in raw.items()})
+        one, other = releases.open_release(replayed, release), releases.open_release(single)
+        for name in [*GOLD_SPECS, "airport_traffic_by_hour", "airport_traffic_daily"]:
+            assert read(one, name) == read(other, name)
+    # A later run goes on from a replayed release.
+    for lake in (replayed, single):
+        releases.run_release(lake, days[-1] + timedelta(days=9), {feed: rows.where(F.to_date("_ingested_at") == F.lit(days[0])) for feed, rows in raw.items()})
+    one, other = releases.open_release(replayed), releases.open_release(single)
+    assert all(read(one, name) == read(other, name) for name in GOLD_SPECS)
