@@ -25,3 +25,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd).collect(), duck_rows(odd, sql), rel=1e-7)
+
+
+def test_filling_reads_no_frame_up_to_the_last_row(spark, odd, capsys):
+    weather.hourly_weather_filled(spark, odd).explain(True)
+    plan = capsys.readouterr().out.lower()
+    assert "windowspec" in plan and "unboundedfollowing" not in plan  # such frames take quadratic time
