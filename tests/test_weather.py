@@ -31,3 +31,9 @@ def test_filling_reads_no_frame_up_to_the_last_row(spark, odd, capsys):
     weather.hourly_weather_filled(spark, odd).explain(True)
     plan = capsys.readouterr().out.lower()
     assert "windowspec" in plan and "unboundedfollowing" not in plan  # such frames take quadratic time
+
+
+def test_flight_facts_keep_only_columns_that_matter(spark, odd, capsys):
+    weather.flight_weather_facts(spark, odd).explain()
+    plan = capsys.readouterr().out
+    assert "estArrivalAirport" in plan and "departureAirportCandidatesCount" not in plan
