@@ -24,7 +24,7 @@ from tarmac.plans.gold import GOLD_SPECS, gold_source
 from tarmac.plans.lake import Lake
 from tarmac.plans.loads import FIRST_LOAD_AT, RAW_TABLE, build_gold_once
 from tarmac.plans.payload_audit import GOLD_KEY
-from tarmac.plans.silver import CLEANERS, replace_silver_range
+from tarmac.plans.silver import CLEANERS, clean_whole_feed, replace_silver_range
 from tarmac.schemas import ddl
 from tarmac.sources.catalog import create_namespace, replace_table, write_version
 from tarmac.sources.sinks import read_appended
@@ -192,6 +192,13 @@ def _raw_of_keys(raw: DataFrame, feed: str, keys: DataFrame) -> DataFrame:
     return rows_of_keys(keyed, keys.select(*[F.col(n).alias(r) for n, r in zip(names, raw_names)]), raw_names).select(*raw.columns)
 
 
+def _rebuilt(lake: Lake, feed: str, raw: DataFrame) -> DataFrame:
+    """Gold rows made from raw rows, kept as a table: they are read several times,
+    but the raw rows are sorted once."""
+    rows = gold_source(feed, clean_whole_feed(feed, raw))
+    return lake.spark.read.schema(rows.schema).parquet(write_version(rows, lake.path("control", "rebuilt", feed)))
+
+
 def replace_gold_rows(lake: Lake, feed: str, keys: DataFrame, rows: DataFrame, now: datetime | None = None) -> None:
     """Give gold ``rows`` for ``keys``, insert-only columns included, and remove
     keys without one. Other rows stay as they are, and so does the stamp of a
@@ -224,7 +231,7 @@ def backfill(lake: Lake, raw: dict[str, DataFrame], start: date, end: date, now:
         stored = spark.table(lake.gold_table(feed)).where(within(_gold_event_date(feed))).select(*names)
         named = in_range.withColumn("_day", F.to_date("date")) if feed == "weather_daily" else in_range
         seen = named.select(*[F.col(r).alias(n) for r, n in zip(GOLD_KEY[feed], names)])
-        fresh = gold_source(feed, cleaner(_raw_of_keys(frame, feed, stored.union(seen).distinct())))
+        fresh = _rebuilt(lake, feed, _raw_of_keys(frame, feed, stored.union(seen).distinct()))
         keys = stored.union(fresh.where(within(_gold_event_date(feed))).select(*names)).distinct().persist()
         try:
             replace_gold_rows(lake, feed, keys, rows_of_keys(fresh, keys, names), now)
@@ -268,7 +275,7 @@ def withdraw_landings(lake: Lake, raw: dict[str, DataFrame], day: date, now: dat
         path = write_version(keys, lake.path("control", "withdrawn", feed))
         keys = lake.spark.read.schema(keys.schema).parquet(path)
         names = GOLD_SPECS[feed].keys
-        replace_gold_rows(lake, feed, keys.select(*names), gold_source(feed, CLEANERS[feed][0](_raw_of_keys(rest, feed, keys))), now)
+        replace_gold_rows(lake, feed, keys.select(*names), _rebuilt(lake, feed, _raw_of_keys(rest, feed, keys)), now)
         weather = feed.startswith("weather")
         listed.append(keys.select(
             F.lit(feed).alias("gold_table"), F.col("Location").alias("location"),

@@ -18,7 +18,7 @@ from tarmac.plans.control import read_mark
 from tarmac.plans.gold import load_gold, rebuild_gold, stage_raw_flights, start_empty
 from tarmac.plans.lake import Lake
 from tarmac.plans.reports import publish_reports
-from tarmac.plans.silver import CLEANERS
+from tarmac.plans.silver import CLEANERS, clean_whole_feed
 from tarmac.sources.tables import read_raw
 
 # Default load times for replays: fixed so that reruns give equal stamps.
@@ -45,8 +45,7 @@ def build_gold_once(
     lake = lake or Lake.fresh(spark, "gold")
 
     def load(feed: str) -> None:
-        cleaner, _ = CLEANERS[feed]
-        rebuild_gold(lake, feed, cleaner(read_raw(spark, source_dir, RAW_TABLE[feed])), now=now)
+        rebuild_gold(lake, feed, clean_whole_feed(feed, read_raw(spark, source_dir, RAW_TABLE[feed])), now=now)
 
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
         for done in [pool.submit(load, feed) for feed in feeds]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,24 @@ def clean_flights(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return clean_flights_rows(latest).select(*S.SILVER_FLIGHTS.fieldNames(), *per)
 
 
+def newest_flight_fetches(raw: DataFrame, most_keys: int = 1_000_000) -> DataFrame:
+    """Only the rows of each (callsign, location)'s newest fetch, from which
+    :func:`clean_flights` takes its pick. Of a whole feed it then sorts few rows.
+
+    The newest fetches go to every task; with more than ``most_keys`` of them all
+    rows are returned."""
+    newest = raw.groupBy(*FLIGHT_KEY).agg(F.max("_ingested_at").alias("_ingested_at"))
+    if newest.count() > most_keys:
+        return raw
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"newest.{c}")) for c in [*FLIGHT_KEY, "_ingested_at"]]
+    return raw.alias("rows").join(F.broadcast(newest.alias("newest")), reduce(lambda a, b: a & b, same), "left_semi")
+
+
+def clean_whole_feed(feed: str, raw: DataFrame) -> DataFrame:
+    """The cleaned rows of a feed's whole history."""
+    return CLEANERS[feed][0](newest_flight_fetches(raw) if feed in FAMILIES["flights"] else raw)
+
+
 CLEANERS = {
     "weather_hourly": (clean_weather_hourly, S.SILVER_WEATHER_HOURLY),
     "weather_daily": (clean_weather_daily, S.SILVER_WEATHER_DAILY),

@@ -85,3 +85,13 @@ def test_two_batches_equal_one_combined_batch_but_for_stamps_and_insert_only(spa
     assert_same_rows(two.select("k", "v").collect(), one.select("k", "v").collect())
     replay = upsert(two, batch(b2), ["k"], ["v"], ["fixed"], now=datetime(2025, 1, 3))
     assert_same_rows(replay.collect(), two.collect())
+
+
+def test_a_whole_flight_feed_sorts_only_newest_fetches(spark, odd):
+    raw = read_raw(spark, odd, "bronze_arrivals")
+    again = raw.unionByName(raw.withColumn("_ingested_at", F.col("_ingested_at") + F.expr("interval 1 day")))
+    kept = silver.newest_flight_fetches(again)
+    assert kept.count() <= raw.count() < again.count()
+    assert silver.newest_flight_fetches(again, most_keys=0).count() == again.count()
+    assert kept.columns == raw.columns
+    assert_same_rows(silver.clean_whole_feed("arrivals", again).collect(), silver.clean_flights(again).collect())
