@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -189,17 +189,20 @@ def _found_in(encoded: DataFrame, code_type: str, vocabulary: int) -> np.ndarray
 def heaviest_ids(ids: np.ndarray, lengths: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """The two ids that weigh most in each document, best first; 0 where a
     document has no more ids with a weight. Repeats count less and less."""
-    term, doc, times = distinct_ids(ids, lengths)
-    scores = weight[term] * times / (times + SATURATION)
-    kept = scores > 0
-    term, doc, scores = term[kept], doc[kept], scores[kept]
-    order = np.lexsort((term, -scores, doc))
-    counts = np.bincount(doc, minlength=len(lengths))
-    first = np.cumsum(counts) - counts
     best = np.zeros((len(lengths), 2), np.int64)
+    places = np.repeat(np.arange(len(lengths), dtype=np.uint64) << np.uint64(32), lengths) | ids
+    if not len(places):
+        return best
+    found, times = np.unique(places, return_counts=True)  # by document, then id
+    term, doc = (found & np.uint64(0xFFFFFFFF)).astype(np.int64), (found >> np.uint64(32)).astype(np.int64)
+    scores = weight[term] * times / (times + SATURATION)
+    starts = np.flatnonzero(np.diff(doc, prepend=-1))
+    sizes = np.diff(np.append(starts, len(doc)))
     for nth in (0, 1):
-        has = counts > nth
-        best[has, nth] = term[order[first[has] + nth]]
+        top = np.flatnonzero((scores == np.repeat(np.maximum.reduceat(scores, starts), sizes)) & (scores > 0))
+        top = top[np.diff(doc[top], prepend=-1) > 0]  # of equals the smallest id
+        best[doc[top], nth] = term[top]
+        scores[top] = 0
     return best
 
 
@@ -217,46 +220,52 @@ def with_shards(encoded: DataFrame, code_type: str, weight: np.ndarray, shard_to
     as copies of one text), a hash does. Small groups share a shard.
     """
 
-    def summed(frame: DataFrame, key: str, size: int) -> np.ndarray:
-        table = frame.groupBy(F.col(key).alias("key")).agg(F.sum("tokens").alias("tokens")).toArrow()
+    def summed(frame: DataFrame, key: Column, size: int) -> np.ndarray:
+        table = frame.groupBy(key.alias("key")).agg(F.sum("tokens").alias("tokens")).toArrow()
         sums = np.zeros(size, np.int64)
         sums[table["key"].to_numpy()] = table["tokens"].to_numpy()
         return sums
 
+    def heaviest_of(codes: pa.Array) -> np.ndarray:
+        return np.concatenate([np.zeros((0, 2), np.int64), *(heaviest_ids(*part, weight) for part in _decoded(codes, code_type))])
+
     @arrow_udf("struct<first: long, second: long>")
     def heaviest(codes: pa.Array) -> pa.Array:
-        best = np.concatenate([np.zeros((0, 2), np.int64), *(heaviest_ids(*part, weight) for part in _decoded(codes, code_type))])
+        best = heaviest_of(codes)
         return pa.StructArray.from_arrays([pa.array(best[:, 0]), pa.array(best[:, 1])], ["first", "second"])
 
-    keyed = encoded.withColumn("heaviest", heaviest("codes"))
-    tokens = summed(keyed, "heaviest.first", len(weight))
+    keyed = keep_table(encoded.select(heaviest("codes").alias("heaviest"), "tokens"), "heaviest-ids", group_bytes=16 << 20)
+    tokens = summed(keyed, F.col("heaviest.first"), len(weight))
     parts = _parts(tokens, shard_tokens)
     start = np.cumsum(parts) - parts
 
+    def group_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return start[first] + (mixed(second.astype(np.uint64)) % parts[first].astype(np.uint64)).astype(np.int64)
+
     @arrow_udf("long")
-    def group_of(first: pa.Array, second: pa.Array) -> pa.Array:
-        first, second = first.to_numpy(), second.to_numpy()
-        return pa.array(start[first] + (mixed(second.astype(np.uint64)) % parts[first].astype(np.uint64)).astype(np.int64))
+    def group(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(group_of(first.to_numpy(), second.to_numpy()))
 
-    grouped = keyed.withColumn("group", group_of("heaviest.first", "heaviest.second"))
     if parts.max(initial=1) > 1:
-        tokens = summed(grouped, "group", int(parts.sum()))
+        tokens = summed(keyed, group("heaviest.first", "heaviest.second"), int(parts.sum()))
     split = _parts(tokens, shard_tokens)
     shards, number, room = np.zeros(len(tokens), np.int64), 0, shard_tokens
-    for group in np.flatnonzero(tokens).tolist():
-        if split[group] > 1 or tokens[group] > room:
+    for at in np.flatnonzero(tokens).tolist():
+        if split[at] > 1 or tokens[at] > room:
             number, room = number + 1, shard_tokens
-        shards[group] = number
-        room -= int(tokens[group])
-        if split[group] > 1:
-            number, room = number + int(split[group]), shard_tokens
+        shards[at] = number
+        room -= int(tokens[at])
+        if split[at] > 1:
+            number, room = number + int(split[at]), shard_tokens
 
+    # One function from ids to shard: each Python function in a row of several
+    # would hold a worker of its own, with all its memory.
     @arrow_udf("long")
-    def shard_of(group: pa.Array, spread: pa.Array) -> pa.Array:
-        group = group.to_numpy()
-        return pa.array(shards[group] + spread.to_numpy() % split[group])
+    def shard_of(codes: pa.Array, spread: pa.Array) -> pa.Array:
+        at = group_of(*heaviest_of(codes).T)
+        return pa.array(shards[at] + spread.to_numpy() % split[at])
 
-    return grouped.withColumn("shard", shard_of("group", F.xxhash64("doc_id", "codes"))).drop("heaviest", "group")
+    return encoded.withColumn("shard", shard_of("codes", F.xxhash64("doc_id", "codes")))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:

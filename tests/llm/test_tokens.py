@@ -156,3 +156,18 @@ def test_copies_of_one_text_fill_several_shards(spark, texts):
     sharded = packing.with_shards(encoded, "<u2", np.ones(60_000), 600)
     sizes = [r["sum(tokens)"] for r in sharded.groupBy("shard").sum("tokens").collect()]
     assert len(sizes) > 4 and max(sizes) <= 600
+
+
+def test_finding_shards_takes_one_worker_per_task(spark, texts):
+    encoded = packing._encoded(packing.id_and_text(texts(*["made-up text", "and another"] * 9)), subwords.tokenizer_path(), "<u2")
+    sharded = packing.with_shards(packing.keep_table(encoded, "ids"), "<u2", np.ones(60_000), 20)
+    plan = sharded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and sharded.select("shard").distinct().count() > 1
+
+
+def test_heaviest_ids_are_the_best_two_of_each_document():
+    weight = np.array([0, 0, 1.0, 3.0, 3.0, 2.0])
+    docs = [[2, 5, 4, 3], [], [0, 1, 1], [2, 2, 2, 2], [5, 3, 1]]
+    ids = np.concatenate(docs).astype(np.uint16)
+    best = packing.heaviest_ids(ids, np.array([len(d) for d in docs]), weight)
+    assert best.tolist() == [[3, 4], [0, 0], [0, 0], [2, 0], [3, 5]]
