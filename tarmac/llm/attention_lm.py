@@ -16,7 +16,7 @@ a fixed number, and the counts of all other words are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.subwords import SubwordEncoder, subword_encoder, tokenizer_path
+from tarmac.llm.subwords import PART_BYTES, SubwordEncoder, subword_encoder, tokenizer_path
 from tarmac.llm.texts import SPACES, byte_table, documents, id_and_text, keep_table, mapped, slices, word_hashes, words_of
 
 #: Every window holds SPAN ids of context and scores the SPAN ids after them.
@@ -36,6 +36,9 @@ CLASSES = 128
 #: word, ids that end a word.
 END, INNER, FINAL = 0, 1, 2
 
+#: How ids and word sizes are written.
+ID = np.dtype("<u4")
+
 SAMPLE_DOCUMENTS = 3000
 TRAINING_STEPS = 1500
 SENT_WORDS = 400_000
@@ -53,6 +56,11 @@ BYTEWISE = 0.001
 FIRST_RATE, LATER_RATE = 0.01, 0.001
 
 
+def times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Multiply all windows by one matrix at once, not window by window."""
+    return (rows.reshape(-1, rows.shape[-1]) @ matrix).reshape(*rows.shape[:-1], -1)
+
+
 @dataclass
 class AttentionModel:
     """Weights, the class of each id and the log10 share of each id in its
@@ -78,12 +86,18 @@ class AttentionModel:
         of 2 * SPAN classes, and what training needs to go back."""
         w = self.weights
         x = w["embed"][inputs] + w["place"]
-        q, k, v = x[:, SPAN:] @ w["query"], x @ w["key"], x @ w["value"]
-        a = np.exp(np.minimum(q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5), 60)) * CAUSAL
+        late = np.ascontiguousarray(x[:, SPAN:])
+        q, k, v = times(late, w["query"]), times(x, w["key"]), times(x, w["value"])
+        a = q @ k.transpose(0, 2, 1)
+        a *= np.float32(WIDTH**-0.5)
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a *= CAUSAL
         a /= a.sum(axis=2, keepdims=True)
-        h = x[:, SPAN:] + a @ v
-        p = np.exp(np.minimum(h @ w["out"] + w["bias"], 60))
-        p /= p.sum(axis=2, keepdims=True)
+        h = late + a @ v
+        p = times(h, w["out"])
+        p += w["bias"]
+        np.exp(np.minimum(p, 60, out=p), out=p)
+        p *= 1 / times(p, np.ones((CLASSES, 1), p.dtype))
         return p, x, q, k, v, a, h
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -92,16 +106,16 @@ class AttentionModel:
         p, x, q, k, v, a, h = self.forward(inputs)
         rows = np.arange(targets.size)
         loss = -float(np.log(p.reshape(-1, CLASSES)[rows, targets.ravel()] + 1e-30).mean())
-        d = p.copy()
+        d = p
         d.reshape(-1, CLASSES)[rows, targets.ravel()] -= 1
-        d /= targets.size
+        d *= np.float32(1 / targets.size)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh = d @ w["out"].T
+        dh = times(d, w["out"].T)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * scale
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, SPAN:] += dh + dq @ w["query"].T
+        dx = times(dk, w["key"].T) + times(dv, w["value"].T)
+        dx[:, SPAN:] += dh + times(dq, w["query"].T)
         chosen = np.zeros((inputs.size, CLASSES), np.float32)
         chosen[np.arange(inputs.size), inputs.ravel()] = 1
         return loss, {
@@ -109,7 +123,7 @@ class AttentionModel:
             "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(d), "bias": flat(d).sum(axis=0),
         }
 
-    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray, most: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray, most: int = 256) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of every id, and of each text's end."""
         inputs, at = windows_of(self.class_of[ids], bounds)
         found = np.zeros(len(ids) + len(bounds) - 1, np.float32)
@@ -204,6 +218,45 @@ def train(
     return model
 
 
+def with_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Add the subword ids of each text and how many of them each word has, both
+    as bytes."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = subword_encoder(tokenizer)
+        for whole in batches:
+            for batch in slices(whole, most=PART_BYTES):
+                words, bounds = words_of(mapped(batch.column("text"), LOWER))
+                ids, word_ids = encoder.encode(words)
+                columns = (ids.astype(ID), word_ids[bounds]), (np.diff(word_ids).astype(ID), bounds)
+                packed = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends * 4), pa.py_buffer(values)]) for values, ends in columns]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), *(c.cast(pa.binary()) for c in packed)], ["doc_id", "text", "ids", "word_sizes"])
+
+    return docs.mapInArrow(encode, "doc_id long, text string, ids binary, word_sizes binary")
+
+
+def source_of_ids(texts: DataFrame) -> str:
+    """The column that ``ids_of`` reads: the ids where ``with_ids`` added them."""
+    return "ids" if "ids" in texts.columns else "text"
+
+
+def numbers_in(column: pa.Array) -> np.ndarray:
+    """The numbers of all rows of a column of ``with_ids``."""
+    return np.frombuffer(b"".join(column.to_pylist()), ID)
+
+
+def ids_of(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subword ids of texts and their bounds, a bounded number at a time."""
+    for whole in batches:
+        if "ids" in whole.schema.names:
+            subword_encoder.cache_clear()  # this worker may have encoded before; training needs the room
+            for batch in slices(whole, "ids"):
+                yield numbers_in(batch.column("ids")), np.concatenate([[0], np.cumsum(pc.binary_length(batch.column("ids")).to_numpy() // 4, dtype=np.int64)])
+        else:
+            for batch in slices(whole):
+                yield subword_encoder(tokenizer).encode(mapped(batch.column("text"), LOWER))
+
+
 def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) -> AttentionModel:
     """Let every task train the model on all its documents, and average the
     weights by how many windows each task had."""
@@ -212,19 +265,17 @@ def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) ->
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = sent.value
         own = replace(start, weights={k: w.copy() for k, w in start.weights.items()})
-        encoder, adam, rng, seen = subword_encoder(tokenizer), Adam(own), np.random.default_rng(0), 0
-        for whole in batches:
-            for batch in slices(whole):
-                ids, bounds = encoder.encode(mapped(batch.column("text"), LOWER))
-                inputs = training_windows(own.class_of[ids], bounds)
-                order = rng.permutation(len(inputs))
-                for at in range(0, len(order), 128):
-                    adam.step(inputs[order[at : at + 128]], LATER_RATE)
-                seen += len(inputs)
+        adam, rng, seen = Adam(own), np.random.default_rng(0), 0
+        for ids, bounds in ids_of(batches, tokenizer):
+            inputs = training_windows(own.class_of[ids], bounds)
+            order = rng.permutation(len(inputs))
+            for at in range(0, len(order), 128):
+                adam.step(inputs[order[at : at + 128]], LATER_RATE)
+            seen += len(inputs)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.flat()], pa.binary())], ["windows", "weights"])
 
-    found = training.select("text").mapInArrow(learn, "windows long, weights binary").toArrow().to_pylist()
+    found = training.select(source_of_ids(training)).mapInArrow(learn, "windows long, weights binary").toArrow().to_pylist()
     if not found:
         return model
     return model.with_flat(np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["windows"] for r in found]))
@@ -238,12 +289,14 @@ def held_out(doc_id: Column) -> Column:
 LOWER = byte_table(SPACES)
 
 
-LOG_2 = np.log10(2)
+LOG_10 = np.log(10)
 
 
-def log_mean(attention: np.ndarray, base: np.ndarray | float, weight: float) -> np.ndarray:
-    """log10 of the weighted mean of two probabilities given as log10."""
-    return np.logaddexp2(np.log2(weight) + attention / LOG_2, np.log2(1 - weight) + base / LOG_2) * LOG_2
+def log_means(attention: np.ndarray, base: np.ndarray | float) -> Callable[[float], np.ndarray]:
+    """For any weight, log10 of the weighted mean of two probabilities given as
+    log10. The base must not be much smaller than the other."""
+    ratio = np.exp((attention - base) * LOG_10)
+    return lambda weight: base + np.log(ratio * weight + (1 - weight)) / LOG_10
 
 
 class FrequentWords:
@@ -264,18 +317,17 @@ class FrequentWords:
 
 def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
     """How often each subword id occurs."""
+    size = max(SubwordEncoder(tokenizer).tokenizer.get_vocab().values()) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = subword_encoder(tokenizer)
-        total = np.zeros(max(encoder.tokenizer.get_vocab().values()) + 1, np.int64)
-        for whole in batches:
-            for batch in slices(whole):
-                total += np.bincount(encoder.encode(mapped(batch.column("text"), LOWER))[0], minlength=len(total))
+        total = np.zeros(size, np.int64)
+        for ids, _ in ids_of(batches, tokenizer):
+            total += np.bincount(ids, minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "times"])
 
     table = texts.mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
-    counts = np.zeros(max(SubwordEncoder(tokenizer).tokenizer.get_vocab().values()) + 1, np.int64)
+    counts = np.zeros(size, np.int64)
     counts[table["id"].to_numpy()] = table["times"].to_numpy()
     return counts
 
@@ -283,20 +335,22 @@ def _subword_counts(texts: DataFrame, tokenizer: str) -> np.ndarray:
 def fitted_model(training: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, n_words: int = 0) -> AttentionModel:
     """The attention model of all training documents, which have ``n_words``
     words."""
-    counts = _subword_counts(training.select("text"), tokenizer)
+    counts = _subword_counts(training.select(source_of_ids(training)), tokenizer)
     vocabulary = SubwordEncoder(tokenizer).tokenizer.get_vocab()
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = subword_encoder(tokenizer)
-        coded = [encoder.encode(mapped(part.column("text"), LOWER)) for whole in batches for part in slices(whole)]
+        coded = list(ids_of(batches, tokenizer))
         if coded:
             ids = np.concatenate([own for own, _ in coded])
             bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(own) for _, own in coded]))])
-            first = train(ids, bounds, encoder.tokenizer.get_vocab(), steps, counts=counts)
+            first = train(ids, bounds, vocabulary, steps, counts=counts)
             yield pa.RecordBatch.from_arrays([pa.array([first.flat()], pa.binary())], ["weights"])
 
     # The sample is learned in a task: its texts never reach the driver.
-    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).select("text").coalesce(1)
+    # Its last hash is found first, so that no more texts than these move.
+    place = F.xxhash64("doc_id", "text")
+    last = training.select(place.alias("place")).orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    sample = training.where(place <= F.lit(last).cast("long")).orderBy(place).limit(SAMPLE_DOCUMENTS).select(source_of_ids(training)).coalesce(1)
     model = train(np.zeros(0, np.int64), np.zeros(1, np.int64), vocabulary, counts=counts)
     for row in sample.mapInArrow(start, "weights binary").collect():
         model = model.with_flat(np.frombuffer(row.weights, np.float32))
@@ -334,8 +388,8 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     A null or empty text is an end alone. Repeated rows are scored one by one.
     Other columns are not read.
     """
-    docs = id_and_text(docs)
     spark = docs.sparkSession
+    docs = keep_table(with_ids(id_and_text(docs), tokenizer), "text-ids", group_bytes=16 << 20)
     training = docs.where(~held_out(F.col("doc_id")))
     counts = keep_table(
         training.select("text").mapInArrow(_word_counts, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")), "word-counts"
@@ -361,12 +415,11 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
         from pyspark import TaskContext
 
         model, counted = sent.value
-        encoder, row = subword_encoder(tokenizer), TaskContext.get().partitionId() << 40
+        row = TaskContext.get().partitionId() << 40
         for whole in batches:
-            for batch in slices(whole):
-                texts = mapped(batch.column("text"), LOWER)
-                words, bounds = words_of(texts)
-                ids, word_ids = encoder.encode_words(words)
+            for batch in slices(whole, most=PART_BYTES):
+                words, bounds = words_of(mapped(batch.column("text"), LOWER))
+                ids, word_ids = numbers_in(batch.column("ids")), np.concatenate([[0], np.cumsum(numbers_in(batch.column("word_sizes")), dtype=np.int64)])
                 attention, by_end = by_word(model, words, ids, word_ids, bounds)
                 hashes = word_hashes(words).astype(np.int64)
                 times = counted.look_up(hashes)
@@ -377,6 +430,8 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                 rare_bounds = np.concatenate([[0], np.cumsum(~found)])[bounds].astype(np.int32)
                 rare = lambda values, kind: pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(values[~found], kind))
                 by_weight = lambda score: pa.array(np.stack([score(w) for w in MIX], axis=1).tolist(), pa.list_(pa.float64()))
+                score_of, fit_of = log_means(attention, base), log_means(attention, others)
+                end_score, end_fit = log_means(by_end, end), log_means(by_end, other_end)
                 n = batch.num_rows
                 columns = {
                     "row": pa.array(np.arange(row, row + n)),
@@ -384,8 +439,8 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                     "n_tokens": pa.array(np.diff(bounds) + 1),
                     "n_known": pa.array(per_text(np.ones(len(words))).astype(np.int64) + (ends > 0)),
                     "base_score": pa.array(per_text(base) + end_base),
-                    "scores": by_weight(lambda w: per_text(log_mean(attention, base, w)) + log_mean(by_end, end, w)),
-                    "fits": by_weight(lambda w: per_text(log_mean(attention, others, w)) + log_mean(by_end, other_end, w)),
+                    "scores": by_weight(lambda w: per_text(score_of(w)) + end_score(w)),
+                    "fits": by_weight(lambda w: per_text(fit_of(w)) + end_fit(w)),
                     "rare": rare(hashes, pa.int64()),
                     "attention": rare(attention, pa.float64()),
                 }

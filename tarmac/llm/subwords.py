@@ -79,17 +79,27 @@ class SubwordEncoder:
         self.ends = np.zeros(1, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _merged(self, words: list[str]) -> list[list[int]]:
+        tokenize = self.tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")]
+
     def _numbers(self, distinct: list[str]) -> np.ndarray:
         if len(self.known) > self.kept_words:
             self._forget()
         known = self.known
         new = [word for word in distinct if word not in known]
         if new:
-            sizes, pools = [], [self.pool]
-            for at in range(0, len(new), WORDS_AT_ONCE):
-                coded = [e.ids for e in self.tokenizer.encode_batch(new[at : at + WORDS_AT_ONCE], add_special_tokens=False)]
-                sizes += map(len, coded)
-                pools.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+            # Words of ASCII letters are one piece each, so they go straight to the merges.
+            plain, others = [w for w in new if w.isascii() and w.isalpha()], [w for w in new if not (w.isascii() and w.isalpha())]
+            new, sizes, pools = plain + others, [], [self.pool]
+            for words, encode in (plain, self._merged), (others, self._encoded):
+                for at in range(0, len(words), WORDS_AT_ONCE):
+                    coded = encode(words[at : at + WORDS_AT_ONCE])
+                    sizes += map(len, coded)
+                    pools.append(np.fromiter(chain.from_iterable(coded), np.uint32))
             for word in new:
                 known[word] = len(known)
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])

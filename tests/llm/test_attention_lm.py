@@ -98,3 +98,14 @@ def test_scores_do_not_depend_on_how_many_words_are_sent(spark, texts):
     docs = texts(*(" ".join(["red", "green", "blue", "grey"][(i + j) % 4] for j in range(10 + i % 9)) for i in range(60))).coalesce(1)
     few, many = ({r.doc_id: r.score for r in lm.with_scores(docs, tokenizer_path(), steps=50, sent_words=n).collect()} for n in (1, 1000))
     assert all(math.isclose(few[i], many[i], rel_tol=1e-4) for i in many)
+
+
+def test_kept_ids_equal_those_of_the_texts(spark, texts, odd_texts):
+    docs = lm.with_ids(lm.id_and_text(texts(*odd_texts)), tokenizer_path())
+    encoder = lm.SubwordEncoder(tokenizer_path())
+    for r in docs.collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), odd_texts[r.doc_id] or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        coded = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert np.frombuffer(r.ids, lm.ID).tolist() == [i for ids in coded for i in ids]
+        assert np.frombuffer(r.word_sizes, lm.ID).tolist() == [len(ids) for ids in coded]
