@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.subwords import PART_BYTES, SubwordEncoder, subword_encoder, tokenizer_path
+from tarmac.llm.subwords import SubwordEncoder, subword_encoder, tokenizer_path
 from tarmac.llm.texts import SPACES, byte_table, documents, id_and_text, keep_table, mapped, slices, word_hashes, words_of
 
 #: Every window holds SPAN ids of context and scores the SPAN ids after them.
@@ -36,6 +36,9 @@ CLASSES = 128
 #: word, ids that end a word.
 END, INNER, FINAL = 0, 1, 2
 
+#: Bytes of text that are encoded or scored at a time.
+PART_BYTES = 2 << 20
+
 #: How ids and word sizes are written.
 ID = np.dtype("<u4")
 

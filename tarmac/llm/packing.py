@@ -27,8 +27,9 @@ from tarmac.llm.texts import documents, id_and_text, keep_table, mixed, run_posi
 WINDOW = 2048
 END_ID = 1
 
-#: Words whose ids a worker keeps: few, as it also writes the ids of whole texts.
-KEPT_WORDS = 400_000
+#: Words whose ids a worker keeps: fewer than usual, as it also writes the ids of
+#: whole texts.
+KEPT_WORDS = 1_000_000
 
 #: Tokens of a shard, unless one document has more.
 SHARD_TOKENS = 4 << 20

@@ -42,6 +42,22 @@ def test_parted_words_give_the_ids_of_whole_texts():
         assert ids[bounds[i] : bounds[i + 1]].tolist() == encoded(text)[:-1], text
 
 
+def test_forms_of_a_word_are_encoded_once():
+    encoder = subwords.SubwordEncoder(subwords.tokenizer_path())
+    encoder.encode(pa.array(["Word word, WORD", "(word)"]))
+    assert "word" in encoder.known and len(encoder.known) == 4  # and three marks
+
+
+def test_capitals_and_letters_that_come_apart_give_the_ids_of_whole_texts():
+    """Made-up strings of letters that change their length in lower case."""
+    draw = random.Random(5)
+    pieces = ["A", "H\u0331", "\u1e96", "İ", "ΑΣ", "É", "E\u0301", "ß", "ẞ", "Ǆ", "T", "|", "<|ENDOFTEXT|>", "<|endoftexT|>", " ", "ª", "漢字", "'S", "3"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(4000)]
+    ids, bounds = subwords.SubwordEncoder(subwords.tokenizer_path()).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == encoded(text)[:-1], text
+
+
 def test_merge_counts_equal_the_library(odd_texts):
     from sentencepiece import SentencePieceProcessor
 
