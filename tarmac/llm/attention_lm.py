@@ -382,6 +382,30 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)) for a in merged()], ["word", "times"])
 
 
+def rare_sums(scored: DataFrame, counts: DataFrame, space: float) -> DataFrame:
+    """What the words that were not sent to every task add to each ``row``."""
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "attention")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.attention")
+    # The words of a row meet before they are summed. Its sums are twenty numbers,
+    # and if every task summed its own words, they would move once for each task.
+    rare = rare.join(counts, "word", "left").select("row", "times", "attention").repartition("row")
+    times = F.coalesce("times", F.lit(0))
+    spelled = F.pow(F.lit(10.0), "attention")
+    # Relative to the spelling where the counts lack a word: its probability
+    # alone may be too small for a double.
+    rare = rare.select(
+        "row", "times", "attention", spelled.alias("spelled"),
+        ((times + 0.5) / F.lit(space)).alias("share"), ((F.greatest(times - 1, F.lit(0)) + 0.5) / F.lit(space)).alias("others"),
+    )
+    known = {"share": times > 0, "others": times > 1}
+    weighed = lambda share, w: F.when(known[share], F.log10(F.col("spelled") * w + F.col(share) * (1 - w))).otherwise(
+        F.col("attention") + F.log10(w + F.col(share) * (1 - w))
+    )
+    summed = lambda share: F.array(*(F.sum(weighed(share, w)) for w in MIX))
+    return rare.groupBy("row").agg(
+        F.count("times").alias("more_known"), F.sum(F.log10("share")).alias("more_base"), summed("share").alias("more_scores"), summed("others").alias("more_fits")
+    )
+
+
 def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, sent_words: int = SENT_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``n_tokens`` (words and
     the end), ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -392,7 +416,7 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
     Other columns are not read.
     """
     spark = docs.sparkSession
-    docs = keep_table(with_ids(id_and_text(docs), tokenizer), "text-ids", group_bytes=16 << 20)
+    docs = keep_table(with_ids(id_and_text(docs), tokenizer), "text-ids", group_bytes=16 << 20, compression="zstd")
     training = docs.where(~held_out(F.col("doc_id")))
     counts = keep_table(
         training.select("text").mapInArrow(_word_counts, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")), "word-counts"
@@ -451,24 +475,8 @@ def with_scores(docs: DataFrame, tokenizer: str, steps: int = TRAINING_STEPS, se
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, scores array<double>, fits array<double>, rare array<long>, attention array<double>"
-    scored = keep_table(docs.mapInArrow(score, schema), "scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "attention")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.attention")
-    times = F.coalesce("times", F.lit(0))
-    spelled = F.pow(F.lit(10.0), "attention")
-    # Relative to the spelling where the counts lack a word: its probability
-    # alone may be too small for a double.
-    rare = rare.join(counts, "word", "left").select(
-        "row", "times", "attention", spelled.alias("spelled"),
-        ((times + 0.5) / F.lit(space)).alias("share"), ((F.greatest(times - 1, F.lit(0)) + 0.5) / F.lit(space)).alias("others"),
-    )
-    known = {"share": times > 0, "others": times > 1}
-    weighed = lambda share, w: F.when(known[share], F.log10(F.col("spelled") * w + F.col(share) * (1 - w))).otherwise(
-        F.col("attention") + F.log10(w + F.col(share) * (1 - w))
-    )
-    summed = lambda share: F.array(*(F.sum(weighed(share, w)) for w in MIX))
-    rest = rare.groupBy("row").agg(
-        F.count("times").alias("more_known"), F.sum(F.log10("share")).alias("more_base"), summed("share").alias("more_scores"), summed("others").alias("more_fits")
-    )
+    scored = keep_table(docs.mapInArrow(score, schema), "scores", compression="zstd")
+    rest = rare_sums(scored, counts, space)
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     each = lambda a, b: F.when(F.col(b).isNull(), F.col(a)).otherwise(F.zip_with(a, b, lambda x, y: x + y)).alias(a)
     whole = keep_table(

@@ -39,13 +39,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_table(frame: DataFrame, label: str, group_bytes: int = 128 << 20) -> DataFrame:
+def keep_table(frame: DataFrame, label: str, group_bytes: int = 128 << 20, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared folder and read it back: later jobs start
     from the files, so a lost executor never costs the work before them. A
     writing task holds up to ``group_bytes`` in memory."""
     spark = frame.sparkSession
     path = f"{shared_dir(spark)}/text-{label}-{uuid.uuid4().hex[:12]}"
-    frame.write.option("parquet.block.size", group_bytes).parquet(path)
+    frame.write.option("parquet.block.size", group_bytes).parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

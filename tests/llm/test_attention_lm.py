@@ -109,3 +109,11 @@ def test_kept_ids_equal_those_of_the_texts(spark, texts, odd_texts):
         coded = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
         assert np.frombuffer(r.ids, lm.ID).tolist() == [i for ids in coded for i in ids]
         assert np.frombuffer(r.word_sizes, lm.ID).tolist() == [len(ids) for ids in coded]
+
+
+def test_sums_of_rare_words_move_no_wider_rows_than_the_words(spark):
+    scored = spark.createDataFrame([(1, [7, 8], [-3.0, -4.0]), (2, [7], [-3.0])], "row long, rare array<long>, attention array<double>")
+    sums = lm.rare_sums(scored, spark.createDataFrame([(7, 2)], "word long, times long"), 100.0)
+    assert {r.row: r.more_known for r in sums.collect()} == {1: 1, 2: 1}
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row" in plan and "Aggregate" not in plan.rsplit("hashpartitioning(row", 1)[1]
