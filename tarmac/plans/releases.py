Release log: move raw flights once for all runs

Symptom: gold_release_log shuffled 503 MB for 0.09 GB of input.
Evidence: flights moved twice, first by run, callsign and airport to pick the newest row, then again by callsign and airport to compare the runs; each move had its own sort, and writing by group sorted a third time.
Fix: flights move once, by callsign and airport, and one sort serves the pick, the comparison and the writing. Callsigns with very many rows are cut to their newest row per run before they move, so no task gets them whole.
Effect: at 1 GB of input CPU 877 -> 872 s, shuffle 5.66 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 3754 -> 3234 s, shuffle 34.75 -> 18.40 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 6.10 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 805 -> 336 MB; with hot keys, at 1 GB of input CPU 779 -> 849 s, shuffle 5.66 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.05 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -30,7 +30,7 @@ from tarmac.plans.gold import GOLD_SPECS, GoldSpec, gold_source
 from tarmac.plans.lake import Lake
 from tarmac.plans.loads import RAW_TABLE
 from tarmac.plans.reports import publish_reports
-from tarmac.plans.silver import CLEANERS
+from tarmac.plans.silver import CLEANERS, FAMILIES, FLIGHT_KEY, gather_flights
 from tarmac.schemas import ddl
 from tarmac.session import version_name
 from tarmac.sources.catalog import create_namespace, latest_version, publish_view, table_location
@@ -63,8 +63,8 @@ class TableState:
     runs: dict[int, date] = field(default_factory=dict)
 
 
-def key_group(spec: GoldSpec, groups: int = KEY_GROUPS) -> Column:
-    return F.pmod(F.xxhash64(*spec.keys), F.lit(groups)).cast("int")
+def key_group(keys: Sequence[str], groups: int = KEY_GROUPS) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
 
 
 def read_group(spark: SparkSession, spec: GoldSpec, state: TableState, group: int) -> DataFrame:
@@ -82,7 +82,7 @@ def load_groups(
     """Upsert ``source`` (gold columns, one row per key) into a table and return
     its new state. Only groups with a key in ``source`` are read and written."""
     spark = lake.spark
-    keyed = source.withColumn("_group", key_group(spec, groups)).persist()
+    keyed = source.withColumn("_group", key_group(spec.keys, groups)).persist()
     try:
         per_group = {r["_group"]: r["count"] for r in keyed.groupBy("_group").count().collect()}
         if not per_group:
@@ -110,21 +110,38 @@ def load_groups(
     )
 
 
-def load_runs(lake: Lake, spec: GoldSpec, source: DataFrame, runs: Sequence[date], groups: int = KEY_GROUPS) -> list[TableState]:
-    """Upsert the batches of many runs into an empty table, and return its state
-    after each run. ``source`` has gold columns and ``_run``, with one row per key
-    and run."""
-    key = Window.partitionBy(*spec.keys).orderBy("_run")
-    typed = source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields[:-1]], "_run")
+def run_batches(feed: str, landed: DataFrame) -> DataFrame:
+    """The cleaned batches of many runs: gold columns, ``_run`` and the key's
+    ``_group``, with one row per key and run. ``landed`` has raw rows and ``_run``."""
+    cleaner, _ = CLEANERS[feed]
+    if feed in FAMILIES["flights"]:
+        per = ["_group", "_run"]
+        gathered = gather_flights(landed, ["_run"]).withColumn("_group", key_group(FLIGHT_KEY))
+        return gold_source(feed, cleaner(gathered, per), per=per)
+    return gold_source(feed, cleaner(landed, ["_run"]), per=["_run"]).withColumn("_group", key_group(GOLD_SPECS[feed].keys))
+
+
+def merge_runs(spec: GoldSpec, source: DataFrame) -> DataFrame:
+    """Every row of ``source`` as it stands in gold after its run, with the runs
+    between which it is in force and what its run did to it (``_effect``).
+
+    Rows are sorted by group first, which is also the order they are written in."""
+    key = Window.partitionBy("_group", *spec.keys).orderBy("_run")
+    typed = source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields[:-1]], "_run", "_group")
     before = F.lag(F.struct(*spec.update_cols)).over(key)
     effect = F.when(F.row_number().over(key) == 1, "inserted").when(before.eqNullSafe(F.struct(*spec.update_cols)), "unchanged").otherwise("changed")
     stamp = F.max(F.when(F.col("_effect") != "unchanged", F.date_add("_run", 1).cast("timestamp"))).over(key)
-    merged = typed.withColumn("_effect", effect).select(
-        *[F.first(c).over(key).alias(c) if c in spec.insert_only else c for c in typed.columns if c != "_run"], stamp.alias(spec.schema.fieldNames()[-1]),
-        F.col("_run").alias("_since"), F.lead("_run").over(key).alias("_until"), "_effect", key_group(spec, groups).alias("_group"),
+    return typed.withColumn("_effect", effect).select(
+        *[F.first(c).over(key).alias(c) if c in spec.insert_only else c for c in typed.columns if c not in ("_run", "_group")], stamp.alias(spec.schema.fieldNames()[-1]),
+        F.col("_run").alias("_since"), F.lead("_run").over(key).alias("_until"), "_effect", "_group",
     )
+
+
+def load_runs(lake: Lake, spec: GoldSpec, source: DataFrame, runs: Sequence[date]) -> list[TableState]:
+    """Upsert the batches of many runs into an empty table, and return its state
+    after each run."""
     folder = f"{lake.gold_root(spec.table)}/{version_name()}"
-    merged.write.partitionBy("_group").parquet(folder)
+    merge_runs(spec, source).write.partitionBy("_group").parquet(folder)
     written = lake.spark.read.schema(T.StructType([IN_FORCE[0], T.StructField("_effect", S.STR), T.StructField("_group", S.INT)])).parquet(folder)
     counts = defaultdict(Counter)
     for r in written.groupBy("_since", "_effect", "_group").count().collect():
@@ -235,7 +252,7 @@ def release_history(lake: Lake, raw: dict[str, DataFrame]) -> DataFrame:
 
     def load(feed: str) -> list[TableState]:
         landed = raw[feed].withColumn("_run", F.to_date("_ingested_at")).where("_run is not null")
-        return load_runs(lake, GOLD_SPECS[feed], gold_source(feed, CLEANERS[feed][0](landed, ["_run"]), per=["_run"]), days)
+        return load_runs(lake, GOLD_SPECS[feed], run_batches(feed, landed), days)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         tables = dict(zip(raw, pool.map(load, raw))) if days else {}

@@ -21,6 +21,7 @@ from tarmac.functions.numeric import double_in_decimal_range_or_zero
 from tarmac.functions.time import interval_end
 from tarmac.operators.cleaning import cast_decimals, fill_unknown, fill_zero, parse_timestamps
 from tarmac.operators.dedup import newest_row
+from tarmac.operators.sketches import frequent_items
 from tarmac.session import EPOCH
 from tarmac.sources.catalog import path_exists
 from tarmac.sources.sinks import append_partitioned, append_run, appended_before, read_appended
@@ -91,8 +92,29 @@ def clean_flights(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Newest row per exact (callsign, location), NULL callsigns of a site
     forming one group: greatest ``_ingested_at``, then ``firstSeen``, then
     ``lastSeen``, then the whole row. Then row-wise cleaning."""
-    latest = newest_row(raw, [*per, *FLIGHT_KEY], then=["firstSeen", "lastSeen"])
-    return clean_flights_rows(latest).select(*S.SILVER_FLIGHTS.fieldNames(), *per)
+    return clean_flights_rows(_newest_flights(raw, per)).select(*S.SILVER_FLIGHTS.fieldNames(), *per)
+
+
+def _newest_flights(raw: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The rows come out with those of a key side by side, ordered by the last of
+    ``per``."""
+    return newest_row(raw, [*per[:-1], *FLIGHT_KEY, *per[-1:]], then=["firstSeen", "lastSeen"])
+
+
+def gather_flights(raw: DataFrame, per: Sequence[str], most_rows: int = 100_000) -> DataFrame:
+    """The rows that :func:`clean_flights` picks from, with all rows of a
+    (callsign, location) in one partition. Cleaning them per ``per`` and then
+    comparing the picks of a key takes no further shuffle.
+
+    Keys with more than ``most_rows`` rows, such as the missing callsigns of a
+    hub, bring only their picks. The thousand most frequent keys are looked at,
+    so any other key has at most a thousandth of all rows."""
+    key = F.xxhash64(*FLIGHT_KEY)
+    frequent = frequent_items(raw.select(key.alias("key")), "key", 1000).where(F.col("count") > most_rows)
+    busy = [r["item"] for r in frequent.collect()]
+    if busy:
+        raw = raw.where(~key.isin(busy)).unionByName(_newest_flights(raw.where(key.isin(busy)), per))
+    return raw.repartition(*FLIGHT_KEY)
 
 
 def newest_flight_fetches(raw: DataFrame, most_keys: int = 1_000_000) -> DataFrame:

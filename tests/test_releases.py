@@ -10,6 +10,7 @@ from tarmac.plans import releases
 from tarmac.plans.gold import GOLD_SPECS
 from tarmac.plans.lake import Lake
 from tarmac.plans.loads import RAW_TABLE
+from tarmac.plans.silver import clean_flights, gather_flights
 from tarmac.sources.tables import read_raw
 from tests.conftest import assert_same_rows
 
@@ -111,3 +112,24 @@ def test_a_replay_writes_each_table_once_and_gives_the_releases_of_single_runs(s
         releases.run_release(lake, days[-1] + timedelta(days=9), {feed: rows.where(F.to_date("_ingested_at") == F.lit(days[0])) for feed, rows in raw.items()})
     one, other = releases.open_release(replayed), releases.open_release(single)
     assert all(read(one, name) == read(other, name) for name in GOLD_SPECS)
+
+
+def test_all_runs_of_flights_are_merged_with_one_shuffle(spark, small):
+    landed = read_raw(spark, small, "bronze_departures").withColumn("_run", F.to_date("_ingested_at"))
+    merged = releases.merge_runs(GOLD_SPECS["departures"], releases.run_batches("departures", landed))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("+- Sort [") == 1
+
+
+def test_frequent_and_missing_callsigns_keep_their_newest_row_per_run(spark):
+    """Made-up flights: one callsign and the missing ones have most of the rows."""
+    names = ["BUSY1"] * 6 + [None] * 4 + ["", "RARE1", "RARE2"]
+    rows = [(names[i % 13], "AB"[i % 2], i // 7, i % 5, datetime(2025, 1, 1 + i % 3, i % 4), str(i % 11)) for i in range(400)]
+    flights = spark.createDataFrame(rows + rows[:50], "callsign string, location string, firstSeen long, lastSeen long, _ingested_at timestamp, icao24 string")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in releases.S.BRONZE_FLIGHTS if f.name not in flights.columns}
+    landed = flights.withColumns(missing).select(*releases.S.BRONZE_FLIGHTS.fieldNames()).withColumn("_run", F.to_date("_ingested_at"))
+    expected = clean_flights(landed, ["_run"]).collect()
+    for most_rows in (100_000, 20, 0):
+        gathered = gather_flights(landed, ["_run"], most_rows)
+        assert (gathered.count() < landed.count()) == (most_rows < 100_000)
+        assert_same_rows(clean_flights(gathered, ["_run"]).collect(), expected)
