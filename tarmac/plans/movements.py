Inferred airports: dedup flights once, with the columns that matter

Symptom: unknown_airports_inferred wrote 585 MB of shuffle for 0.09 GB of input.
Evidence: whole flight rows moved to find the newest of each flight, and both feeds were read and moved twice, once for flights with a known other end and once for the others.
Fix: only the columns that can decide which callsign and airport are kept are moved, and both parts of the query now share one dedup. Each direction is worked out on its own, so no task sorts both feeds.
Effect: at 1 GB of input CPU 732 -> 420 s, shuffle 6.48 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 0.35 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 403 -> 239 MB; at 6 GB of input CPU 2840 -> 1611 s, shuffle 40.50 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 2.05 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 568 -> 431 s, shuffle 6.48 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 0.35 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 239 MB.

@@ -94,15 +94,28 @@ def unknown_airports_inferred(spark: SparkSession, source_dir: str) -> DataFrame
     """Movements whose other end is unknown, with the airport that the same
     callsign most often flies to or from there, and how many of its flights
     with a known other end agree."""
-    flights = movements(spark, source_dir, None).withColumn("series", _series_name(F.col("callsign")))
-    series = ["direction", "location", "series"]
+    # Later columns of the table cannot change which callsign and airport are kept.
+    columns = ["callsign", "estDepartureAirport", "estArrivalAirport"]
+    flights = movements(spark, source_dir, columns).withColumn("series", _series_name(F.col("callsign")))
+    # One direction at a time, so that no task sorts the flights of both feeds.
+    return reduce(DataFrame.unionByName, [_infer_other_end(flights.where(F.col("direction") == direction)) for direction, *_ in FEEDS])
+
+
+def _infer_other_end(flights: DataFrame) -> DataFrame:
+    """The flights of one direction whose other end is unknown, with the usual
+    one of their series."""
+    series = ["location", "series"]
     known = flights.where(_known(F.col("other_end")) & F.col("series").isNotNull()).groupBy(*series, "other_end").count()
     usual = known.groupBy(*series).agg(
         F.sum("count").alias("n_known"), F.min(F.struct((-F.col("count")).alias("less"), F.col("other_end").alias("code"))).alias("top")
     )
     unknown = flights.where(~F.coalesce(_known(F.col("other_end")), F.lit(False)))
-    return unknown.join(usual, series, "left").select(
-        "direction", "location", "icao24", F.col("firstSeen").alias("first_seen"),
+    # A flight without a location has no series. The locations are compared as
+    # values, NULL too: an inner filter on them would dedup the flights twice.
+    own = F.when(F.col("flight.location").isNotNull(), F.col("flight.series"))
+    same = F.col("flight.location").eqNullSafe(F.col("usual.location")) & (own == F.col("usual.series"))
+    return unknown.alias("flight").join(usual.alias("usual"), same, "left").select(
+        "direction", "flight.location", "icao24", F.col("firstSeen").alias("first_seen"),
         F.col("top.code").alias("inferred_airport"),
         F.coalesce("n_known", F.lit(0)).alias("n_known"),
         F.coalesce(-F.col("top.less"), F.lit(0)).alias("n_agree"),

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.intervals import merge_overlapping
 from tarmac.operators.joins import latest_readings
 from tarmac.plans import movements, movements_sql
+from tarmac.schemas import BRONZE_FLIGHTS
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -69,6 +70,41 @@ def test_latest_readings_equal_a_search(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_inferred_airports_equal_a_count_by_hand(spark, tmp_path):
+    """Made-up flights with missing sites and many ties that only the whole row decides."""
+    draw = random.Random(11)
+    names = BRONZE_FLIGHTS.fieldNames()
+    ends = {"departure": "estArrivalAirport", "arrival": "estDepartureAirport"}
+    expected = []
+    for direction, table, *_ in movements.FEEDS:
+        rows = []
+        for _ in range(600):
+            known = {
+                "icao24": draw.choice([None, "a1", "b2"]), "callsign": draw.choice([None, " ", "ab1", "AB1 ", "CD2"]), "location": draw.choice([None, "X", "Y"]), "firstSeen": draw.randint(0, 40), "lastSeen": 50,
+                "estDepartureAirport": draw.choice([None, "", "P", "Q"]), "estArrivalAirport": draw.choice([None, "", "P", "Q"]), "day": draw.randint(1, 3), "_ingested_at": datetime(2025, 1, draw.randint(1, 2)),
+            }
+            rows.append(tuple(known.get(n) for n in names))
+        spark.createDataFrame(rows, BRONZE_FLIGHTS).write.parquet(f"{tmp_path}/{table}.parquet")
+        newest = {}
+        for r in (dict(zip(names, row)) for row in rows):
+            rank = (r["_ingested_at"], [(r[n] is not None, r[n]) for n in names])
+            key = r["location"], r["icao24"], r["firstSeen"]
+            newest[key] = max(newest.get(key, (rank, r)), (rank, r), key=lambda x: x[0])
+        series = lambda r: (r["location"], (r["callsign"] or "").strip().upper())
+        counts = defaultdict(Counter)
+        for _, r in newest.values():
+            if r[ends[direction]] and r["location"] and series(r)[1]:
+                counts[series(r)][r[ends[direction]]] += 1
+        for (location, icao24, first_seen), (_, r) in newest.items():
+            if not r[ends[direction]]:
+                found = counts.get(series(r), {})
+                code = min(found, key=lambda c: (-found[c], c), default=None)
+                expected.append((direction, location, icao24, first_seen, code, sum(found.values()), found[code] if code else 0))
+    result = movements.unknown_airports_inferred(spark, str(tmp_path))
+    assert_same_rows(result.collect(), expected)
+    assert result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("ReusedExchange") == 2
+
+
 def test_duration_percentiles_stay_within_one_percent_of_the_ranks(spark, small):
     report = movements.duration_percentile_report(spark, small).collect()
     flights = defaultdict(list)
