Airport board: look through a batch once for what it touches

Symptom: stream_airport_board scanned each micro-batch again for every question about it, and counted the last 24 hours three times.
Evidence: its plans held 8 scans of the kept batch; the touched days and airports were worked out anew at each use, and the new board rows again to replace the old ones.
Fix: one aggregate finds the touched days and airports. The board rows are then counted once and take the place of those of the touched airports.
Effect: at 1 GB of input CPU 504 -> 469 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 4.57 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1823 -> 1786 s, shuffle 11.95 -> 11.84 GB, spill 0.92 -> 0.99 GB, read 76.71 -> 27.55 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 492 -> 547 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 4.57 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas as S
 from tarmac.functions.time import utc_date
 from tarmac.plans.lake import Lake
-from tarmac.streaming.tables import BatchVersions, DayVersions, raw_stream, replace_keys, run_available
+from tarmac.streaming.tables import BatchVersions, DayVersions, raw_stream, run_available
 
 MEASURES = ["temperature_2m", "rain", "visibility", "wind_speed_10m"]
 DAY_SECONDS = 86400
@@ -54,12 +54,11 @@ class AirportBoard:
         """The board as of the last finished batch."""
         return self.board.current()
 
-    def _take_flights(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("direction is not null").select(
-            "direction", "location", "icao24", "firstSeen", F.struct("_ingested_at", "lastSeen").alias("newest"), utc_date(F.col("firstSeen")).alias("day")
-        )
-        days = _days(new)
+    def _take_flights(self, batch: DataFrame, batch_id: int, days: list[date]) -> None:
         if days:
+            new = batch.where("direction is not null").select(
+                "direction", "location", "icao24", "firstSeen", F.struct("_ingested_at", "lastSeen").alias("newest"), "day"
+            )
             stored = self.flights.before(batch_id, days).drop("event")
             best = stored.unionByName(new).groupBy("direction", "location", "icao24", "firstSeen", "day").agg(F.max("newest").alias("newest"))
             event = F.when(F.col("direction") == "departure", F.col("firstSeen")).otherwise(F.col("newest.lastSeen"))
@@ -68,33 +67,40 @@ class AirportBoard:
         other_days = self.last_events.base_for(batch_id).where(~F.col("day").isin(days))
         self.last_events.commit(batch_id, other_days.unionByName(last.select(*LAST_EVENTS.fieldNames())))
 
-    def _take_weather(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("direction is null").select("location", "date", F.struct("_ingested_at", *MEASURES).alias("newest"), F.to_date("date").alias("day"))
-        days = _days(new)
+    def _take_weather(self, batch: DataFrame, batch_id: int, days: list[date]) -> None:
         if days:
+            new = batch.where("direction is null").select("location", "date", F.struct("_ingested_at", *MEASURES).alias("newest"), "day")
             rows = self.weather.before(batch_id, days).unionByName(new).groupBy("location", "date", "day").agg(F.max("newest").alias("newest"))
             self.weather.replace_days(batch_id, days, rows)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of all three streams into the board."""
-        batch = batch.persist()
+        is_flight = F.col("direction").isNotNull()
+        day = F.when(is_flight, utc_date(F.col("firstSeen"))).otherwise(F.to_date("date"))
+        batch = batch.withColumn("day", day).persist()
         try:
-            self._take_flights(batch, batch_id)
-            self._take_weather(batch, batch_id)
-            touched = batch.select("location").distinct()
-            by_day = self.last_events.current().join(touched, "location", "left_semi")
-            last = by_day.groupBy("location").agg(F.max("last_event").alias("last_event"))
-            recent = by_day.withColumnRenamed("last_event", "day_event").join(last, "location").where(F.col("day_event") > F.col("last_event") - DAY_SECONDS)
-            within = self.flights.current(_days(recent)).join(last, "location").where(F.col("event") > F.col("last_event") - DAY_SECONDS)
-            counted = within.groupBy("location", "last_event").agg(
-                F.count_if(F.col("direction") == "departure").alias("departures_24h"), F.count_if(F.col("direction") == "arrival").alias("arrivals_24h")
-            ).withColumn("last_event", F.timestamp_seconds("last_event"))
-            hour = F.date_trunc("hour", "last_event")
-            weather = self.weather.current(_days(counted.select(F.to_date("last_event").alias("day")))).select("location", "date", "newest.*")
-            rows = counted.withColumn("date", hour).join(weather, ["location", "date"], "left").select(*BOARD.fieldNames())
-            self.board.commit(batch_id, replace_keys(self.board.base_for(batch_id), rows, ["location"]))
+            # One pass finds all days and airports that the batch touches.
+            touched = batch.agg(
+                F.collect_set(F.when(is_flight, F.col("day"))).alias("flight_days"), F.collect_set(F.when(~is_flight, F.col("day"))).alias("weather_days"),
+                F.collect_set("location").alias("airports"),
+            ).first()
+            self._take_flights(batch, batch_id, touched.flight_days)
+            self._take_weather(batch, batch_id, touched.weather_days)
         finally:
             batch.unpersist()
+        is_touched = F.col("location").isin(touched.airports)
+        by_day = self.last_events.current().where(is_touched)
+        last = by_day.groupBy("location").agg(F.max("last_event").alias("last_event"))
+        recent = by_day.withColumnRenamed("last_event", "day_event").join(last, "location").where(F.col("day_event") > F.col("last_event") - DAY_SECONDS)
+        within = self.flights.current(_days(recent)).join(last, "location").where(F.col("event") > F.col("last_event") - DAY_SECONDS)
+        counted = within.groupBy("location", "last_event").agg(
+            F.count_if(F.col("direction") == "departure").alias("departures_24h"), F.count_if(F.col("direction") == "arrival").alias("arrivals_24h")
+        ).withColumn("last_event", F.timestamp_seconds("last_event"))
+        hour = F.date_trunc("hour", "last_event")
+        weather = self.weather.current(_days(last.select(utc_date(F.col("last_event")).alias("day")))).select("location", "date", "newest.*")
+        rows = counted.withColumn("date", hour).join(weather, ["location", "date"], "left").select(*BOARD.fieldNames())
+        # An airport on the board keeps its flights, so each touched one has a new row.
+        self.board.commit(batch_id, self.board.base_for(batch_id).where(~is_touched).unionByName(rows))
 
 
 def board_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 restarted midway, against DuckDB statements over the whole tables."""
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
@@ -107,3 +108,25 @@ def test_board_follows_an_event_that_moves_back(spark):
         assert read() == [(120_000, 0, 2)]
     table.apply(batch(("departure", "A", None, 110_000, 111_000, datetime(2025, 1, 1))), 2)
     assert read() == [(120_000, 1, 2)]
+
+
+def test_board_reads_its_recent_flights_once(spark, monkeypatch):
+    """Made-up flights and weather in two batches, the second without flights."""
+    columns = "direction string, location string, icao24 string, firstSeen long, lastSeen long, _ingested_at timestamp, date timestamp, " + ", ".join(f"{m} double" for m in board.MEASURES)
+    at, blank = datetime(2025, 1, 2), [None] * len(board.MEASURES)
+    flights = [("departure", name, "abc123", 1_000 + i, 2_000, at, None, *blank) for i, name in enumerate(["A", "B", None])]
+    weather = lambda name, value: (None, name, None, None, None, at, datetime(1970, 1, 1), *[value] * len(blank))
+    table = board.AirportBoard(spark, Lake.fresh(spark, "board-plan"))
+    plans, commit = [], table.board.commit
+
+    def keep_plan(batch_id, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        commit(batch_id, rows)
+
+    monkeypatch.setattr(table.board, "commit", keep_plan)
+    read = lambda: sorted((r.location, r.departures_24h, r.rain) for r in table.table().collect())
+    table.apply(spark.createDataFrame([*flights, weather("A", 1.0)], columns), 0)
+    assert read() == [("A", 1, 1.0), ("B", 1, None)]
+    table.apply(spark.createDataFrame([weather("B", 2.0), weather("C", 3.0), weather(None, 4.0)], columns), 1)
+    assert read() == [("A", 1, 1.0), ("B", 1, 2.0)]
+    assert [len(re.findall(r"FileScan parquet \[[^]]*\bevent#", plan)) for plan in plans] == [1, 1]
